@@ -21,7 +21,7 @@ class MinHash:
 
     def signature(self, member: str) -> Column:
         """Aggregate: the minimum of each hash function over the group's members."""
-        minima = (f"min(xxhash64(`{member}`, {self.seed:d}, {k}))" for k in range(self.n_hashes))
+        minima = (f"min(xxhash64({self.seed:d}L, {k}, `{member}`))" for k in range(self.n_hashes))
         return F.expr(f"array({', '.join(minima)})")
 
     def band_size(self, n_bands: int) -> int:

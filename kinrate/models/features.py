@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR, has_stars, is_finite
@@ -14,6 +14,7 @@ from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import latest
 from kinrate.runtime.scratch import materialize, write_table
 from kinrate.runtime.threads import concurrently
+from kinrate.sources.tables import read_tables
 
 # Feature names, in model order, with the profile column each one comes from.
 USER_FEATURES = {
@@ -71,6 +72,11 @@ class Profiles:
         )
         return cls(users, businesses)
 
+    @classmethod
+    def read(cls, spark: SparkSession, data_dir: str) -> Profiles:
+        """Build from the stored profile tables."""
+        return cls.build(*read_tables(spark, data_dir, "user_profiles", "business_profiles"))
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` and ``complete``. Unless both profiles are there, all features are null."""
         joined = lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")

@@ -3,4 +3,7 @@
 Every query is a function of ``(spark, data_dir)`` that returns a DataFrame. Where plain SQL can
 state the same result, a ``*_SQL`` constant in DuckDB's dialect stands beside the function. It is
 the naive definition that the tests compare the query with.
+
+A query that stores a table or a model takes an optional ``store_path``. Without one it uses the
+scratch folder, which lasts as long as the application.
 """

@@ -29,11 +29,6 @@ featured AS (
 training AS (SELECT * FROM featured WHERE NOT requested AND complete AND stars BETWEEN 1 AND 5)"""
 
 
-def read_profiles(spark: SparkSession, data_dir: str) -> Profiles:
-    """The current, complete profiles of the folder's users and businesses."""
-    return Profiles.build(*read_tables(spark, data_dir, "user_profiles", "business_profiles"))
-
-
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the rater's profile figures to every rating, as input for a user-only model."""
     ratings, profiles = read_tables(spark, data_dir, "ratings", "user_profiles")
@@ -66,10 +61,10 @@ FROM ratings r LEFT JOIN businesses b ON b.business_id = r.business_id
 """
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store every rating with its seven features and label, all null unless both profiles are complete."""
-    ratings = read_table(spark, data_dir, "ratings")
-    return features.export_table(ratings, read_profiles(spark, data_dir), scratch_path(spark, "features"))
+    ratings, profiles = read_table(spark, data_dir, "ratings"), Profiles.read(spark, data_dir)
+    return features.export_table(ratings, profiles, store_path or scratch_path(spark, "features"))
 
 
 TRAINING_FEATURES_SQL = f"""
@@ -83,7 +78,7 @@ FROM featured WHERE NOT requested
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request a ready feature vector, with the training means where a profile is missing."""
     ratings = read_table(spark, data_dir, "ratings")
-    return features.feature_vectors(read_requests(spark, data_dir), ratings, read_profiles(spark, data_dir))
+    return features.feature_vectors(read_requests(spark, data_dir), ratings, Profiles.read(spark, data_dir))
 
 
 REQUEST_FEATURES_SQL = f"""
@@ -97,7 +92,7 @@ FROM featured WHERE requested
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe each feature in training, its correlation with the stars and its mean in the requests."""
     ratings = read_table(spark, data_dir, "ratings")
-    return features.summarize(ratings, read_requests(spark, data_dir), read_profiles(spark, data_dir))
+    return features.summarize(ratings, read_requests(spark, data_dir), Profiles.read(spark, data_dir))
 
 
 FEATURE_SUMMARY_SQL = f"WITH {_FEATURED}" + " UNION ALL ".join(
@@ -114,4 +109,4 @@ FEATURE_SUMMARY_SQL = f"WITH {_FEATURED}" + " UNION ALL ".join(
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles 1 to 99 of each feature in training, for split points and outlier limits."""
-    return features.percentiles(read_profiles(spark, data_dir).training_rows(read_table(spark, data_dir, "ratings")))
+    return features.percentiles(Profiles.read(spark, data_dir).training_rows(read_table(spark, data_dir, "ratings")))

@@ -9,7 +9,7 @@ from kinrate.operators import audience, quality, statistics
 from kinrate.operators.matrix import rating_matrix
 from kinrate.operators.ranking import paginate
 from kinrate.plans.definitions import CELLS, LINKS, USABLE
-from kinrate.runtime.scratch import materialize
+from kinrate.runtime.scratch import scratch_path, write_table
 from kinrate.sources.tables import INPUTS, read_table, read_tables
 
 CORE_DEGREE = 5
@@ -211,8 +211,8 @@ def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.dense_core(rating_matrix(read_table(spark, data_dir, "ratings")), CORE_DEGREE)
 
 
-def approx_audience_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_audience_sizes(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Store a small sketch of each business's raters, add the feed to it and estimate the audiences."""
     ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
-    stored = materialize(audience.sketch_audiences(ratings))
+    stored = write_table(audience.sketch_audiences(ratings), store_path or scratch_path(spark, "sketches"))
     return audience.estimate_audiences(audience.merge_sketches(stored, audience.sketch_audiences(feed)))

@@ -90,9 +90,10 @@ SELECT business_id, group_id, group_size, group_raters FROM grouped JOIN figures
 """
 
 
-def minhash_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+def minhash_signatures(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Condense each business's raters into 100 min-hashes, stored with the settings that made them."""
-    return SignatureStore(spark, scratch_path(spark, "signatures")).add(read_table(spark, data_dir, "ratings"))
+    store = SignatureStore(spark, store_path or scratch_path(spark, "signatures"))
+    return store.add(read_table(spark, data_dir, "ratings"))
 
 
 def estimated_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
