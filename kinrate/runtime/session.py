@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -24,13 +25,13 @@ def build_session(app_name: str = "kinrate", settings: Mapping[str, str] | None
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int | str, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a quiet single-machine session for development and tests."""
     local = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
-        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

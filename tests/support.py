@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Executor, Future
+from contextlib import contextmanager
 from itertools import combinations
+from unittest.mock import patch
 
 import duckdb
 import pandas as pd
@@ -13,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from kinrate.sources.stored import StoredTable
 from kinrate.sources.tables import SCHEMAS
 from tests.made_up import arrow_table
 
@@ -57,6 +60,13 @@ def runs(*queries: Query, on: Iterable[str] = ("stored", "awkward")) -> Callable
     return lambda test: pytest.mark.runs(queries)(with_datasets(test))
 
 
+@contextmanager
+def stopping_at(table: StoredTable) -> Iterator[None]:
+    """Let the block fail where it is about to write to ``table``."""
+    with pytest.raises(Exception, match="stopped"), patch.object(table, "_write", side_effect=RuntimeError("stopped")):
+        yield
+
+
 def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(list(rows), schema))
 
