@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from kinrate.operators.joins import flag_presence, lookup
 from kinrate.operators.set_join import THRESHOLD, Likeness, exact_pairs, search_family
 from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences
-from kinrate.runtime.scratch import materialize
-from kinrate.runtime.threads import concurrently
+from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.sources.stored import StoredTable
 
 LINK = ("owner", "member")
@@ -31,22 +30,46 @@ class SimilarPairStore:
 
     def rebuild(self, ratings: DataFrame, version: int | None = None) -> None:
         """Start over from a history."""
-        links = audiences(ratings)
-        self.pairs.replace(as_business_pairs(exact_pairs(links, self.likeness), "similarity"), version)
-        self.links.replace(links.distinct(), version)
+        family = SetFamily.build(audiences(ratings))
+        self.pairs.replace(as_business_pairs(search_family(family, self.likeness), "similarity"), version)
+        self.links.replace(family.shards.select("owner", F.explode("members").alias("member")), version)
 
     def add(self, ratings: DataFrame, version: int | None = None) -> None:
-        """Take in more ratings, and insert, update and delete the pairs that they affect.
+        """Take in more ratings, and insert, update and delete the pairs that they affect."""
+        self._add(ratings, version)
+
+    def refresh(self, ratings: DataFrame) -> DataFrame:
+        """``add`` the ratings and report every pair that qualified before or qualifies now.
+
+        The report has ``old_similarity`` and ``new_similarity``, also where one is under the
+        threshold, and the ``outcome``: ``added``, ``removed`` or ``kept``.
+        """
+        old_pairs, old_links = self.pairs.read().toDF(*OWNERS, "old_similarity"), self.links.read()
+        searched = self._add(ratings)
+        both = materialize(old_pairs.join(self.pairs.read().toDF(*OWNERS, "new_similarity"), list(OWNERS), "full"))
+        report = both.dropna().withColumn("outcome", F.lit("kept"))
+        if searched is not None:
+            added, removed = (both.where(F.isnull(missing)) for missing in ("old_similarity", "new_similarity"))
+            added = _measured(added, _family_of(old_links, _owners_of(added)), "old_similarity")
+            removed = _measured(removed, searched, "new_similarity")
+            for outcome, pairs in (("added", added), ("removed", removed)):
+                report = report.unionByName(pairs.withColumn("outcome", F.lit(outcome)))
+        return as_business_pairs(report, "old_similarity", "new_similarity", "outcome")
+
+    def _add(self, ratings: DataFrame, version: int | None = None) -> SetFamily | None:
+        """Commit the change and return the sets that were searched; None if no link is new.
 
         A pair can newly qualify only by gaining a common rater, and can change only if one of its
         businesses gained a rater. So the search covers just the businesses of the users with new
         links and the stored partners of the businesses that they rated.
         """
         known = self.links.read()
-        new_links = materialize(audiences(ratings).distinct().join(known, list(LINK), "left_anti"))
-        links = known.union(new_links.select(*LINK))
-        stored = self.pairs.read().toDF(*OWNERS, "stored")
-        stale = materialize(_involving(stored, new_links))
+        unknown = audiences(ratings).distinct().join(known, list(LINK), "left_anti")
+        new_links, n_new = materialize_counted(unknown.select(*LINK))
+        if not n_new:
+            return None
+        links = known.union(new_links)
+        stale = materialize(_involving(self.pairs.read().toDF(*OWNERS, "stored"), new_links))
         of_active_users = lookup(links, new_links.select("member").distinct(), "member", "left_semi").select("owner")
         family = _family_of(links, of_active_users.union(_owners_of(stale)))
         fresh = materialize(_involving(search_family(family, self.likeness), new_links))
@@ -54,30 +77,13 @@ class SimilarPairStore:
         gone = stale.join(fresh, list(OWNERS), "left_anti")
         self.pairs.upsert(as_business_pairs(changed, "similarity"), version, delete=as_business_pairs(gone))
         self.links.append(new_links, version)
+        return family
 
-    def refresh(self, ratings: DataFrame) -> DataFrame:
-        """``add`` the ratings and report every pair that qualified before or qualifies now.
-
-        The report has ``old_similarity`` and ``new_similarity``, also where one is under the
-        threshold, and the ``outcome``: ``added``, ``removed`` or ``kept``.
-        """
-        old_pairs, old_links = self.pairs.read().toDF(*OWNERS, "old_similarity"), self.links.read()
-        self.add(ratings)
-        both = materialize(old_pairs.join(self.pairs.read().toDF(*OWNERS, "new_similarity"), list(OWNERS), "full"))
 
-        def fill_in(missing: str, links: DataFrame, outcome: str) -> DataFrame:
-            pairs = both.where(F.col(missing).isNull()).drop(missing)
-            measured = _family_of(links, _owners_of(pairs)).measure(pairs.select(*OWNERS))
-            measured = measured.select(*OWNERS, F.col("similarity").alias(missing))
-            return pairs.join(measured, list(OWNERS), "left").withColumn("outcome", F.lit(outcome))
-
-        added, removed = concurrently(
-            self.spark,
-            lambda: fill_in("old_similarity", old_links, "added"),
-            lambda: fill_in("new_similarity", self.links.read(), "removed"),
-        )
-        report = both.dropna().withColumn("outcome", F.lit("kept")).unionByName(added).unionByName(removed)
-        return as_business_pairs(report, "old_similarity", "new_similarity", "outcome")
+def _measured(pairs: DataFrame, family: SetFamily, column: str) -> DataFrame:
+    """Set ``column`` to each pair's similarity in the family; null if an owner is not in it."""
+    similarities = family.measure(pairs.select(*OWNERS)).select(*OWNERS, F.col("similarity").alias(column))
+    return pairs.drop(column).join(similarities, list(OWNERS), "left")
 
 
 def _owners_of(pairs: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinrate.operators.graph import connected_components
 from kinrate.operators.joins import lookup
 from kinrate.operators.set_join import THRESHOLD, Likeness, prefix_candidates, verify
-from kinrate.operators.sets import OWNERS, Copies, SetFamily
+from kinrate.operators.sets import OWNERS, SetFamily
 from kinrate.runtime.scratch import materialize
 
 
@@ -21,9 +21,8 @@ def similar_groups(links: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     likeness = Likeness(threshold)
     family = SetFamily.build(links)
-    copies = Copies.find(family.summaries)
-    similar = verify(family, prefix_candidates(family, copies.originals, likeness), likeness)
-    edges = similar.select(*OWNERS).union(copies.aliases.select("original", "copy"))
+    similar = verify(family, prefix_candidates(family, family.copies.originals, likeness), likeness)
+    edges = similar.select(*OWNERS).union(family.copies.table.select("original", "owner"))
     grouped = materialize(connected_components(edges).toDF("owner", "group_id"))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     members = family.links_of(grouped).groupBy("group_id").agg(F.count_distinct("member").alias("group_members"))

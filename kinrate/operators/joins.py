@@ -34,7 +34,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     """
     keys = {key: f"_lookup_{key}" for key in as_names(on)}
     table = table.dropna(subset=list(keys)).withColumnsRenamed(keys)
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in keys.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in keys.items()))
     return rows.join(table, matches, how).drop(*keys.values())
 
 

@@ -14,14 +14,13 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.minhash import MinHash, agreement
 from kinrate.operators.joins import lookup, suffixed, tiled_join, wide_join
-from kinrate.operators.set_join import THRESHOLD, Likeness, prefix_candidates, verify, with_copies
+from kinrate.operators.set_join import THRESHOLD, Likeness, prefix_candidates, verify, verify_with_copies
 from kinrate.operators.sets import OWNERS, Copies, SetFamily
 from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.runtime.settings import group_limit
 from kinrate.runtime.threads import concurrently
 
 N_BANDS = 50
-BUCKET = ("band", "bucket")
 
 
 def _band_keys(sets: DataFrame, minhash: MinHash, n_bands: int) -> DataFrame:
@@ -31,29 +30,31 @@ def _band_keys(sets: DataFrame, minhash: MinHash, n_bands: int) -> DataFrame:
 
 
 def _bucket_entries(sets: DataFrame, minhash: MinHash, n_bands: int) -> DataFrame:
-    """As ``_band_keys``, with the key shrunk to one number, ``bucket``, for the shuffle."""
-    return _band_keys(sets, minhash, n_bands).withColumn("bucket", F.xxhash64("band_key")).drop("band_key")
+    """As ``_band_keys``, with band and key shrunk to one number, ``bucket``, for the shuffle."""
+    bands = _band_keys(sets, minhash, n_bands)
+    return bands.withColumn("bucket", F.xxhash64("band", "band_key")).drop("band", "band_key")
 
 
-def _bucket_mates(entries: DataFrame, bucket: Sequence[str], join: Callable[..., DataFrame]) -> DataFrame:
-    mates = join(suffixed(entries, "_1", bucket), suffixed(entries, "_2", bucket), bucket)
+def _bucket_mates(entries: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
+    mates = join(suffixed(entries, "_1", "bucket"), suffixed(entries, "_2", "bucket"), "bucket")
     return mates.where(F.col("owner_1") < F.col("owner_2"))
 
 
 def _propose(entries: DataFrame, keep: Column, search_crowd: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Pairs of owners worth comparing.
+    """The distinct pairs of owners worth comparing.
 
     Buckets within the group limit propose their pairs directly. A crowded bucket would propose
     quadratically many, so its owners go to ``search_crowd``, an exact search among them.
     """
     limit = group_limit(entries.sparkSession)
-    crowded, n_crowded = materialize_counted(entries.groupBy(*BUCKET).count().where(F.col("count") > limit))
-    roomy = lookup(entries, crowded, BUCKET, "left_anti") if n_crowded else entries
-    proposed = _bucket_mates(roomy, BUCKET, wide_join).where(keep).select(*OWNERS)
-    if not n_crowded:
-        return proposed
-    crowd = materialize(lookup(entries, crowded, BUCKET, "left_semi").select("owner").distinct())
-    return proposed.unionByName(search_crowd(crowd))
+    entries = materialize(entries)
+    crowded, n_crowded = materialize_counted(entries.groupBy("bucket").count().where(F.col("count") > limit))
+    roomy = lookup(entries, crowded, "bucket", "left_anti") if n_crowded else entries
+    proposed = _bucket_mates(roomy, wide_join).where(keep).select(*OWNERS)
+    if n_crowded:
+        crowd = materialize(lookup(entries, crowded, "bucket", "left_semi").select("owner").distinct())
+        proposed = proposed.unionByName(search_crowd(crowd))
+    return proposed.distinct()
 
 
 def similar_pairs(
@@ -65,15 +66,14 @@ def similar_pairs(
     share can be missing. Input and output are those of ``set_join.exact_pairs``.
     """
     likeness = Likeness(threshold)
-    family = SetFamily.build(links, minhash)
-    copies = Copies.find(family.summaries)
-    sets = copies.originals.select("owner", "size", "parity", "signature")
+    family = SetFamily.build(links)
+    sets = family.copies.originals.select("owner", "size", "parity")
     candidates = _propose(
-        _bucket_entries(sets, minhash, n_bands),
+        _bucket_entries(family.sign(sets, minhash), minhash, n_bands),
         likeness.is_possible(),
         lambda crowd: prefix_candidates(family, sets.join(crowd, "owner", "left_semi"), likeness),
     )
-    return with_copies(verify(family, candidates, likeness), copies)
+    return verify_with_copies(family, candidates, likeness)
 
 
 def estimated_pairs(
@@ -83,16 +83,17 @@ def estimated_pairs(
 
     Needs only ``owner`` and ``signature``, not the sets behind them.
     """
-    copies = Copies.find(signatures.select("owner", F.col("signature").alias("fingerprint")))
-    distinct = copies.originals.select("owner", F.col("fingerprint").alias("signature"))
+    fingerprint = F.array(F.xxhash64("signature"), F.xxhash64(F.lit(1), "signature"))
+    copies = Copies.find(signatures.select("owner", "signature", fingerprint.alias("fingerprint")))
+    distinct = copies.originals.select("owner", "signature")
 
     def search_crowd(crowd: DataFrame) -> DataFrame:
         # As sets of (position, value), signatures agreeing in a share t have similarity t / (2 - t).
         entries = distinct.join(crowd, "owner", "left_semi").select("owner", F.posexplode("signature"))
         family = SetFamily.build(entries.select("owner", F.xxhash64("pos", "col").alias("member")))
-        return prefix_candidates(family, family.summaries, Likeness(threshold / (2 - threshold)))
+        return prefix_candidates(family, family.copies.table, Likeness(threshold / (2 - threshold)))
 
-    pairs = _propose(_bucket_entries(distinct, minhash, n_bands), F.lit(True), search_crowd).distinct()
+    pairs = _propose(_bucket_entries(distinct, minhash, n_bands), F.lit(True), search_crowd)
     for side in ("_1", "_2"):
         pairs = lookup(pairs, suffixed(distinct, side), f"owner{side}", "inner")
     pairs = pairs.withColumn("estimate", agreement(F.col("signature_1"), F.col("signature_2")))
@@ -112,11 +113,11 @@ def candidate_pairs(links: DataFrame, minhash: MinHash = MinHash(), n_bands: int
 
     The pairs of a crowded bucket are part of this result, so such a bucket is cut into tiles.
     """
-    family = SetFamily.build(links, minhash)
-    copies = Copies.find(family.summaries)
-    entries = _bucket_entries(copies.originals.select("owner", "signature"), minhash, n_bands)
-    pairs = _bucket_mates(entries, BUCKET, tiled_join).groupBy(*OWNERS).agg(F.count("*").cast("int").alias("n_bands"))
-    return copies.expand(family.measure(pairs), {"n_bands": F.lit(n_bands), "similarity": F.lit(1.0)})
+    family = SetFamily.build(links)
+    sets = family.sign(family.copies.originals.select("owner"), minhash)
+    entries = materialize(_bucket_entries(sets, minhash, n_bands))
+    pairs = _bucket_mates(entries, tiled_join).groupBy(*OWNERS).agg(F.count("*").cast("int").alias("n_bands"))
+    return family.copies.expand(family.measure(pairs), {"n_bands": F.lit(n_bands), "similarity": F.lit(1.0)})
 
 
 def compare_band_layouts(
@@ -127,21 +128,21 @@ def compare_band_layouts(
     Pairs that involve copies are counted by multiplication, never listed.
     """
     likeness = Likeness(threshold)
-    family = SetFamily.build(links, minhash)
-    originals = Copies.find(family.summaries).originals
-    sets = originals.select("owner", "n_copies", "signature")
+    family = SetFamily.build(links)
+    sets = family.copies.originals.select("owner", "n_copies")
     every_layout = F.explode(F.lit(list(layouts))).alias("n_bands")
     pair_count = (F.col("n_copies_1") * F.col("n_copies_2")).alias("n_pairs")
 
     def find_similar() -> DataFrame:
-        pairs = verify(family, prefix_candidates(family, originals, likeness), likeness)
+        pairs = verify(family, prefix_candidates(family, family.copies.originals, likeness), likeness)
         for side in ("_1", "_2"):
-            pairs = lookup(pairs, suffixed(sets.drop("signature"), side), f"owner{side}", "inner")
+            pairs = lookup(pairs, suffixed(sets, side), f"owner{side}", "inner")
         return pairs.select(every_layout, *OWNERS, pair_count, F.lit(True).alias("similar"))
 
     def find_proposed() -> DataFrame:
-        entries = (_bucket_entries(sets, minhash, n_bands).withColumn("n_bands", F.lit(n_bands)) for n_bands in layouts)
-        pairs = _bucket_mates(reduce(DataFrame.union, entries), ["n_bands", *BUCKET], tiled_join)
+        signed = materialize(family.sign(sets, minhash))
+        entries = (_bucket_entries(signed, minhash, n).withColumn("n_bands", F.lit(n)) for n in layouts)
+        pairs = _bucket_mates(reduce(DataFrame.union, entries), tiled_join).withColumnRenamed("n_bands_1", "n_bands")
         return pairs.select("n_bands", *OWNERS, pair_count, F.lit(True).alias("proposed"))
 
     similar, proposed = concurrently(links.sparkSession, find_similar, find_proposed)

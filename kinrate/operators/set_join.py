@@ -7,16 +7,18 @@ that nearly every set holds sorts last, so it proposes nothing unless sets are a
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup, suffixed, tiled_join
 from kinrate.operators.ranking import rank_in_groups
-from kinrate.operators.sets import OWNERS, Copies, SetFamily
+from kinrate.operators.sets import OWNERS, SetFamily
+from kinrate.runtime.scratch import materialize
 
 THRESHOLD = 0.5
+MEMBERS_PER_MEETING = 8
 
 
 @dataclass(frozen=True)
@@ -49,49 +51,64 @@ class Likeness:
 
 
 def prefix_candidates(family: SetFamily, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs among ``sets``, rows of the family's summaries, that include every qualifying pair.
-
-    A pair has ``owner_1 < owner_2`` and can come more than once.
-    """
+    """Pairs ``owner_1 < owner_2`` among the given ``sets`` of the family that include every qualifying one."""
     links = family.links_of(sets.select("owner", "size", "parity").where(F.col("size") >= likeness.min_common))
     shared_members = links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
     commonest_first = [F.desc("reach"), "member"]
-    # The rank from the common end is the most that a pair first meeting at this member can share.
+    # The rank from the common end is the most that a pair can share from this member on.
     ranked = rank_in_groups(lookup(links, shared_members, "member", "inner"), "owner", commonest_first).select(
         "member", "owner", "size", "parity", F.col("rank").alias("remaining")
     )
 
-    def prefix(share: float, side: str) -> DataFrame:
-        return suffixed(ranked.where(F.col("remaining") >= likeness.share_of(F.col("size"), share)), side, "member")
+    def in_prefix(share: float) -> Column:
+        return F.col("remaining") >= _last_meeting(likeness.share_of(F.col("size"), share))
 
-    as_smaller = prefix(2 * likeness.threshold / (1 + likeness.threshold), "_1")
-    as_larger = prefix(likeness.threshold, "_2")
+    as_larger = materialize(ranked.where(in_prefix(likeness.threshold)))
+    as_smaller = as_larger.where(in_prefix(2 * likeness.threshold / (1 + likeness.threshold)))
     first_is_smaller = (F.col("size_1") < F.col("size_2")) | (
         (F.col("size_1") == F.col("size_2")) & (F.col("owner_1") < F.col("owner_2"))
     )
-    enough_remains = F.least("remaining_1", "remaining_2") >= likeness.needed_in_common()
+    needed = likeness.needed_in_common()
+    enough_remains = F.least("remaining_1", "remaining_2") >= _last_meeting(needed)
     return (
-        tiled_join(as_smaller, as_larger, "member")
+        tiled_join(suffixed(as_smaller, "_1", "member"), suffixed(as_larger, "_2", "member"), "member")
         .where(first_is_smaller & enough_remains & likeness.is_possible())
-        .select(F.least(*OWNERS).alias("owner_1"), F.greatest(*OWNERS).alias("owner_2"))
+        .groupBy(F.least(*OWNERS).alias("owner_1"), F.greatest(*OWNERS).alias("owner_2"), needed.alias("needed"))
+        .count()
+        .where(F.col("count") >= _n_meetings(F.col("needed")))
+        .select(*OWNERS)
     )
 
 
+def _n_meetings(needed: Column) -> Column:
+    """How often two prefixes must meet if the sets need this many members in common.
+
+    Asking large sets for more meetings keeps the cost of verifying a pair, which grows with the
+    sets, in proportion to the evidence for it (Wang, Li and Feng, 2012).
+    """
+    return 1 + F.floor(needed / MEMBERS_PER_MEETING)
+
+
+def _last_meeting(needed: Column) -> Column:
+    """The fewest members that remain in a set at the last of those meetings: where its prefix ends."""
+    return needed - _n_meetings(needed) + 1
+
+
 def verify(family: SetFamily, candidates: DataFrame, likeness: Likeness) -> DataFrame:
-    """The candidates that qualify, each once, with their exact measures."""
-    return family.measure(candidates.select(*OWNERS).distinct()).where(likeness.is_met())
+    """The distinct candidates that qualify, with their exact measures."""
+    return family.measure(candidates).where(likeness.is_met())
 
 
-def with_copies(pairs: DataFrame, copies: Copies) -> DataFrame:
-    """Extend verified pairs of originals to all owners."""
-    return copies.expand(pairs, {"n_common": F.col("size"), "n_union": F.col("size"), "similarity": F.lit(1.0)})
+def verify_with_copies(family: SetFamily, candidates: DataFrame, likeness: Likeness) -> DataFrame:
+    """Verify candidate pairs of originals and extend those that qualify to all their copies."""
+    between_copies = {"n_common": F.col("size"), "n_union": F.col("size"), "similarity": F.lit(1.0)}
+    large_enough = family.copies.table.where(F.col("size") >= likeness.min_common)
+    return replace(family.copies, table=large_enough).expand(verify(family, candidates, likeness), between_copies)
 
 
 def search_family(family: SetFamily, likeness: Likeness) -> DataFrame:
     """Every pair of the family's owners whose sets are alike; see ``exact_pairs``."""
-    copies = Copies.find(family.summaries.where(F.col("size") >= likeness.min_common))
-    candidates = prefix_candidates(family, copies.originals, likeness)
-    return with_copies(verify(family, candidates, likeness), copies)
+    return verify_with_copies(family, prefix_candidates(family, family.copies.originals, likeness), likeness)
 
 
 def exact_pairs(links: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

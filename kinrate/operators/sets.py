@@ -7,6 +7,7 @@ compared only once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -64,55 +65,46 @@ def shard_sets(links: DataFrame) -> DataFrame:
     )
 
 
-def summarize_sets(shards: DataFrame, minhash: MinHash | None = None) -> DataFrame:
-    """One row of fixed size per set.
+def _digests(shards: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return shards.select(*keep, F.explode("members").alias("member")).withColumn("digest", F.xxhash64("member"))
 
-    ``fingerprint`` is a 128-bit digest that equal sets share. ``parity`` has one bit flipped per
-    member, so two sets differ in at least as many members as their parities differ in bits.
-    ``signature`` is present if ``minhash`` is given.
-    """
-    members = shards.select("owner", "n_shards", F.explode("members").alias("member")).withColumns(
-        {"digest": F.xxhash64("member"), "second_digest": F.xxhash64(F.lit(1), "member")}
-    )
-    return members.groupBy("owner", "n_shards").agg(
-        F.count("*").alias("size"),
-        F.struct(F.bit_xor("digest").alias("high"), F.bit_xor("second_digest").alias("low")).alias("fingerprint"),
-        F.expr("bit_xor(shiftleft(1L, cast(digest & 63 as int)))").alias("parity"),
-        *([minhash.signature("digest").alias("signature")] if minhash else []),
-    )
+
+def _sign(shards: DataFrame, keep: Sequence[str], minhash: MinHash, *aggregates: Column) -> DataFrame:
+    return _digests(shards, keep).groupBy(*keep).agg(*aggregates, minhash.signature("digest").alias("signature"))
 
 
 def signatures(links: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Each ``owner`` with the exact ``size`` and the min-hash ``signature`` of its set."""
-    return summarize_sets(shard_sets(links), minhash).select("owner", "size", "signature")
+    """Each ``owner`` with the exact ``size`` and the min-hash ``signature`` of its set.
+
+    The narrow links are shuffled first, so a wide partial signature travels once per shard rather
+    than once from every task that meets the owner.
+    """
+    return _sign(shard_sets(links), ["owner"], minhash, F.count("*").alias("size"))
 
 
 @dataclass(frozen=True)
 class Copies:
-    """Owners grouped by an equal ``fingerprint``, each group stood for by its smallest owner.
+    """Owners grouped by an equal fingerprint, each group stood for by its smallest owner.
 
-    ``originals`` has one row per group, with the columns of its owners and ``n_copies``.
-    ``aliases`` maps every ``original`` to each ``copy``, itself included.
+    ``table`` has every owner's row, with its ``original`` and the ``n_copies`` of its group.
     """
 
-    originals: DataFrame
-    aliases: DataFrame
+    table: DataFrame
     most_copies: int
 
     @classmethod
     def find(cls, owners: DataFrame) -> Copies:
-        shared = [F.first(name).alias(name) for name in owners.columns if name not in ("owner", "fingerprint")]
-        originals, figures = materialize_observed(
-            owners.groupBy("fingerprint").agg(F.min("owner").alias("owner"), F.count("*").alias("n_copies"), *shared),
-            most_copies=F.max("n_copies"),
+        """Group rows that have an ``owner`` and a ``fingerprint``."""
+        groups = owners.groupBy("fingerprint").agg(F.min("owner").alias("original"), F.count("*").alias("n_copies"))
+        marked = lookup(owners, groups.where(F.col("n_copies") > 1), "fingerprint").withColumns(
+            {"original": F.coalesce("original", "owner"), "n_copies": F.coalesce("n_copies", F.lit(1))}
         )
-        aliases = lookup(
-            owners.select("fingerprint", F.col("owner").alias("copy")),
-            originals.select("fingerprint", F.col("owner").alias("original")),
-            "fingerprint",
-            "inner",
-        )
-        return cls(originals, aliases.drop("fingerprint"), figures["most_copies"] or 0)
+        table, figures = materialize_observed(marked.drop("fingerprint"), most_copies=F.max("n_copies"))
+        return cls(table, figures["most_copies"] or 0)
+
+    @property
+    def originals(self) -> DataFrame:
+        return self.table.where(F.col("owner") == F.col("original"))
 
     def expand(self, pairs: DataFrame, between_copies: dict[str, Column]) -> DataFrame:
         """Turn pairs of originals into pairs of all their copies, with ``owner_1 < owner_2``.
@@ -127,7 +119,7 @@ class Copies:
         pairs = pairs.select(*OWNERS, *between_copies).unionByName(within_groups)
         few_copies = self.most_copies**2 <= group_limit(pairs.sparkSession)
         for owner, copy in zip(OWNERS, ("copy_1", "copy_2")):
-            aliases = self.aliases.select(F.col("original").alias(owner), F.col("copy").alias(copy))
+            aliases = self.table.select(F.col("original").alias(owner), F.col("owner").alias(copy))
             if few_copies:
                 pairs = lookup(pairs, aliases, owner, "inner")
             else:
@@ -141,21 +133,37 @@ class Copies:
 
 @dataclass(frozen=True)
 class SetFamily:
-    """The sets of a link table: their ``shards`` and, in ``summaries``, one row per set."""
+    """The sets of a link table: their ``shards``, and in ``copies`` one row of fixed size per set.
+
+    That row has the set's ``size``, ``n_shards`` and ``parity``. Each member flips one bit of the
+    parity, so two sets differ in at least as many members as their parities differ in bits. Sets
+    count as copies if they agree in size and in a 128-bit digest of their members.
+    """
 
     shards: DataFrame
-    summaries: DataFrame
+    copies: Copies
 
     @classmethod
-    def build(cls, links: DataFrame, minhash: MinHash | None = None) -> SetFamily:
-        """Shuffle the links once and summarize the sets, with signatures if ``minhash`` is given."""
+    def build(cls, links: DataFrame) -> SetFamily:
+        """Shuffle the links, once, and summarize the sets."""
         shards = materialize(shard_sets(links))
-        return cls(shards, materialize(summarize_sets(shards, minhash)))
+        size = F.count("*")
+        fingerprint = F.array(size, F.bit_xor("digest"), F.bit_xor(F.xxhash64(F.lit(1), "member")))
+        parity = F.expr("bit_xor(shiftleft(1L, cast(digest & 63 as int)))")
+        sets = _digests(shards, ["owner", "n_shards"]).groupBy("owner", "n_shards")
+        summaries = sets.agg(size.alias("size"), fingerprint.alias("fingerprint"), parity.alias("parity"))
+        return cls(shards, Copies.find(summaries))
 
     def links_of(self, owners: DataFrame) -> DataFrame:
         """The rows of ``owners``, repeated for each distinct ``member`` of their set."""
-        chosen = lookup(self.shards.select("owner", "members"), owners, "owner", "inner")
-        return chosen.select(*owners.columns, F.explode("members").alias("member"))
+        return self._shards_of(owners).select(*owners.columns, F.explode("members").alias("member"))
+
+    def sign(self, owners: DataFrame, minhash: MinHash) -> DataFrame:
+        """The rows of ``owners`` with the ``signature`` of their set."""
+        return _sign(self._shards_of(owners), owners.columns, minhash)
+
+    def _shards_of(self, owners: DataFrame) -> DataFrame:
+        return lookup(self.shards.select("owner", "members"), owners, "owner", "inner")
 
     def measure(self, pairs: DataFrame) -> DataFrame:
         """Add the exact ``n_common``, ``n_union`` and ``similarity`` to distinct pairs of owners.
@@ -165,7 +173,7 @@ class SetFamily:
         """
         pieces = pairs
         for side in ("_1", "_2"):
-            layout = suffixed(self.summaries.select("owner", "size", "n_shards"), side)
+            layout = suffixed(self.copies.table.select("owner", "size", "n_shards"), side)
             pieces = lookup(pieces, layout, f"owner{side}", "inner")
         pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest("n_shards_1", "n_shards_2") - 1)))
         for side in ("_1", "_2"):

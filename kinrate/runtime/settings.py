@@ -20,4 +20,5 @@ def shard_size(spark: SparkSession) -> int:
 
 def full_width(spark: SparkSession) -> int:
     """The number of partitions for a step whose work is far larger than its input."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

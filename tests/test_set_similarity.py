@@ -43,7 +43,7 @@ def test_exact_search_misses_nothing_at_any_threshold(cramped, threshold, min_co
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     links = spark.range(20_000).selectExpr("string(id) as owner", "explode(array('hot', string(id))) as member")
     family = SetFamily.build(links)
-    assert prefix_candidates(family, family.summaries, Likeness()).isEmpty()
+    assert prefix_candidates(family, family.copies.table, Likeness()).isEmpty()
     assert similar_pairs(links).isEmpty()
 
 
