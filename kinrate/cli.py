@@ -15,8 +15,8 @@ from kinrate.jobs import deliveries
 from kinrate.jobs.deliveries import FolderLayout
 from kinrate.jobs.loading import RatingArchive, RequestBatch
 from kinrate.jobs.upserts import ProfileStore
-from kinrate.models.neighborhood import Weighting
 from kinrate.models.trees import TreeSettings
+from kinrate.models.weighting import Weighting
 from kinrate.operators.set_join import THRESHOLD
 from kinrate.plans.catalog import all_queries
 from kinrate.runtime.session import build_session

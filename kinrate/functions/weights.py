@@ -19,11 +19,17 @@ def correlation(sum_xy: Column, sum_xx: Column, sum_yy: Column, n_terms: Column)
     """The correlation weight from sums over centered ratings; 1 where one side never deviates.
 
     The sign decides who is a neighbor, so a numerator no larger than the rounding error that its
-    ``n_terms`` products can carry is an exact zero rather than a tiny weight.
+    ``n_terms`` products can carry is an exact zero rather than a tiny weight. Perfect agreement
+    and disagreement are recognized likewise.
     """
     scale = F.sqrt(sum_xx * sum_yy)
     rounding_error = scale * (n_terms + 4) * sys.float_info.epsilon
-    return F.when(scale == 0, 1.0).when(F.abs(sum_xy) <= rounding_error, 0.0).otherwise(sum_xy / scale)
+    return (
+        F.when(scale == 0, 1.0)
+        .when(F.abs(sum_xy) <= rounding_error, 0.0)
+        .when(F.abs(sum_xy) >= scale - rounding_error, F.signum(sum_xy))
+        .otherwise(sum_xy / scale)
+    )
 
 
 def mean_ratio(mean_1: Column, mean_2: Column) -> Column:

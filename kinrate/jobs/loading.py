@@ -15,18 +15,20 @@ from kinrate.sources.stored import StoredTable
 QUARANTINE_SCHEMA = f"{ORIGIN_SCHEMA}, reason string, line string"
 PAIR_SCHEMA = "user_id string, business_id string"
 
+SEQS_PER_LOAD = 2**42
+
 
 class RatingArchive:
     """All rating files loaded so far. Each of their lines is in ``ratings``, ``quarantine`` or ``headers``.
 
-    A file is known by its path and is loaded once. Later loads continue the ``seq`` of earlier
-    ones, so that their ratings count as newer.
+    A file is known by its path and is loaded once. Each load has a higher range of ``seq`` than
+    the ones before, so that its ratings count as newer.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path
-        self.ratings = StoredTable(spark, f"{path}/ratings", f"seq bigint, {PAIR_SCHEMA}, stars double, {ORIGIN_SCHEMA}")
+        schema = f"seq bigint, {PAIR_SCHEMA}, stars double, {ORIGIN_SCHEMA}"
+        self.ratings = StoredTable(spark, f"{path}/ratings", schema)
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
         self.headers = StoredTable(spark, f"{path}/headers", ORIGIN_SCHEMA)
 
@@ -42,20 +44,18 @@ class RatingArchive:
 
     def outcomes(self) -> DataFrame:
         """Every loaded line with its ``status``, and its values if that is ``ok``."""
-        return (
-            self.ratings.read()
-            .select(*ORIGIN, F.lit(OK).alias("status"), *PAIR, "stars")
-            .unionByName(self.quarantine.read().select(*ORIGIN, F.col("reason").alias("status")), allowMissingColumns=True)
-            .unionByName(self.headers.read().withColumn("status", F.lit(HEADER)), allowMissingColumns=True)
-        )
+        loaded = self.ratings.read().select(*ORIGIN, F.lit(OK).alias("status"), *PAIR, "stars")
+        set_aside = self.quarantine.read().select(*ORIGIN, F.col("reason").alias("status"))
+        headers = self.headers.read().withColumn("status", F.lit(HEADER))
+        return loaded.unionByName(set_aside.union(headers), allowMissingColumns=True)
 
     def _sort_out(self, lines: DataFrame) -> list[tuple[StoredTable, DataFrame]]:
         parsed = parse_ratings(lines)
-        last_seq = self.ratings.read().agg(F.max("seq")).first()[0] or 0
+        first_seq = (self.ratings.version() + 1) * SEQS_PER_LOAD
         return [
             (self.headers, parsed.where(F.col("status") == HEADER)),
             (self.quarantine, rejected(parsed)),
-            (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + last_seq)),
+            (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + first_seq)),
         ]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.operators.joins import flag_presence, lookup
-from kinrate.operators.set_join import THRESHOLD, Likeness, exact_pairs, search_family
+from kinrate.operators.set_join import THRESHOLD, Likeness, search_family
 from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences
 from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.sources.stored import StoredTable

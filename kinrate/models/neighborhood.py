@@ -10,34 +10,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from enum import Enum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrate.functions.weights import in_billionths, jaccard, mean_ratio
+from kinrate.functions.weights import in_billionths
+from kinrate.models import prolific
+from kinrate.models.weighting import Weighting
 from kinrate.operators import correlation
 from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join, triangle_join
-from kinrate.operators.matrix import Matrix, rating_matrix
+from kinrate.operators.matrix import CELL, Matrix, rating_matrix
 from kinrate.operators.ranking import rank_in_groups, top_per_group
 from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, both_ways
 from kinrate.runtime.scratch import materialize, write_table
 
-CELL = ("owner", "member")
-
-
-class Weighting(Enum):
-    """How much a business in the user's history says about the requested one."""
-
-    CORRELATION = "correlation"
-    """Correlation over their common raters; the ratio of their means if they have none."""
-
-    ONE_STAR = "one-star"
-    """The legacy rule: as above, but only users who gave the neighbor one star count as common."""
-
-    JACCARD = "jaccard"
-    """Common raters over raters of either."""
-
 
 def _weighted_mean(counts: Column | None = None) -> Column:
     weight = F.col("weight") if counts is None else F.when(counts, F.col("weight"))
@@ -48,9 +34,9 @@ def _strongest_first() -> list[Column]:
     return [in_billionths(F.col("weight")).desc(), F.col("neighbor")]
 
 
-def _asked_cells(located: DataFrame, *columns: str) -> DataFrame:
+def _asked_cells(located: DataFrame) -> DataFrame:
     """The distinct requested pairs whose user and business both have ratings."""
-    return located.dropna(subset=list(CELL)).select(*CELL, *columns).distinct()
+    return located.dropna(subset=list(CELL)).select(*CELL, "size", "reach", "owner_mean").distinct()
 
 
 def _mark_targets(matrix: Matrix, asked: DataFrame) -> Matrix:
@@ -58,10 +44,13 @@ def _mark_targets(matrix: Matrix, asked: DataFrame) -> Matrix:
     return replace(matrix, cells=flag_presence(matrix.cells, asked, "owner", "is_target"))
 
 
+def _scores(neighbors: DataFrame) -> DataFrame:
+    return neighbors.groupBy(*CELL).agg(F.count("*").alias("n_neighbors"), _weighted_mean().alias("score"))
+
+
 def _answer(
-    requests: DataFrame, located: DataFrame, neighbors: DataFrame, business_mean: str, user_mean: str
+    requests: DataFrame, located: DataFrame, scores: DataFrame, business_mean: str, user_mean: str
 ) -> DataFrame:
-    scores = neighbors.groupBy(*CELL).agg(F.count("*").alias("n_neighbors"), _weighted_mean().alias("score"))
     rules = {"neighbors": "score", "business_mean": business_mean, "user_mean": user_mean}
     bases = (F.when(F.col(column).isNotNull(), basis) for basis, column in rules.items())
     return lookup(located, scores, CELL).select(
@@ -92,10 +81,15 @@ class ItemNeighborhood:
     def predict(self, requests: DataFrame, top_k: int | None = None) -> DataFrame:
         """Predict each request from all its neighbors, or only from the ``top_k`` strongest."""
         located = materialize(self.matrix.locate(requests))
-        neighbors = self._neighbors(located)
+        asked = _asked_cells(located)
         if top_k is not None:
-            neighbors = top_per_group(neighbors, CELL, _strongest_first(), top_k)
-        return _answer(requests, located, neighbors, business_mean="owner_mean", user_mean="member_mean")
+            scores = _scores(top_per_group(self._neighbors(asked), CELL, _strongest_first(), top_k))
+        elif (askers := prolific.find_askers(self.matrix, asked)) is None:
+            scores = _scores(self._neighbors(asked))
+        else:
+            theirs, others = (lookup(asked, askers, "member", how) for how in ("left_semi", "left_anti"))
+            scores = _scores(self._neighbors(others)).unionByName(prolific.score(self.matrix, theirs, self.weighting))
+        return _answer(requests, located, scores, business_mean="owner_mean", user_mean="member_mean")
 
     def predict_at_cutoffs(self, requests: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         """Each request once per cutoff ``k``, with its ``prediction`` and whether neighbors were cut.
@@ -103,7 +97,7 @@ class ItemNeighborhood:
         The neighbors are weighed and ranked once for all cutoffs.
         """
         located = materialize(self.matrix.locate(requests))
-        ranked = top_per_group(self._neighbors(located), CELL, _strongest_first(), max(cutoffs) + 1)
+        ranked = top_per_group(self._neighbors(_asked_cells(located)), CELL, _strongest_first(), max(cutoffs) + 1)
         scores = ranked.groupBy(*CELL).agg(
             F.max("rank").alias("last_rank"),
             F.array(*(_weighted_mean(F.col("rank") <= k) for k in cutoffs)).alias("scores"),
@@ -122,7 +116,7 @@ class ItemNeighborhood:
     def explain(self, requests: DataFrame) -> DataFrame:
         """Each request once per neighbor: ``neighbor_id``, ``neighbor_rank``, ``weight``, ``neighbor_stars``."""
         located = materialize(self.matrix.locate(requests))
-        ranked = rank_in_groups(self._neighbors(located), CELL, _strongest_first())
+        ranked = rank_in_groups(self._neighbors(_asked_cells(located)), CELL, _strongest_first())
         explained = tiled_join(located.select(*requests.columns, *CELL), suffixed(ranked, "_2", CELL), CELL)
         return self.matrix.owners.decode(explained, neighbor_id="neighbor_2").select(
             *requests.columns,
@@ -142,16 +136,15 @@ class ItemNeighborhood:
         if self.weighting is Weighting.JACCARD:
             raise ValueError("only correlation weights are exported; see overlap.nearest_neighbors for overlaps")
         if self.weighting is Weighting.ONE_STAR:
-            counts = (F.col("owner_1") != F.col("owner_2")) & (F.col("stars_2") == 1)
+            counts = (F.col("owner_1") != F.col("owner_2")) & self.weighting.counts(F.col("stars_2"))
         else:
             counts = F.col("owner_1") < F.col("owner_2")
         weights = correlation.all_pair_sums(self.matrix, counts).withColumn("weight", correlation.weight())
         weights = self.matrix.owners.decode(weights, business_id_1="owner_1", business_id_2="owner_2")
         return write_table(weights.select(*BUSINESS_PAIR, "n_common", "weight"), path)
 
-    def _neighbors(self, located: DataFrame) -> DataFrame:
+    def _neighbors(self, asked: DataFrame) -> DataFrame:
         """For each asked cell, every ``neighbor`` in the user's history with a positive ``weight``."""
-        asked = _asked_cells(located, "size", "owner_mean")
         matrix = _mark_targets(self.matrix, asked)
         history = matrix.cells.select(
             "member",
@@ -161,7 +154,7 @@ class ItemNeighborhood:
         )
         counts = F.col("is_target_1") & (F.col("owner_1") != F.col("owner_2"))
         if self.weighting is Weighting.ONE_STAR:
-            counts &= F.col("stars_2") == 1
+            counts &= self.weighting.counts(F.col("stars_2"))
             is_mirrored = F.lit(False)
         else:
             # The weight is symmetric, so two requested businesses are compared in one direction only.
@@ -180,15 +173,12 @@ class ItemNeighborhood:
             }
         )
         sums = correlation.wanted_pair_sums(matrix, candidates, counts)
-        if self.weighting is Weighting.JACCARD:
-            overlap = jaccard(F.col("n_common"), F.col("size"), F.col("neighbor_size"))
-            weight = F.when(F.col("neighbor") == F.col("owner"), 1.0).otherwise(overlap)
-        else:
-            weight = F.coalesce("correlation", mean_ratio(F.col("owner_mean"), F.col("neighbor_mean")))
+        of_other = self.weighting.weight(F.isnotnull("n_common"), F.col("n_common"), F.col("correlation"))
+        weight = F.when(F.col("neighbor") == F.col("owner"), 1.0).otherwise(of_other)
         return (
             lookup(candidates, sums.withColumn("correlation", correlation.weight()), OWNERS)
             .select(*CELL, "neighbor", "stars", weight.alias("weight"))
-            .where(F.col("weight") > 0)
+            .where(F.col("weight").isNotNull())
         )
 
 
@@ -210,13 +200,13 @@ class UserNeighborhood:
     def predict(self, requests: DataFrame) -> DataFrame:
         """Predict each request by intersecting the user's peers with the business's raters."""
         located = materialize(self.matrix.locate(requests))
-        asked = _asked_cells(located, "reach")
+        asked = _asked_cells(located).select(*CELL, "reach")
         peers = materialize(self._peers(asked))
         n_peers = peers.groupBy("owner").agg(F.count("*").alias("n_peers"))
         asked = materialize(lookup(asked, n_peers, "owner", "inner"))
         raters = self.matrix.cells.select("member", F.col("owner").alias("neighbor"), "stars")
         neighbors = triangle_join(asked, peers, raters, CELL, "neighbor", F.col("n_peers") <= F.col("reach"))
-        return _answer(requests, located, neighbors, business_mean="member_mean", user_mean="owner_mean")
+        return _answer(requests, located, _scores(neighbors), business_mean="member_mean", user_mean="owner_mean")
 
     def _peers(self, asked: DataFrame) -> DataFrame:
         """Every like-minded ``neighbor`` of each asking ``owner``, with their ``weight``."""

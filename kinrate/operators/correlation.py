@@ -3,9 +3,9 @@
 The weight of two owners is sum(xy) / sqrt(sum(xx) * sum(yy)) over their common members, where x
 and y are stars minus the owner's overall mean (Sarwar et al., 2001).
 
-A *light* member, one within the group limit, contributes by pairing its owners, which costs a
-bounded amount per rating. A *heavy* member is paired out only where those pairs are the result.
-Otherwise its ratings are looked up for the pairs that are wanted anyway.
+A light member (see ``Axis.light_degree``) contributes by pairing its owners. A heavy member is
+paired out only where those pairs are the result. Otherwise its ratings are looked up for the pairs
+that are wanted anyway.
 """
 
 from __future__ import annotations
@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.weights import correlation
-from kinrate.operators.joins import lookup, suffixed, tiled_join, triangle_join, wide_join
-from kinrate.operators.matrix import Matrix
+from kinrate.operators.joins import lookup, suffixed, triangle_join
+from kinrate.operators.matrix import CELL, Matrix, pair_up
 from kinrate.operators.ranking import top_per_group
 from kinrate.operators.sets import OWNERS
-from kinrate.runtime.scratch import materialize
-from kinrate.runtime.settings import group_limit
+from kinrate.runtime.scratch import materialize, materialize_observed
 
 SUMS = ("n_common", "sum_xy", "sum_xx", "sum_yy")
 SIZES = ("size_1", "size_2")
@@ -30,10 +29,6 @@ def weight() -> Column:
     return correlation(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"), F.col("n_common"))
 
 
-def _sides(cells: DataFrame) -> tuple[DataFrame, DataFrame]:
-    return suffixed(cells, "_1", "member"), suffixed(cells, "_2", "member")
-
-
 def _terms(co_ratings: DataFrame, *keys: str) -> DataFrame:
     """What each common member adds to the ``SUMS`` of its pair."""
     x, y = F.col("deviation_1"), F.col("deviation_2")
@@ -48,7 +43,13 @@ def _add_up(terms: DataFrame) -> DataFrame:
 def _look_up_co_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
     """The members among ``cells`` that each pair has in common, with both cells' columns."""
     pairs = materialize(pairs.select(*OWNERS, (F.col("size_1") <= F.col("size_2")).alias("walk_first")).distinct())
-    return triangle_join(pairs, *_sides(cells), OWNERS, "member", F.col("walk_first")).drop("walk_first")
+    sides = (suffixed(cells, side, "member") for side in ("_1", "_2"))
+    return triangle_join(pairs, *sides, OWNERS, "member", F.col("walk_first")).drop("walk_first")
+
+
+def sums_of(co_ratings: DataFrame, *keys: str) -> DataFrame:
+    """Reduce rows of ``deviation_1`` and ``deviation_2`` to the ``SUMS`` of each key."""
+    return _add_up(_terms(co_ratings, *keys))
 
 
 def all_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
@@ -56,9 +57,7 @@ def all_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
 
     ``counts`` sees the two cells of a common member, their columns suffixed ``_1`` and ``_2``.
     """
-    is_even = matrix.members.max_degree <= group_limit(matrix.cells.sparkSession)
-    co_ratings = (wide_join if is_even else tiled_join)(*_sides(matrix.cells), "member")
-    return _add_up(_terms(co_ratings.where(counts), *OWNERS))
+    return sums_of(pair_up(matrix.cells, matrix.members.max_degree).where(counts), *OWNERS)
 
 
 def wanted_pair_sums(matrix: Matrix, wanted: DataFrame, counts: Column) -> DataFrame:
@@ -68,11 +67,11 @@ def wanted_pair_sums(matrix: Matrix, wanted: DataFrame, counts: Column) -> DataF
     The result can hold further pairs, whose sums lack the heavy members: use it only to look up
     wanted ones.
     """
-    limit = group_limit(matrix.cells.sparkSession)
-    co_ratings = wide_join(*_sides(matrix.cells.where(F.col("reach") <= limit)), "member")
-    if matrix.members.max_degree > limit:
+    limit = matrix.members.light_degree
+    co_ratings = pair_up(matrix.cells.where(F.col("reach") <= limit), limit)
+    if matrix.members.has_heavy:
         co_ratings = co_ratings.unionByName(_look_up_co_ratings(wanted, matrix.cells.where(F.col("reach") > limit)))
-    return _add_up(_terms(co_ratings.where(counts), *OWNERS))
+    return sums_of(co_ratings.where(counts), *OWNERS)
 
 
 def close_pair_sums(matrix: Matrix, min_common: int, is_wanted: Column) -> DataFrame:
@@ -80,26 +79,25 @@ def close_pair_sums(matrix: Matrix, min_common: int, is_wanted: Column) -> DataF
 
     ``is_wanted`` chooses pairs by columns that describe the owners of two cells.
     """
-    limit = group_limit(matrix.cells.sparkSession)
+    limit = matrix.members.light_degree
     is_wanted = is_wanted & (F.col("owner_1") < F.col("owner_2"))
     is_close = F.col("n_common") >= min_common
-    if matrix.members.max_degree <= limit:
+    if not matrix.members.has_heavy:
         return all_pair_sums(matrix, is_wanted).where(is_close)
 
-    heavy = materialize(matrix.cells.where(F.col("reach") > limit))
-    n_heavy = heavy.groupBy("owner").agg(F.count("*").alias("size"))
     # From here on an owner's size is the number of its heavy members.
-    light = lookup(matrix.cells.where(F.col("reach") <= limit).drop("size"), n_heavy, "owner").fillna(0, ["size"])
-    light_sums = _add_up(_terms(wide_join(*_sides(light), "member").where(is_wanted), *OWNERS, *SIZES))
+    heavy = materialize(matrix.cells.where(F.col("reach") > limit).drop("size"))
+    sizes, figures = materialize_observed(heavy.groupBy("owner").agg(F.count("*").alias("size")), most=F.max("size"))
+    light = lookup(matrix.cells.where(F.col("reach") <= limit).drop("size"), sizes, "owner").fillna(0, ["size"])
+    light_sums = sums_of(pair_up(light, limit).where(is_wanted), *OWNERS, *SIZES)
     promising = materialize(light_sums.where(F.col("n_common") + F.least(*SIZES) >= min_common))
-
-    # Two owners with min_common heavy members in common still share one after each has set
-    # aside its min_common - 1 most popular, so the most popular members never pair anything.
-    most_popular = top_per_group(heavy, "owner", [F.desc("reach"), "member"], min_common - 1)
-    rarer = heavy.drop("size").join(most_popular, ["owner", "member"], "left_anti")
-    rarer = materialize(lookup(rarer, n_heavy, "owner"))
-    through_heavy = tiled_join(*_sides(rarer), "member").where(is_wanted)
-
-    candidates = promising.select(*OWNERS, *SIZES).union(through_heavy.select(*OWNERS, *SIZES))
-    heavy_terms = _terms(_look_up_co_ratings(candidates, heavy), *OWNERS)
+    candidates = promising.select(*OWNERS, *SIZES)
+    if figures["most"] >= min_common:
+        # Two owners with min_common heavy members in common still share one after each has set
+        # aside its min_common - 1 most popular, so the most popular members never pair anything.
+        most_popular = top_per_group(heavy, "owner", [F.desc("reach"), "member"], min_common - 1)
+        rarer = materialize(lookup(heavy.join(most_popular, list(CELL), "left_anti"), sizes, "owner"))
+        through_heavy = pair_up(rarer, matrix.members.max_degree).where(is_wanted)
+        candidates = candidates.union(through_heavy.select(*OWNERS, *SIZES))
+    heavy_terms = _terms(_look_up_co_ratings(candidates.where(F.least(*SIZES) > 0), heavy), *OWNERS)
     return _add_up(promising.drop(*SIZES).unionByName(heavy_terms)).where(is_close)

@@ -8,15 +8,21 @@ ids, so the large joins shuffle numbers and ties can still be broken by id.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR, has_ids, is_usable
-from kinrate.operators.joins import lookup
+from kinrate.operators.joins import lookup, suffixed, tiled_join, wide_join
 from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.settings import group_limit
 from kinrate.runtime.threads import concurrently
 
+CELL = ("owner", "member")
+
+EXTRA_PAIRS = 0.25
+
 # Sums of stars are decimal, so a rating that equals its mean deviates by exactly zero.
 EXACT_STARS = "decimal(17, 12)"
 EXACT_COUNT = "decimal(15, 0)"
@@ -33,14 +39,40 @@ class Axis:
     id_column: str
     table: DataFrame
     max_degree: int
+    n_cells: int
 
     @classmethod
     def build(cls, pairs: DataFrame, id_column: str, *aggregates: Column) -> Axis:
         ids = pairs.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("degree"), *aggregates)
-        table, figures = materialize_observed(
-            ids.orderBy("id").withColumn("code", F.monotonically_increasing_id()), max_degree=F.max("degree")
-        )
-        return cls(id_column, table, figures["max_degree"] or 0)
+        coded = ids.orderBy("id").withColumn("code", F.monotonically_increasing_id())
+        table, figures = materialize_observed(coded, max_degree=F.max("degree"), n_cells=F.sum("degree"))
+        return cls(id_column, table, figures["max_degree"] or 0, figures["n_cells"] or 0)
+
+    @cached_property
+    def light_degree(self) -> int:
+        """The degree up to which an id is *light*: cheap enough to have its cells paired with each other.
+
+        Ids within the group limit are. So are larger ones, class by class, while together they add
+        only a fraction to those pairs. Either way the pairs stay in proportion to the cells.
+        """
+        light = group_limit(self.table.sparkSession)
+        if self.max_degree <= light:
+            return light
+        degree = F.col("degree")
+        by_class = self.table.groupBy(F.ceil(F.log2(F.greatest(degree / light, F.lit(1)))))
+        # Classes double in degree, so there are fewer than 64.
+        classes = sorted(row[1:] for row in by_class.agg(F.max(degree), F.sum(F.pow(degree, 2))).collect())
+        budget = (1 + EXTRA_PAIRS) * sum(n_pairs for largest, n_pairs in classes if largest <= light)
+        for largest, n_pairs in classes:
+            budget -= n_pairs
+            if budget >= 0:
+                light = max(light, largest)
+        return light
+
+    @property
+    def has_heavy(self) -> bool:
+        """Whether some id is too large to be light."""
+        return self.max_degree > self.light_degree
 
     def attach(self, rows: DataFrame, **columns: str) -> DataFrame:
         """Add columns of the axis, under the keywords' names, to rows that carry its id."""
@@ -75,11 +107,19 @@ class Matrix:
         return self.members.attach(requests, member="code", reach="degree", member_mean="mean")
 
 
+def pair_up(cells: DataFrame, max_reach: int) -> DataFrame:
+    """Every two of the given cells that share their member, other columns suffixed ``_1`` and ``_2``.
+
+    No member may have more than ``max_reach`` of them; over the group limit they are paired in tiles.
+    """
+    join = wide_join if max_reach <= group_limit(cells.sparkSession) else tiled_join
+    return join(suffixed(cells, "_1", "member"), suffixed(cells, "_2", "member"), "member")
+
+
 def _axes(pairs: DataFrame, owner: str, *aggregates: Column) -> list[Axis]:
     (member,) = set(PAIR) - {owner}
-    return concurrently(
-        pairs.sparkSession, lambda: Axis.build(pairs, owner, *aggregates), lambda: Axis.build(pairs, member, *aggregates)
-    )
+    builds = (partial(Axis.build, pairs, id_column, *aggregates) for id_column in (owner, member))
+    return concurrently(pairs.sparkSession, *builds)
 
 
 def link_matrix(ratings: DataFrame, owner: str = "business_id") -> Matrix:
@@ -102,9 +142,8 @@ def rating_matrix(ratings: DataFrame, owner: str = "business_id", order: str | C
         )
     )
     n_ratings, total = F.sum("pair_count"), F.sum("pair_total")
-    owners, members = _axes(
-        pairs, owner, n_ratings.alias("n_ratings"), total.alias("total"), (total.cast("double") / n_ratings).alias("mean")
-    )
+    mean = total.cast("double") / n_ratings
+    owners, members = _axes(pairs, owner, n_ratings.alias("n_ratings"), total.alias("total"), mean.alias("mean"))
     cells = owners.attach(pairs, owner="code", size="degree", n_ratings="n_ratings", total="total", mean="mean")
     deviation = F.col("stars").cast(EXACT_STARS) * F.col("n_ratings").cast(EXACT_COUNT) - F.col("total")
     cells = members.attach(cells.withColumn("deviation", deviation.cast("double")), member="code", reach="degree")

@@ -77,6 +77,26 @@ def rank_in_groups(rows: DataFrame, group: str | Sequence[str], order: Order) ->
     )
 
 
+def running_totals(rows: DataFrame, group: Sequence[str], order: Order, columns: Sequence[str]) -> DataFrame:
+    """For each of the ``columns``, add its sum up to the row, ``<name>_so_far``, and the group's, ``<name>_in_all``.
+
+    As in ``rank_in_groups``, a large group is summed range by range and the ranges then combined.
+    """
+    placed = _sort_into_ranges(rows, [*group, *order])
+    whole_group = Window.partitionBy(*group)
+    earlier_ranges = whole_group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    in_range = Window.partitionBy(*group, "_range").orderBy(*order)
+    carried = (
+        placed.groupBy(*group, "_range")
+        .agg(*(F.sum(name).alias(name) for name in columns))
+        .withColumns({f"{name}_so_far": F.zeroifnull(F.sum(name).over(earlier_ranges)) for name in columns})
+        .withColumns({f"{name}_in_all": F.sum(name).over(whole_group) for name in columns})
+        .drop(*columns)
+    )
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(in_range) for name in columns}
+    return placed.join(carried, [*group, "_range"]).withColumns(so_far).drop("_range", "_slot")
+
+
 def paginate(rows: DataFrame, group: str, order: str, entry: Column, page_size: int = PAGE_SIZE) -> DataFrame:
     """Cut each group into pages: ``group``, ``page_no`` from 0, ``entries`` in order, ``group_size``."""
     page_no = F.expr(f"cast((rank - 1) div {page_size:d} as int)")

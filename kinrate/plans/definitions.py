@@ -81,7 +81,9 @@ neighbors AS (
 
 # Needs `neighbors`.
 SCORES = """
-scores AS (SELECT seq, count(*) AS n_neighbors, sum(weight * stars) / sum(weight) AS score FROM neighbors GROUP BY seq)"""
+scores AS (
+    SELECT seq, count(*) AS n_neighbors, sum(weight * stars) / sum(weight) AS score FROM neighbors GROUP BY seq
+)"""
 
 # Needs `requests`, `scores` and the means.
 ANSWERS = """

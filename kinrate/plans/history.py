@@ -129,7 +129,7 @@ FROM cells GROUP BY user_id
 def user_rating_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each user's current stars in business order, in pages of 1,000 that hold any history."""
     pages = statistics.rating_pages(read_table(spark, data_dir, "ratings"), "user_id")
-    return pages.select("user_id", "page_no", F.col("group_size").alias("n_businesses"), F.col("entries").alias("rated"))
+    return pages.selectExpr("user_id", "page_no", "group_size AS n_businesses", "entries AS rated")
 
 
 USER_RATING_PAGES_SQL = f"""
@@ -147,7 +147,7 @@ GROUP BY user_id, page_no, n_businesses
 def business_rating_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each business's current stars in rater order, in pages of 1,000."""
     pages = statistics.rating_pages(read_table(spark, data_dir, "ratings"), "business_id")
-    return pages.select("business_id", "page_no", F.col("group_size").alias("n_raters"), F.col("entries").alias("raters"))
+    return pages.selectExpr("business_id", "page_no", "group_size AS n_raters", "entries AS raters")
 
 
 BUSINESS_RATING_MAPS_SQL = f"""

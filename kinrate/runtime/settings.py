@@ -20,5 +20,5 @@ def shard_size(spark: SparkSession) -> int:
 
 def full_width(spark: SparkSession) -> int:
     """The number of partitions for a step whose work is far larger than its input."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    keys = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")
+    return max(spark.sparkContext.defaultParallelism, *(int(spark.conf.get(key, None) or 0) for key in keys))

@@ -56,9 +56,9 @@ class StoredTable:
         """True until the first commit."""
         return self.version() < 0
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the table held before the given version."""
-        return self._overlay(self._chain(before)).where(~F.col("_deleted")).select(*self.schema.names)
+    def read(self) -> DataFrame:
+        """The rows as of now. The DataFrame does not see later commits."""
+        return self._overlay(self._chain()).where(~F.col("_deleted")).select(*self.schema.names)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
@@ -88,13 +88,12 @@ class StoredTable:
         markers = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_commits"))
         return [_Segment(int(first), int(last), folder) for first, last, folder in markers]
 
-    def _chain(self, before: int | None = None) -> list[_Segment]:
+    def _chain(self) -> list[_Segment]:
         """The fewest segments that add up to the table, oldest first."""
         chain: list[_Segment] = []
         for segment in sorted(self._segments(), key=lambda segment: (-segment.last, segment.first)):
-            if before is None or segment.last < before:
+            if not chain or segment.last < chain[0].first:
                 chain.insert(0, segment)
-                before = segment.first
         return chain
 
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:

@@ -50,6 +50,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
     users = [(user, *figures(4)) for user in USERS[3:] + USERS[10:20] + [None, "profile only"]]
     businesses = [(business, *figures(1)) for business in BUSINESSES[2:] + BUSINESSES[5:12] + ["hot", None]]
     user_fields = ["user_id", "useful", "compliment_hot", "fans", "review_count", "average_stars"]
+    business_fields = ["business_id", "review_count", "stars"]
     return {
         "ratings": numbered(_history(rng)),
         "rating_requests": numbered(_dirty_pairs(rng, 260) + [("u1", "hot", stars) for stars in STARS]),
@@ -58,7 +59,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "rating_feed": _feed(rng),
         "user_lines": numbered(_dump(user_fields, users[::3] + [(user, *figures(4)) for user in USERS[:12]])),
         "business_lines": numbered(
-            _dump(["business_id", "review_count", "stars"], businesses[::3] + [(b, *figures(1)) for b in BUSINESSES[:9]])
+            _dump(business_fields, businesses[::3] + [(business, *figures(1)) for business in BUSINESSES[:9]])
         ),
         "rating_lines": _csv_lines(rng, _history(rng)),
         "request_lines": _csv_lines(rng, [row[: rng.choice((2, 3))] for row in _dirty_pairs(rng, 60)]),
@@ -66,7 +67,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list[tuple]]:
 
 
 def _dirty_pairs(rng: random.Random, n_rows: int) -> list[tuple]:
-    users, businesses = USERS + ["critic"] * 6 + ["newcomer", None], BUSINESSES + ["hot"] * 6 + ["opening", "twin1", None]
+    users = USERS + ["critic"] * 6 + ["newcomer", None]
+    businesses = BUSINESSES + ["hot"] * 6 + ["opening", "twin1", None]
     return [(rng.choice(users), rng.choice(businesses), rng.choice(STARS * 5 + BAD_STARS)) for _ in range(n_rows)]
 
 

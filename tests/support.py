@@ -109,5 +109,5 @@ def raters_of(*tables: pd.DataFrame) -> dict[str, set[str]]:
 
 def all_similarities(sets: dict) -> dict[tuple, float]:
     """The Jaccard similarity of every pair of owners with a common member, by brute force."""
-    pairs = ((first, second) for first, second in combinations(sorted(sets), 2) if sets[first] & sets[second])
-    return {(first, second): len(sets[first] & sets[second]) / len(sets[first] | sets[second]) for first, second in pairs}
+    pairs = ((a, b) for a, b in combinations(sorted(sets), 2) if not sets[a].isdisjoint(sets[b]))
+    return {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in pairs}

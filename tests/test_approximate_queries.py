@@ -50,7 +50,7 @@ def assert_signatures_estimate(signatures, raters):
 def test_signatures_estimate_similarity(dataset):
     raters = raters_of(dataset.table("ratings"))
     result = dataset.frame(minhash_signatures)
-    assert dict(zip(result.business_id, result.n_raters)) == {business: len(users) for business, users in raters.items()}
+    assert dict(zip(result.business_id, result.n_raters)) == {key: len(users) for key, users in raters.items()}
     assert {len(signature) for signature in result.signature} == {100}
     assert_signatures_estimate(signatures_of(dataset), raters)
 

@@ -51,7 +51,8 @@ def test_similar_pairs_replace_a_partial_output(spark, delivery, tmp_path):
     run("similar-businesses", delivery / "ratings_*", output)
     rows = read_report(output, "business_id_1,business_id_2,similarity")
     assert rows == [[' "B"', "A", "0.5"], ["C", "D", "0.5"]]
-    assert_same_rows(spark.read.parquet(f"{output}/_rejected/ratings").drop("source"), [(6, "too_few_fields", "broken")])
+    rejected = spark.read.parquet(f"{output}/_rejected/ratings")
+    assert_same_rows(rejected.drop("source"), [(6, "too_few_fields", "broken")])
     assert len(list(tmp_path.glob("pairs.runs/*-replaced/part-00007.csv"))) == 1
 
 
@@ -86,7 +87,8 @@ def test_rating_files_load_once_even_after_a_stop(spark, delivery, tmp_path):
         run("load-ratings", delivery / files, tmp_path / "archive")
     loaded = archive.ratings.read().orderBy("seq").collect()
     assert [row.stars for row in loaded] == [1, 2, 4, 5, 3, 4] and len({row.seq for row in loaded}) == 6
-    assert_same_rows(archive.quarantine.read().drop("source"), [(6, "too_few_fields", "broken"), (7, "bad_stars", "u2,C,five")])
+    rejected = archive.quarantine.read().drop("source")
+    assert_same_rows(rejected, [(6, "too_few_fields", "broken"), (7, "bad_stars", "u2,C,five")])
 
 
 def test_requests_keep_their_file_order_and_their_sorted_order(spark, delivery, tmp_path):

@@ -35,7 +35,8 @@ def test_lookup_splits_a_hot_key_between_two_aggregations_by_that_key(spark, how
 
 
 def test_tiled_join_matches_every_two_rows_once_and_spreads_a_hot_key(cramped):
-    left = frame_of(cramped, enumerate(["hot"] * 40 + ["tall"] * 20 + ["left only"] * 9 + ["cold", None]), "x int, k string")
+    left_keys = ["hot"] * 40 + ["tall"] * 20 + ["left only"] * 9 + ["cold", None]
+    left = frame_of(cramped, enumerate(left_keys), "x int, k string")
     right = frame_of(cramped, enumerate(["hot"] * 25 + ["tall", "cold", "cold"] + [None] * 9), "y int, k string")
     rows = tiled_join(left, right, "k").select("k", "x", "y", F.spark_partition_id()).collect()
     assert_same_rows([row[:3] for row in rows], left.join(right, "k").collect())

@@ -84,9 +84,11 @@ def test_biases_solve_the_normal_equations(dataset):
 
 @runs(dense_rating_core, on=["stored", "awkward", "empty"])
 def test_core_is_what_repeated_pruning_leaves(dataset):
-    core = current(dataset)
-    while not (dense := pd.concat([core.groupby(key).seq.transform("size") >= 5 for key in PAIR], axis=1)).all(axis=None):
-        core = core[dense.all(axis=1)]
+    core, n_before = current(dataset), None
+    while len(core) != n_before:
+        n_before = len(core)
+        for key in PAIR:
+            core = core[core.groupby(key).seq.transform("size") >= 5]
     assert_same_rows(dataset.frame(dense_rating_core).to_numpy(), core[[*PAIR, "stars"]].to_numpy())
 
 

@@ -1,8 +1,10 @@
 """Collaborative filtering on small made-up examples that can be worked out by hand."""
 
+import numpy as np
 import pytest
 
-from kinrate.models.neighborhood import ItemNeighborhood, Weighting
+from kinrate.models.neighborhood import ItemNeighborhood
+from kinrate.models.weighting import Weighting
 from kinrate.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame_of
 
@@ -69,3 +71,16 @@ def test_a_user_who_rated_everything_is_not_paired_out(spark):
     requests = spark.range(99_999).selectExpr("string(id) as user_id", "string(id + 1) as business_id")
     answers = ItemNeighborhood.fit(ratings).predict(requests)
     assert answers.where("basis = 'neighbors' and prediction = int(user_id) % 5 + 1").count() == 99_999
+
+
+def test_a_user_who_also_asks_for_everything_is_not_paired_out(spark):
+    n_each = 10_000
+    businesses = spark.range(10 * n_each).selectExpr("id as seq", "string(id) as business_id", "id % 5 + 1D as stars")
+    ratings = businesses.selectExpr("*", f"if(seq < {5 * n_each}, 'half', business_id) as user_id")
+    answers = ItemNeighborhood.fit(ratings).predict(businesses.selectExpr("*", "'half' as user_id"))
+    scale = np.arange(1.0, 6.0)
+    by_mean_ratio = [np.average(scale, weights=np.minimum(scale / mean, mean / scale)) for mean in scale]
+    assert_same_rows(
+        answers.selectExpr("n_neighbors", "round(prediction, 10) as stars").groupBy("n_neighbors", "stars").count(),
+        [(5 * n_each, 3.0, 5 * n_each)] + [(5 * n_each, stars, n_each) for stars in by_mean_ratio],
+    )

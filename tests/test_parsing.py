@@ -51,7 +51,8 @@ JSON_CASES = {
     "missing_field": ["{}", f'{{"nested": {{{FIELDS}}}}}', f"{{{FIELDS}}}".replace("4", "null")],
     "wrong_type": [
         f"{{{FIELDS}}}".replace(old, new)
-        for old, new in [('"b"', "5"), ('"b"', "{}"), ("7", "7.5"), ("7", '"7"'), ("7", "9" * 19), ("4", '"4"'), ("4", "true")]
+        for old, others in {'"b"': ["5", "{}"], "7": ["7.5", '"7"', "9" * 19], "4": ['"4"', "true"]}.items()
+        for new in others
     ],
 }
 
@@ -74,7 +75,8 @@ def test_lines_are_numbered_across_splits_files_and_line_ends(spark, tmp_path):
 
 def test_every_csv_line_gets_the_first_status_that_applies(spark):
     lines = frame_of(spark, [(case[0], HEADER) for case in CSV_CASES], "line string, first_line string")
-    assert_same_rows(parse_ratings(lines), [(line, status, *(values or [None] * 3)) for line, status, values, _ in CSV_CASES])
+    as_ratings = [(line, status, *(values or [None] * 3)) for line, status, values, _ in CSV_CASES]
+    assert_same_rows(parse_ratings(lines), as_ratings)
     assert_same_rows(parse_pairs(lines).select("line", "status"), [(case[0], case[3]) for case in CSV_CASES])
 
 

@@ -55,8 +55,10 @@ def test_a_huge_group_of_copies_is_grouped_without_pairing_it(spark):
 
 def test_a_user_who_rated_everything_is_counted_without_pairing(spark):
     n = 100_000
-    matrix = link_matrix(spark.range(n).selectExpr("string(id) business_id", "explode(array('all', string(id))) user_id"))
-    assert_same_rows(overlap.similarity_histogram(matrix).where("n_pairs > 0").drop("n_at_least"), [(3, n * (n - 1) // 2)])
+    ratings = spark.range(n).selectExpr("string(id) as business_id", "explode(array('all', string(id))) as user_id")
+    matrix = link_matrix(ratings)
+    occupied = overlap.similarity_histogram(matrix).where("n_pairs > 0").drop("n_at_least")
+    assert_same_rows(occupied, [(3, n * (n - 1) // 2)])
     assert_same_rows(overlap.nearest_neighbors(matrix, 2).groupBy("similarity").count(), [(1 / 3, 2 * n)])
 
 

@@ -48,7 +48,7 @@ def test_a_failed_write_leaves_the_table_whole(spark, table):
 
 
 @pytest.mark.parametrize("n_base_rows", [5, 20_000])
-def test_compaction_keeps_the_rows_and_spares_what_another_writer_made(spark, table, tmp_path, monkeypatch, n_base_rows):
+def test_compaction_keeps_the_rows_and_spares_other_runs(spark, table, tmp_path, monkeypatch, n_base_rows):
     monkeypatch.setattr(stored, "MAX_SEGMENTS", 2)
     table.replace(spark.range(n_base_rows).selectExpr("id as key", "md5(string(id)) as value"))
     (base,) = tmp_path.glob("data-*")
