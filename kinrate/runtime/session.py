@@ -34,6 +34,8 @@ def local_session(cores: int | str, memory: str = "8g", settings: Mapping[str, s
         "spark.driver.memory": memory,
         "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
         "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

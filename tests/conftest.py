@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from kinrate.runtime.session import local_session
 from kinrate.runtime.settings import GROUP_LIMIT, SHARD_SIZE
 from tests.made_up import awkward_tables, write_tables
-from tests.support import Dataset
+from tests.support import Dataset, session_with
 
 # Limits this low send a few hundred rows down every route that is meant for huge groups.
 CRAMPED = {
@@ -22,22 +22,26 @@ CRAMPED = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
+# Jobs on a handful of rows are too short to repay any compiling.
+SHORT_JOBS = {
+    "spark.sql.shuffle.partitions": "3",
+    "spark.default.parallelism": "3",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
+COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMode": "FALLBACK"}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    # Test queries are too short to repay the JVM's optimizing compiler.
-    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-    settings = {"spark.sql.shuffle.partitions": "3", "spark.default.parallelism": "3"}
-    return local_session(8, "6g", {**settings, "spark.driver.extraJavaOptions": java_options})
+    return local_session(8, "6g", SHORT_JOBS)
 
 
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
     """A session in which small groups count as hot and nothing is broadcast."""
-    session = spark.newSession()
-    for key, value in CRAMPED.items():
-        session.conf.set(key, value)
-    return session
+    return session_with(spark, CRAMPED)
 
 
 @pytest.fixture(scope="session")
@@ -50,7 +54,7 @@ def pool() -> Iterator[ThreadPoolExecutor]:
 @pytest.fixture(scope="session")
 def stored(spark: SparkSession, pool: ThreadPoolExecutor) -> Dataset:
     """Tables of realistic shape, large enough to judge a model's accuracy."""
-    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool)
+    return Dataset(session_with(spark, COMPILED), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool)
 
 
 @pytest.fixture(scope="session")

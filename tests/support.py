@@ -67,6 +67,13 @@ def stopping_at(table: StoredTable) -> Iterator[None]:
         yield
 
 
+def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     return spark.createDataFrame(arrow_table(list(rows), schema))
 

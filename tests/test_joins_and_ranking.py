@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup, tiled_join, triangle_join
 from kinrate.operators.ranking import latest, number_rows, paginate, rank_in_groups, top_per_group
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, session_with
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+}
 
 
 def final_plan(rows):
@@ -24,11 +31,7 @@ def test_lookup_is_a_plain_join_in_which_null_matches_nothing(spark, how):
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_lookup_splits_a_hot_key_between_two_aggregations_by_that_key(spark, how):
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "50k")
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k")
+    session = session_with(spark, AS_IF_LARGE)
     rows = session.range(60_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id % 500) as key", "xxhash64(id) as v")
     joined = lookup(rows, rows.groupBy("key").count(), "key", how)
     assert "skew=true" in final_plan(joined.groupBy("key").max())

@@ -20,7 +20,7 @@ from kinrate.plans.predictors import (
     tree_feature_importance,
 )
 from kinrate.plans.recommendations import recommend_businesses, rerank_recommendations
-from kinrate.plans.streams import stream_score_trees
+from kinrate.plans.streams import stream_score_hybrid, stream_score_trees
 from tests.support import assert_same_rows, runs
 
 PAIR = ["user_id", "business_id"]
@@ -128,9 +128,10 @@ def test_tree_predictions_depend_on_the_features_alone(dataset, query):
     assert rows.get("complete", rows.is_complete).tolist() == rows.is_complete.tolist()
 
 
-@runs(predict_hybrid, predict_item_cf)
-def test_hybrid_blends_the_two_scores_of_the_same_request(dataset):
-    rows = answered(dataset, predict_hybrid)
+@runs(predict_item_cf)
+@pytest.mark.parametrize("query", [predict_hybrid, stream_score_hybrid])
+def test_hybrid_blends_the_two_scores_of_the_same_request(dataset, query):
+    rows = answered(dataset, query)
     np.testing.assert_allclose(rows.cf_score, answered(dataset, predict_item_cf).prediction, rtol=1e-12)
     expected = (0.975 * rows.model_score + 0.025 * rows.cf_score).fillna(rows.model_score)
     np.testing.assert_allclose(rows.prediction, expected, rtol=1e-12, equal_nan=False)
