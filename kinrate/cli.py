@@ -20,8 +20,8 @@ from kinrate.models.weighting import Weighting
 from kinrate.operators.set_join import THRESHOLD
 from kinrate.plans.catalog import all_queries
 from kinrate.runtime.session import build_session
-from kinrate.sources.json_lines import BUSINESSES, USERS
-from kinrate.sources.lines import read_lines, stream_files
+from kinrate.sources.json_lines import BUSINESSES, USERS, read_profiles
+from kinrate.sources.lines import stream_files
 from kinrate.streaming.files import RatingFileLoader
 
 PROFILE_KINDS = {"users": USERS, "businesses": BUSINESSES}
@@ -66,7 +66,8 @@ def load_requests(spark: SparkSession, args: Namespace) -> None:
 
 def merge_profiles(spark: SparkSession, args: Namespace) -> None:
     """Merge a JSON Lines dump into a table of profiles, creating the table if need be."""
-    ProfileStore(spark, args.store, PROFILE_KINDS[args.kind]).apply_dump(read_lines(spark, args.dump))
+    kind = PROFILE_KINDS[args.kind]
+    ProfileStore(spark, args.store, kind).apply_dump(read_profiles(spark, args.dump, kind))
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

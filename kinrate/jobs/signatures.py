@@ -44,7 +44,8 @@ class SignatureStore:
         if self.table.is_new():
             merged = changed = materialize(added)
         else:
-            stored = self.table.read().withColumnRenamed("signature", "stored")
+            businesses = ratings.select("business_id").distinct()
+            stored = self.table.matching(businesses).withColumnRenamed("signature", "stored")
             signature = merge_signatures(F.col("signature"), F.coalesce("stored", "signature"))
             merged = materialize(added.join(stored, "business_id", "left").withColumn("signature", signature))
             changed = merged.where(~F.col("signature").eqNullSafe(F.col("stored")))

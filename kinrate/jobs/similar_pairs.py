@@ -63,12 +63,12 @@ class SimilarPairStore:
         businesses gained a rater. So the search covers just the businesses of the users with new
         links and the stored partners of the businesses that they rated.
         """
-        known = self.links.read()
-        unknown = audiences(ratings).distinct().join(known, list(LINK), "left_anti")
-        new_links, n_new = materialize_counted(unknown.select(*LINK))
+        delivered = audiences(ratings).distinct()
+        known = self.links.matching(delivered, LINK)
+        new_links, n_new = materialize_counted(delivered.join(known, list(LINK), "left_anti"))
         if not n_new:
             return None
-        links = known.union(new_links)
+        links = self.links.read().unionByName(new_links)
         stale = materialize(_involving(self.pairs.read().toDF(*OWNERS, "stored"), new_links))
         of_active_users = lookup(links, new_links.select("member").distinct(), "member", "left_semi").select("owner")
         family = _family_of(links, of_active_users.union(_owners_of(stale)))

@@ -70,7 +70,7 @@ def _through_the_asker(targets: DataFrame, history: DataFrame, weighting: Weight
     """Totals over the pairs that have the asker in common, which depend only on sizes and signs."""
     target_class = ["member", "size", "x"]
     rated = targets.dropna(subset=["x"]).withColumn("x", F.signum("x"))
-    classes = (
+    classes = materialize(
         history.where(weighting.counts(F.col("stars")))
         .groupBy("member", "neighbor_size", F.signum("y").alias("y"))
         .agg(F.count("*").alias("n"), F.sum("stars").alias("total_stars"))

@@ -61,7 +61,7 @@ def tiled_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> Da
     The matches of a key over the group limit form a grid of tiles. Each left row is hashed to one
     grid row and copied along it, each right row likewise to one grid column, so two rows meet in
     exactly one tile and the tiles spread over the cluster. Both inputs are read twice, once to
-    size the grids, so pass tables that are cheap to scan.
+    size the grids, so they should be cheap to scan, and must give the same rows when a task reruns.
     """
     keys = as_names(on)
     limit = group_limit(left.sparkSession)

@@ -7,15 +7,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Hash joins need no sort. Spark picks one only after measuring that every build partition is this small.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.session.timeZone": "UTC",
+AT_STARTUP = {
     # Iterative jobs and streams run the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+UNLESS_SET = {
+    # Hash joins need no sort. Spark picks one only after measuring that every build partition is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -24,7 +24,11 @@ SETTINGS = {
 
 def build_session(app_name: str = "kinrate", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the deployment."""
-    return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map={**AT_STARTUP, **(settings or {})}).getOrCreate()
+    for key, value in UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def local_session(cores: int | str, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -13,7 +13,7 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from kinrate.runtime.scratch import materialize
-from kinrate.sources.tables import FILES_PER_BATCH
+from kinrate.sources.tables import FILES_PER_BATCH, file_stream
 
 ORIGIN = ("source", "line_no")
 ORIGIN_SCHEMA = "source string, line_no bigint"
@@ -31,22 +31,26 @@ def _scan(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a file, of every file under a folder, or of a glob; see ``number_lines``."""
-    return number_lines(_scan(spark.read, path), spark)
+def scan_files(spark: SparkSession, path: str) -> DataFrame:
+    """The text of a file, of every file under a folder, or of a glob, for ``number_lines``."""
+    return _scan(spark.read, path)
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the files that appear in a folder, each whole in one batch, for ``number_lines``."""
-    # A file that is moved in with an old timestamp is new to the stream all the same.
-    return _scan(spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d"), folder)
+    return _scan(file_stream(spark, files_per_batch), folder)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The numbered lines of a file, a folder or a glob."""
+    return number_lines(scan_files(spark, path), spark)
 
 
 def number_lines(scan: DataFrame, spark: SparkSession) -> DataFrame:
     """Number the lines of a text scan without sorting them.
 
     Returns the file's path as ``source``, ``line_no`` from 1 within the file, ``seq`` from 1 over
-    all files in path order, the ``line`` and the file's ``first_line``.
+    all files in path order, the file's ``first_line``, the ``line`` and whatever was parsed from it.
     """
     # Slots are consecutive within a split, and the written copy pins them for both passes below.
     lines = materialize(scan.withColumn("slot", F.monotonically_increasing_id()), spark)
@@ -68,8 +72,8 @@ def number_lines(scan: DataFrame, spark: SparkSession) -> DataFrame:
         "source",
         (F.col("slot") + F.col("to_line_no")).alias("line_no"),
         (F.col("slot") + F.col("to_seq")).alias("seq"),
-        "line",
         "first_line",
+        *scan.drop("source", "split").columns,
     )
 
 

@@ -60,6 +60,14 @@ class StoredTable:
         """The rows as of now. The DataFrame does not see later commits."""
         return self._overlay(self._chain()).where(~F.col("_deleted")).select(*self.schema.names)
 
+    def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
+        """The stored rows that share the table's key, or the columns ``on``, with some of ``rows``.
+
+        Joining to these instead of the whole table spares a small batch a shuffle of the table.
+        """
+        keys = list(on) or self.key
+        return self.read().join(rows.select(*keys), keys, "left_semi")
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self._commit(self._conform(rows), version, replaces=True)

@@ -57,9 +57,8 @@ class _RunningMeans(StreamJob):
     def _add(self, ratings: DataFrame, version: int) -> None:
         key = self.totals.key
         added = ratings.groupBy(*key).agg(F.count("*").alias("n_ratings"), F.sum("stars").alias("total"))
-        so_far = self.totals.read().join(added, key, "left_semi")
         sums = (F.sum(name).alias(name) for name in ("n_ratings", "total"))
-        self.totals.upsert(added.unionByName(so_far).groupBy(*key).agg(*sums), version)
+        self.totals.upsert(added.unionByName(self.totals.matching(added)).groupBy(*key).agg(*sums), version)
 
 
 class RatingMeans(_RunningMeans):
