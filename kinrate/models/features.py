@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR, has_stars, is_finite
 from kinrate.operators.joins import lookup
-from kinrate.operators.ranking import latest
+from kinrate.operators.ranking import latest, running_totals
 from kinrate.runtime.scratch import materialize, write_table
 from kinrate.runtime.threads import concurrently
 from kinrate.sources.tables import read_tables
@@ -77,6 +77,13 @@ class Profiles:
         """Build from the stored profile tables."""
         return cls.build(*read_tables(spark, data_dir, "user_profiles", "business_profiles"))
 
+    def narrowed_to(self, rows: DataFrame) -> Profiles:
+        """Only the profiles that ``rows`` name, which spares a small batch a shuffle of all the others."""
+        return Profiles(
+            self.users.join(rows.select("user_id").distinct(), "user_id", "left_semi"),
+            self.businesses.join(rows.select("business_id").distinct(), "business_id", "left_semi"),
+        )
+
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``FEATURES`` and ``complete``. Unless both profiles are there, all features are null."""
         joined = lookup(lookup(rows, self.users, "user_id"), self.businesses, "business_id")
@@ -134,16 +141,14 @@ def summarize(ratings: DataFrame, requests: DataFrame, profiles: Profiles) -> Da
     return rows.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
-def percentiles(training: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Percentiles 1 to 99 of every feature, off by at most one ``accuracy``-th of the rows."""
-    shares = F.lit([pct / 100 for pct in range(1, 100)])
-    cuts = (
-        F.struct(F.lit(name).alias("feature"), F.percentile_approx(name, shares, accuracy).alias("cuts"))
-        for name in FEATURES
-    )
-    return (
-        training.agg(F.array(*cuts).alias("features"))
-        .select(F.inline("features"))
-        .select("feature", F.posexplode("cuts").alias("position", "cut_value"))
-        .select("feature", (F.col("position") + 1).alias("pct"), "cut_value")
+def percentiles(training: DataFrame) -> DataFrame:
+    """For every feature and ``pct`` from 1 to 99, the smallest value that so many percent do not exceed.
+
+    Features repeat heavily, so counting their distinct values is cheap, and it needs no sketch
+    from every task to meet in one.
+    """
+    counts = training.unpivot([], list(FEATURES), "feature", "cut_value").groupBy("feature", "cut_value").count()
+    reached = "pct * count_in_all between 100 * (count_so_far - count) + 1 and 100 * count_so_far"
+    return running_totals(counts, ["feature"], ["cut_value"], ["count"]).selectExpr(
+        "feature", f"explode(filter(sequence(1, 99), pct -> {reached})) AS pct", "cut_value"
     )

@@ -39,8 +39,10 @@ def _asked_cells(located: DataFrame) -> DataFrame:
     return located.dropna(subset=list(CELL)).select(*CELL, "size", "reach", "owner_mean").distinct()
 
 
-def _mark_targets(matrix: Matrix, asked: DataFrame) -> Matrix:
-    """Add ``is_target`` to the cells: whether some request needs the neighbors of their owner."""
+def _mark_targets(matrix: Matrix, asked: DataFrame | None = None) -> Matrix:
+    """Add ``is_target`` to the cells: whether their owner is among the ``asked``, by default all."""
+    if asked is None:
+        return replace(matrix, cells=matrix.cells.withColumn("is_target", F.lit(True)))
     return replace(matrix, cells=flag_presence(matrix.cells, asked, "owner", "is_target"))
 
 
@@ -70,6 +72,7 @@ class ItemNeighborhood:
 
     matrix: Matrix
     weighting: Weighting = Weighting.CORRELATION
+    light_sums: DataFrame | None = None
 
     @classmethod
     def fit(
@@ -78,6 +81,11 @@ class ItemNeighborhood:
         """Index the usable ratings. Of a pair's ratings, the one with the greatest ``order`` is current."""
         return cls(rating_matrix(ratings, "business_id", order), weighting)
 
+    def for_serving(self) -> ItemNeighborhood:
+        """Store the sums behind the weights once, so that each of many small batches only looks them up."""
+        sums = correlation.light_pair_sums(_mark_targets(self.matrix), self._counts())
+        return replace(self, light_sums=materialize(sums))
+
     def predict(self, requests: DataFrame, top_k: int | None = None) -> DataFrame:
         """Predict each request from all its neighbors, or only from the ``top_k`` strongest."""
         located = materialize(self.matrix.locate(requests))
@@ -135,36 +143,32 @@ class ItemNeighborhood:
         """
         if self.weighting is Weighting.JACCARD:
             raise ValueError("only correlation weights are exported; see overlap.nearest_neighbors for overlaps")
-        if self.weighting is Weighting.ONE_STAR:
-            counts = (F.col("owner_1") != F.col("owner_2")) & self.weighting.counts(F.col("stars_2"))
-        else:
-            counts = F.col("owner_1") < F.col("owner_2")
-        weights = correlation.all_pair_sums(self.matrix, counts).withColumn("weight", correlation.weight())
+        sums = correlation.all_pair_sums(_mark_targets(self.matrix), self._counts())
+        weights = sums.withColumn("weight", correlation.weight())
         weights = self.matrix.owners.decode(weights, business_id_1="owner_1", business_id_2="owner_2")
         return write_table(weights.select(*BUSINESS_PAIR, "n_common", "weight"), path)
 
-    def _neighbors(self, asked: DataFrame) -> DataFrame:
-        """For each asked cell, every ``neighbor`` in the user's history with a positive ``weight``."""
-        matrix = _mark_targets(self.matrix, asked)
-        history = matrix.cells.select(
+    def _counts(self) -> Column:
+        """The co-ratings to sum: from a target to another business, one way only if the weight is symmetric."""
+        counts = F.col("is_target_1") & (F.col("owner_1") != F.col("owner_2")) & self.weighting.counts(F.col("stars_2"))
+        if self.weighting.is_symmetric:
+            counts &= ~F.col("is_target_2") | (F.col("owner_1") < F.col("owner_2"))
+        return counts
+
+    def _candidates(self, asked: DataFrame, cells: DataFrame) -> DataFrame:
+        """Each asked cell with every business of its user, and the pair under which ``_counts`` sums the two."""
+        history = cells.select(
             "member",
             "stars",
             F.col("owner").alias("neighbor"),
             *(F.col(name).alias(f"neighbor_{name}") for name in ("size", "mean", "is_target")),
         )
-        counts = F.col("is_target_1") & (F.col("owner_1") != F.col("owner_2"))
-        if self.weighting is Weighting.ONE_STAR:
-            counts &= self.weighting.counts(F.col("stars_2"))
-            is_mirrored = F.lit(False)
-        else:
-            # The weight is symmetric, so two requested businesses are compared in one direction only.
-            counts &= ~F.col("is_target_2") | (F.col("owner_1") < F.col("owner_2"))
-            is_mirrored = F.col("neighbor_is_target") & (F.col("neighbor") < F.col("owner"))
+        is_mirrored = F.col("neighbor_is_target") & (F.col("neighbor") < F.col("owner")) & self.weighting.is_symmetric
 
         def oriented(usually: str, mirrored: str) -> Column:
             return F.when(is_mirrored, F.col(mirrored)).otherwise(F.col(usually))
 
-        candidates = tiled_join(asked, history, "member").withColumns(
+        return tiled_join(asked, history, "member").withColumns(
             {
                 "owner_1": oriented("owner", "neighbor"),
                 "owner_2": oriented("neighbor", "owner"),
@@ -172,7 +176,17 @@ class ItemNeighborhood:
                 "size_2": oriented("neighbor_size", "size"),
             }
         )
-        sums = correlation.wanted_pair_sums(matrix, candidates, counts)
+
+    def _neighbors(self, asked: DataFrame) -> DataFrame:
+        """For each asked cell, every ``neighbor`` in the user's history with a positive ``weight``."""
+        if self.light_sums is None:
+            matrix = _mark_targets(self.matrix, asked)
+            histories = matrix.cells
+        else:
+            matrix = _mark_targets(self.matrix)
+            histories = lookup(matrix.cells, asked.select("member").distinct(), "member", "left_semi")
+        candidates = self._candidates(asked, histories)
+        sums = correlation.wanted_pair_sums(matrix, candidates, self._counts(), self.light_sums)
         of_other = self.weighting.weight(F.isnotnull("n_common"), F.col("n_common"), F.col("correlation"))
         weight = F.when(F.col("neighbor") == F.col("owner"), 1.0).otherwise(of_other)
         return (

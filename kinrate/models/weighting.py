@@ -22,6 +22,10 @@ class Weighting(Enum):
     JACCARD = "jaccard"
     """Common raters over raters of either."""
 
+    @property
+    def is_symmetric(self) -> bool:
+        return self is not Weighting.ONE_STAR
+
     def counts(self, neighbor_stars: Column) -> Column:
         """Whether a user who rated both businesses, the neighbor with these stars, is a common rater."""
         return neighbor_stars == 1 if self is Weighting.ONE_STAR else F.lit(True)

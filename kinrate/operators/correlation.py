@@ -60,18 +60,33 @@ def all_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
     return sums_of(pair_up(matrix.cells, matrix.members.max_degree).where(counts), *OWNERS)
 
 
-def wanted_pair_sums(matrix: Matrix, wanted: DataFrame, counts: Column) -> DataFrame:
+def light_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
+    """As ``all_pair_sums``, over the light members only: a table in proportion to the matrix."""
+    return _add_up(_light_terms(matrix, counts))
+
+
+def _light_terms(matrix: Matrix, counts: Column) -> DataFrame:
+    limit = matrix.members.light_degree
+    return _terms(pair_up(matrix.cells.where(F.col("reach") <= limit), limit).where(counts), *OWNERS)
+
+
+def wanted_pair_sums(
+    matrix: Matrix, wanted: DataFrame, counts: Column, light_sums: DataFrame | None = None
+) -> DataFrame:
     """The ``SUMS`` of the ``wanted`` pairs, given as both owners with their sizes.
 
-    ``counts`` is as in ``all_pair_sums`` and should also rule out owners that no wanted pair has.
-    The result can hold further pairs, whose sums lack the heavy members: use it only to look up
-    wanted ones.
+    ``counts`` is as in ``all_pair_sums``. Stored ``light_pair_sums`` save pairing the light members
+    again. The result can hold further pairs, whose sums lack the heavy members: use it only to
+    look up wanted ones.
     """
-    limit = matrix.members.light_degree
-    co_ratings = pair_up(matrix.cells.where(F.col("reach") <= limit), limit)
+    if light_sums is None:
+        terms = _light_terms(matrix, counts)
+    else:
+        terms = light_sums.join(materialize(wanted.select(*OWNERS).distinct()), list(OWNERS), "left_semi")
     if matrix.members.has_heavy:
-        co_ratings = co_ratings.unionByName(_look_up_co_ratings(wanted, matrix.cells.where(F.col("reach") > limit)))
-    return sums_of(co_ratings.where(counts), *OWNERS)
+        heavy = matrix.cells.where(F.col("reach") > matrix.members.light_degree)
+        terms = terms.unionByName(_terms(_look_up_co_ratings(wanted, heavy).where(counts), *OWNERS))
+    return _add_up(terms)
 
 
 def close_pair_sums(matrix: Matrix, min_common: int, is_wanted: Column) -> DataFrame:

@@ -82,6 +82,12 @@ def signatures(links: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     return _sign(shard_sets(links), ["owner"], minhash, F.count("*").alias("size"))
 
 
+def fingerprint() -> Column:
+    """Aggregate over distinct ``member`` rows: their number and a 128-bit digest that ignores their order."""
+    digests = (F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in (1, 2))
+    return F.array(F.count("*"), *digests).alias("fingerprint")
+
+
 @dataclass(frozen=True)
 class Copies:
     """Owners grouped by an equal fingerprint, each group stood for by its smallest owner.
@@ -136,8 +142,7 @@ class SetFamily:
     """The sets of a link table: their ``shards``, and in ``copies`` one row of fixed size per set.
 
     That row has the set's ``size``, ``n_shards`` and ``parity``. Each member flips one bit of the
-    parity, so two sets differ in at least as many members as their parities differ in bits. Sets
-    count as copies if they agree in size and in a 128-bit digest of their members.
+    parity, so two sets differ in at least as many members as their parities differ in bits.
     """
 
     shards: DataFrame
@@ -147,12 +152,9 @@ class SetFamily:
     def build(cls, links: DataFrame) -> SetFamily:
         """Shuffle the links, once, and summarize the sets."""
         shards = materialize(shard_sets(links))
-        size = F.count("*")
-        fingerprint = F.array(size, F.bit_xor("digest"), F.bit_xor(F.xxhash64(F.lit(1), "member")))
         parity = F.expr("bit_xor(shiftleft(1L, cast(digest & 63 as int)))")
         sets = _digests(shards, ["owner", "n_shards"]).groupBy("owner", "n_shards")
-        summaries = sets.agg(size.alias("size"), fingerprint.alias("fingerprint"), parity.alias("parity"))
-        return cls(shards, Copies.find(summaries))
+        return cls(shards, Copies.find(sets.agg(F.count("*").alias("size"), parity.alias("parity"), fingerprint())))
 
     def links_of(self, owners: DataFrame) -> DataFrame:
         """The rows of ``owners``, repeated for each distinct ``member`` of their set."""

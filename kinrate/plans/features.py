@@ -108,5 +108,17 @@ FEATURE_SUMMARY_SQL = f"WITH {_FEATURED}" + " UNION ALL ".join(
 
 
 def feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles 1 to 99 of each feature in training, for split points and outlier limits."""
+    """Find percentiles 1 to 99 of each feature in training, for split points and outlier limits."""
     return features.percentiles(Profiles.read(spark, data_dir).training_rows(read_table(spark, data_dir, "ratings")))
+
+
+FEATURE_QUANTILES_SQL = f"""
+WITH {_FEATURED},
+placed AS (
+    SELECT feature, value, sum(count(*)) OVER (PARTITION BY feature ORDER BY value) AS n_up_to
+    FROM (UNPIVOT training ON {_FEATURE_LIST} INTO NAME feature VALUE value) GROUP BY feature, value
+)
+SELECT feature, pct::INT AS pct, min(value) AS cut_value
+FROM placed JOIN range(1, 100) t(pct) ON 100 * n_up_to >= pct * (SELECT count(*) FROM training)
+GROUP BY feature, pct
+"""

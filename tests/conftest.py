@@ -44,6 +44,12 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session_with(spark, CRAMPED)
 
 
+@pytest.fixture(scope="session")
+def compiled(spark: SparkSession) -> SparkSession:
+    """A session with Spark's usual code generation, for the larger inputs."""
+    return session_with(spark, COMPILED)
+
+
 @pytest.fixture(scope="session")
 def pool() -> Iterator[ThreadPoolExecutor]:
     executor = ThreadPoolExecutor(6)
@@ -52,9 +58,9 @@ def pool() -> Iterator[ThreadPoolExecutor]:
 
 
 @pytest.fixture(scope="session")
-def stored(spark: SparkSession, pool: ThreadPoolExecutor) -> Dataset:
+def stored(compiled: SparkSession, pool: ThreadPoolExecutor) -> Dataset:
     """Tables of realistic shape, large enough to judge a model's accuracy."""
-    return Dataset(session_with(spark, COMPILED), os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool)
+    return Dataset(compiled, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01"), pool)
 
 
 @pytest.fixture(scope="session")

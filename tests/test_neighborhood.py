@@ -64,18 +64,18 @@ def test_a_repeated_rating_counts_twice_in_means_and_last_elsewhere(spark):
     assert_same_rows(answers.drop("basis"), [("u", "A", 1, 4.0), ("new", "A", 0, 3.0), ("u", "new", 0, 3.0)])
 
 
-def test_a_user_who_rated_everything_is_not_paired_out(spark):
-    ratings = spark.range(100_000).selectExpr(
+def test_a_user_who_rated_everything_is_not_paired_out(compiled):
+    ratings = compiled.range(100_000).selectExpr(
         "id as seq", "explode(array('all', string(id))) as user_id", "string(id) as business_id", "id % 5 + 1D as stars"
     )
-    requests = spark.range(99_999).selectExpr("string(id) as user_id", "string(id + 1) as business_id")
+    requests = compiled.range(99_999).selectExpr("string(id) as user_id", "string(id + 1) as business_id")
     answers = ItemNeighborhood.fit(ratings).predict(requests)
     assert answers.where("basis = 'neighbors' and prediction = int(user_id) % 5 + 1").count() == 99_999
 
 
-def test_a_user_who_also_asks_for_everything_is_not_paired_out(spark):
+def test_a_user_who_also_asks_for_everything_is_not_paired_out(compiled):
     n_each = 10_000
-    businesses = spark.range(10 * n_each).selectExpr("id as seq", "string(id) as business_id", "id % 5 + 1D as stars")
+    businesses = compiled.range(10 * n_each).selectExpr("id seq", "string(id) business_id", "id % 5 + 1D stars")
     ratings = businesses.selectExpr("*", f"if(seq < {5 * n_each}, 'half', business_id) as user_id")
     answers = ItemNeighborhood.fit(ratings).predict(businesses.selectExpr("*", "'half' as user_id"))
     scale = np.arange(1.0, 6.0)

@@ -40,31 +40,38 @@ def test_exact_search_misses_nothing_at_any_threshold(cramped, threshold, min_co
     assert_same_rows(exact_pairs(frame_of(cramped, links, LINKS), Likeness(threshold, min_common)), expected)
 
 
-def test_a_member_of_every_set_proposes_no_pairs(spark):
-    links = spark.range(20_000).selectExpr("string(id) as owner", "explode(array('hot', string(id))) as member")
+def test_a_member_of_every_set_proposes_no_pairs(compiled):
+    links = compiled.range(20_000).selectExpr("string(id) as owner", "explode(array('hot', string(id))) as member")
     family = SetFamily.build(links)
     assert prefix_candidates(family, family.copies.table, Likeness()).isEmpty()
     assert similar_pairs(links).isEmpty()
 
 
-def test_a_huge_group_of_copies_is_grouped_without_pairing_it(spark):
-    links = spark.range(50_000).selectExpr("string(id) as owner", "explode(array('a', 'b')) as member")
+def test_a_huge_group_of_copies_is_grouped_without_pairing_it(compiled):
+    links = compiled.range(50_000).selectExpr("string(id) as owner", "explode(array('a', 'b')) as member")
     groups = similar_groups(links).groupBy("group_id", "group_size", "group_members").count()
     assert_same_rows(groups, [("0", 50_000, 2, 50_000)])
 
 
-def test_a_user_who_rated_everything_is_counted_without_pairing(spark):
+def test_a_user_who_rated_everything_is_counted_without_pairing(compiled):
     n = 100_000
-    ratings = spark.range(n).selectExpr("string(id) as business_id", "explode(array('all', string(id))) as user_id")
+    ratings = compiled.range(n).selectExpr("string(id) as business_id", "explode(array('all', string(id))) as user_id")
     matrix = link_matrix(ratings)
     occupied = overlap.similarity_histogram(matrix).where("n_pairs > 0").drop("n_at_least")
     assert_same_rows(occupied, [(3, n * (n - 1) // 2)])
     assert_same_rows(overlap.nearest_neighbors(matrix, 2).groupBy("similarity").count(), [(1 / 3, 2 * n)])
 
 
+def test_a_huge_group_of_copies_is_counted_without_pairing(compiled):
+    n = 3000
+    ratings = compiled.range(80 * n).selectExpr("string(id div 80) as business_id", "string(id % 80) as user_id")
+    occupied = overlap.similarity_histogram(link_matrix(ratings)).where("n_pairs > 0").drop("n_at_least")
+    assert_same_rows(occupied, [(10, n * (n - 1) // 2)])
+
+
 def test_hot_members_beyond_the_hub_mask_still_count(cramped, monkeypatch):
     monkeypatch.setattr(overlap, "MAX_HUBS", 3)
-    links = mutated_sets(seed=7)
+    links = mutated_sets(seed=7) + [(f"copy{n}", member) for n in range(12) for member in ("hot", "m1", "own")]
     similarities = all_similarities(sets_of(links))
     ranked = {owner: [] for owner, _ in links}
     for (a, b), similarity in similarities.items():
