@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from kinrate.runtime.scratch import materialize_counted
 from kinrate.runtime.settings import full_width, group_limit
+from kinrate.runtime.threads import concurrently
 
 
 def as_names(columns: str | Sequence[str]) -> list[str]:
@@ -107,8 +108,11 @@ def triangle_join(
     the other list is.
     """
     left_key, right_key = on
-    from_left = tiled_join(pairs.where(left_is_shorter), left, left_key)
-    from_right = tiled_join(pairs.where(~left_is_shorter), right, right_key)
+    from_left, from_right = concurrently(
+        pairs.sparkSession,
+        lambda: tiled_join(pairs.where(left_is_shorter), left, left_key),
+        lambda: tiled_join(pairs.where(~left_is_shorter), right, right_key),
+    )
     return lookup(from_left, right, [right_key, via], "inner").unionByName(
         lookup(from_right, left, [left_key, via], "inner")
     )

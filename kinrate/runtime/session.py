@@ -31,7 +31,7 @@ def build_session(app_name: str = "kinrate", settings: Mapping[str, str] | None
     return spark
 
 
-def local_session(cores: int | str, memory: str = "8g", settings: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(cores: int | str, memory: str = "4g", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a quiet single-machine session for development and tests."""
     local = {
         "spark.master": f"local[{cores}]",

@@ -35,7 +35,7 @@ COMPILED = {"spark.sql.codegen.wholeStage": "true", "spark.sql.codegen.factoryMo
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    return local_session(8, "6g", SHORT_JOBS)
+    return local_session(8, settings=SHORT_JOBS)
 
 
 @pytest.fixture(scope="session")
