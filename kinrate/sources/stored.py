@@ -72,6 +72,10 @@ class StoredTable:
         """Make ``rows`` the whole content of the table."""
         self._commit(self._conform(rows), version, replaces=True)
 
+    def clear(self) -> None:
+        """Commit a version without rows."""
+        self.replace(self._scan([]))
+
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without a key."""
         if self.key:
@@ -107,7 +111,7 @@ class StoredTable:
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         folders = [f"{self.path}/{segment.folder}" for segment in segments]
         scan = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        return scan if folders else scan.limit(0)
+        return scan if folders else scan.where(F.lit(False))
 
     def _overlay(self, chain: Sequence[_Segment]) -> DataFrame:
         """Each key's last row, tombstones included. The oldest and largest segment is only filtered."""

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup, tiled_join, triangle_join
-from kinrate.operators.ranking import latest, number_rows, paginate, rank_in_groups, top_per_group
+from kinrate.operators.ranking import latest, number_rows, paginate, rank_in_groups, running_totals, top_per_group
 from tests.support import assert_same_rows, frame_of, session_with
 
 AS_IF_LARGE = {
@@ -69,6 +69,12 @@ def test_ranks_continue_where_a_group_spans_partitions(cramped):
     assert_same_rows(rank_in_groups(rows, "name", [F.desc("n")]), expected)
 
 
+def test_running_totals_continue_where_a_group_spans_partitions(cramped):
+    rows = frame_of(cramped, [("hot", n) for n in range(1, 101)] + [("cold", 7)], "name string, n bigint")
+    expected = [("hot", n, n * (n + 1) // 2, 5050) for n in range(1, 101)] + [("cold", 7, 7, 7)]
+    assert_same_rows(running_totals(rows, ["name"], ["n"], ["n"]), expected)
+
+
 def test_only_the_last_page_is_short_and_none_is_empty(cramped):
     rows = frame_of(cramped, [("even", n) for n in range(6)] + [("odd", -n) for n in range(4)], "name string, n int")
     assert_same_rows(

@@ -84,6 +84,13 @@ def test_hot_members_beyond_the_hub_mask_still_count(cramped, monkeypatch):
     assert overlap.similarity_histogram(matrix).where("step = 0").first().n_at_least == len(similarities)
 
 
+def test_members_just_over_the_limit_stay_light_while_they_add_few_pairs(cramped):
+    degrees = {**{f"ordinary{n}": 5 for n in range(20)}, "keen": 9, "giant": 90}
+    links = [(user, f"b{n}") for user, degree in degrees.items() for n in range(degree)]
+    members = link_matrix(frame_of(cramped, links, "user_id string, business_id string")).members
+    assert (members.light_degree, members.has_heavy) == (9, True)
+
+
 def test_large_sets_are_cut_into_bounded_shards(cramped):
     shards = SetFamily.build(cramped.range(400).selectExpr("'hot' as owner", "string(id) as member")).shards.collect()
     assert sorted(int(member) for shard in shards for member in shard.members) == list(range(400))
