@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinrate.functions.validity import clip_to_scale
 from kinrate.operators.joins import lookup
 from kinrate.operators.matrix import Matrix
-from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.scratch import discard, materialize, materialize_observed
 
 PENALTY = 5.0
 TOLERANCE = 1e-8
@@ -61,37 +61,51 @@ def _member_fit(cells: DataFrame, target: Column, penalty: float) -> DataFrame:
     return cells.groupBy("member").agg(F.sum(target / (F.col("reach") + penalty)).alias("fit"))
 
 
-def _solve_owner_biases(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
-    bias, residual, direction, image, diagonal = map(F.col, ("bias", "residual", "direction", "image", "diagonal"))
-    state = materialize(
+def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
+    """The solver's vectors at zero biases, one row per owner. ``diagonal`` is the preconditioner."""
+    return (
         lookup(cells, _member_fit(cells, F.col("excess"), penalty), "member", "inner")
         .groupBy("owner")
         .agg((F.count("*") + penalty).alias("diagonal"), F.sum(F.col("excess") - F.col("fit")).alias("residual"))
-        .withColumns({"bias": F.lit(0.0), "direction": residual / diagonal})
+        .withColumns({"bias": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
+    )
+
+
+def _with_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
+    """Add ``image``, the system's matrix times ``direction``: its own effect less what the members absorb."""
+    spread = lookup(cells, state.select("owner", "direction"), "owner", "inner")
+    absorbed = lookup(cells, _member_fit(spread, F.col("direction"), penalty), "member", "inner")
+    return (
+        state.unionByName(absorbed.select("owner", "fit"), allowMissingColumns=True)
+        .groupBy("owner")
+        .agg(*(F.sum(name).alias(name) for name in ("diagonal", "residual", "bias", "direction", "fit")))
+        .withColumn("image", F.col("diagonal") * F.col("direction") - F.col("fit"))
     )
+
+
+def _solve_owner_biases(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """Conjugate gradients with one written table per step; its dot products are observed on the way."""
+    bias, residual, direction, image, diagonal = map(F.col, ("bias", "residual", "direction", "image", "diagonal"))
+    state = previous = materialize(_initial_state(cells, penalty))
     for _ in range(MAX_STEPS):
-        absorbed = _member_fit(lookup(cells, state.select("owner", "direction"), "owner", "inner"), direction, penalty)
-        echoes = lookup(cells, absorbed, "member", "inner").select("owner", "fit")
-        with_image = (
-            state.unionByName(echoes, allowMissingColumns=True)
-            .groupBy("owner")
-            .agg(*(F.sum(name).alias(name) for name in ("diagonal", "residual", "bias", "direction", "fit")))
-            .withColumn("image", diagonal * direction - F.col("fit"))
-        )
-        state, dots = materialize_observed(
-            with_image,
+        stored, dots = materialize_observed(
+            _with_image(state, cells, penalty),
             largest_move=F.max(F.abs(residual / diagonal)),
+            slope=F.sum(direction * residual),
             curvature=F.sum(direction * image),
-            rr=F.sum(residual * residual / diagonal),
-            ri=F.sum(residual * image / diagonal),
-            ii=F.sum(image * image / diagonal),
+            residual_norm=F.sum(residual * residual / diagonal),
+            image_norm=F.sum(image * image / diagonal),
+            mixed=F.sum(residual * image / diagonal),
         )
-        step = dots["rr"] / dots["curvature"] if dots["curvature"] else 0.0
+        discard(previous)
+        previous = stored
+        step = dots["slope"] / dots["curvature"] if dots["curvature"] else 0.0
         if not step or dots["largest_move"] < tolerance:
-            return state.select("owner", (bias + step * direction).alias("owner_bias"))
-        carry = 1 + (step * step * dots["ii"] - 2 * step * dots["ri"]) / dots["rr"]
+            return stored.select("owner", (bias + step * direction).alias("owner_bias"))
+        # The next residual's norm over this one's, expanded so that it needs no pass of its own.
+        carry = 1 + step * (step * dots["image_norm"] - 2 * dots["mixed"]) / dots["residual_norm"]
         next_residual = residual - step * image
-        state = state.select(
+        state = stored.select(
             "owner",
             "diagonal",
             next_residual.alias("residual"),

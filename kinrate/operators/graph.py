@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup
-from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.scratch import discard, materialize, materialize_observed
 
 PASSES_BEFORE_SHORTCUT = 8
 
@@ -27,8 +25,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     settled = False
     while not settled:
-        stars, figures = materialize_observed(_small_star(_large_star(stars)), n_moved=F.count_if("moved"))
-        settled = not figures["n_moved"]
+        folded, figures = materialize_observed(_small_star(_large_star(stars)), n_moved=F.count_if("moved"))
+        discard(stars)
+        stars, settled = folded, not figures["n_moved"]
     return stars.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()
 
 
@@ -64,24 +63,28 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     """
     first, second = edges.columns
     arcs = edges.toDF("node", "neighbor").union(edges.select(second, first))
-    degrees = arcs.groupBy("node").agg(F.count("*").alias("degree"))
+    n_short = F.count_if(F.col("degree") < k)
+    degrees, figures = materialize_observed(arcs.groupBy("node").agg(F.count("*").alias("degree")), n_short=n_short)
+    n_passes = 0
+    while figures["n_short"]:
+        n_passes += 1
+        lowered = degrees if n_passes % PASSES_BEFORE_SHORTCUT else _topple_chains(arcs, degrees, k)
+        remaining, figures = materialize_observed(_drop_short_nodes(arcs, lowered, k), n_short=n_short)
+        discard(degrees)
+        degrees = remaining
+    return degrees.select("node")
+
+
+def _drop_short_nodes(arcs: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
     is_short = F.col("degree") < k
-    for pass_no in count(1):
-        degrees, figures = materialize_observed(degrees, n_short=F.count_if(is_short))
-        if not figures["n_short"]:
-            return degrees.select("node")
-        if pass_no % PASSES_BEFORE_SHORTCUT == 0:
-            degrees = _topple_chains(arcs, degrees, k)
-        losses = (
-            lookup(arcs, degrees.where(is_short), "node", "left_semi")
-            .groupBy(F.col("neighbor").alias("node"))
-            .agg(F.count("*").alias("lost"))
-        )
-        degrees = (
-            degrees.where(~is_short)
-            .join(losses, "node", "left")
-            .select("node", (F.col("degree") - F.coalesce("lost", F.lit(0))).alias("degree"))
-        )
+    # Stored on their own, the few short nodes show the planner that the arcs need no shuffle.
+    losses = (
+        lookup(arcs, materialize(degrees.where(is_short)), "node", "left_semi")
+        .groupBy(F.col("neighbor").alias("node"))
+        .agg(F.count("*").alias("lost"))
+    )
+    degree = F.col("degree") - F.zeroifnull("lost")
+    return degrees.where(~is_short).join(losses, "node", "left").select("node", degree.alias("degree"))
 
 
 def _topple_chains(arcs: DataFrame, degrees: DataFrame, k: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR, has_ids, is_usable
 from kinrate.operators.joins import lookup, suffixed, tiled_join, wide_join
-from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.scratch import discard, materialize, materialize_observed
 from kinrate.runtime.settings import group_limit
 from kinrate.runtime.threads import concurrently
 
@@ -127,7 +127,9 @@ def link_matrix(ratings: DataFrame, owner: str = "business_id") -> Matrix:
     pairs = materialize(ratings.where(has_ids()).select(*PAIR).distinct())
     owners, members = _axes(pairs, owner)
     cells = members.attach(owners.attach(pairs, owner="code", size="degree"), member="code", reach="degree")
-    return Matrix(owners, members, materialize(cells.drop(*PAIR)))
+    cells = materialize(cells.drop(*PAIR))
+    discard(pairs)
+    return Matrix(owners, members, cells)
 
 
 def rating_matrix(ratings: DataFrame, owner: str = "business_id", order: str | Column = "seq") -> Matrix:
@@ -147,5 +149,6 @@ def rating_matrix(ratings: DataFrame, owner: str = "business_id", order: str | C
     cells = owners.attach(pairs, owner="code", size="degree", n_ratings="n_ratings", total="total", mean="mean")
     deviation = F.col("stars").cast(EXACT_STARS) * F.col("n_ratings").cast(EXACT_COUNT) - F.col("total")
     cells = members.attach(cells.withColumn("deviation", deviation.cast("double")), member="code", reach="degree")
-    cells = cells.select("owner", "member", "size", "reach", "stars", "mean", "deviation")
-    return Matrix(owners, members, materialize(cells))
+    cells = materialize(cells.select("owner", "member", "size", "reach", "stars", "mean", "deviation"))
+    discard(pairs)
+    return Matrix(owners, members, cells)

@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 _application_folders: dict[str, OwnPath] = {}
 _application_lock = threading.Lock()
 _scope_folder: ContextVar[OwnPath | None] = ContextVar("scratch_scope", default=None)
+_table_folders: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -80,7 +82,11 @@ def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None)
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, now, and return them as a scan of an intermediate table."""
-    return write_table(rows, scratch_path(rows.sparkSession, "table"), reader)
+    spark = rows.sparkSession
+    folder = OwnPath.fresh(spark, _current_folder(spark).path, "table")
+    table = write_table(rows, folder.path, reader)
+    _table_folders[table] = folder
+    return table
 
 
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -94,3 +100,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Materialize ``rows`` and count them in the same pass."""
     table, figures = materialize_observed(rows, n_rows=F.count("*"))
     return table, figures["n_rows"]
+
+
+def discard(table: DataFrame) -> None:
+    """Free the space of a materialized table early, once everything that reads it has been written."""
+    _table_folders.pop(table).remove()

@@ -1,9 +1,11 @@
 """Collaborative filtering on small made-up examples that can be worked out by hand."""
 
+import random
+
 import numpy as np
 import pytest
 
-from kinrate.models.neighborhood import ItemNeighborhood
+from kinrate.models.neighborhood import ItemNeighborhood, UserNeighborhood
 from kinrate.models.weighting import Weighting
 from kinrate.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame_of
@@ -64,6 +66,17 @@ def test_a_repeated_rating_counts_twice_in_means_and_last_elsewhere(spark):
     assert_same_rows(answers.drop("basis"), [("u", "A", 1, 4.0), ("new", "A", 0, 3.0), ("u", "new", 0, 3.0)])
 
 
+def test_two_hot_businesses_count_for_users_as_if_they_were_paired_out(spark, cramped):
+    rng = random.Random(1)
+    pairs = [(user, hot) for hot in ("hot", "hot too") for user in rng.sample(range(30), 24)]
+    pairs += [((start + step) % 30, f"b{start}") for start in range(30) for step in range(4)]
+    rows = [(seq, f"u{user}", business, rng.randint(1, 5)) for seq, (user, business) in enumerate(pairs)]
+    paired_out, set_aside = (frame_of(session, rows, SCHEMAS["ratings"]) for session in (spark, cramped))
+    expected = UserNeighborhood.fit(paired_out).predict(paired_out).collect()
+    assert any(row.n_neighbors > 1 for row in expected)
+    assert_same_rows(UserNeighborhood.fit(set_aside).predict(set_aside), expected)
+
+
 def test_a_user_who_rated_everything_is_not_paired_out(compiled):
     ratings = compiled.range(100_000).selectExpr(
         "id as seq", "explode(array('all', string(id))) as user_id", "string(id) as business_id", "id % 5 + 1D as stars"
