@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from kinrate.runtime.files import OwnPath
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, OwnPath] = {}
 _application_lock = threading.Lock()
@@ -74,6 +75,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each table written inside the block as soon as it is complete.
+
+    Otherwise they stay until a garbage collection, and a job of many steps needs the disk of all at once.
+    """
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
     """Write ``rows`` to a new Parquet table and return a scan of it, in the ``reader`` session if given."""
     rows.write.parquet(path)
