@@ -7,6 +7,7 @@ them on a sample and puts first those that reject most per second.
 
 from __future__ import annotations
 
+import operator
 import string
 import time
 from collections import Counter
@@ -80,6 +81,11 @@ class Document:
     def n_commonest_word(self) -> int:
         return max(Counter(self.words).values(), default=0)
 
+    @cached_property
+    def n_stutters(self) -> int:
+        """The words that equal the word before them."""
+        return sum(map(operator.eq, self.words, self.words[1:]))
+
 
 @dataclass(frozen=True)
 class Rule:
@@ -94,8 +100,9 @@ MAX_REPEAT_PERCENT = 20
 RULES = (
     Rule("too_few_words", lambda doc: doc.n_words < MIN_WORDS),
     Rule("repeated_passages", lambda doc: 100 * doc.n_repeat_words > MAX_REPEAT_PERCENT * doc.n_words),
-    Rule("repeated_lines", lambda doc: doc.n_dup_lines > max(1, 0.3 * len(doc.lines))),
+    Rule("repeated_lines", lambda doc: doc.n_dup_lines > max(2, 0.3 * len(doc.lines))),
     Rule("repeated_word", lambda doc: doc.n_commonest_word > max(10, 0.3 * doc.n_words)),
+    Rule("stuttering", lambda doc: doc.n_stutters > max(3, 0.25 * doc.n_words)),
     Rule("symbols", lambda doc: doc.n_symbols > 3 and doc.n_symbols > 0.1 * doc.n_words),
     Rule("word_length", lambda doc: not 2 * doc.n_words <= doc.word_chars <= 15 * doc.n_words),
     Rule("shouting", lambda doc: doc.count(UPPER_CASE) > doc.count(LOWER_CASE) + 0.1 * doc.word_chars),
