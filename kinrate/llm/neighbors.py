@@ -19,7 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinrate.llm.learning import SoftmaxNetwork, bounded_sample
@@ -250,7 +250,7 @@ def _blocks_of_part(rows: DataFrame, block_size: int) -> Column:
     return F.coalesce(F.get(F.lit(blocks), "part"), F.lit(1))
 
 
-def _tiled(rows: DataFrame, own_axis: str, own_blocks: Column, other_axis: str, other_blocks: Column):
+def _tiled(rows: DataFrame, own_axis: str, own_blocks: Column, other_axis: str, other_blocks: Column) -> GroupedData:
     """Group by tile: each row is hashed to one block of its own side and copied to all blocks of the other."""
     tile = ("tile_part", "query_block", "row_block")
     copies = rows.select(

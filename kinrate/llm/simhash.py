@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kinrate.llm.batches import per_text, text_bytes
 from kinrate.operators.graph import connected_components
 from kinrate.operators.joins import lookup
-from kinrate.runtime.scratch import materialize, materialize_counted, materialize_observed
+from kinrate.runtime.scratch import materialize, materialize_observed
 
 BITS = 64
 HASH_SEED = 42
@@ -66,7 +66,7 @@ def covering_masks(radius: int, within: int = 0) -> list[int]:
     that space, so some ``v`` is orthogonal to all of them.
     """
     hidden = [position for position in range(BITS) if not within >> position & 1]
-    vectors = range(1, 2 << radius)
+    vectors = sorted(range(1, 2 << radius), key=int.bit_count)
     masks = {
         within % (1 << BITS)
         | sum(((vectors[i % len(vectors)] & v).bit_count() & 1) << position for i, position in enumerate(hidden))
@@ -106,8 +106,8 @@ def fingerprint_components(fingerprints: DataFrame, settings: SimHashSettings =
 
 def _bounded_buckets(fingerprints: DataFrame, settings: SimHashSettings) -> DataFrame:
     """Bucket entries such that linked fingerprints share a bucket and no bucket exceeds the limit."""
-    # Below this size a bucket may hide too few bits for every finer mask to reveal one more.
-    limit = max(settings.bucket_limit, 1 << min(1 << settings.radius, BITS - 2))
+    # A larger bucket hides more than ``radius`` bits, and then every finer mask reveals one at least.
+    limit = max(settings.bucket_limit, 1 << settings.radius)
     crowded, masks, settled = fingerprints.select("fingerprint", F.lit(0).cast("long").alias("mask")), {0}, []
     while masks:
         finer = {mask: covering_masks(settings.radius, mask) for mask in masks}

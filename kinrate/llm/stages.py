@@ -53,6 +53,6 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """``doc_id``, ``lang``, ``source``, ``token_ids`` and ``n_tokens`` of every row. A null text has no tokens."""
-    encoded = pieces.encode_texts(docs, pieces.load_model())
-    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens")
+    """Every row's token ids, none for a null text, and whether they decode to the text again."""
+    encoded = pieces.encode_texts(docs, pieces.load_model(), verify=True)
+    return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")

@@ -33,6 +33,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinrate.llm.batches import SLICE_SIZE, slices, text_bytes
 from kinrate.operators.joins import lookup
+from kinrate.runtime import files
 from kinrate.runtime.scratch import discard, materialize
 
 CRLF = b"\r\n"
@@ -90,7 +91,7 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
     spaces and control characters in a URL are percent-encoded. Rows equal in all three columns are one
     capture, written as often as it occurs. Other columns are ignored.
 
-    Each file is a ``.warc.gz`` with a gzip member per record, although Spark names it ``part-*.txt``.
+    The files are named ``part-*.warc.gz`` and hold one gzip member per record.
     """
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     captures = pages.select(
@@ -119,6 +120,9 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", settings.records_per_file)
     writer.text(path, compression="none", lineSep="\0")
     discard(originals)
+    for name in files.list_names(pages.sparkSession, path):
+        if name.endswith(".txt"):
+            files.move(pages.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -132,7 +136,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     framing or a wrong digest has an ``error`` and no payload; so has one extra row for a file that
     cannot be read to its end. A task holds one file, as stored, and one record at a time.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
+    archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
 
     def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for content in _contents(batches):
@@ -157,8 +161,8 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
         for origin, group in groupby((row for part in parts for row in part.to_pylist()), itemgetter("origin")):
             yield from _reassemble(origin, group)
 
-    by_origin = _mapped(files, segments, SEGMENT).repartition("origin").sortWithinPartitions("origin", "number")
-    return _mapped(files, whole_records, RECORD).union(_mapped(by_origin, reassembled, RECORD))
+    by_origin = _mapped(archives, segments, SEGMENT).repartition("origin").sortWithinPartitions("origin", "number")
+    return _mapped(archives, whole_records, RECORD).union(_mapped(by_origin, reassembled, RECORD))
 
 
 def resolve_revisits(records: DataFrame) -> DataFrame:
