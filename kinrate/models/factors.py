@@ -15,24 +15,25 @@ from kinrate.operators.joins import lookup
 from kinrate.operators.matrix import Axis, rating_matrix
 from kinrate.operators.ranking import number_rows
 from kinrate.runtime.scratch import materialize, materialize_counted
-from kinrate.runtime.settings import full_width
 from kinrate.runtime.threads import concurrently
 
-# The factors absorb whatever a rough fit of the biases leaves over.
-BIAS_TOLERANCE = 0.2
-RATINGS_PER_BLOCK = 100_000
-
 # Spark ML's ALS takes 32-bit ids. Numbering from the lowest one makes room for four billion.
 LOWEST_ID = -(2**31)
 
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """``penalty`` weighs the squared factors per rating; a sweep refits both sides once."""
+    """``penalty`` weighs the squared factors per rating; a sweep refits both sides once.
+
+    Each side is cut into ``n_blocks``, which bounds the tasks that work at once. Every block draws its
+    own starting factors, so the count is part of the model like the seed, and never follows the data or
+    the cluster. Choose it so that a block's ratings fit in one task.
+    """
 
     rank: int = 8
     penalty: float = 0.3
     n_sweeps: int = 5
+    n_blocks: int = 8
     seed: int = 1
 
 
@@ -49,7 +50,7 @@ class FactorModel:
         matrix = rating_matrix(ratings, "business_id")
         biases, owners, members = concurrently(
             spark,
-            partial(BiasModel.fit, matrix, tolerance=BIAS_TOLERANCE),
+            partial(BiasModel.fit, matrix),
             partial(_number, matrix.owners, "owner"),
             partial(_number, matrix.members, "member"),
         )
@@ -59,7 +60,6 @@ class FactorModel:
         )
         if not n_cells:
             return cls(biases, {})
-        n_blocks = min(1 + n_cells // RATINGS_PER_BLOCK, full_width(spark))
         fitted = ALS(
             userCol="member_number",
             itemCol="owner_number",
@@ -68,8 +68,8 @@ class FactorModel:
             regParam=settings.penalty,
             maxIter=settings.n_sweeps,
             seed=settings.seed,
-            numUserBlocks=n_blocks,
-            numItemBlocks=n_blocks,
+            numUserBlocks=settings.n_blocks,
+            numItemBlocks=settings.n_blocks,
         ).fit(residuals)
         sides = (("owner", owners, fitted.itemFactors), ("member", members, fitted.userFactors))
         return cls(biases, {side: _by_code(side, numbers, vectors) for side, numbers, vectors in sides})
