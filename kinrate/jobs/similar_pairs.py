@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrate.operators.joins import flag_presence, lookup
+from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join
 from kinrate.operators.set_join import THRESHOLD, Likeness, search_family
-from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences
+from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences, parity
 from kinrate.runtime.scratch import materialize, materialize_counted
+from kinrate.runtime.settings import group_limit
 from kinrate.sources.stored import StoredTable
 
 LINK = ("owner", "member")
@@ -19,13 +20,15 @@ class SimilarPairStore:
     """Every pair of businesses at or above a threshold in ``pairs``, and who rated what in ``links``.
 
     Pairs are committed before links. A job that stops between the two finds the same new links
-    when it is run again, and so completes the same change.
+    when it is run again, and so completes the same change. ``sizes`` holds each business's size and
+    parity; it follows the links, and has the version of those that it reflects.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = THRESHOLD) -> None:
         self.spark = spark
         self.likeness = Likeness(threshold)
         self.links = StoredTable(spark, f"{path}/links", "owner string, member string")
+        self.sizes = StoredTable(spark, f"{path}/sizes", "owner string, size bigint, parity bigint", ["owner"])
         self.pairs = StoredTable(spark, f"{path}/pairs", PAIRS_SCHEMA, BUSINESS_PAIR)
 
     def rebuild(self, ratings: DataFrame, version: int | None = None) -> None:
@@ -60,18 +63,18 @@ class SimilarPairStore:
         """Commit the change and return the sets that were searched; None if no link is new.
 
         A pair can newly qualify only by gaining a common rater, and can change only if one of its
-        businesses gained a rater. So the search covers just the businesses of the users with new
-        links and the stored partners of the businesses that they rated.
+        businesses gained a rater. So only the sets of the stored pairs of those businesses are fetched,
+        and of the pairs that gained a common rater and that sizes and parities do not rule out. The
+        stored links are scanned twice, and shuffled only if the batch is too large to broadcast.
         """
-        delivered = audiences(ratings).distinct()
-        known = self.links.matching(delivered, LINK)
+        delivered = materialize(audiences(ratings).distinct())
+        known = materialize(lookup(self.links.read(), delivered.select("member").distinct(), "member", "left_semi"))
         new_links, n_new = materialize_counted(delivered.join(known, list(LINK), "left_anti"))
         if not n_new:
             return None
-        links = self.links.read().unionByName(new_links)
         stale = materialize(_involving(self.pairs.read().toDF(*OWNERS, "stored"), new_links))
-        of_active_users = lookup(links, new_links.select("member").distinct(), "member", "left_semi").select("owner")
-        family = _family_of(links, of_active_users.union(_owners_of(stale)))
+        owners = self._contenders(known.unionByName(new_links), new_links).union(_owners_of(stale))
+        family = _family_of(self.links.read().unionByName(new_links), owners)
         fresh = materialize(_involving(search_family(family, self.likeness), new_links))
         changed = fresh.join(stale, list(OWNERS), "left").where(~F.col("similarity").eqNullSafe(F.col("stored")))
         gone = stale.join(fresh, list(OWNERS), "left_anti")
@@ -79,11 +82,45 @@ class SimilarPairStore:
         self.links.append(new_links, version)
         return family
 
+    def _contenders(self, histories: DataFrame, new_links: DataFrame) -> DataFrame:
+        """The owners of the pairs that the new links may have made similar, given their members' ``histories``.
+
+        A member with more new links than the group limit is not paired out: all of its owners contend.
+        """
+        self._catch_up_sizes()
+        stored = self.sizes.matching(materialize(histories.select("owner").distinct()))
+        sizes = materialize(_combined(stored, _sizes_of(new_links)))
+        busy = new_links.groupBy("member").count().where(F.col("count") > group_limit(self.spark))
+        sides = lookup(new_links, busy, "member", "left_anti"), histories
+        new, old = (lookup(side, sizes, "owner", "inner") for side in sides)
+        gained = tiled_join(suffixed(new, "_1", "member"), suffixed(old, "_2", "member"), "member")
+        possible = gained.where((F.col("owner_1") != F.col("owner_2")) & self.likeness.is_possible())
+        return _owners_of(possible).union(lookup(histories, busy, "member", "left_semi").select("owner"))
+
+    def _catch_up_sizes(self) -> None:
+        version, reflected = self.links.version(), self.sizes.version()
+        if reflected == version:
+            return
+        added = self.links.appended_since(reflected)
+        if added is None:
+            self.sizes.replace(_sizes_of(self.links.read()), version)
+        else:
+            self.sizes.upsert(_combined(self.sizes.matching(_sizes_of(added)), _sizes_of(added)), version)
+
+
+def _sizes_of(links: DataFrame) -> DataFrame:
+    return links.groupBy("owner").agg(F.count("*").alias("size"), parity())
+
+
+def _combined(sizes: DataFrame, more: DataFrame) -> DataFrame:
+    """The sizes and parities of sets that gained the members behind ``more``."""
+    return sizes.union(more).groupBy("owner").agg(F.sum("size").alias("size"), F.bit_xor("parity").alias("parity"))
+
 
 def _measured(pairs: DataFrame, family: SetFamily, column: str) -> DataFrame:
     """Set ``column`` to each pair's similarity in the family; null if an owner is not in it."""
-    similarities = family.measure(pairs.select(*OWNERS)).select(*OWNERS, F.col("similarity").alias(column))
-    return pairs.drop(column).join(similarities, list(OWNERS), "left")
+    measures = family.measure(family.as_candidates(pairs.select(*OWNERS)))
+    return pairs.drop(column).join(measures.select(*OWNERS, F.col("similarity").alias(column)), list(OWNERS), "left")
 
 
 def _owners_of(pairs: DataFrame) -> DataFrame:

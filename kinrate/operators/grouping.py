@@ -12,18 +12,22 @@ from kinrate.operators.sets import OWNERS, SetFamily
 from kinrate.runtime.scratch import materialize
 
 
-def similar_groups(links: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Each ``owner`` that has a similar one, with the figures of its group.
+def linked_owners(family: SetFamily, threshold: float = THRESHOLD) -> DataFrame:
+    """Each ``owner`` that has a similar one, with ``group_id``, the smallest owner that chains of such reach.
 
-    ``group_id`` is the group's smallest owner, ``group_size`` counts its owners and
-    ``group_members`` the distinct members of all their sets. A copy is tied to its original by a
-    single edge, so any number of equal sets costs as many edges rather than their square.
+    A copy is tied to its original by a single edge, so any number of equal sets costs as many edges
+    rather than their square.
     """
     likeness = Likeness(threshold)
-    family = SetFamily.build(links)
     similar = verify(family, prefix_candidates(family, family.copies.originals, likeness), likeness)
     edges = similar.select(*OWNERS).union(family.copies.table.select("original", "owner"))
-    grouped = materialize(connected_components(edges).toDF("owner", "group_id"))
+    return connected_components(edges).toDF("owner", "group_id")
+
+
+def similar_groups(links: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """The ``linked_owners`` with their ``group_size`` and ``group_members``, the distinct members of all its sets."""
+    family = SetFamily.build(links)
+    grouped = materialize(linked_owners(family, threshold))
     sizes = grouped.groupBy("group_id").agg(F.count("*").alias("group_size"))
     members = family.links_of(grouped).groupBy("group_id").agg(F.count_distinct("member").alias("group_members"))
     return lookup(grouped, sizes.join(members, "group_id"), "group_id", "inner")

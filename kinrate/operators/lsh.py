@@ -7,7 +7,6 @@ The default of 50 bands of 2 misses about one in two million pairs at s = 0.5.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from kinrate.functions.minhash import MinHash, agreement
 from kinrate.operators.joins import lookup, suffixed, tiled_join, wide_join
 from kinrate.operators.set_join import THRESHOLD, Likeness, prefix_candidates, verify, verify_with_copies
-from kinrate.operators.sets import OWNERS, Copies, SetFamily
+from kinrate.operators.sets import CANDIDATE, LAYOUT, OWNERS, Copies, SetFamily
 from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.runtime.settings import group_limit
 from kinrate.runtime.threads import concurrently
@@ -29,10 +28,16 @@ def _band_keys(sets: DataFrame, minhash: MinHash, n_bands: int) -> DataFrame:
     return bands.withColumn("band_key", minhash.band_key(F.col("signature"), F.col("band"), n_bands)).drop("signature")
 
 
+def _buckets(minhash: MinHash, n_bands: int) -> Column:
+    """The buckets of a ``signature``: each band's number and key, shrunk to one number for the shuffle."""
+    copies = F.array_repeat("signature", n_bands)
+    return F.transform(copies, lambda signature, band: F.xxhash64(band, minhash.band_key(signature, band, n_bands)))
+
+
 def _bucket_entries(sets: DataFrame, minhash: MinHash, n_bands: int) -> DataFrame:
-    """As ``_band_keys``, with band and key shrunk to one number, ``bucket``, for the shuffle."""
-    bands = _band_keys(sets, minhash, n_bands)
-    return bands.withColumn("bucket", F.xxhash64("band", "band_key")).drop("band", "band_key")
+    """Replace each row's ``signature`` by one row per ``bucket``. The rows are cheap to read again."""
+    stored = materialize(sets.withColumn("buckets", _buckets(minhash, n_bands)).drop("signature"))
+    return stored.withColumn("bucket", F.explode("buckets")).drop("buckets")
 
 
 def _bucket_mates(entries: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
@@ -40,23 +45,33 @@ def _bucket_mates(entries: DataFrame, join: Callable[..., DataFrame]) -> DataFra
     return mates.where(F.col("owner_1") < F.col("owner_2"))
 
 
-def _propose(entries: DataFrame, keep: Column, search_crowd: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The distinct pairs of owners worth comparing.
+def _propose(
+    entries: DataFrame, columns: Sequence[str], keep: Column, search_crowd: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The given ``columns`` of the distinct pairs worth comparing, all of which share a bucket.
 
     Buckets within the group limit propose their pairs directly. A crowded bucket would propose
-    quadratically many, so its owners go to ``search_crowd``, an exact search among them.
+    quadratically many, so its owners go to ``search_crowd``, an exact search among them. What that
+    finds beyond the buckets is left out, so the limit does not change the result.
     """
     limit = group_limit(entries.sparkSession)
-    entries = materialize(entries)
     crowded, n_crowded = materialize_counted(entries.groupBy("bucket").count().where(F.col("count") > limit))
     roomy = lookup(entries, crowded, "bucket", "left_anti") if n_crowded else entries
-    proposed = _bucket_mates(roomy, wide_join).where(keep).select(*OWNERS)
+    proposed = _bucket_mates(roomy, wide_join).where(keep).select(*columns)
     if n_crowded:
-        crowd = materialize(lookup(entries, crowded, "bucket", "left_semi").select("owner").distinct())
-        proposed = proposed.unionByName(search_crowd(crowd))
+        in_crowds = lookup(entries, crowded, "bucket", "left_semi")
+        crowd = materialize(in_crowds.groupBy("owner").agg(F.collect_list("bucket").alias("buckets")))
+        found = _with_both_sides(search_crowd(crowd.select("owner")), crowd)
+        proposed = proposed.union(found.where(F.arrays_overlap("buckets_1", "buckets_2")).select(*columns))
     return proposed.distinct()
 
 
+def _with_both_sides(pairs: DataFrame, owners: DataFrame) -> DataFrame:
+    for side in ("_1", "_2"):
+        pairs = lookup(pairs, suffixed(owners, side), f"owner{side}", "inner")
+    return pairs
+
+
 def similar_pairs(
     links: DataFrame, threshold: float = THRESHOLD, minhash: MinHash = MinHash(), n_bands: int = N_BANDS
 ) -> DataFrame:
@@ -67,9 +82,10 @@ def similar_pairs(
     """
     likeness = Likeness(threshold)
     family = SetFamily.build(links)
-    sets = family.copies.originals.select("owner", "size", "parity")
+    sets = family.copies.originals.select(*LAYOUT, "parity")
     candidates = _propose(
         _bucket_entries(family.sign(sets, minhash), minhash, n_bands),
+        CANDIDATE,
         likeness.is_possible(),
         lambda crowd: prefix_candidates(family, sets.join(crowd, "owner", "left_semi"), likeness),
     )
@@ -93,10 +109,9 @@ def estimated_pairs(
         family = SetFamily.build(entries.select("owner", F.xxhash64("pos", "col").alias("member")))
         return prefix_candidates(family, family.copies.table, Likeness(threshold / (2 - threshold)))
 
-    pairs = _propose(_bucket_entries(distinct, minhash, n_bands), F.lit(True), search_crowd)
-    for side in ("_1", "_2"):
-        pairs = lookup(pairs, suffixed(distinct, side), f"owner{side}", "inner")
-    pairs = pairs.withColumn("estimate", agreement(F.col("signature_1"), F.col("signature_2")))
+    pairs = _propose(_bucket_entries(distinct, minhash, n_bands), OWNERS, F.lit(True), search_crowd)
+    estimate = agreement(F.col("signature_1"), F.col("signature_2"))
+    pairs = _with_both_sides(pairs, distinct).withColumn("estimate", estimate)
     return copies.expand(pairs.where(F.col("estimate") >= threshold), {"estimate": F.lit(1.0)})
 
 
@@ -114,58 +129,56 @@ def candidate_pairs(links: DataFrame, minhash: MinHash = MinHash(), n_bands: int
     The pairs of a crowded bucket are part of this result, so such a bucket is cut into tiles.
     """
     family = SetFamily.build(links)
-    sets = family.sign(family.copies.originals.select("owner"), minhash)
+    sets = family.sign(family.copies.originals.select(*LAYOUT), minhash)
     entries = materialize(_bucket_entries(sets, minhash, n_bands))
-    pairs = _bucket_mates(entries, tiled_join).groupBy(*OWNERS).agg(F.count("*").cast("int").alias("n_bands"))
+    pairs = _bucket_mates(entries, tiled_join).groupBy(*CANDIDATE).agg(F.count("*").cast("int").alias("n_bands"))
     return family.copies.expand(family.measure(pairs), {"n_bands": F.lit(n_bands), "similarity": F.lit(1.0)})
 
 
+def _shared_entries(bucketed: DataFrame) -> DataFrame:
+    """Each row once per ``bucket`` of its ``buckets`` that has another owner, with the ``earlier`` such buckets."""
+    columns = bucketed.drop("buckets").columns
+    entries = bucketed.select(*columns, F.explode("buckets").alias("bucket"))
+    shared = lookup(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), "bucket", "left_semi")
+    listed = materialize(shared.groupBy(*columns).agg(F.sort_array(F.collect_list("bucket")).alias("buckets")))
+    return listed.select("*", F.posexplode("buckets").alias("place", "bucket")).select(
+        *columns, "bucket", F.slice("buckets", 1, F.col("place")).alias("earlier")
+    )
+
+
 def compare_band_layouts(
     links: DataFrame, layouts: Sequence[int], threshold: float = THRESHOLD, minhash: MinHash = MinHash()
 ) -> DataFrame:
     """For each number of bands, the pairs proposed and the share of truly similar pairs among them.
 
-    Pairs that involve copies are counted by multiplication, never listed.
+    A pair is counted where it is formed, in the first bucket that it shares, so no pair is shuffled. Pairs
+    that involve copies are counted by multiplication, never listed.
     """
     likeness = Likeness(threshold)
     family = SetFamily.build(links)
     sets = family.copies.originals.select("owner", "n_copies")
-    every_layout = F.explode(F.lit(list(layouts))).alias("n_bands")
-    pair_count = (F.col("n_copies_1") * F.col("n_copies_2")).alias("n_pairs")
-
-    def find_similar() -> DataFrame:
-        pairs = verify(family, prefix_candidates(family, family.copies.originals, likeness), likeness)
-        for side in ("_1", "_2"):
-            pairs = lookup(pairs, suffixed(sets, side), f"owner{side}", "inner")
-        return pairs.select(every_layout, *OWNERS, pair_count, F.lit(True).alias("similar"))
-
-    def find_proposed() -> DataFrame:
-        signed = materialize(family.sign(sets, minhash))
-        entries = (_bucket_entries(signed, minhash, n).withColumn("n_bands", F.lit(n)) for n in layouts)
-        pairs = _bucket_mates(reduce(DataFrame.union, entries), tiled_join).withColumnRenamed("n_bands_1", "n_bands")
-        return pairs.select("n_bands", *OWNERS, pair_count, F.lit(True).alias("proposed"))
-
-    similar, proposed = concurrently(links.sparkSession, find_similar, find_proposed)
-    between_originals = (
-        similar.unionByName(proposed, allowMissingColumns=True)
-        .groupBy("n_bands", *OWNERS, "n_pairs")
-        .agg(F.bool_or("similar").alias("similar"), F.bool_or("proposed").alias("proposed"))
-        .drop(*OWNERS)
+    by_layout = (F.struct(F.lit(n).alias("n_bands"), _buckets(minhash, n).alias("buckets")) for n in layouts)
+    bucketed, similar = concurrently(
+        links.sparkSession,
+        lambda: materialize(family.sign(sets, minhash).select(*sets.columns, F.inline(F.array(*by_layout)))),
+        lambda: verify(family, prefix_candidates(family, family.copies.originals, likeness), likeness),
     )
-    between_copies = sets.select(every_layout, F.expr("n_copies * (n_copies - 1) div 2"), F.lit(True), F.lit(True))
-    no_pairs = links.sparkSession.range(1).select(every_layout, F.lit(0), F.lit(True), F.lit(True))
-
-    def count_pairs(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_pairs")))
-
+    n_pairs, none = F.col("n_copies_1") * F.col("n_copies_2"), F.lit(0)
+
+    entries = _shared_entries(bucketed)
+    first_meetings = _bucket_mates(entries, tiled_join).where(~F.arrays_overlap("earlier_1", "earlier_2"))
+    similar = _with_both_sides(similar, bucketed).where(F.col("n_bands_1") == F.col("n_bands_2"))
+    n_found = F.when(F.arrays_overlap("buckets_1", "buckets_2"), n_pairs)
+    every_layout = F.explode(F.lit(list(layouts)))
+    between_copies = F.expr("n_copies * (n_copies - 1) div 2")
+    counts = ("n_candidates", "n_true", "n_found")
     return (
-        between_originals.union(between_copies)
-        .union(no_pairs)
+        first_meetings.select("n_bands_1", n_pairs, none, none)
+        .toDF("n_bands", *counts)
+        .union(similar.select("n_bands_1", none, n_pairs, n_found))
+        .union(sets.select(every_layout, between_copies, between_copies, between_copies))
+        .union(links.sparkSession.range(1).select(every_layout, none, none, none))
         .groupBy("n_bands", (minhash.n_hashes / F.col("n_bands")).cast("int").alias("band_size"))
-        .agg(
-            count_pairs(F.col("proposed")).alias("n_candidates"),
-            count_pairs(F.col("similar")).alias("n_true"),
-            count_pairs(F.col("proposed") & F.col("similar")).alias("n_found"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in counts))
         .withColumn("recall", F.try_divide("n_found", "n_true"))
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup, suffixed, tiled_join
 from kinrate.operators.ranking import rank_in_groups
-from kinrate.operators.sets import OWNERS, SetFamily
+from kinrate.operators.sets import CANDIDATE, LAYOUT, SetFamily, in_owner_order
 from kinrate.runtime.scratch import materialize
 
 THRESHOLD = 0.5
@@ -51,13 +51,13 @@ class Likeness:
 
 
 def prefix_candidates(family: SetFamily, sets: DataFrame, likeness: Likeness) -> DataFrame:
-    """Pairs ``owner_1 < owner_2`` among the given ``sets`` of the family that include every qualifying one."""
-    links = family.links_of(sets.select("owner", "size", "parity").where(F.col("size") >= likeness.min_common))
+    """Candidates, ``owner_1 < owner_2``, among the given ``sets`` of the family that include every qualifying pair."""
+    links = family.links_of(sets.select(*LAYOUT, "parity").where(F.col("size") >= likeness.min_common))
     shared_members = links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
     commonest_first = [F.desc("reach"), "member"]
     # The rank from the common end is the most that a pair can share from this member on.
     ranked = rank_in_groups(lookup(links, shared_members, "member", "inner"), "owner", commonest_first).select(
-        "member", "owner", "size", "parity", F.col("rank").alias("remaining")
+        "member", *LAYOUT, "parity", F.col("rank").alias("remaining")
     )
 
     def in_prefix(share: float) -> Column:
@@ -73,10 +73,10 @@ def prefix_candidates(family: SetFamily, sets: DataFrame, likeness: Likeness) ->
     return (
         tiled_join(suffixed(as_smaller, "_1", "member"), suffixed(as_larger, "_2", "member"), "member")
         .where(first_is_smaller & enough_remains & likeness.is_possible())
-        .groupBy(F.least(*OWNERS).alias("owner_1"), F.greatest(*OWNERS).alias("owner_2"), needed.alias("needed"))
+        .groupBy(*in_owner_order(*LAYOUT), needed.alias("needed"))
         .count()
         .where(F.col("count") >= _n_meetings(F.col("needed")))
-        .select(*OWNERS)
+        .select(*CANDIDATE)
     )
 
 

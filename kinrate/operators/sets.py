@@ -20,6 +20,8 @@ from kinrate.runtime.scratch import materialize, materialize_observed
 from kinrate.runtime.settings import group_limit, shard_size
 
 OWNERS = ("owner_1", "owner_2")
+LAYOUT = ("owner", "size", "n_shards")
+CANDIDATE = tuple(name + side for side in ("_1", "_2") for name in LAYOUT)
 BUSINESS_PAIR = ("business_id_1", "business_id_2")
 
 
@@ -44,6 +46,16 @@ def both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*ends)), *(name for name in pairs.columns if name not in OWNERS))
 
 
+def in_owner_order(*names: str) -> list[Column]:
+    """The named columns of a pair's two sides, swapped where need be so that ``owner_1 <= owner_2``."""
+    is_ordered = F.col("owner_1") <= F.col("owner_2")
+    return [
+        F.when(is_ordered, F.col(name + side)).otherwise(F.col(name + other)).alias(name + side)
+        for side, other in (("_1", "_2"), ("_2", "_1"))
+        for name in names
+    ]
+
+
 def shard_sets(links: DataFrame) -> DataFrame:
     """Group links into rows of ``owner``, ``n_shards``, ``shard`` and distinct ``members``.
 
@@ -82,6 +94,11 @@ def signatures(links: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     return _sign(shard_sets(links), ["owner"], minhash, F.count("*").alias("size"))
 
 
+def parity() -> Column:
+    """Aggregate over distinct ``member`` rows: 64 bits, of which each member flips one."""
+    return F.expr("bit_xor(shiftleft(1L, cast(xxhash64(member) & 63 as int)))").alias("parity")
+
+
 def fingerprint() -> Column:
     """Aggregate over distinct ``member`` rows: their number and a 128-bit digest that ignores their order."""
     digests = (F.bit_xor(F.xxhash64(F.lit(half), "member")) for half in (1, 2))
@@ -152,9 +169,8 @@ class SetFamily:
     def build(cls, links: DataFrame) -> SetFamily:
         """Shuffle the links, once, and summarize the sets."""
         shards = materialize(shard_sets(links))
-        parity = F.expr("bit_xor(shiftleft(1L, cast(digest & 63 as int)))")
         sets = _digests(shards, ["owner", "n_shards"]).groupBy("owner", "n_shards")
-        return cls(shards, Copies.find(sets.agg(F.count("*").alias("size"), parity.alias("parity"), fingerprint())))
+        return cls(shards, Copies.find(sets.agg(F.count("*").alias("size"), parity(), fingerprint())))
 
     def links_of(self, owners: DataFrame) -> DataFrame:
         """The rows of ``owners``, repeated for each distinct ``member`` of their set."""
@@ -167,17 +183,20 @@ class SetFamily:
     def _shards_of(self, owners: DataFrame) -> DataFrame:
         return lookup(self.shards.select("owner", "members"), owners, "owner", "inner")
 
-    def measure(self, pairs: DataFrame) -> DataFrame:
-        """Add the exact ``n_common``, ``n_union`` and ``similarity`` to distinct pairs of owners.
+    def as_candidates(self, pairs: DataFrame) -> DataFrame:
+        """Bare pairs of owners as ``CANDIDATE`` rows. A pair with an owner that is not in the family is left out."""
+        for side in ("_1", "_2"):
+            pairs = lookup(pairs, suffixed(self.copies.table.select(*LAYOUT), side), f"owner{side}", "inner")
+        return pairs
+
+    def measure(self, candidates: DataFrame) -> DataFrame:
+        """The exact ``n_common``, ``n_union`` and ``similarity`` of distinct ``CANDIDATE`` rows.
 
-        Two large sets are intersected shard by shard, in as many tasks. A pair with an owner that
-        is not in the family is left out.
+        Candidates bring the sizes and shard counts of their sets, so only the members are joined. Two
+        large sets are intersected shard by shard, in as many tasks. Further columns pass through.
         """
-        pieces = pairs
-        for side in ("_1", "_2"):
-            layout = suffixed(self.copies.table.select("owner", "size", "n_shards"), side)
-            pieces = lookup(pieces, layout, f"owner{side}", "inner")
-        pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), F.greatest("n_shards_1", "n_shards_2") - 1)))
+        last_piece = F.greatest("n_shards_1", "n_shards_2") - 1
+        pieces = candidates.withColumn("piece", F.explode(F.sequence(F.lit(0), last_piece)))
         for side in ("_1", "_2"):
             pieces = lookup(
                 pieces.withColumn(f"shard{side}", F.col("piece") % F.col(f"n_shards{side}")),
@@ -186,10 +205,9 @@ class SetFamily:
             )
         common_in_piece = F.coalesce(F.array_size(F.array_intersect("members_1", "members_2")), F.lit(0))
         n_union = F.col("size_1") + F.col("size_2") - F.col("n_common")
+        kept = [*OWNERS, *candidates.drop(*CANDIDATE).columns]
         return (
-            pieces.groupBy(*pairs.columns, "size_1", "size_2")
+            pieces.groupBy(*candidates.columns)
             .agg(F.sum(common_in_piece).alias("n_common"))
-            .select(
-                *pairs.columns, "n_common", n_union.alias("n_union"), (F.col("n_common") / n_union).alias("similarity")
-            )
+            .select(*kept, "n_common", n_union.alias("n_union"), (F.col("n_common") / n_union).alias("similarity"))
         )

@@ -33,6 +33,20 @@ class _Segment(NamedTuple):
         return f"{self.first:010d}.{self.last:010d}.{self.folder}"
 
 
+def _segments(spark: SparkSession, path: str) -> list[_Segment]:
+    markers = (name.split(".") for name in files.list_names(spark, f"{path}/_commits"))
+    return [_Segment(int(first), int(last), folder) for first, last, folder in markers]
+
+
+def _shortest_chain(segments: Sequence[_Segment]) -> list[_Segment]:
+    """The fewest segments that add up to the table, oldest first."""
+    chain: list[_Segment] = []
+    for segment in sorted(segments, key=lambda segment: (-segment.last, segment.first)):
+        if not chain or segment.last < chain[0].first:
+            chain.insert(0, segment)
+    return chain
+
+
 class StoredTable:
     """A versioned table at ``path``. With a ``key`` it holds one row per key; without, it only grows.
 
@@ -50,7 +64,7 @@ class StoredTable:
 
     def version(self) -> int:
         """The latest committed version; -1 before the first commit."""
-        return max((segment.last for segment in self._segments()), default=-1)
+        return max((segment.last for segment in _segments(self.spark, self.path)), default=-1)
 
     def is_new(self) -> bool:
         """True until the first commit."""
@@ -68,6 +82,19 @@ class StoredTable:
         keys = list(on) or self.key
         return self.read().join(rows.select(*keys), keys, "left_semi")
 
+    def appended_since(self, version: int) -> DataFrame | None:
+        """The rows appended after ``version``; None if the table has been written anew since then."""
+        base, *later = self._chain()
+        if base.last > version:
+            return None
+        newer = self._scan([segment for segment in later if segment.last > version])
+        return newer.where(F.col("_version") > version).select(*self.schema.names)
+
+    def greatest(self, column: str) -> int | None:
+        """The greatest value of a column that rises with every append, from the newest rows alone."""
+        greatest = (self._scan([segment]).agg(F.max(column)).first()[0] for segment in reversed(self._chain()))
+        return next((value for value in greatest if value is not None), None)
+
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
         self._commit(self._conform(rows), version, replaces=True)
@@ -96,17 +123,8 @@ class StoredTable:
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         return rows.select(*columns, F.lit(False).alias("_deleted"))
 
-    def _segments(self) -> list[_Segment]:
-        markers = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_commits"))
-        return [_Segment(int(first), int(last), folder) for first, last, folder in markers]
-
     def _chain(self) -> list[_Segment]:
-        """The fewest segments that add up to the table, oldest first."""
-        chain: list[_Segment] = []
-        for segment in sorted(self._segments(), key=lambda segment: (-segment.last, segment.first)):
-            if not chain or segment.last < chain[0].first:
-                chain.insert(0, segment)
-        return chain
+        return _shortest_chain(_segments(self.spark, self.path))
 
     def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         folders = [f"{self.path}/{segment.folder}" for segment in segments]
@@ -151,3 +169,25 @@ class StoredTable:
             self._write(self._overlay(chain).where(~F.col("_deleted")), 0, chain[-1].last)
         else:
             self._write(self._overlay(chain[1:]), chain[1].first, chain[-1].last)
+
+
+def publish(rows: DataFrame, path: str) -> DataFrame:
+    """Make ``rows`` the next version of the table at ``path``, whatever is there, and read them back."""
+    table = StoredTable(rows.sparkSession, path, ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes))
+    table.replace(rows)
+    return table.read()
+
+
+def superseded_paths(spark: SparkSession, path: str) -> list[str]:
+    """The markers and folders that the table at ``path`` no longer needs, those of stopped writes included.
+
+    A run removes only what it wrote itself, so these add up over many runs. An operator can delete
+    them, in this order, while no writer is at work and no reader holds an older version.
+    """
+    segments = _segments(spark, path)
+    if not segments:
+        raise FileNotFoundError(f"{path} is not a stored table")
+    needed = {name for segment in _shortest_chain(segments) for name in (f"_commits/{segment.marker}", segment.folder)}
+    markers = [f"_commits/{segment.marker}" for segment in segments]
+    folders = [name for name in files.list_names(spark, path) if name.startswith("data-")]
+    return [f"{path.rstrip('/')}/{name}" for name in markers + folders if name not in needed]

@@ -11,7 +11,8 @@ from kinrate.operators.lsh import similar_pairs
 from kinrate.operators.matrix import link_matrix
 from kinrate.operators.set_join import Likeness, exact_pairs, prefix_candidates
 from kinrate.operators.sets import SetFamily, signatures
-from tests.support import all_similarities, assert_same_rows, frame_of, sets_of
+from kinrate.runtime.settings import GROUP_LIMIT
+from tests.support import all_similarities, assert_same_rows, frame_of, session_with, sets_of
 
 LINKS = "owner string, member string"
 
@@ -47,6 +48,27 @@ def test_a_member_of_every_set_proposes_no_pairs(compiled):
     assert similar_pairs(links).isEmpty()
 
 
+def test_the_group_limit_does_not_change_what_the_bands_find(spark):
+    links, few_bands = mutated_sets(seed=4), {"threshold": 0.3, "minhash": MinHash(4), "n_bands": 2}
+    roomy, crowded = (
+        similar_pairs(frame_of(session_with(spark, {GROUP_LIMIT: limit}), links, LINKS), **few_bands).collect()
+        for limit in ("512", "1")
+    )
+    assert 0 < len(roomy) < sum(similarity >= 0.3 for similarity in all_similarities(sets_of(links)).values())
+    assert_same_rows(crowded, roomy)
+
+
+def test_any_number_of_heavy_users_is_counted_without_pairing(compiled):
+    n_users, n_each = 80, 1500
+    businesses = compiled.range(n_users * n_each).selectExpr("id", "string(id) as business_id")
+    matrix = link_matrix(businesses.selectExpr("*", f"explode(array('heavy' || id div {n_each}, business_id)) user_id"))
+    assert overlap._HubSplit(matrix).meetings().isEmpty()
+    occupied = overlap.similarity_histogram(matrix).where("n_pairs > 0").drop("n_at_least")
+    assert_same_rows(occupied, [(3, n_users * n_each * (n_each - 1) // 2)])
+    nearest = overlap.nearest_neighbors(matrix, 2).groupBy("similarity").count()
+    assert_same_rows(nearest, [(1 / 3, 2 * n_users * n_each)])
+
+
 def test_a_huge_group_of_copies_is_grouped_without_pairing_it(compiled):
     links = compiled.range(50_000).selectExpr("string(id) as owner", "explode(array('a', 'b')) as member")
     groups = similar_groups(links).groupBy("group_id", "group_size", "group_members").count()
@@ -69,7 +91,7 @@ def test_a_huge_group_of_copies_is_counted_without_pairing(compiled):
     assert_same_rows(occupied, [(10, n * (n - 1) // 2)])
 
 
-def test_hot_members_beyond_the_hub_mask_still_count(cramped, monkeypatch):
+def test_hot_members_beyond_an_owners_hubs_still_count(cramped, monkeypatch):
     monkeypatch.setattr(overlap, "MAX_HUBS", 3)
     links = mutated_sets(seed=7) + [(f"copy{n}", member) for n in range(12) for member in ("hot", "m1", "own")]
     similarities = all_similarities(sets_of(links))

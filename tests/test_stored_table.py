@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrate.sources import stored
-from kinrate.sources.stored import StoredTable
+from kinrate.sources.stored import StoredTable, superseded_paths
 from tests.support import assert_same_rows, frame_of
 
 SCHEMA = "key bigint, value string"
@@ -60,3 +60,17 @@ def test_compaction_keeps_the_rows_and_spares_other_runs(spark, table, tmp_path,
     assert base.exists() and len(list(tmp_path.glob("data-*"))) <= 5
     still_reads_base = any(base.name in name for name in table.read().inputFiles())
     assert still_reads_base == (n_base_rows > 5)
+
+
+def test_what_earlier_runs_left_behind_is_listed(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MAX_SEGMENTS", 2)
+    for step in range(4):
+        StoredTable(spark, str(tmp_path), SCHEMA, ["key"]).upsert(rows(spark, (step, "row")))
+    (tmp_path / "data-stopped").mkdir()
+    listed = superseded_paths(spark, str(tmp_path))
+    in_use = {name.split("/")[-2] for name in table.read().inputFiles()}
+    paths = [*tmp_path.glob("data-*"), *tmp_path.glob("_commits/0*")]
+    assert sorted(listed) == sorted(str(path) for path in paths if path.name.split(".")[-1] not in in_use)
+    assert len(listed) == 2 * 3 + 1
+    with pytest.raises(FileNotFoundError):
+        superseded_paths(spark, str(tmp_path / "data-stopped"))
