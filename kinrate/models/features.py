@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from kinrate.functions.validity import PAIR, has_stars, is_finite
 from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import latest, running_totals
-from kinrate.runtime.scratch import materialize, write_table
+from kinrate.runtime.scratch import materialize
 from kinrate.runtime.threads import concurrently
+from kinrate.sources.stored import publish
 from kinrate.sources.tables import read_tables
 
 # Feature names, in model order, with the profile column each one comes from.
@@ -101,9 +102,9 @@ class Profiles:
 
 
 def export_table(ratings: DataFrame, profiles: Profiles, path: str) -> DataFrame:
-    """Write every rating with its ``FEATURES`` and ``label``, null unless complete, and read them back."""
+    """Store every rating with its ``FEATURES`` and ``label``, null unless complete, and read them back."""
     label = F.when(F.col("complete"), F.col("stars"))
-    return write_table(profiles.attach(ratings).select("seq", *PAIR, *FEATURES, label.alias("label")), path)
+    return publish(profiles.attach(ratings).select("seq", *PAIR, *FEATURES, label.alias("label")), path)
 
 
 def feature_vectors(requests: DataFrame, ratings: DataFrame, profiles: Profiles) -> DataFrame:

@@ -18,11 +18,12 @@ from kinrate.functions.weights import in_billionths
 from kinrate.models import prolific
 from kinrate.models.weighting import Weighting
 from kinrate.operators import correlation
-from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join, triangle_join
+from kinrate.operators.joins import lookup, suffixed, tiled_join, triangle_join
 from kinrate.operators.matrix import CELL, Matrix, rating_matrix
 from kinrate.operators.ranking import rank_in_groups, top_per_group
-from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, both_ways
-from kinrate.runtime.scratch import materialize, write_table
+from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, both_ways, in_owner_order
+from kinrate.runtime.scratch import materialize
+from kinrate.sources.stored import publish
 
 
 def _weighted_mean(counts: Column | None = None) -> Column:
@@ -39,13 +40,6 @@ def _asked_cells(located: DataFrame) -> DataFrame:
     return located.dropna(subset=list(CELL)).select(*CELL, "size", "reach", "owner_mean").distinct()
 
 
-def _mark_targets(matrix: Matrix, asked: DataFrame | None = None) -> Matrix:
-    """Add ``is_target`` to the cells: whether their owner is among the ``asked``, by default all."""
-    if asked is None:
-        return replace(matrix, cells=matrix.cells.withColumn("is_target", F.lit(True)))
-    return replace(matrix, cells=flag_presence(matrix.cells, asked, "owner", "is_target"))
-
-
 def _scores(neighbors: DataFrame) -> DataFrame:
     return neighbors.groupBy(*CELL).agg(F.count("*").alias("n_neighbors"), _weighted_mean().alias("score"))
 
@@ -83,7 +77,7 @@ class ItemNeighborhood:
 
     def for_serving(self) -> ItemNeighborhood:
         """Store the sums behind the weights once, so that each of many small batches only looks them up."""
-        sums = correlation.light_pair_sums(_mark_targets(self.matrix), self._counts())
+        sums = correlation.light_pair_sums(self.matrix, self._counts())
         return replace(self, light_sums=materialize(sums))
 
     def predict(self, requests: DataFrame, top_k: int | None = None) -> DataFrame:
@@ -91,7 +85,7 @@ class ItemNeighborhood:
         located = materialize(self.matrix.locate(requests))
         asked = _asked_cells(located)
         if top_k is not None:
-            scores = _scores(top_per_group(self._neighbors(asked), CELL, _strongest_first(), top_k))
+            scores = _scores(self._strongest(asked, top_k))
         elif (askers := prolific.find_askers(self.matrix, asked)) is None:
             scores = _scores(self._neighbors(asked))
         else:
@@ -105,7 +99,7 @@ class ItemNeighborhood:
         The neighbors are weighed and ranked once for all cutoffs.
         """
         located = materialize(self.matrix.locate(requests))
-        ranked = top_per_group(self._neighbors(_asked_cells(located)), CELL, _strongest_first(), max(cutoffs) + 1)
+        ranked = self._strongest(_asked_cells(located), max(cutoffs) + 1)
         scores = ranked.groupBy(*CELL).agg(
             F.max("rank").alias("last_rank"),
             F.array(*(_weighted_mean(F.col("rank") <= k) for k in cutoffs)).alias("scores"),
@@ -135,7 +129,7 @@ class ItemNeighborhood:
         )
 
     def export_weights(self, path: str) -> DataFrame:
-        """Write ``n_common`` and ``weight`` for every two businesses with a co-rating, and read them back.
+        """Store ``n_common`` and ``weight`` for every two businesses with a co-rating, and read them back.
 
         Symmetric weights come once, with ``business_id_1 < business_id_2``. Under the one-star rule
         the first business is the requested one and the second its neighbor. The table grows with
@@ -143,50 +137,46 @@ class ItemNeighborhood:
         """
         if self.weighting is Weighting.JACCARD:
             raise ValueError("only correlation weights are exported; see overlap.nearest_neighbors for overlaps")
-        sums = correlation.all_pair_sums(_mark_targets(self.matrix), self._counts())
+        sums = correlation.all_pair_sums(self.matrix, self._counts())
         weights = sums.withColumn("weight", correlation.weight())
         weights = self.matrix.owners.decode(weights, business_id_1="owner_1", business_id_2="owner_2")
-        return write_table(weights.select(*BUSINESS_PAIR, "n_common", "weight"), path)
+        return publish(weights.select(*BUSINESS_PAIR, "n_common", "weight"), path)
 
     def _counts(self) -> Column:
-        """The co-ratings to sum: from a target to another business, one way only if the weight is symmetric."""
-        counts = F.col("is_target_1") & (F.col("owner_1") != F.col("owner_2")) & self.weighting.counts(F.col("stars_2"))
-        if self.weighting.is_symmetric:
-            counts &= ~F.col("is_target_2") | (F.col("owner_1") < F.col("owner_2"))
-        return counts
+        """The co-ratings to sum: from one business to another, one way only if the weight is symmetric."""
+        first, second = map(F.col, OWNERS)
+        is_pair = first < second if self.weighting.is_symmetric else first != second
+        return is_pair & self.weighting.counts(F.col("stars_2"))
+
+    def _strongest(self, asked: DataFrame, k: int) -> DataFrame:
+        """The ``k`` first of each asked cell's ``_neighbors``, with their ``rank``."""
+        askers = None if self.weighting is Weighting.JACCARD else prolific.find_askers(self.matrix, asked)
+        if askers is None:
+            offered = self._neighbors(asked)
+        else:
+            theirs, others = (lookup(asked, askers, "member", how) for how in ("left_semi", "left_anti"))
+            offered = self._neighbors(others).unionByName(prolific.contenders(self.matrix, theirs, self.weighting, k))
+        return top_per_group(offered, CELL, _strongest_first(), k)
 
-    def _candidates(self, asked: DataFrame, cells: DataFrame) -> DataFrame:
+    def _candidates(self, asked: DataFrame) -> DataFrame:
         """Each asked cell with every business of its user, and the pair under which ``_counts`` sums the two."""
-        history = cells.select(
-            "member",
-            "stars",
-            F.col("owner").alias("neighbor"),
-            *(F.col(name).alias(f"neighbor_{name}") for name in ("size", "mean", "is_target")),
-        )
-        is_mirrored = F.col("neighbor_is_target") & (F.col("neighbor") < F.col("owner")) & self.weighting.is_symmetric
-
-        def oriented(usually: str, mirrored: str) -> Column:
-            return F.when(is_mirrored, F.col(mirrored)).otherwise(F.col(usually))
-
-        return tiled_join(asked, history, "member").withColumns(
-            {
-                "owner_1": oriented("owner", "neighbor"),
-                "owner_2": oriented("neighbor", "owner"),
-                "size_1": oriented("size", "neighbor_size"),
-                "size_2": oriented("neighbor_size", "size"),
-            }
-        )
+        cells = self.matrix.cells
+        if self.light_sums is not None:
+            cells = lookup(cells, asked.select("member").distinct(), "member", "left_semi")
+        history = cells.selectExpr("member", "stars", "owner neighbor", "size neighbor_size", "mean neighbor_mean")
+        if self.matrix.members.has_heavy:
+            candidates = tiled_join(asked, history, "member")
+        else:
+            candidates = lookup(asked, history, "member", "inner")
+        pairs = candidates.selectExpr("*", "owner owner_1", "size size_1", "neighbor owner_2", "neighbor_size size_2")
+        if self.weighting.is_symmetric:
+            return pairs.select(*candidates.columns, *in_owner_order("owner", "size"))
+        return pairs
 
     def _neighbors(self, asked: DataFrame) -> DataFrame:
         """For each asked cell, every ``neighbor`` in the user's history with a positive ``weight``."""
-        if self.light_sums is None:
-            matrix = _mark_targets(self.matrix, asked)
-            histories = matrix.cells
-        else:
-            matrix = _mark_targets(self.matrix)
-            histories = lookup(matrix.cells, asked.select("member").distinct(), "member", "left_semi")
-        candidates = self._candidates(asked, histories)
-        sums = correlation.wanted_pair_sums(matrix, candidates, self._counts(), self.light_sums)
+        candidates = self._candidates(asked)
+        sums = correlation.wanted_pair_sums(self.matrix, candidates, self._counts(), self.light_sums)
         of_other = self.weighting.weight(F.isnotnull("n_common"), F.col("n_common"), F.col("correlation"))
         weight = F.when(F.col("neighbor") == F.col("owner"), 1.0).otherwise(of_other)
         return (
@@ -223,7 +213,6 @@ class UserNeighborhood:
         return _answer(requests, located, _scores(neighbors), business_mean="member_mean", user_mean="owner_mean")
 
     def _peers(self, asked: DataFrame) -> DataFrame:
-        """Every like-minded ``neighbor`` of each asking ``owner``, with their ``weight``."""
-        either_asks = F.col("is_target_1") | F.col("is_target_2")
-        sums = correlation.close_pair_sums(_mark_targets(self.matrix, asked), self.min_common, either_asks)
+        """Each asking ``owner`` with every like-minded ``neighbor`` who can matter, and their ``weight``."""
+        sums = correlation.close_pair_sums(self.matrix, self.min_common, asked)
         return both_ways(sums.select(*OWNERS, correlation.weight().alias("weight")).where(F.col("weight") > 0))

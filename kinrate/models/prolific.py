@@ -3,7 +3,8 @@
 Nearly all pairs of a requested and a rated business have no common rater, or only the asking user.
 Their weights follow from one figure of each business, so they add up by class or by running totals.
 The few pairs with another common rater are then listed, and correct those sums. The result is that
-of pairing everything.
+of pairing everything. Where only the strongest neighbors count, the same figures say which few
+businesses can be among them.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ from kinrate.runtime.scratch import materialize, materialize_counted
 
 TOTALS = ("n_neighbors", "total_weight", "weighted_stars")
 
+# Means whose logarithms differ by more than this never give ratios that agree to nine decimals.
+DISTINGUISHABLE = 1e-8
+
 
 def find_askers(matrix: Matrix, asked: DataFrame) -> DataFrame | None:
     """The members whose asked cells times their history outnumber the whole matrix; None if there are none."""
@@ -34,8 +38,8 @@ def find_askers(matrix: Matrix, asked: DataFrame) -> DataFrame | None:
     return askers.select("member") if n_askers else None
 
 
-def score(matrix: Matrix, asked: DataFrame, weighting: Weighting) -> DataFrame:
-    """``n_neighbors`` and ``score`` of the asked cells that have a neighbor. Meant for a few members."""
+def _targets_and_history(matrix: Matrix, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The asked cells with the asker's own deviation ``x``, if any, and the askers' ratings with theirs, ``y``."""
     own_ratings = matrix.cells.select(*CELL, F.col("deviation").alias("x"))
     targets = materialize(lookup(asked.select(*CELL, "size", "owner_mean"), own_ratings, CELL))
     history = materialize(
@@ -43,7 +47,81 @@ def score(matrix: Matrix, asked: DataFrame, weighting: Weighting) -> DataFrame:
         .select("member", "owner", "size", "mean", "stars", "deviation")
         .toDF("member", "neighbor", "neighbor_size", "neighbor_mean", "stars", "y")
     )
-    parts = [_through_the_asker(targets, history, weighting), _corrections(matrix, targets, history, weighting)]
+    return targets, history
+
+
+def contenders(matrix: Matrix, asked: DataFrame, weighting: Weighting, k: int) -> DataFrame:
+    """For each asked cell, rows of ``neighbor``, ``stars`` and correlation ``weight`` that hold its ``k`` strongest.
+
+    Those are among the pairs with another common rater, and the heads of a few queues in which all other
+    neighbors stand by falling weight and then by id.
+    """
+    targets, history = _targets_and_history(matrix, asked)
+    linked = materialize(_linked_pairs(matrix, targets, history, weighting))
+    n_linked = linked.groupBy(*CELL).agg(F.count("*").alias("n_linked"))
+    # A linked neighbor also stands in the queues, under a weight that is not its own.
+    targets = targets.join(n_linked, list(CELL), "left").withColumn("depth", k + F.zeroifnull("n_linked"))
+    columns = [*CELL, "neighbor", "stars", "x", "y", "owner_mean", "neighbor_mean"]
+    offered = _queue_heads(targets, history, weighting).select(*columns)
+    offered = offered.union(tiled_join(targets, _with_blurred_means(history), "member").select(*columns)).distinct()
+    weight = weighting.weight(_asker_is_common(weighting), F.lit(1), _lone_correlation()).alias("weight")
+    unlinked = offered.join(linked, [*CELL, "neighbor"], "left_anti").select(*CELL, "neighbor", "stars", weight)
+    return unlinked.union(linked.select(*CELL, "neighbor", "stars", "actual")).dropna(subset=["weight"])
+
+
+def _queue_heads(targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
+    """Each target with the ``depth`` neighbors that follow it in each of its queues.
+
+    Two queues run up and down the means, for the neighbors that do not have the asker in common with it.
+    A target that the asker rated has a third, of the neighbors whose deviation agrees with its own.
+    """
+
+    def by_mean(is_rated: Column, mean: str) -> list[Column]:
+        names = (F.concat(F.lit(way), is_rated.cast("string")) for way in ("up, rated: ", "down, rated: "))
+        return [_place(name, sign * F.col(mean)) for name, sign in zip(names, (1, -1))]
+
+    def by_id(sign: Column) -> Column:
+        return _place(F.concat(F.lit("agrees with: "), sign.cast("int").cast("string")), F.lit(0.0))
+
+    counts = weighting.counts(F.col("stars"))
+    of_neighbor = F.array(
+        *by_mean(F.lit(False), "neighbor_mean"),
+        *(F.when(~counts, place) for place in by_mean(F.lit(True), "neighbor_mean")),
+        *(F.when(counts & (F.col("y") * sign >= 0), by_id(F.lit(sign))) for sign in (-1, 0, 1)),
+    )
+    of_target = F.array(*by_mean(F.isnotnull("x"), "owner_mean"), F.when(F.isnotnull("x"), by_id(F.signum("x"))))
+    # A target takes no place of its own, and stands before the neighbors that tie with it.
+    waiting = history.select("*", F.inline(F.array_compact(of_neighbor)), F.lit(1).alias("n"))
+    joining = targets.select("*", F.inline(F.array_compact(of_target)), F.lit(0).alias("n"))
+    queue = ["member", "queue"]
+    both = waiting.unionByName(joining, allowMissingColumns=True)
+    placed = materialize(running_totals(both, queue, ["key", "neighbor", "owner"], ["n"]))
+    last = F.least(F.col("n_so_far") + F.col("depth"), "n_in_all")
+    heads = placed.where((F.col("n") == 0) & (F.col("n_so_far") < last)).select(
+        *targets.columns, "queue", F.explode(F.sequence(F.col("n_so_far") + 1, last)).alias("position")
+    )
+    standing = placed.where(F.col("n") == 1).select(*history.columns, "queue", F.col("n_so_far").alias("position"))
+    return lookup(heads, standing, [*queue, "position"], "inner")
+
+
+def _place(queue: Column, key: Column) -> Column:
+    return F.struct(queue.alias("queue"), key.alias("key"))
+
+
+def _with_blurred_means(history: DataFrame) -> DataFrame:
+    """The rare neighbors whose mean is so close to a different one that their order depends on the target."""
+    step = F.floor(F.log("neighbor_mean") / DISTINGUISHABLE)
+    nearby = history.select("member", "neighbor_mean", F.explode(F.array(step - 1, step, step + 1)).alias("step"))
+    blurred = nearby.groupBy("member", "step").agg((F.min("neighbor_mean") < F.max("neighbor_mean")).alias("differs"))
+    found = lookup(history.withColumn("step", step), blurred.where("differs"), ["member", "step"], "left_semi")
+    return materialize(found.drop("step"))
+
+
+def score(matrix: Matrix, asked: DataFrame, weighting: Weighting) -> DataFrame:
+    """``n_neighbors`` and ``score`` of the asked cells that have a neighbor. Meant for a few members."""
+    targets, history = _targets_and_history(matrix, asked)
+    corrections = _corrections(_linked_pairs(matrix, targets, history, weighting))
+    parts = [_through_the_asker(targets, history, weighting), corrections]
     if weighting is not Weighting.JACCARD:
         parts.append(_by_mean_ratio(targets, history, weighting))
     return (
@@ -61,6 +139,10 @@ def _contribution(weight: Column, n_businesses: Column, total_stars: Column) ->
     return [F.coalesce(addend, F.lit(0)) for addend in addends]
 
 
+def _asker_is_common(weighting: Weighting) -> Column:
+    return F.isnotnull("x") & weighting.counts(F.col("stars"))
+
+
 def _lone_correlation() -> Column:
     """The correlation of a pair whose only common rater is the asker, with deviations ``x`` and ``y``."""
     return F.when(F.col("x") * F.col("y") < 0, -1.0).otherwise(1.0)
@@ -112,8 +194,8 @@ def _by_mean_ratio(targets: DataFrame, history: DataFrame, weighting: Weighting)
     return located.select(*CELL, "n_in_all", total("below", "above"), total("below_stars", "above_stars"))
 
 
-def _corrections(matrix: Matrix, targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
-    """For each pair with another common rater: its true contribution less the one assumed above."""
+def _linked_pairs(matrix: Matrix, targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
+    """Each pair with another common rater, with its ``actual`` weight and the one ``assumed`` without them."""
     keys = ["member", "rater"]
     ratings = matrix.cells.select(F.col("member").alias("rater"), "owner", "stars", "deviation")
 
@@ -127,15 +209,20 @@ def _corrections(matrix: Matrix, targets: DataFrame, history: DataFrame, weighti
     pairs = pairs.withColumnsRenamed({"owner_1": "owner", "owner_2": "neighbor"})
     pairs = lookup(lookup(pairs, targets, CELL, "inner"), history, ["neighbor", "member"], "inner")
 
-    asker_is_common = F.isnotnull("x") & weighting.counts(F.col("stars"))
+    asker_is_common = _asker_is_common(weighting)
     x, y = (F.when(asker_is_common, F.col(name)).otherwise(0.0) for name in "xy")
     n_common = F.col("n_common") + asker_is_common.cast("int")
     with_asker = correlation(F.col("sum_xy") + x * y, F.col("sum_xx") + x * x, F.col("sum_yy") + y * y, n_common)
-    weights = pairs.withColumn("correlation", with_asker).select(
+    return pairs.withColumn("correlation", with_asker).select(
         *CELL,
+        "neighbor",
         "stars",
         weighting.shared_weight(n_common, F.col("correlation")).alias("actual"),
         weighting.weight(asker_is_common, F.lit(1), _lone_correlation()).alias("assumed"),
     )
+
+
+def _corrections(linked: DataFrame) -> DataFrame:
+    """Each linked pair's true contribution less the one assumed above."""
     actual, assumed = (_contribution(F.col(name), F.lit(1), F.col("stars")) for name in ("actual", "assumed"))
-    return weights.select(*CELL, *(plus - minus for plus, minus in zip(actual, assumed)))
+    return linked.select(*CELL, *(plus - minus for plus, minus in zip(actual, assumed)))

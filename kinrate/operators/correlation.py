@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.weights import correlation
-from kinrate.operators.joins import lookup, suffixed, triangle_join
+from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join, triangle_join
 from kinrate.operators.matrix import CELL, Matrix, pair_up
 from kinrate.operators.ranking import top_per_group
-from kinrate.operators.sets import OWNERS
+from kinrate.operators.sets import OWNERS, both_ways, in_owner_order
 from kinrate.runtime.scratch import materialize, materialize_observed
 
 SUMS = ("n_common", "sum_xy", "sum_xx", "sum_yy")
 SIZES = ("size_1", "size_2")
 
+# The length, in 64-bit words, of the bit filter in which an owner carries its wanted partners.
+FILTER_WORDS = 4
+
 
 def weight() -> Column:
     """The weight of a pair from its ``SUMS``; null if they are."""
@@ -40,9 +43,13 @@ def _add_up(terms: DataFrame) -> DataFrame:
     return terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
+def _distinct_pairs(pairs: DataFrame) -> DataFrame:
+    """Store each pair of owners once, with ``walk_first``: whether the first is the smaller."""
+    return materialize(pairs.select(*OWNERS, (F.col("size_1") <= F.col("size_2")).alias("walk_first")).distinct())
+
+
 def _look_up_co_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
-    """The members among ``cells`` that each pair has in common, with both cells' columns."""
-    pairs = materialize(pairs.select(*OWNERS, (F.col("size_1") <= F.col("size_2")).alias("walk_first")).distinct())
+    """The members among ``cells`` that each of the ``_distinct_pairs`` has in common, with both cells' columns."""
     sides = (suffixed(cells, side, "member") for side in ("_1", "_2"))
     return triangle_join(pairs, *sides, OWNERS, "member", F.col("walk_first")).drop("walk_first")
 
@@ -62,12 +69,32 @@ def all_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
 
 def light_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
     """As ``all_pair_sums``, over the light members only: a table in proportion to the matrix."""
-    return _add_up(_light_terms(matrix, counts))
+    limit = matrix.members.light_degree
+    return sums_of(pair_up(matrix.cells.where(F.col("reach") <= limit), limit).where(counts), *OWNERS)
+
+
+def _filter_slot(owner: str) -> tuple[Column, Column]:
+    """The word and the bit that stand for an owner in a filter of partners."""
+    return F.expr(f"pmod(hash({owner}) >> 6, {FILTER_WORDS})"), F.expr(f"shiftleft(1L, hash({owner}) & 63)")
 
 
-def _light_terms(matrix: Matrix, counts: Column) -> DataFrame:
+def _likely_terms(matrix: Matrix, wanted: DataFrame, counts: Column) -> DataFrame:
+    """What the light members add to all ``wanted`` pairs, and to few others.
+
+    The wanted pairs may be too many to broadcast. So each owner's cells carry a small filter of its own
+    partners, which drops most other pairs as they are formed, before any shuffle. Owners in no wanted
+    pair are not paired at all.
+    """
     limit = matrix.members.light_degree
-    return _terms(pair_up(matrix.cells.where(F.col("reach") <= limit), limit).where(counts), *OWNERS)
+    word, bit = _filter_slot("neighbor")
+    words = (F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(FILTER_WORDS))
+    filters = both_ways(wanted.select(*OWNERS)).groupBy("owner").agg(F.array(*words).alias("partners"))
+    light = matrix.cells.where(F.col("reach").between(2, limit)).select(*CELL, "stars", "deviation")
+    co_ratings = pair_up(materialize(lookup(light, filters, "owner", "inner")), limit).where(counts)
+    for partners, other in (("partners_1", "owner_2"), ("partners_2", "owner_1")):
+        word, bit = _filter_slot(other)
+        co_ratings = co_ratings.where(F.get(partners, word).bitwiseAND(bit) != 0)
+    return _terms(co_ratings, *OWNERS)
 
 
 def wanted_pair_sums(
@@ -76,43 +103,66 @@ def wanted_pair_sums(
     """The ``SUMS`` of the ``wanted`` pairs, given as both owners with their sizes.
 
     ``counts`` is as in ``all_pair_sums``. Stored ``light_pair_sums`` save pairing the light members
-    again. The result can hold further pairs, whose sums lack the heavy members: use it only to
+    again. The result can hold a few further pairs, whose sums lack the heavy members: use it only to
     look up wanted ones.
     """
+    wanted = wanted.where(F.col("owner_1") != F.col("owner_2"))
+    if light_sums is not None or matrix.members.has_heavy:
+        wanted = _distinct_pairs(wanted)
     if light_sums is None:
-        terms = _light_terms(matrix, counts)
+        terms = _likely_terms(matrix, wanted, counts)
     else:
-        terms = light_sums.join(materialize(wanted.select(*OWNERS).distinct()), list(OWNERS), "left_semi")
+        terms = light_sums.join(wanted, list(OWNERS), "left_semi")
     if matrix.members.has_heavy:
         heavy = matrix.cells.where(F.col("reach") > matrix.members.light_degree)
         terms = terms.unionByName(_terms(_look_up_co_ratings(wanted, heavy).where(counts), *OWNERS))
     return _add_up(terms)
 
 
-def close_pair_sums(matrix: Matrix, min_common: int, is_wanted: Column) -> DataFrame:
-    """The ``SUMS`` of the pairs ``owner_1 < owner_2`` with at least ``min_common`` common members.
+def close_pair_sums(matrix: Matrix, min_common: int, asked: DataFrame) -> DataFrame:
+    """The ``SUMS`` of pairs ``owner_1 < owner_2`` with at least ``min_common`` common members.
 
-    ``is_wanted`` chooses pairs by columns that describe the owners of two cells.
+    ``asked`` holds cells with their ``reach``. The result has at least every such pair in which one owner
+    asks about a member of the other.
     """
     limit = matrix.members.light_degree
-    is_wanted = is_wanted & (F.col("owner_1") < F.col("owner_2"))
+    cells = materialize(flag_presence(matrix.cells.drop("size"), asked, "owner", "asks"))
+    is_wanted = (F.col("asks_1") | F.col("asks_2")) & (F.col("owner_1") < F.col("owner_2"))
     is_close = F.col("n_common") >= min_common
     if not matrix.members.has_heavy:
-        return all_pair_sums(matrix, is_wanted).where(is_close)
+        return sums_of(pair_up(cells, limit).where(is_wanted), *OWNERS).where(is_close)
 
     # From here on an owner's size is the number of its heavy members.
-    heavy = materialize(matrix.cells.where(F.col("reach") > limit).drop("size"))
+    heavy = materialize(cells.where(F.col("reach") > limit))
     sizes, figures = materialize_observed(heavy.groupBy("owner").agg(F.count("*").alias("size")), most=F.max("size"))
-    light = lookup(matrix.cells.where(F.col("reach") <= limit).drop("size"), sizes, "owner").fillna(0, ["size"])
+    light = lookup(cells.where(F.col("reach") <= limit), sizes, "owner").fillna(0, ["size"])
     light_sums = sums_of(pair_up(light, limit).where(is_wanted), *OWNERS, *SIZES)
     promising = materialize(light_sums.where(F.col("n_common") + F.least(*SIZES) >= min_common))
     candidates = promising.select(*OWNERS, *SIZES)
     if figures["most"] >= min_common:
-        # Two owners with min_common heavy members in common still share one after each has set
-        # aside its min_common - 1 most popular, so the most popular members never pair anything.
-        most_popular = top_per_group(heavy, "owner", [F.desc("reach"), "member"], min_common - 1)
-        rarer = materialize(lookup(heavy.join(most_popular, list(CELL), "left_anti"), sizes, "owner"))
-        through_heavy = pair_up(rarer, matrix.members.max_degree).where(is_wanted)
-        candidates = candidates.union(through_heavy.select(*OWNERS, *SIZES))
-    heavy_terms = _terms(_look_up_co_ratings(candidates.where(F.least(*SIZES) > 0), heavy), *OWNERS)
+        with_enough = sizes.where(F.col("size") >= min_common)
+        sized = (lookup(rows.select(*CELL, "reach"), with_enough, "owner", "inner") for rows in (cells, asked))
+        candidates = candidates.unionByName(_through_heavy_members(*map(materialize, sized), limit, min_common))
+    candidates = _distinct_pairs(candidates.where(F.least(*SIZES) > 0))
+    heavy_terms = _terms(_look_up_co_ratings(candidates, heavy), *OWNERS)
     return _add_up(promising.drop(*SIZES).unionByName(heavy_terms)).where(is_close)
+
+
+def _through_heavy_members(cells: DataFrame, asked: DataFrame, light_degree: int, min_common: int) -> DataFrame:
+    """Candidates for the pairs that are close through heavy members alone, with their sizes.
+
+    An asker can find them in two ways, and takes the one with the shorter lists. The other owner has a
+    member that was asked about. And the two still share a heavy member after each has set aside its
+    ``min_common - 1`` most popular ones.
+    """
+    heavy = cells.where(F.col("reach") > light_degree)
+    most_popular = top_per_group(heavy, "owner", [F.desc("reach"), "member"], min_common - 1)
+    rarer = materialize(heavy.join(most_popular, list(CELL), "left_anti")).withColumn("by_request", F.lit(False))
+    ways = rarer.unionByName(asked.withColumn("by_request", F.lit(True)))
+    request_cost, rarer_cost = (F.sum(F.when(F.col("by_request") == way, F.col("reach"))) for way in (True, False))
+    choices = ways.groupBy("owner").agg((request_cost < rarer_cost).alias("by_request"))
+    walks = materialize(lookup(ways, choices, ["owner", "by_request"], "left_semi"))
+    lists = rarer.unionByName(cells.withColumn("by_request", F.lit(True)))
+    keys = ["member", "by_request"]
+    pairs = tiled_join(suffixed(walks, "_1", keys), suffixed(lists, "_2", keys), keys)
+    return pairs.where(F.col("owner_1") != F.col("owner_2")).select(*in_owner_order("owner", "size"))

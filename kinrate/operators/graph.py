@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup
-from kinrate.runtime.scratch import discard, materialize, materialize_observed
+from kinrate.runtime.scratch import discard, materialize, materialize_alone, materialize_observed
 
 PASSES_BEFORE_SHORTCUT = 8
 
@@ -68,23 +70,26 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     n_passes = 0
     while figures["n_short"]:
         n_passes += 1
-        lowered = degrees if n_passes % PASSES_BEFORE_SHORTCUT else _topple_chains(arcs, degrees, k)
-        remaining, figures = materialize_observed(_drop_short_nodes(arcs, lowered, k), n_short=n_short)
-        discard(degrees)
+        lowered = degrees
+        if not n_passes % PASSES_BEFORE_SHORTCUT:
+            lowered = materialize_alone(edges.sparkSession, partial(_topple_chains, arcs, degrees, k))
+        # Stored on their own, the few short nodes show the planner that the arcs need no shuffle.
+        short = materialize(lowered.where(F.col("degree") < k))
+        remaining, figures = materialize_observed(_drop_short_nodes(arcs, lowered, short, k), n_short=n_short)
+        for spent in {degrees, lowered, short}:
+            discard(spent)
         degrees = remaining
     return degrees.select("node")
 
 
-def _drop_short_nodes(arcs: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
-    is_short = F.col("degree") < k
-    # Stored on their own, the few short nodes show the planner that the arcs need no shuffle.
+def _drop_short_nodes(arcs: DataFrame, degrees: DataFrame, short: DataFrame, k: int) -> DataFrame:
     losses = (
-        lookup(arcs, materialize(degrees.where(is_short)), "node", "left_semi")
+        lookup(arcs, short, "node", "left_semi")
         .groupBy(F.col("neighbor").alias("node"))
         .agg(F.count("*").alias("lost"))
     )
     degree = F.col("degree") - F.zeroifnull("lost")
-    return degrees.where(~is_short).join(losses, "node", "left").select("node", degree.alias("degree"))
+    return degrees.where(F.col("degree") >= k).join(losses, "node", "left").select("node", degree.alias("degree"))
 
 
 def _topple_chains(arcs: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
@@ -100,4 +105,4 @@ def _topple_chains(arcs: DataFrame, degrees: DataFrame, k: int) -> DataFrame:
     falling = stretches.join(degrees.where(F.col("degree") < k), "node").select("component").distinct()
     doomed = lookup(stretches, falling, "component", "left_semi")
     degree = F.when(F.col("component").isNull(), F.col("degree")).otherwise(0)
-    return materialize(degrees.join(doomed, "node", "left").select("node", degree.alias("degree")))
+    return degrees.join(doomed, "node", "left").select("node", degree.alias("degree"))

@@ -21,6 +21,16 @@ shared_audiences AS (
     GROUP BY a.business_id, b.business_id, a.n, b.n
 )"""
 
+# Needs `shared_audiences`, and recursion. Each business with a similar one, and the least id that it reaches.
+GROUPED = """
+ties AS MATERIALIZED (SELECT business_id_1, business_id_2 FROM shared_audiences WHERE similarity >= 0.5),
+reachable(business_id, reached) AS (
+    SELECT business_id_1, business_id_1 FROM ties
+    UNION
+    SELECT r.business_id, t.business_id_2 FROM reachable r JOIN ties t ON t.business_id_1 = r.reached
+),
+grouped AS (SELECT business_id, min(reached) AS group_id FROM reachable GROUP BY business_id)"""
+
 IS_USABLE = "user_id IS NOT NULL AND business_id IS NOT NULL AND stars BETWEEN 1 AND 5"
 
 USABLE = f"usable AS (SELECT * FROM ratings WHERE {IS_USABLE})"

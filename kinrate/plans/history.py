@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinrate.operators import audience, quality, statistics
+from kinrate.jobs.audiences import AudienceStore
+from kinrate.operators import quality, statistics
 from kinrate.operators.matrix import rating_matrix
 from kinrate.operators.ranking import paginate
 from kinrate.plans.definitions import CELLS, LINKS, USABLE
-from kinrate.runtime.scratch import scratch_path, write_table
+from kinrate.runtime.scratch import keeps_only_its_result, scratch_path
 from kinrate.sources.tables import INPUTS, read_table, read_tables
 
 CORE_DEGREE = 5
@@ -206,13 +207,19 @@ FROM degrees GROUP BY ALL
 """
 
 
+@keeps_only_its_result
 def dense_rating_core(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the largest part of the matrix in which every user and business has five ratings."""
     return statistics.dense_core(rating_matrix(read_table(spark, data_dir, "ratings")), CORE_DEGREE)
 
 
 def approx_audience_sizes(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
-    """Store a small sketch of each business's raters, add the feed to it and estimate the audiences."""
-    ratings, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
-    stored = write_table(audience.sketch_audiences(ratings), store_path or scratch_path(spark, "sketches"))
-    return audience.estimate_audiences(audience.merge_sketches(stored, audience.sketch_audiences(feed)))
+    """Store a small sketch of each business's raters, add the feed to it and estimate the audiences.
+
+    The history is read only for a new store.
+    """
+    store = AudienceStore(spark, store_path or scratch_path(spark, "sketches"))
+    if store.table.is_new():
+        store.add(read_table(spark, data_dir, "ratings"))
+    store.add(read_table(spark, data_dir, "rating_feed"))
+    return store.estimates()

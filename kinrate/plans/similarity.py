@@ -8,12 +8,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kinrate.jobs.listings import merge_listings
 from kinrate.jobs.signatures import SignatureStore
 from kinrate.operators import grouping, lsh, overlap, set_join
 from kinrate.operators.matrix import link_matrix
 from kinrate.operators.sets import as_business_pairs, audiences, histories, signatures
-from kinrate.plans.definitions import LINKS, SHARED_AUDIENCES
-from kinrate.runtime.scratch import materialize, scratch_path
+from kinrate.plans.definitions import GROUPED, LINKS, SHARED_AUDIENCES, USABLE
+from kinrate.runtime.scratch import keeps_only_its_result, materialize, scratch_path
 from kinrate.sources.tables import read_table
 
 BAND_LAYOUTS = (50, 25, 20, 10)
@@ -25,6 +26,7 @@ def _audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     return audiences(read_table(spark, data_dir, "ratings"))
 
 
+@keeps_only_its_result
 def similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of businesses with a similarity of at least 0.5, by min-hash bands and verification."""
     return as_business_pairs(lsh.similar_pairs(_audiences(spark, data_dir)), "similarity")
@@ -37,6 +39,7 @@ WHERE business_id_1 < business_id_2 AND similarity >= 0.5
 """
 
 
+@keeps_only_its_result
 def similar_businesses_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the same pairs with no chance of a miss: the yardstick for the min-hash search."""
     return as_business_pairs(set_join.exact_pairs(_audiences(spark, data_dir)), "n_common", "n_union", "similarity")
@@ -48,6 +51,7 @@ SELECT * FROM shared_audiences WHERE business_id_1 < business_id_2 AND similarit
 """
 
 
+@keeps_only_its_result
 def similar_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find every pair of users with three or more businesses in common and a similarity of at least 0.5."""
     links = histories(read_table(spark, data_dir, "ratings"))
@@ -67,6 +71,7 @@ HAVING n_common >= 3 AND similarity >= 0.5
 """
 
 
+@keeps_only_its_result
 def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather businesses linked by chains of similar audiences, such as the listings of one place."""
     groups = grouping.similar_groups(_audiences(spark, data_dir))
@@ -74,14 +79,7 @@ def similar_business_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SIMILAR_BUSINESS_GROUPS_SQL = f"""
-WITH RECURSIVE {LINKS}, {SHARED_AUDIENCES},
-ties AS MATERIALIZED (SELECT business_id_1, business_id_2 FROM shared_audiences WHERE similarity >= 0.5),
-reachable(business_id, reached) AS (
-    SELECT business_id_1, business_id_1 FROM ties
-    UNION
-    SELECT r.business_id, t.business_id_2 FROM reachable r JOIN ties t ON t.business_id_1 = r.reached
-),
-grouped AS (SELECT business_id, min(reached) AS group_id FROM reachable GROUP BY business_id),
+WITH RECURSIVE {LINKS}, {SHARED_AUDIENCES}, {GROUPED},
 figures AS (
     SELECT group_id, count(DISTINCT business_id) AS group_size, count(DISTINCT user_id) AS group_raters
     FROM grouped JOIN links USING (business_id) GROUP BY group_id
@@ -90,12 +88,27 @@ SELECT business_id, group_id, group_size, group_raters FROM grouped JOIN figures
 """
 
 
+def merge_duplicate_listings(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Fold each such group into its smallest id, and store the id map and the current ratings under those ids."""
+    return merge_listings(read_table(spark, data_dir, "ratings"), store_path or scratch_path(spark, "listings"))
+
+
+MERGE_DUPLICATE_LISTINGS_SQL = f"""
+WITH RECURSIVE {LINKS}, {SHARED_AUDIENCES}, {GROUPED}, {USABLE}
+SELECT user_id, coalesce(group_id, u.business_id) AS business_id, max(u.seq) AS seq, arg_max(stars, u.seq) AS stars,
+       arg_max(u.business_id, u.seq) AS source_business_id, count(*) AS n_ratings,
+       count(DISTINCT u.business_id) AS n_listings
+FROM usable u LEFT JOIN grouped g ON g.business_id = u.business_id GROUP BY 1, 2
+"""
+
+
 def minhash_signatures(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
     """Condense each business's raters into 100 min-hashes, stored with the settings that made them."""
     store = SignatureStore(spark, store_path or scratch_path(spark, "signatures"))
     return store.add(read_table(spark, data_dir, "ratings"))
 
 
+@keeps_only_its_result
 def estimated_similar_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs whose signatures agree in half their entries, without going back to the raters."""
     return as_business_pairs(lsh.estimated_pairs(materialize(signatures(_audiences(spark, data_dir)))), "estimate")
@@ -112,11 +125,13 @@ def lsh_candidate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_business_pairs(lsh.candidate_pairs(_audiences(spark, data_dir)), "n_bands", "similarity")
 
 
+@keeps_only_its_result
 def lsh_band_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare four band layouts by pairs proposed and similar pairs found, to trade cost against recall."""
     return lsh.compare_band_layouts(_audiences(spark, data_dir), BAND_LAYOUTS)
 
 
+@keeps_only_its_result
 def similarity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the pairs of businesses in each tenth of similarity, to choose a threshold."""
     matrix = link_matrix(read_table(spark, data_dir, "ratings"))
@@ -135,6 +150,7 @@ FROM range(11) t(tenth) LEFT JOIN counts USING (tenth)
 """
 
 
+@keeps_only_its_result
 def nearest_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each business's ten most similar businesses: 'people who went here also went to'."""
     matrix = link_matrix(read_table(spark, data_dir, "ratings"))

@@ -6,12 +6,12 @@ its true size, so that Spark broadcasts it only when it really is small.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 from weakref import WeakKeyDictionary
 
@@ -19,8 +19,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.runtime.files import OwnPath
+from kinrate.runtime.session import CHECKPOINT_DIR, single_machine_folder
 
-CHECKPOINT_DIR = "spark.checkpoint.dir"
+SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: dict[str, OwnPath] = {}
@@ -32,11 +33,7 @@ _table_folders: WeakKeyDictionary[DataFrame, OwnPath] = WeakKeyDictionary()
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-        root = tempfile.mkdtemp(prefix="kinrate-")
+    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir() or single_machine_folder(context.master)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root
@@ -89,19 +86,37 @@ def shuffles_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def write_table(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    """Write ``rows`` to a new Parquet table and return a scan of it, in the ``reader`` session if given."""
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+def _write_table(rows: DataFrame, folder: OwnPath, reader: SparkSession | None = None) -> DataFrame:
+    rows.write.option(SUCCESS_MARKER, "false").parquet(folder.path)
+    table = (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder.path)
+    _table_folders[table] = folder
+    return table
+
+
+def _table_folder(spark: SparkSession) -> OwnPath:
+    return OwnPath.fresh(spark, _current_folder(spark).path, "table")
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once, now, and return them as a scan of an intermediate table."""
-    spark = rows.sparkSession
-    folder = OwnPath.fresh(spark, _current_folder(spark).path, "table")
-    table = write_table(rows, folder.path, reader)
-    _table_folders[table] = folder
-    return table
+    """Compute ``rows`` once, now, and return a scan of that intermediate table, in the ``reader`` session if given."""
+    return _write_table(rows, _table_folder(rows.sparkSession), reader)
+
+
+def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove every intermediate table that it made on the way."""
+    folder = _table_folder(spark)
+    with scratch_scope(spark):
+        return _write_table(build(), folder)
+
+
+def keeps_only_its_result(query: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a function of a session through ``materialize_alone``."""
+
+    @wraps(query)
+    def run(spark: SparkSession, *args: Any, **options: Any) -> DataFrame:
+        return materialize_alone(spark, lambda: query(spark, *args, **options))
+
+    return run
 
 
 def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

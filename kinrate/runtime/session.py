@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import os
+import tempfile
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+
 AT_STARTUP = {
     # Iterative jobs and streams run the same stages again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -16,18 +19,34 @@ AT_STARTUP = {
 UNLESS_SET = {
     # Hash joins need no sort. Spark picks one only after measuring that every build partition is this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+
+# Stream state that grows with the feed has to live on disk, not on the heap.
+FOR_STREAMS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
 }
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply those of the settings that the session has not chosen itself."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
+def single_machine_folder(master: str) -> str:
+    """A new temporary folder to stand in for the shared one, where all tasks run inside this process's JVM."""
+    if master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
+    return tempfile.mkdtemp(prefix="kinrate-")
+
+
 def build_session(app_name: str = "kinrate", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and partition counts are left to the deployment."""
     spark = SparkSession.builder.appName(app_name).config(map={**AT_STARTUP, **(settings or {})}).getOrCreate()
-    for key, value in UNLESS_SET.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    set_defaults(spark, UNLESS_SET)
     return spark
 
 

@@ -2,7 +2,7 @@
 
 No stream has a watermark: an event counts however late it comes, and a redelivery is recognized
 however long after the first. Their state therefore grows with the feed, and belongs in the RocksDB
-state store that ``build_session`` selects.
+state store that ``StreamJob.start`` selects unless the session names another.
 """
 
 from __future__ import annotations

@@ -48,6 +48,9 @@ class Dataset:
     def table(self, name: str) -> pd.DataFrame:
         return pd.read_parquet(f"{self.path}/{name}.parquet")
 
+    def sql(self, sql: str) -> list[tuple]:
+        return self._duckdb.sql(sql).fetchall()
+
     def assert_matches_sql(self, query: Query, sql: str) -> None:
         result, expected = self.run(query), self._duckdb.sql(sql)
         assert result.column_names == list(expected.columns)
@@ -78,6 +81,10 @@ def frame_of(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFra
     return spark.createDataFrame(arrow_table(list(rows), schema))
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(value: object) -> tuple:
     if isinstance(value, tuple | list):
         return (2, [_sort_key(item) for item in value])

@@ -4,9 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from kinrate.jobs.loading import PAIR_SCHEMA
 from kinrate.models.neighborhood import ItemNeighborhood, UserNeighborhood
 from kinrate.models.weighting import Weighting
+from kinrate.operators import correlation
 from kinrate.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame_of
 
@@ -97,3 +100,60 @@ def test_a_user_who_also_asks_for_everything_is_not_paired_out(compiled):
         answers.selectExpr("n_neighbors", "round(prediction, 10) as stars").groupBy("n_neighbors", "stars").count(),
         [(5 * n_each, 3.0, 5 * n_each)] + [(5 * n_each, stars, n_each) for stars in by_mean_ratio],
     )
+
+
+def test_the_strongest_neighbors_of_a_user_who_asks_for_everything_are_not_paired_out(compiled):
+    n_each = 6000
+    businesses = compiled.range(10 * n_each).selectExpr("id seq", "string(id) business_id", "id % 5 + 1D stars")
+    ratings = businesses.selectExpr("*", f"if(seq < {5 * n_each}, 'half', business_id) as user_id")
+    answers = ItemNeighborhood.fit(ratings).predict(businesses.selectExpr("*", "'half' as user_id"), top_k=10)
+    expected = f"n_neighbors = 10 and prediction = if(seq < {5 * n_each}, 3, stars)"
+    assert answers.where(expected).count() == 10 * n_each
+
+
+@pytest.mark.parametrize("weighting", [Weighting.CORRELATION, Weighting.ONE_STAR])
+def test_a_dominant_askers_strongest_neighbors_are_those_of_pairing_everything(spark, cramped, weighting):
+    rng = random.Random(2)
+    stars = [1, 1, 2, 3, 3.000000000003, 3.000000000006, 4, 5]
+    pairs = [("critic", business) for business in rng.sample(range(120), 70)]
+    pairs += [(f"u{rng.randrange(110)}", business) for business in [*range(120), *rng.choices(range(120), k=40)]]
+    ratings = [(user, f"b{business}", rng.choice(stars)) for user, business in pairs]
+    requests = [("critic", f"b{business}") for business in range(120)]
+    paired_out, queued = (
+        fit(session, ratings, weighting).predict_at_cutoffs(frame_of(session, requests, PAIR_SCHEMA), [1, 3])
+        for session in (spark, cramped)
+    )
+    assert_same_rows(queued, paired_out.collect())
+
+
+def test_four_hot_businesses_count_for_users_as_if_they_were_paired_out(spark, cramped):
+    rng = random.Random(3)
+    pairs = [(user, f"hot{hot}") for hot in range(4) for user in rng.sample(range(40), 33)]
+    pairs += [(rng.randrange(40), f"b{business}") for business in range(30) for _ in range(3)]
+    rows = [(seq, f"u{user}", business, rng.randint(1, 5)) for seq, (user, business) in enumerate(pairs)]
+    requests = [(f"u{user}", f"b{rng.randrange(30)}" if user % 4 else "hot0") for user in range(40)]
+
+    def answers(session):
+        model = UserNeighborhood.fit(frame_of(session, rows, SCHEMAS["ratings"]))
+        return model.predict(frame_of(session, requests, PAIR_SCHEMA)).collect()
+
+    assert_same_rows(answers(cramped), answers(spark))
+
+
+def test_the_audiences_of_four_hot_businesses_are_not_paired_out(compiled):
+    n = 50_000
+    users = compiled.range(n).selectExpr("id", "string(id) as user_id")
+    businesses = "explode(array('h1', 'h2', 'h3', 'h4', string(id))) as business_id"
+    ratings = users.selectExpr("id as seq", "user_id", businesses, "id % 5 + 1D as stars")
+    requests = users.selectExpr("user_id", f"string((id + 1) % {n}) as business_id")
+    answers = UserNeighborhood.fit(ratings).predict(requests)
+    assert answers.where("n_neighbors = 1 and prediction = int(business_id) % 5 + 1").count() == n
+
+
+def test_hardly_any_but_the_wanted_pairs_are_summed(spark):
+    matrix = fit(spark, [("u", f"b{number}", 1 + number % 5) for number in range(60)]).matrix
+    codes = sorted(row.code for row in matrix.owners.table.collect())
+    chain = list(zip(codes, codes[1:]))
+    wanted = frame_of(spark, [(*pair, 1, 1) for pair in chain], "owner_1 long, owner_2 long, size_1 long, size_2 long")
+    summed = correlation.wanted_pair_sums(matrix, wanted, F.col("owner_1") < F.col("owner_2")).collect()
+    assert {row[:2] for row in summed} >= set(chain) and len(summed) < 1.1 * len(chain)
