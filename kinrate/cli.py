@@ -14,6 +14,7 @@ from kinrate.functions.weights import TREE_SHARE
 from kinrate.jobs import deliveries
 from kinrate.jobs.deliveries import FolderLayout
 from kinrate.jobs.loading import RatingArchive, RequestBatch
+from kinrate.jobs.retraining import TrainingStore, retrain_on_delivery
 from kinrate.jobs.upserts import ProfileStore
 from kinrate.models.trees import TreeSettings
 from kinrate.models.weighting import Weighting
@@ -22,6 +23,8 @@ from kinrate.plans.catalog import all_queries
 from kinrate.runtime.session import build_session
 from kinrate.sources.json_lines import BUSINESSES, USERS, read_profiles
 from kinrate.sources.lines import stream_files
+from kinrate.sources.stored import superseded_paths
+from kinrate.sources.tables import read_tables
 from kinrate.streaming.files import RatingFileLoader
 
 PROFILE_KINDS = {"users": USERS, "businesses": BUSINESSES}
@@ -46,7 +49,17 @@ def predict_trees(spark: SparkSession, args: Namespace) -> None:
 def predict_hybrid(spark: SparkSession, args: Namespace) -> None:
     """Write the blend of boosted trees and item-based predictions as CSV."""
     options = _read_options(args, TreeSettings), _read_options(args, FolderLayout)
-    deliveries.predict_by_blend(spark, args.folder, args.requests, args.output, *options, args.tree_share)
+    blending = args.tree_share, Weighting(args.weighting)
+    deliveries.predict_by_blend(spark, args.folder, args.requests, args.output, *options, *blending)
+
+
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Add a delivered folder to a store, retrain on all of it and write the blended predictions as CSV."""
+    store = TrainingStore(spark, args.store)
+    if args.tables:
+        store.seed(*read_tables(spark, args.tables, "ratings", "user_profiles", "business_profiles"))
+    options = _read_options(args, TreeSettings), _read_options(args, FolderLayout)
+    retrain_on_delivery(store, args.folder, args.requests, args.output, *options)
 
 
 def load_ratings(spark: SparkSession, args: Namespace) -> None:
@@ -70,6 +83,12 @@ def merge_profiles(spark: SparkSession, args: Namespace) -> None:
     ProfileStore(spark, args.store, kind).apply_dump(read_profiles(spark, args.dump, kind))
 
 
+def list_superseded(spark: SparkSession, args: Namespace) -> None:
+    """Print the paths that a stored table no longer needs. Nothing is deleted."""
+    for path in superseded_paths(spark, args.table):
+        print(path)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of Parquet tables and write its result as Parquet."""
     store = [args.store] if args.store else []
@@ -102,12 +121,15 @@ def build_parser() -> ArgumentParser:
     similar.add_argument("--threshold", type=float, default=THRESHOLD, help="lowest similarity (default: %(default)s)")
 
     item_cf = command(predict_item_cf, "ratings", "requests", "output")
-    item_cf.add_argument("--weighting", choices=[rule.value for rule in Weighting], default=Weighting.CORRELATION.value)
-
     trees = command(predict_trees, "folder", "requests", "output")
     hybrid = command(predict_hybrid, "folder", "requests", "output")
     hybrid.add_argument("--tree-share", type=float, default=TREE_SHARE, help="default: %(default)s")
-    for subparser in (trees, hybrid):
+    retraining = command(retrain, "store", "folder", "requests", "output")
+    retraining.add_argument("--tables", help="a folder of Parquet tables that a new store starts from")
+    rules = [rule.value for rule in Weighting]
+    for subparser in (item_cf, hybrid):
+        subparser.add_argument("--weighting", choices=rules, default=Weighting.CORRELATION.value)
+    for subparser in (trees, hybrid, retraining):
         _add_options(subparser, TreeSettings)
         _add_options(subparser, FolderLayout)
 
@@ -116,6 +138,7 @@ def build_parser() -> ArgumentParser:
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     command(load_requests, "files", "store")
     command(merge_profiles, "dump", "store").add_argument("--kind", choices=PROFILE_KINDS, required=True)
+    command(list_superseded, "table")
 
     named = command(query)
     named.add_argument("name", choices=all_queries(), metavar="name", help="one of: %(choices)s")

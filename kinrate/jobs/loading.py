@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR
 from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import number_rows
-from kinrate.sources.csv_lines import parse_pairs, parse_ratings
-from kinrate.sources.lines import HEADER, OK, ORIGIN, ORIGIN_SCHEMA, accepted, read_lines, rejected
+from kinrate.runtime.scratch import materialize, scratch_scope
+from kinrate.sources.csv_lines import read_pairs, read_ratings
+from kinrate.sources.lines import HEADER, OK, ORIGIN, ORIGIN_SCHEMA, Files, accepted, list_files, rejected
 from kinrate.sources.stored import StoredTable
 
 QUARANTINE_SCHEMA = f"{ORIGIN_SCHEMA}, reason string, line string"
 PAIR_SCHEMA = "user_id string, business_id string"
 
-SEQS_PER_LOAD = 2**42
-
 
 class RatingArchive:
     """All rating files loaded so far. Each of their lines is in ``ratings``, ``quarantine`` or ``headers``.
 
-    A file is known by its path and is loaded once. Each load has a higher range of ``seq`` than
-    the ones before, so that its ratings count as newer.
+    A file is known by its path and is loaded once. Each load numbers its ratings on from the greatest
+    stored ``seq``, so that they count as newer.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,14 +32,27 @@ class RatingArchive:
         self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
         self.headers = StoredTable(spark, f"{path}/headers", ORIGIN_SCHEMA)
 
-    def load(self, files_path: str) -> None:
-        """Add the files that are new. Each table skips the files it has, so a rerun completes a stopped load."""
-        for table, rows in self._sort_out(read_lines(self.spark, files_path)):
-            table.append(lookup(rows, table.read().select("source").distinct(), "source", "left_anti"))
-
-    def add_batch(self, lines: DataFrame, version: int) -> None:
-        """Add the numbered lines of whole files as the given version, unless that version is in already."""
-        for table, rows in self._sort_out(lines):
+    def seed(self, ratings: DataFrame) -> None:
+        """Start from a typed history, whose rows name no file. Does nothing once the archive has ratings."""
+        if self.ratings.is_new():
+            self.ratings.append(ratings.withColumns(dict.fromkeys(ORIGIN, F.lit(None))))
+
+    def load(self, files: Files) -> None:
+        """Add the files that are new, without opening the others.
+
+        Headers are committed last, so a file with a stored header is complete. Each table skips the
+        files that it has, so a rerun completes a stopped load.
+        """
+        names = pa.array(list_files(self.spark, files) if isinstance(files, str) else files, pa.string())
+        unknown = self.spark.createDataFrame(pa.table({"source": names})).join(self.headers.read(), "source", "anti")
+        if new_files := [row.source for row in unknown.collect()]:
+            with scratch_scope(self.spark):
+                for table, rows in self._sort_out(read_ratings(self.spark, new_files)):
+                    table.append(lookup(rows, materialize(table.read().select("source").distinct()), "source", "anti"))
+
+    def add_batch(self, parsed: DataFrame, version: int) -> None:
+        """Add the parsed lines of whole files as the given version, unless that version is in already."""
+        for table, rows in self._sort_out(parsed):
             table.append(rows, version)
 
     def outcomes(self) -> DataFrame:
@@ -49,13 +62,12 @@ class RatingArchive:
         headers = self.headers.read().withColumn("status", F.lit(HEADER))
         return loaded.unionByName(set_aside.union(headers), allowMissingColumns=True)
 
-    def _sort_out(self, lines: DataFrame) -> list[tuple[StoredTable, DataFrame]]:
-        parsed = parse_ratings(lines)
-        first_seq = (self.ratings.version() + 1) * SEQS_PER_LOAD
+    def _sort_out(self, parsed: DataFrame) -> list[tuple[StoredTable, DataFrame]]:
+        last_seq = self.ratings.greatest("seq") or 0
         return [
-            (self.headers, parsed.where(F.col("status") == HEADER)),
             (self.quarantine, rejected(parsed)),
-            (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + first_seq)),
+            (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + last_seq)),
+            (self.headers, parsed.where(F.col("status") == HEADER)),
         ]
 
 
@@ -84,7 +96,7 @@ class RequestBatch:
 
     def load(self, files_path: str) -> None:
         """Replace the batch by these files, which may or may not have a stars field."""
-        parsed = parse_pairs(read_lines(self.spark, files_path))
+        parsed = read_pairs(self.spark, files_path)
         requests, _ = number_rows(accepted(parsed), [*PAIR, "seq"], "sorted_position", start=1)
         self.quarantine.replace(rejected(parsed))
         self.requests.replace(requests)

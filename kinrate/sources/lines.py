@@ -2,17 +2,21 @@
 
 Files are read as text because CSV and JSON readers drop blank lines, interpret quotes and forget
 where a line came from, while every line has to be accounted for. Large files are split over tasks
-as usual.
+as usual. Lines are parsed in the scan, and only the rejected ones keep their text from there on.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
-from kinrate.runtime.scratch import materialize
+from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.sources.tables import FILES_PER_BATCH, file_stream
 
 ORIGIN = ("source", "line_no")
@@ -21,19 +25,42 @@ ORIGIN_SCHEMA = "source string, line_no bigint"
 OK = "ok"
 HEADER = "header"
 
+# A split's offsets take five numbers, so this many stay under 100 MB as a broadcast. More are joined by a shuffle.
+MAX_BROADCAST_SPLITS = 1_000_000
+
+# A file, a folder or a glob; or some of the files that ``list_files`` found.
+Files = str | Sequence[str]
+
 
-def _scan(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
     text = reader.schema("line string").options(lineSep="\n", recursiveFileLookup=True).text(path)
     return text.select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("split"),
         F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)").alias("line"),
-    )
+    ).withColumn("digest", F.xxhash64("line"))
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """The files that a scan of ``path`` would read, named as in its ``source`` column."""
+    return sorted(name.replace(":///", ":/", 1) for name in _scan(spark.read, path).inputFiles())
 
 
-def scan_files(spark: SparkSession, path: str) -> DataFrame:
-    """The text of a file, of every file under a folder, or of a glob, for ``number_lines``."""
-    return _scan(spark.read, path)
+def files_without(spark: SparkSession, path: str, other_path: str) -> Files:
+    """The files of ``path`` that are not also files of ``other_path``."""
+    own = set(list_files(spark, path))
+    remaining = own.difference(list_files(spark, other_path))
+    if own and not remaining:
+        raise ValueError(f"{path} holds no files but those of {other_path}")
+    return path if remaining == own else sorted(remaining)
+
+
+def scan_files(spark: SparkSession, files: Files) -> DataFrame:
+    """The text of the files, for ``number_lines``."""
+    if isinstance(files, str):
+        return _scan(spark.read, files)
+    scan = _scan(spark.read, [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(name)) for name in files])
+    return scan if files else scan.where(F.lit(False))
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -41,39 +68,36 @@ def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_
     return _scan(file_stream(spark, files_per_batch), folder)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The numbered lines of a file, a folder or a glob."""
-    return number_lines(scan_files(spark, path), spark)
-
-
 def number_lines(scan: DataFrame, spark: SparkSession) -> DataFrame:
-    """Number the lines of a text scan without sorting them.
+    """Number the lines of a text scan, parsed or not, without sorting them.
 
-    Returns the file's path as ``source``, ``line_no`` from 1 within the file, ``seq`` from 1 over
-    all files in path order, the file's ``first_line``, the ``line`` and whatever was parsed from it.
+    Returns the file's path as ``source``, ``line_no`` from 1 within the file, ``seq`` from 1 over all
+    files in path order, whether the line ``equals_first`` of its file, and the scan's other columns.
     """
     # Slots are consecutive within a split, and the written copy pins them for both passes below.
-    lines = materialize(scan.withColumn("slot", F.monotonically_increasing_id()), spark)
-    splits = lines.groupBy("source", "split").agg(
-        F.count("*").alias("length"), F.min("slot").alias("first_slot"), F.min_by("line", "slot").alias("opening")
+    in_split = {"task": F.spark_partition_id(), "split_key": F.xxhash64("source", "split")}
+    lines = materialize(scan.withColumns({**in_split, "slot": F.monotonically_increasing_id()}), spark)
+    splits = lines.groupBy("source", "split", *in_split).agg(
+        F.count("*").alias("length"), F.min("slot").alias("first_slot"), F.min_by("digest", "slot").alias("opening")
     )
-    # These windows see one row per input split, the list that Spark planned the scan from.
+    # These windows see one short row per input split, the list that Spark planned the scan from.
     in_file = Window.partitionBy("source").orderBy("split")
     in_delivery = Window.orderBy("source", "split")
     to_start = 1 - F.col("length") - F.col("first_slot")
-    shifts = splits.select(
-        "source",
-        "split",
-        (F.sum("length").over(in_file) + to_start).alias("to_line_no"),
-        (F.sum("length").over(in_delivery) + to_start).alias("to_seq"),
-        F.first("opening").over(in_file).alias("first_line"),
+    shifts, n_splits = materialize_counted(
+        splits.select(
+            *in_split,
+            (F.sum("length").over(in_delivery) + to_start).alias("to_seq"),
+            (F.sum("length").over(in_file) + to_start).alias("to_line_no"),
+            F.first("opening").over(in_file).alias("first_digest"),
+        )
     )
-    return lines.join(materialize(shifts), ["source", "split"]).select(
+    return lines.join(F.broadcast(shifts) if n_splits <= MAX_BROADCAST_SPLITS else shifts, list(in_split)).select(
         "source",
         (F.col("slot") + F.col("to_line_no")).alias("line_no"),
         (F.col("slot") + F.col("to_seq")).alias("seq"),
-        "first_line",
-        *scan.drop("source", "split").columns,
+        (F.col("digest") == F.col("first_digest")).alias("equals_first"),
+        *scan.drop("source", "split", "digest").columns,
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kinrate.jobs.loading import RatingArchive
-from kinrate.sources.lines import number_lines
+from kinrate.sources.csv_lines import parse_ratings
 from kinrate.streaming.job import StreamJob
 
 
@@ -20,7 +20,7 @@ class RatingFileLoader(StreamJob):
         self.archive = RatingArchive(spark, path)
 
     def land(self, batch: DataFrame) -> DataFrame:
-        return number_lines(batch, self.spark)
+        return parse_ratings(batch, self.spark)
 
     def commit(self, batch: DataFrame, version: int) -> None:
         self.archive.add_batch(batch, version)

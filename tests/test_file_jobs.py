@@ -2,13 +2,18 @@
 
 import csv
 import json
+from unittest.mock import patch
 
 import pytest
 
 from kinrate.cli import main
+from kinrate.jobs import loading
 from kinrate.jobs.loading import RatingArchive, RequestBatch
+from kinrate.jobs.retraining import TrainingStore, retrain_on_delivery
 from kinrate.jobs.upserts import ProfileStore
+from kinrate.models.trees import TreeModel
 from kinrate.sources.json_lines import BUSINESSES, USERS
+from kinrate.sources.tables import read_tables
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, stopping_at
 
@@ -79,6 +84,64 @@ def test_tree_and_blended_predictions_keep_the_request_order(spark, delivery, tm
     assert spark.read.parquet(f"{tmp_path}/predict-trees/_rejected/businesses").first().reason == "not_an_object"
 
 
+@pytest.mark.parametrize("command", ["predict-trees", "predict-hybrid"])
+def test_stars_in_a_request_file_among_the_ratings_change_no_score(delivery, tmp_path, command):
+    reports = []
+    for stars in (1, 5):
+        write_lines(delivery / "rating_requests.csv", ["user,business,stars", f"u3,A,{stars}", f"u1,D,{stars}"])
+        run(command, delivery, delivery / "rating_requests.csv", tmp_path / "out", "--n-trees", 1)
+        reports.append(read_report(tmp_path / "out", "user_id,business_id,prediction"))
+    assert reports[0] == reports[1]
+
+
+def test_the_blend_can_use_the_one_star_rule(delivery, tmp_path):
+    write_lines(delivery / "ratings_3.csv", ["user,business,stars", "u1,C,2", "u2,C,5"])
+    run("predict-hybrid", delivery, delivery / "requests.csv", tmp_path / "a", "--weighting=one-star", "--tree-share=0")
+    run("predict-item-cf", delivery / "ratings_*", delivery / "requests.csv", tmp_path / "b", "--weighting=one-star")
+    run("predict-item-cf", delivery / "ratings_*", delivery / "requests.csv", tmp_path / "c")
+    blended, one_star, other = (read_report(tmp_path / name, "user_id,business_id,prediction")[-1] for name in "abc")
+    assert blended == one_star != other
+
+
+def test_a_delivery_is_added_once_and_counts_as_newest(spark, delivery, tmp_path):
+    stored = {"ratings": [(2**60, "u3", "C", 5.0), (7, "old", "A", 1.0)], "business_profiles": [(1, "A", 99, 1.0)]}
+    stored["user_profiles"] = [(1, "old", 1, 1, 1, 1, 1.0)]
+    tables, store = write_tables(tmp_path, stored), TrainingStore(spark, str(tmp_path / "store"))
+    store.seed(*read_tables(spark, tables, "ratings", "user_profiles", "business_profiles"))
+    write_lines(delivery / "user_rating_requests.csv", ["user,business,stars", "u3,C,5", "new,A,5"])
+    paths = [str(path) for path in (delivery, delivery / "user_rating_requests.csv", tmp_path / "out")]
+    with stopping_at(store.history.headers):
+        retrain_on_delivery(store, *paths)
+    run("retrain", tmp_path / "store", *paths, "--tables", tables, "--n-trees", 1)
+    answers = retrain_on_delivery(store, *paths, TreeModel.load(store.model_path).settings)
+
+    expected = [("u3", True, 7, 1.0), ("new", False, 7, 3.0)]
+    assert_same_rows(answers.select("user_id", "complete", "n_training_rows", "cf_score"), expected)
+    assert [row.stars for row in store.history.ratings.read().orderBy("seq").collect()] == [1, 5, 5, 3, 4, 1, 2, 4]
+    assert store.businesses.profiles.read().where("business_id = 'A'").first().review_count == 1
+    assert [part.quarantine.read().count() for part in (store.history, store.users, store.businesses)] == [2, 0, 1]
+    rescored = TreeModel.load(store.model_path).score(store.profiles().attach(answers.select("user_id", "business_id")))
+    assert_same_rows(rescored.select("user_id", "prediction"), answers.select("user_id", "model_score").collect())
+    assert [row[0] for row in read_report(tmp_path / "out", "user_id,business_id,prediction")] == ["u3", "new"]
+
+
+def test_a_reload_opens_no_known_file(spark, delivery, tmp_path):
+    archive = RatingArchive(spark, str(tmp_path / "archive"))
+    archive.load(str(delivery / "ratings_1.csv"))
+    with patch.object(loading, "read_ratings", wraps=loading.read_ratings) as read:
+        for _ in range(2):
+            archive.load(str(delivery / "ratings_*"))
+    read.assert_called_once_with(spark, [f"file:{delivery}/ratings_2.csv"])
+
+
+def test_two_dumps_at_one_path_both_keep_their_rejected_lines(spark, tmp_path):
+    for lines in (["first", "second"], ["third"], ["third"]):
+        write_lines(tmp_path / "users.json", lines)
+        run("merge-profiles", tmp_path / "users.json", tmp_path / "profiles", "--kind", "users")
+    quarantine = ProfileStore(spark, str(tmp_path / "profiles"), USERS).quarantine.read()
+    assert_same_rows(quarantine.select("line_no", "line"), [(1, "first"), (2, "second"), (1, "third")])
+
+
 def test_rating_files_load_once_even_after_a_stop(spark, delivery, tmp_path):
     archive = RatingArchive(spark, str(tmp_path / "archive"))
     with stopping_at(archive.ratings):

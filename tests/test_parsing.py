@@ -2,10 +2,12 @@
 
 import gzip
 
-from kinrate.sources.csv_lines import parse_pairs, parse_ratings
+import pytest
+
+from kinrate.sources.csv_lines import read_pairs, read_ratings
 from kinrate.sources.json_lines import BUSINESSES, parse_profiles
-from kinrate.sources.lines import read_lines
-from tests.support import assert_same_rows, frame_of
+from kinrate.sources.lines import accepted, files_without, number_lines, scan_files
+from tests.support import assert_same_rows, frame_of, plan_of
 
 HEADER = "user,business,stars"
 
@@ -23,7 +25,7 @@ CSV_CASES = [
     (",b,five", "empty_id", None, "empty_id"),
     *(
         (f"u,b,{stars}", "bad_stars", None, "ok")
-        for stars in ("", "NaN", "45", "0.99", "5.01", "4.", "+4", "4e0", "4d", "\t4", "4 ", "٤", '"4"')
+        for stars in ("", "NaN", "45", "0.99", "5.01", "4.", "+4", "4e0", "4d", "\t4", "4\u2028", "٤", '"4"')
     ),
 ]
 
@@ -58,7 +60,7 @@ JSON_CASES = {
 
 
 def test_lines_are_numbered_across_splits_files_and_line_ends(spark, tmp_path):
-    long_file = ["header", ""] + [f"line {number}" for number in range(3, 400)]
+    long_file = ["header", ""] + [f"line {number}" for number in range(3, 400)] + ["header", "windows"]
     (tmp_path / "a.csv").write_text("\n".join(long_file))
     (tmp_path / "b.csv").write_bytes(b"windows\r\ninner\rreturn\r\n")
     (tmp_path / "c.csv").touch()
@@ -68,16 +70,38 @@ def test_lines_are_numbered_across_splits_files_and_line_ends(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "500")
     session.conf.set("spark.sql.files.openCostInBytes", "0")
     files = (long_file, ["windows", "inner\rreturn"], ["zipped é"])
-    expected = [(line_no, line, lines[0]) for lines in files for line_no, line in enumerate(lines, start=1)]
-    lines = read_lines(session, str(tmp_path)).select("seq", "line_no", "line", "first_line")
+    expected = [(line_no, line, line == lines[0]) for lines in files for line_no, line in enumerate(lines, start=1)]
+    lines = number_lines(scan_files(session, str(tmp_path)), session).select("seq", "line_no", "line", "equals_first")
     assert_same_rows(lines, [(seq, *row) for seq, row in enumerate(expected, start=1)])
 
 
-def test_every_csv_line_gets_the_first_status_that_applies(spark):
-    lines = frame_of(spark, [(case[0], HEADER) for case in CSV_CASES], "line string, first_line string")
-    as_ratings = [(line, status, *(values or [None] * 3)) for line, status, values, _ in CSV_CASES]
-    assert_same_rows(parse_ratings(lines), as_ratings)
-    assert_same_rows(parse_pairs(lines).select("line", "status"), [(case[0], case[3]) for case in CSV_CASES])
+def test_every_csv_line_gets_the_first_status_that_applies(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("".join(f"{case[0]}\n" for case in CSV_CASES))
+    as_ratings = [
+        (line_no, None if status in ("ok", "header") else line, status, *(values or [None] * 3))
+        for line_no, (line, status, values, _) in enumerate(CSV_CASES, start=1)
+    ]
+    assert_same_rows(read_ratings(spark, str(tmp_path)).drop("source", "seq"), as_ratings)
+    as_pairs = enumerate((case[3] for case in CSV_CASES), start=1)
+    assert_same_rows(read_pairs(spark, str(tmp_path)).select("line_no", "status"), as_pairs)
+
+
+def test_accepted_lines_are_parsed_once_and_their_text_is_neither_copied_nor_shuffled(cramped, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nu,b,4,a long remark\nbroken\n")
+    ratings = accepted(read_ratings(cramped, str(tmp_path)))
+    assert "Exchange hashpartitioning" not in plan_of(ratings) and "split(" not in plan_of(ratings)
+    copied = str([cramped.read.parquet(name).collect() for name in ratings.inputFiles()])
+    assert "broken" in copied and "remark" not in copied
+
+
+def test_files_are_left_out_whatever_their_names(spark, tmp_path):
+    names = ["a b%20.csv", "c[1]{2}*.csv", "é+.csv"]
+    for name in [*names, "requests.csv"]:
+        (tmp_path / name).write_text(name)
+    remaining = files_without(spark, str(tmp_path), f"file:{tmp_path}/./req*")
+    assert_same_rows(scan_files(spark, remaining).select("line"), zip(names))
+    with pytest.raises(ValueError, match="no files but"):
+        files_without(spark, f"{tmp_path}/req*", str(tmp_path))
 
 
 def test_only_one_whole_well_typed_object_is_a_profile(spark):
