@@ -29,22 +29,22 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_SIZE) -> Iterat
         yield values[start:end]
 
 
-def per_slice(function: Callable[[list[bytes]], Sequence | pa.Array], result_type: str, text: str = "text") -> Column:
-    """A column of ``function``'s results; it is given a few megabytes of texts at a time."""
+def per_slice(function: Callable[[list[bytes]], Sequence], result_type: str, limit: int = SLICE_SIZE) -> Column:
+    """A column of ``function``'s results for the ``text`` column, of which it gets about ``limit`` bytes at a time."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in slices(batch, pc.binary_length(batch)):
+            for texts in slices(batch, pc.binary_length(batch), limit):
                 yield pa.array(function(texts.to_pylist()), arrow_type)
 
-    return F.arrow_udf(over_texts, spark_type)(text_bytes(text))
+    return F.arrow_udf(over_texts, spark_type)(text_bytes())
 
 
-def per_text(function: Callable[[bytes], object], result_type: str, text: str = "text") -> Column:
-    """A column of ``function``'s result for each text."""
-    return per_slice(lambda texts: [function(one) for one in texts], result_type, text)
+def per_text(function: Callable[[bytes], object], result_type: str) -> Column:
+    """A column of ``function``'s result for each ``text``."""
+    return per_slice(lambda texts: [function(text) for text in texts], result_type)
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:

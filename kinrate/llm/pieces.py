@@ -14,11 +14,10 @@ give (Berglund and van der Merwe 2023). So the ids are the model's own for both
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -34,7 +33,11 @@ MARK = "▁"
 DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_SURFACE = " ⁇ "
-REMEMBERED_WORDS = 600_000
+
+# The words of this much text form one trie. The more they are, the longer the prefixes that they share.
+TRIE_BYTES = 6 << 20
+REMEMBERED_BYTES = 128 << 20
+BYTES_PER_ENTRY = 200
 REMEMBERED_PAIRS = 500_000
 
 # Field numbers and enumerations of the SentencePiece model format.
@@ -63,7 +66,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
             fields["round_trip"] = pc.equal(pa.array(model.decode(ids), pa.binary()), pa.array(texts, pa.binary()))
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return with_fields(docs, per_slice(encode, "token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify))
+    fields = "token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify
+    return with_fields(docs, per_slice(encode, fields, TRIE_BYTES))
 
 
 def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
@@ -110,10 +114,9 @@ class PieceModel:
         self._endings = {piece[start:] for piece in numbers for start in range(len(piece))}
         self._unknown_score = min(self._scores.values(), default=0) - UNKNOWN_PENALTY
         self._byte_ids = [_packed(i) for i, piece_type in enumerate(self._types) if piece_type == BYTE]
-        # A line end that is in no piece parts words too, which leaves far fewer distinct ones.
-        line_end = "" if any("\n" in piece for piece in numbers) else "\n"
-        self._words = re.compile(f"{MARK}*[^{MARK}{line_end}]+|{MARK}+|\n").findall
+        self._parts_words = _parting_byte_pairs(numbers)
         self._encoded: dict[str, bytes] = {}
+        self._encoded_bytes = 0
         self._apart: dict[tuple[str, str], bool] = {}
 
     def __reduce__(self) -> tuple:
@@ -121,11 +124,16 @@ class PieceModel:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text."""
-        if len(self._encoded) > REMEMBERED_WORDS:
-            self._encoded.clear()
-        words = [self._words(self._library.normalize(text)) for text in texts]
-        self._encoded.update(self.walk_trie(set(chain.from_iterable(words)).difference(self._encoded)))
-        packed = [b"".join(map(self._encoded.__getitem__, text)) for text in words]
+        if self._encoded_bytes > REMEMBERED_BYTES:
+            self._encoded, self._encoded_bytes = {}, 0
+        words = self._marked_words(texts)
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unseen = [word for word in distinct if word not in self._encoded]
+        self._encoded.update(self.walk_trie(unseen))
+        self._encoded_bytes += BYTES_PER_ENTRY * len(unseen) + 4 * sum(map(len, unseen))
+        word_ids = pa.array([self._encoded[word] for word in distinct], pa.binary()).take(numbered.indices)
+        packed = pc.binary_join(pa.ListArray.from_arrays(words.offsets, word_ids), b"").to_pylist()
         if not self._byte_ids:
             packed = [self._with_unknowns_merged(ids) for ids in packed]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
@@ -160,6 +168,20 @@ class PieceModel:
             yield word, b"".join(reversed(path))
             previous = word
 
+    def _marked_words(self, texts: list[str]) -> pa.ListArray:
+        """Normalize the texts and cut them before each run of marks, and wherever no piece joins two characters."""
+        normalized = [self._library.normalize(text).encode() for text in texts]
+        bounds, content = np.cumsum([0, *map(len, normalized)]), b"".join(normalized)
+        quads = np.ndarray(len(content) + 1, "<u4", content + bytes(4), strides=1)
+        mark = MARK.encode()
+        is_start = quads & 0xFFFFFF == int.from_bytes(mark, "little")
+        is_start[len(mark) :] &= ~is_start[: -len(mark)]
+        is_start[1:] |= self._parts_words[quads[:-1].astype(np.uint16)]
+        is_start[bounds] = True
+        starts = np.flatnonzero(is_start).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(content))
+        return pa.ListArray.from_arrays(np.searchsorted(starts, bounds), words)
+
     def _likeliest_column(self, lattice: list[LatticeColumn], word: str, end: int) -> LatticeColumn:
         best_piece = word[end - 1]
         best = lattice[end - 1][0] + self._scores.get(best_piece, self._unknown_score)
@@ -217,6 +239,16 @@ class PieceModel:
         return pa.array([surface(self._library.id_to_piece(i), kind) for i, kind in enumerate(self._types)])
 
 
+def _parting_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
+    """By little-endian pair of bytes: whether the second begins a character and no piece holds the two.
+
+    Cutting there too, as before punctuation, changes no id and leaves far fewer distinct words.
+    """
+    parts = np.arange(1 << 16) >> 14 != 0b10
+    parts[[left | right << 8 for piece in pieces for left, right in pairwise(piece.encode())]] = False
+    return parts
+
+
 def _packed(token_id: int) -> bytes:
     return array("i", [token_id]).tobytes()
 
