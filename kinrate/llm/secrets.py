@@ -84,6 +84,7 @@ def labelled_samples(docs: DataFrame, sample_docs: int = 1000, words_per_doc: in
     those words in the alphabets that keys are written in.
     """
     texts = bounded_sample(docs.select("doc_id", "text"), sample_docs, "doc_id", "text")
+    texts = texts.repartition(min(docs.sparkSession.sparkContext.defaultParallelism, sample_docs))
     words = F.array_distinct(F.regexp_extract_all(_text(), F.lit(r"(?<![^\s])[A-Za-z][a-z]{1,30}(?![^\s.,])"), 0))
     shuffled = F.array_sort(F.transform(words, lambda word: F.struct(F.xxhash64("doc_id", word), word.alias("word"))))
     picked = texts.select(F.inline(F.slice(shuffled, 1, words_per_doc))).toDF("draw", "word")
