@@ -16,13 +16,14 @@ candidate.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from numpy.typing import ArrayLike
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -100,7 +101,7 @@ def _repeated_spans(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
         for chunk, (keys, chunk_texts) in enumerate(_chunks(batches, settings.chunk_bytes), first_chunk):
             yield from _seed_parcels(chunk, keys, chunk_texts, lengths, n_ranges).to_batches()
 
-    def per_chunk(survivors: DataFrame, function, schema: str) -> DataFrame:
+    def per_chunk(survivors: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         return survivors.repartition(width, "chunk").groupBy("chunk").applyInArrow(function, schema)
 
     def judged(parcels: DataFrame) -> tuple[DataFrame, int]:
@@ -154,8 +155,10 @@ def _seed_parcels(chunk: int, keys: list[bytes], texts: list[bytes], lengths: li
     while length < lengths[0]:
         step = min(length, lengths[0] - length)
         names, length = _combined(names[:-step], names[step:]), length + step
-    directory = (_own_range(chunk), chunk, DIRECTORY, b"".join(keys), _packed(firsts.astype(np.uint32)))
-    return _table([directory, *_parcels(chunk, names[places, None], places.astype(np.uint32), n_ranges)])
+    directory = {"name_range": _own_range(chunk), "chunk": chunk, "kind": DIRECTORY}
+    directory |= {"names": b"".join(keys), "places": firsts.astype(np.int64).tobytes()}
+    windows = _sent_out(chunk, names[places, None], places.astype(np.uint32), n_ranges)
+    return pa.concat_tables([pa.Table.from_pylist([directory], PARCEL_ARROW), *windows])
 
 
 def _extended_parcels(survivors: pa.Table, step: int, is_last: bool, n_ranges: int) -> pa.Table:
@@ -165,37 +168,31 @@ def _extended_parcels(survivors: pa.Table, step: int, is_last: bool, n_ranges: i
     first = np.flatnonzero(places[second] == places + step)
     left, right = names[first, 0], names[second[first], 0]
     longer = np.stack([_combined(left, right), right] if is_last else [_combined(left, right)], axis=1)
-    return _table([tuple(directory.values()), *_parcels(directory["chunk"], longer, places[first], n_ranges)])
+    return pa.concat_tables([directory, *_sent_out(directory["chunk"][0].as_py(), longer, places[first], n_ranges)])
 
 
-def _parcels(chunk: int, names: np.ndarray, places: np.ndarray, n_ranges: int) -> Iterator[tuple]:
+def _sent_out(chunk: int, names: np.ndarray, places: np.ndarray, n_ranges: int) -> Iterator[pa.Table]:
     """Each distinct name goes to its range once; those that repeat here also stay with the chunk."""
     order, is_new, repeats = _sorted_runs(names)
-    if repeats.any():
-        known = np.sort(order[repeats])
-        yield _own_range(chunk), chunk, REPEATED, _packed(names[known]), _packed(places[known])
-    names, places = names[order[is_new]], places[order[is_new]]
-    ranges = ((names[:, 0] >> 32) * n_ranges >> 32).astype(np.int64)
+    known, witnesses = np.sort(order[repeats]), order[is_new]
+    yield _parcels(_own_range(chunk), chunk, REPEATED, np.array([len(known)]), names[known], places[known])
+    ranges = ((names[witnesses, 0] >> 32) * n_ranges >> 32).astype(np.int64)
     starts = np.flatnonzero(np.diff(ranges, prepend=-1))
-    for start, end in zip(starts, [*starts[1:], len(ranges)]):
-        yield int(ranges[start]), chunk, OPEN, _packed(names[start:end]), _packed(places[start:end])
+    counts = np.diff(starts, append=len(ranges))
+    yield _parcels(ranges[starts], chunk, OPEN, counts, names[witnesses], places[witnesses])
 
 
 def _keep_repeated(parcels: pa.Table) -> pa.Table:
     """Of the open parcels of one range, the windows whose name came more than once. Other parcels pass."""
     if parcels["kind"][0].as_py() != OPEN:
         return parcels
-    rows = parcels.to_pylist()
-    windows = [_windows(row) for row in rows]
-    order, _, repeats = _sorted_runs(np.concatenate([names for names, _ in windows]))
-    is_repeated = np.zeros(len(order), bool)
-    is_repeated[order[repeats]] = True
-    verdicts = np.split(is_repeated, np.cumsum([len(places) for _, places in windows]))
-    return _table(
-        (row["name_range"], row["chunk"], REPEATED, _packed(names[keep]), _packed(places[keep]))
-        for row, (names, places), keep in zip(rows, windows, verdicts)
-        if keep.any()
-    )
+    counts, names, places = _windows(parcels)
+    order, _, repeats = _sorted_runs(names)
+    keep = np.zeros(len(order), bool)
+    keep[order[repeats]] = True
+    ranges, chunks = parcels["name_range"].to_numpy(), parcels["chunk"].to_numpy()
+    n_kept = np.add.reduceat(keep, np.cumsum(counts) - counts, dtype=np.int64)
+    return _parcels(ranges, chunks, REPEATED, n_kept, names[keep], places[keep])
 
 
 def _covered_spans(survivors: pa.Table, window: int) -> pa.Table:
@@ -204,11 +201,11 @@ def _covered_spans(survivors: pa.Table, window: int) -> pa.Table:
     places = places.astype(np.int64)
     opens = np.flatnonzero(np.diff(places, prepend=-window - 1) > window)
     starts, ends = places[opens], places[np.roll(opens, -1) - 1] + window
-    firsts = _unpacked(directory["places"], np.uint32, len(directory["names"]) // KEY_BYTES)[:, 0]
+    all_keys, firsts = directory["names"][0].as_py(), np.frombuffer(directory["places"][0].as_py(), np.int64)
     owners = np.searchsorted(firsts, starts, "right") - 1
     texts, offsets = np.unique(owners, return_index=True)
     spans = pa.StructArray.from_arrays([starts - firsts[owners], ends - firsts[owners]], ["start", "end"])
-    keys = [directory["names"][text * KEY_BYTES : (text + 1) * KEY_BYTES] for text in texts]
+    keys = [all_keys[text * KEY_BYTES : (text + 1) * KEY_BYTES] for text in texts]
     per_text = pa.ListArray.from_arrays([*offsets, len(owners)], spans, SPANS_ARROW)
     return pa.table({"key": pa.array(keys, pa.binary()), "spans": per_text})
 
@@ -229,15 +226,12 @@ def _cut(text: bytes, spans: list[dict[str, int]]) -> tuple[int, int, str]:
     return len(words), len(words) - len(kept), b" ".join(kept).decode(errors="replace")
 
 
-def _gathered(survivors: pa.Table) -> tuple[dict, np.ndarray, np.ndarray]:
+def _gathered(survivors: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray]:
     """One chunk's directory parcel, and the names and places of its repeated windows, by rising place."""
-    rows = survivors.to_pylist()
-    directory = next(row for row in rows if row["kind"] == DIRECTORY)
-    windows = [_windows(row) for row in rows if row["kind"] == REPEATED]
-    if not windows:
-        return directory, np.empty((0, 1), np.uint64), np.empty(0, np.uint32)
-    places, first_seen = np.unique(np.concatenate([places for _, places in windows]), return_index=True)
-    return directory, np.concatenate([names for names, _ in windows])[first_seen], places
+    directory, repeated = (survivors.filter(pc.equal(survivors["kind"], kind)) for kind in (DIRECTORY, REPEATED))
+    _, names, places = _windows(repeated)
+    places, first_seen = np.unique(places, return_index=True)
+    return directory.cast(PARCEL_ARROW), names[first_seen], places
 
 
 def _sorted_runs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -262,19 +256,47 @@ def _own_range(chunk: int) -> int:
     return -1 - chunk
 
 
-def _packed(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes and so on: the high bytes vary little and compress well."""
-    return np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes()
+def _parcels(
+    ranges: ArrayLike, chunks: ArrayLike, kind: int, counts: np.ndarray, names: np.ndarray, places: np.ndarray
+) -> pa.Table:
+    """Deal windows out to parcels, ``counts`` to each in turn. Empty parcels are left out."""
+    addresses = (np.broadcast_to(column, len(counts))[counts > 0] for column in (ranges, chunks, kind))
+    contents = (_packed(values, counts[counts > 0]) for values in (names, places[:, None]))
+    return pa.table([*addresses, *contents], schema=PARCEL_ARROW)
 
 
-def _unpacked(packed: bytes, dtype: type, n_rows: int) -> np.ndarray:
-    return np.frombuffer(packed, np.uint8).reshape(-1, n_rows).T.copy().view(dtype)
+def _windows(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many windows each parcel holds, and the names and places of all of them."""
+    counts = pc.binary_length(parcels["places"]).to_numpy() // np.dtype(np.uint32).itemsize
+    return counts, _unpacked(parcels["names"], counts, np.uint64), _unpacked(parcels["places"], counts, np.uint32)[:, 0]
 
 
-def _windows(parcel: dict) -> tuple[np.ndarray, np.ndarray]:
-    n_windows = len(parcel["places"]) // 4
-    return _unpacked(parcel["names"], np.uint64, n_windows), _unpacked(parcel["places"], np.uint32, n_windows)[:, 0]
+def _byte_planes(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Where the first, second, ... bytes of all values lie in parcels laid end to end.
 
-
-def _table(parcels: Iterable[tuple]) -> pa.Table:
-    return pa.Table.from_struct_array(pa.array(list(parcels), pa.struct(PARCEL_ARROW)))
+    A parcel holds all its first bytes, then all its second bytes and so on, because the high bytes vary
+    little and so compress well. No step loops over parcels, which in a vast corpus hold few windows each.
+    """
+    places = np.arange(counts.sum()) + np.repeat((np.cumsum(counts) - counts) * (width - 1), counts)
+    strides = np.repeat(counts, counts)
+    for _ in range(width):
+        yield places
+        places += strides
+
+
+def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    rows = np.ascontiguousarray(values).view(np.uint8)
+    content = np.empty(rows.size, np.uint8)
+    for plane, places in zip(rows.T, _byte_planes(counts, rows.shape[1])):
+        content[places] = plane
+    offsets = (np.append(0, np.cumsum(counts)) * rows.shape[1]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+
+
+def _unpacked(parcels: pa.ChunkedArray, counts: np.ndarray, dtype: type) -> np.ndarray:
+    if not len(counts):
+        return np.empty((0, 1), dtype)
+    as_one = pa.ListArray.from_arrays([0, len(parcels)], parcels.cast(pa.binary()).combine_chunks())
+    content = np.frombuffer(pc.binary_join(as_one, b"")[0].as_buffer(), np.uint8)
+    planes = [content.take(places) for places in _byte_planes(counts, len(content) // counts.sum())]
+    return np.stack(planes, axis=1).view(dtype)
