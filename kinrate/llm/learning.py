@@ -27,7 +27,7 @@ def bounded_sample(rows: DataFrame, limit: int, *key: Column | str, n_rows: int
 
 
 def minibatches(n_rows: int, size: int, steps: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-    """``steps`` batches of row numbers, going through all rows in a new order each time round."""
+    """``steps`` batches of row numbers, going through all rows in a new order on every pass."""
     order = np.empty(0, np.int64)
     for _ in range(steps):
         if len(order) < size:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinrate.llm.learning import SoftmaxNetwork, bounded_sample
-from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed
+from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed, scratch_scope
 from kinrate.runtime.settings import full_width
 
 QUERIES_AT_ONCE = 256
@@ -100,15 +100,17 @@ class NeighborIndex:
     def recall_curve(self, queries: DataFrame, k: int) -> list[float]:
         """The share of the queries' true ``k`` nearest that 1, 2, ... and all probes would find."""
         n_parts = self.router.n_parts
-        queries = materialize(usable_vectors(queries).withColumn("parts", self.router.best_parts("embedding", n_parts)))
-        found_at = dict(
-            self.exact_search(queries, k)
-            .join(self.rows.select("vec_id", "part"), "vec_id")
-            .join(queries.select(F.col("vec_id").alias("query_id"), "parts"), "query_id")
-            .groupBy(F.array_position("parts", F.col("part")))
-            .count()
-            .collect()
-        )
+        with scratch_scope(queries.sparkSession):
+            parts = self.router.best_parts("embedding", n_parts)
+            queries = materialize(usable_vectors(queries).withColumn("parts", parts))
+            found_at = dict(
+                self.exact_search(queries, k)
+                .join(self.rows.select("vec_id", "part"), "vec_id")
+                .join(queries.select(F.col("vec_id").alias("query_id"), "parts"), "query_id")
+                .groupBy(F.array_position("parts", F.col("part")))
+                .count()
+                .collect()
+            )
         found = np.cumsum([found_at.get(probe, 0) for probe in range(1, n_parts + 1)])
         return (found / found[-1]).tolist() if found[-1] else [1.0] * n_parts
 

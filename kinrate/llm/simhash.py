@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from kinrate.llm.batches import per_text, text_bytes
 from kinrate.operators.graph import connected_components
 from kinrate.operators.joins import lookup
-from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.scratch import materialize, materialize_alone, materialize_observed
 
 BITS = 64
 HASH_SEED = 42
@@ -145,7 +145,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     without an id joins its group but does not name it, so a group with no ids has a null ``component_id``.
     Other columns are ignored.
     """
-    groups = _with_groups(docs, F.col("doc_id"), settings)
+    groups = materialize_alone(docs.sparkSession, lambda: _with_groups(docs, F.col("doc_id"), settings))
     return groups.select(F.col("identity").alias("doc_id"), "fingerprint", F.col("leader").alias("component_id"))
 
 
@@ -156,15 +156,14 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSet
     digests of their text and then of their other columns.
     """
     identity = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64(text_bytes()).alias("digest"))
-    leaders, figures = materialize_observed(
-        _with_groups(docs, identity, settings)
-        .where(F.col("identity") == F.col("leader"))
-        .groupBy("identity")
-        .agg(F.count("*").alias("n_rows")),
-        n_repeated=F.count_if(F.col("n_rows") > 1),
-    )
+
+    def find_leaders() -> DataFrame:
+        leading = _with_groups(docs, identity, settings).where(F.col("identity") == F.col("leader"))
+        return leading.groupBy("identity").agg(F.count("*").alias("n_rows"))
+
+    leaders = materialize_alone(docs.sparkSession, find_leaders)
     kept = lookup(docs.select(F.struct("*").alias("row"), identity.alias("identity")), leaders, "identity", "inner")
-    if figures["n_repeated"]:
+    if not leaders.where(F.col("n_rows") > 1).isEmpty():
         choice = F.min_by("row", F.xxhash64(F.col("row").cast("string"))).alias("row")
         chosen = kept.where(F.col("n_rows") > 1).groupBy("identity").agg(choice)
         kept = kept.where(F.col("n_rows") == 1).select("row").union(chosen.select("row"))

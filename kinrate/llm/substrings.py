@@ -10,8 +10,8 @@ its chunk. Windows travel in *parcels*, one row per chunk and range of names. A
 a chunk sends one witness to its range and keeps the rest with the chunk, so the commonest passage
 weighs on its range with one entry per chunk.
 
-Names are 64-bit hashes, and 128 bits at the last level. A collision at an earlier level only adds a
-candidate.
+Names are 64-bit hashes, and a window of the wanted length is known by the names of both its halves.
+Words are not compared, so two windows are confused if each half in which they differ collides.
 """
 
 from __future__ import annotations

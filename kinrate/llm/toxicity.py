@@ -36,7 +36,10 @@ THRESHOLD_STEPS = 1000
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Training reads at most ``sample_rows`` whole texts of each label, and at most ``sample_bytes`` in all."""
+    """Training reads at most ``sample_rows`` whole texts of each label, and at most ``sample_bytes`` in all.
+
+    It takes ``steps`` batches, or fewer if they would go through a small sample over ``max_passes`` times.
+    """
 
     sample_rows: int = 4000
     sample_bytes: int = 32 << 20
@@ -44,6 +47,7 @@ class ToxicitySettings:
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
     steps: int = 400
+    max_passes: int = 50
     batch_size: int = 32
     rate: float = 0.01
     embedding_rate: float = 0.3
@@ -109,7 +113,8 @@ def fit_convolution(texts: Sequence[bytes], labels: np.ndarray, settings: Toxici
     in_use, offsets = model.filters != 0, np.arange(len(model.filters))[:, None]
     optimizer = Adam([model.filters, model.filter_biases, model.output, model.output_bias], settings.rate)
 
-    for batch in minibatches(len(samples), settings.batch_size, settings.steps if samples else 0, random):
+    steps = min(settings.steps, settings.max_passes * math.ceil(len(samples) / settings.batch_size))
+    for batch in minibatches(len(samples), settings.batch_size, steps, random):
         pooled, places = map(np.stack, zip(*(model.pooled(samples[number]) for number in batch)))
         # Axes: text, word or stem, offset in the window, filter.
         winners = np.stack([samples[number][:, starts + offsets] for number, starts in zip(batch, places)])
