@@ -73,7 +73,7 @@ def test_crowded_buckets_are_split_without_losing_a_link(spark):
     assert entries.select("mask").distinct().count() > len(covering_masks(2))
     assert entries.groupBy(*simhash.BUCKET).count().agg(F.max("count")).first()[0] <= 16
     expected = [(value, min(group)) for value, group in plain_groups(values, 2).items() if len(group) > 1]
-    assert_same_rows(simhash.fingerprint_components(fingerprints, settings), expected)
+    assert sorted(simhash.fingerprint_components(fingerprints, settings).collect()) == sorted(expected)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
