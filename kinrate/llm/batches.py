@@ -29,14 +29,14 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_SIZE) -> Iterat
         yield values[start:end]
 
 
-def per_slice(function: Callable[[list[bytes]], Sequence], result_type: str, limit: int = SLICE_SIZE) -> Column:
-    """A column of ``function``'s results for the ``text`` column, of which it gets about ``limit`` bytes at a time."""
+def per_slice(function: Callable[[list[bytes]], Sequence], result_type: str) -> Column:
+    """A column of ``function``'s results for the ``text`` column, of which it gets a few megabytes at a time."""
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
     def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for texts in slices(batch, pc.binary_length(batch), limit):
+            for texts in slices(batch, pc.binary_length(batch)):
                 yield pa.array(function(texts.to_pylist()), arrow_type)
 
     return F.arrow_udf(over_texts, spark_type)(text_bytes())

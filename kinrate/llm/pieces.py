@@ -34,8 +34,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 UNKNOWN_PENALTY = 10.0
 UNKNOWN_SURFACE = " ⁇ "
 
-# The words of this much text form one trie. The more they are, the longer the prefixes that they share.
-TRIE_BYTES = 6 << 20
+# Bounds on what a task remembers of the words that it has encoded and the pairs of pieces that it has tried.
 REMEMBERED_BYTES = 128 << 20
 BYTES_PER_ENTRY = 200
 REMEMBERED_PAIRS = 500_000
@@ -67,7 +66,7 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
     fields = "token_ids array<int>, n_tokens long" + ", round_trip boolean" * verify
-    return with_fields(docs, per_slice(encode, fields, TRIE_BYTES))
+    return with_fields(docs, per_slice(encode, fields))
 
 
 def decode_tokens(rows: DataFrame, model: PieceModel) -> DataFrame:
