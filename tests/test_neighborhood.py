@@ -104,7 +104,7 @@ def test_a_user_who_also_asks_for_everything_is_not_paired_out(compiled):
 
 def test_the_strongest_neighbors_of_a_user_who_asks_for_everything_are_not_paired_out(compiled):
     n_each = 6000
-    businesses = compiled.range(10 * n_each).selectExpr("id seq", "string(id) business_id", "id % 5 + 1D stars")
+    businesses = compiled.range(10 * n_each).selectExpr("id seq", "lpad(id, 5, 0) business_id", "id % 5 + 1D stars")
     ratings = businesses.selectExpr("*", f"if(seq < {5 * n_each}, 'half', business_id) as user_id")
     answers = ItemNeighborhood.fit(ratings).predict(businesses.selectExpr("*", "'half' as user_id"), top_k=10)
     expected = f"n_neighbors = 10 and prediction = if(seq < {5 * n_each}, 3, stars)"
