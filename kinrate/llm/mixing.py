@@ -6,14 +6,18 @@ expected tokens to each group that it belongs to with probability ``p``. The rat
 these totals meet the targets in the least-squares sense, within ``0 <= r <= max_rate``.
 
 The solver is accelerated projected gradient descent from equal rates. Residuals are whitened by the
-groups' Gram matrix, which makes a step of one safe. A step is one aggregation over a narrow table of
-memberships. The gradient for a document is its membership times one short vector, so the plan keeps
-just those vectors, and any task can replay them to get a rate: no table of rates is rewritten or joined.
+groups' Gram matrix, which makes a step of one safe. Sources never overlap, so their block of that matrix
+is diagonal and is eliminated where they lie, in a table with one row for each. Only the domains' small
+system (the Schur complement) is collected, and there may be any number of sources.
+
+A step is one aggregation over a narrow table of memberships. The gradient for a document is its
+posteriors times one short vector, plus one number of its source. The plan keeps just those, and any
+task can replay them to get a rate: no table of rates is rewritten or joined.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -22,9 +26,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrate.llm.batches import per_slice, per_text, slices, text_bytes, with_fields
+from kinrate.llm.batches import per_slice, per_text, slices, text_bytes, unused_name, with_fields
 from kinrate.llm.learning import SoftmaxNetwork, bounded_sample, uniform_hash
-from kinrate.runtime.scratch import discard, materialize
+from kinrate.operators.joins import lookup
+from kinrate.runtime.scratch import discard, materialize, materialize_observed
 
 FEATURE_BITS = 10
 TEXTS_AT_ONCE = 1024
@@ -46,20 +51,27 @@ class MixSettings:
     """What to draw: ``token_share`` of the corpus's tokens, split by domain and by source as the weights say.
 
     Weights are scaled to sum to one over the groups that occur, and a group without a weight gets none.
-    If that leaves no weight at all, the corpus's own shares stand. Tempered source weights tell the
-    ``max_sources`` largest sources apart and treat all others, and null, as one. A ``max_rate`` above one
-    lets documents repeat.
+    If that leaves no weight at all, the corpus's own shares stand. Null is a source like any other, but only
+    tempered weights give it a share. A ``max_rate`` above one lets documents repeat.
     """
 
     domain_weights: Weights = Tempered(0.5)
     source_weights: Weights = Tempered(0.5)
     token_share: float = 0.5
     max_rate: float = 1.0
-    max_sources: int = 200
     tolerance: float = 1e-3
     max_steps: int = 200
     seed: int = 0
 
+    def __post_init__(self) -> None:
+        for weights in (self.domain_weights, self.source_weights):
+            if not isinstance(weights, Tempered) and any(weight < 0 for weight in weights.values()):
+                raise ValueError("weights must not be negative")
+
+    @property
+    def first_rate(self) -> float:
+        return float(min(self.token_share, self.max_rate))
+
 
 @dataclass(frozen=True)
 class DomainClassifier:
@@ -76,32 +88,36 @@ class DomainClassifier:
 
 
 @dataclass(frozen=True)
-class MixPlan:
-    """Fitted rates, as the ``steps`` that lead to them, with the target and expected tokens of every group.
+class Descent:
+    """The way from equal rates to the fitted ones, as the domains' part of each step."""
 
-    The groups are the classifier's domains, then the ``sources``, then all other sources together.
-    """
-
-    classifier: DomainClassifier
-    sources: tuple[str, ...]
     settings: MixSettings
-    steps: tuple[np.ndarray, ...] = ()
-    target_tokens: tuple[float, ...] = ()
-    expected_tokens: tuple[float, ...] = ()
-
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        numbers = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[numbers.to_numpy()]])
+    domain_steps: tuple[np.ndarray, ...] = ()
 
-    def replay(self, memberships: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def replay(self, posteriors: np.ndarray, source_steps: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The rates after all steps, and the point ahead of them at which the next gradient is taken."""
-        rates = ahead = np.full(len(memberships), min(self.settings.token_share, self.settings.max_rate), float)
-        for number, step in enumerate(self.steps):
-            moved = np.clip(ahead + memberships @ step, 0, self.settings.max_rate)
+        rates = ahead = np.full(len(posteriors), self.settings.first_rate)
+        own_steps = _as_matrix(source_steps, len(self.domain_steps))
+        for number, step in enumerate(self.domain_steps):
+            moved = np.clip(ahead + posteriors @ step + own_steps[:, number], 0, self.settings.max_rate)
             rates, ahead = moved, moved + number / (number + 3) * (moved - rates)
         return rates, ahead
 
 
+@dataclass(frozen=True)
+class MixPlan:
+    """Fitted rates, with the target and expected tokens of each of the classifier's domains.
+
+    ``sources`` has a row for every ``source`` with the same two figures, and its part of the ``steps``.
+    """
+
+    classifier: DomainClassifier
+    descent: Descent
+    sources: DataFrame
+    target_tokens: tuple[float, ...]
+    expected_tokens: tuple[float, ...]
+
+
 def fit_domains(labelled: DataFrame, sample_size: int = 4000) -> DomainClassifier:
     """Train on at most ``sample_size`` rows of ``text`` and ``domain``.
 
@@ -125,35 +141,38 @@ def fit_mix(docs: DataFrame, classifier: DomainClassifier, settings: MixSettings
     moving because the targets cannot be met, or after ``max_steps``. The plan says how close it came.
     """
     n_domains = len(classifier.domains)
-
-    def describe(texts: list[bytes]) -> pa.Array:
-        n_tokens, posteriors = classifier.describe(texts)
-        return pa.StructArray.from_arrays([n_tokens, _as_lists(posteriors)], ["n_tokens", "posteriors"])
-
-    described = per_slice(describe, "n_tokens long, posteriors array<double>")
-    table = materialize(with_fields(docs.select("text", _source()), described).drop("text"))
-    plan = MixPlan(classifier, _named_sources(table, settings), settings)
-    n_groups = n_domains + len(plan.sources) + 1
-
-    gram = _summed(table, plan, lambda tokens, member: (member.T * tokens) @ member, (n_groups, n_groups))
-    totals = gram[:n_domains].sum(axis=0)
-    shares = [
-        *_shares(settings.domain_weights, classifier.domains, totals[:n_domains]),
-        *_shares(settings.source_weights, [*plan.sources, None], totals[n_domains:]),
-    ]
-    budget = settings.token_share * totals[:n_domains].sum()
-    targets = budget * np.array(shares)
-    allowed = settings.tolerance * np.maximum(targets, budget / n_groups)
-    whitening = np.linalg.pinv(gram + RIDGE * np.diag(totals), hermitian=True)
-
-    expected = ahead = min(settings.token_share, settings.max_rate) * totals
-    is_moving = True
-    while is_moving and len(plan.steps) < settings.max_steps and (np.abs(expected - targets) > allowed).any():
-        plan, before = replace(plan, steps=(*plan.steps, whitening @ (targets - ahead))), expected
-        expected, ahead = _expected_tokens(table, plan, n_groups)
-        is_moving = (np.abs(expected - before) > 0.1 * allowed).any()
+    table = materialize(_memberships(docs, classifier))
+    census, corpus = _census(table, n_domains, settings.source_weights)
+    totals = np.array(corpus["totals"])
+    budget = settings.token_share * totals.sum()
+    targets = budget * _shares(settings.domain_weights, classifier.domains, totals)
+    least_allowed = settings.tolerance * budget / (n_domains + corpus["n_sources"])
+    allowed = np.maximum(settings.tolerance * targets, least_allowed)
+    source_allowed = F.greatest(settings.tolerance * F.col("target_tokens"), F.lit(least_allowed))
+    whitening = np.linalg.pinv(corpus["coupling"] + RIDGE * np.diag(totals), hermitian=True)
+
+    share = F.col("weight") / corpus["weight"] if corpus["weight"] else F.col("n_tokens") / (totals.sum() or 1.0)
+    at_first = settings.first_rate * F.col("n_tokens")
+    start = {"target_tokens": share * budget, "steps": F.array().cast("array<double>")}
+    start |= dict.fromkeys(("expected_tokens", "ahead_tokens", "tokens_before"), at_first)
+    sources, progress = _reviewed(census.withColumns(start), n_domains, source_allowed)
+    discard(census)
+
+    descent, is_moving = Descent(settings), True
+    expected = ahead = settings.first_rate * totals
+    while is_moving and len(descent.domain_steps) < settings.max_steps:
+        if not progress["n_off_target"] and (np.abs(expected - targets) <= allowed).all():
+            break
+        step = whitening @ (targets - ahead - np.array(progress["pull"]))
+        descent, before, spent = replace(descent, domain_steps=(*descent.domain_steps, step)), expected, sources
+        by_domain = {name: _total_by_domain(F.lit(1), name, n_domains) for name in ("expected", "ahead")}
+        sources, progress = _reviewed(_stepped(table, sources, descent), n_domains, source_allowed, **by_domain)
+        discard(spent)
+        expected, ahead = np.array(progress["expected"]), np.array(progress["ahead"])
+        is_moving = progress["n_moving"] or (np.abs(expected - before) > 0.1 * allowed).any()
     discard(table)
-    return replace(plan, target_tokens=tuple(targets.tolist()), expected_tokens=tuple(expected.tolist()))
+    sources = sources.select("key.source", "n_tokens", "target_tokens", "expected_tokens", "steps")
+    return MixPlan(classifier, descent, sources, tuple(targets.tolist()), tuple(expected.tolist()))
 
 
 def assign_rates(docs: DataFrame, plan: MixPlan) -> DataFrame:
@@ -161,22 +180,28 @@ def assign_rates(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
     The draw is a hash of the seed, id and text, so reruns agree and repeated rows share their fate. A
     null text is an empty one; it has no tokens and so no say in the fit, but gets a rate like any other.
-    Columns of the same names are replaced and all others pass through.
+    A source that the plan has not seen is rated by the posteriors alone. Columns of the same names are
+    replaced and all others pass through.
     """
+    classifier, descent = plan.classifier, plan.descent
 
     def rate(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, sources in batches:
-            for rows in slices(pa.record_batch([texts, sources], ["text", "source"]), pc.binary_length(texts)):
-                n_tokens, posteriors = plan.classifier.describe(rows["text"].to_pylist())
-                rates, _ = plan.replay(plan.memberships(posteriors, rows["source"]))
+        for texts, source_steps in batches:
+            for rows in slices(pa.record_batch([texts, source_steps], ["text", "steps"]), pc.binary_length(texts)):
+                n_tokens, posteriors = classifier.describe(rows["text"].to_pylist())
+                rates, _ = descent.replay(posteriors, rows["steps"])
                 fields = {"n_tokens": n_tokens, "posteriors": _as_lists(posteriors), "rate": rates}
                 yield pa.record_batch(fields).to_struct_array()
 
-    rated = F.arrow_udf(rate, "n_tokens long, posteriors array<double>, rate double")(text_bytes(), _source())
-    draw = uniform_hash(F.lit(plan.settings.seed), "doc_id", text_bytes())
-    return with_fields(docs, rated).withColumns(
+    key, steps = unused_name(docs, "source_key"), unused_name(docs, "source_steps")
+    steps_of_source = plan.sources.select(_source_key(), "steps").toDF(key, steps)
+    rows = lookup(docs.withColumn(key, _source_key()), steps_of_source, key)
+    rated = F.arrow_udf(rate, "n_tokens long, posteriors array<double>, rate double")(text_bytes(), steps)
+    draw = uniform_hash(F.lit(descent.settings.seed), "doc_id", text_bytes())
+    rows = with_fields(rows, rated).drop(key, steps)
+    return rows.withColumns(
         {
-            "posteriors": F.map_from_arrays(F.lit(list(plan.classifier.domains)), "posteriors"),
+            "posteriors": F.map_from_arrays(F.lit(list(classifier.domains)), "posteriors"),
             "n_copies": F.floor(F.col("rate") + draw).cast("int"),
         }
     )
@@ -188,53 +213,128 @@ def draw_mix(docs: DataFrame, plan: MixPlan) -> DataFrame:
     return rated.select("row", F.explode(F.array_repeat(F.lit(0), F.col("n_copies")))).select("row.*")
 
 
-def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+def _source_key() -> Column:
+    """The source in a struct, so that null is a key like any other."""
+    return F.struct(F.col("source").cast("string").alias("source"))
 
 
-def _named_sources(table: DataFrame, settings: MixSettings) -> tuple[str, ...]:
-    if not isinstance(settings.source_weights, Tempered):
-        return tuple(settings.source_weights)
-    sizes = table.dropna(subset=["source"]).groupBy("source").agg(F.sum("n_tokens").alias("n_tokens"))
-    return tuple(source for source, _ in sizes.orderBy(F.desc("n_tokens"), "source").take(settings.max_sources))
+def _memberships(docs: DataFrame, classifier: DomainClassifier) -> DataFrame:
+    """Each document's source ``key``, ``n_tokens`` and ``posteriors``."""
 
+    def describe(texts: list[bytes]) -> pa.Array:
+        n_tokens, posteriors = classifier.describe(texts)
+        return pa.StructArray.from_arrays([n_tokens, _as_lists(posteriors)], ["n_tokens", "posteriors"])
+
+    described = per_slice(describe, "n_tokens long, posteriors array<double>")
+    return with_fields(docs.select("text", _source_key().alias("key")), described).drop("text")
+
+
+def _total_by_domain(factor: Column, vector: str, n_domains: int) -> Column:
+    """The sum of ``factor`` times a column that holds one number for each domain."""
+    return F.array(*(F.coalesce(F.sum(factor * F.col(vector)[i]), F.lit(0.0)) for i in range(n_domains)))
 
-def _shares(weights: Weights, groups: Sequence[str | None], totals: np.ndarray) -> np.ndarray:
-    if isinstance(weights, Tempered):
-        wanted = totals**weights.exponent
-    elif any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
-    else:
-        wanted = np.array([weights.get(group, 0.0) for group in groups])
-    wanted = wanted * (totals > 0)
-    wanted = wanted if wanted.any() else totals
-    return wanted / (wanted.sum() or 1)
 
+def _per_token(amount: Column) -> Column:
+    """``amount`` over a source's own entry of the Gram matrix, or zero if it has no tokens."""
+    return F.coalesce(F.try_divide(amount, (1 + RIDGE) * F.col("n_tokens")), F.lit(0.0))
 
-def _expected_tokens(table: DataFrame, plan: MixPlan, n_groups: int) -> np.ndarray:
-    """The groups' token totals at the plan's rates, and at the point ahead of them."""
-    return _summed(table, plan, lambda tokens, member: (np.stack(plan.replay(member)) * tokens) @ member, (2, n_groups))
+
+def _census(table: DataFrame, n_domains: int, weights: Weights) -> tuple[DataFrame, dict]:
+    """Store each source's tokens, in all and ``by_domain``, and its ``weight``, and add them up.
+
+    ``coupling`` is the domains' Gram matrix less the part of it that the sources explain.
+    """
+    tokens, domains = F.col("n_tokens"), range(n_domains)
+    if isinstance(weights, Tempered):
+        weight = F.pow(tokens, weights.exponent)
+    else:
+        names, values = F.lit(list(weights)).cast("array<string>"), F.lit(list(weights.values())).cast("array<double>")
+        weight = F.try_element_at(F.map_from_arrays(names, values), "key.source")
+    sources = table.groupBy("key").agg(
+        F.sum(tokens).alias("n_tokens"),
+        _total_by_domain(tokens, "posteriors", n_domains).alias("by_domain"),
+    )
+    sources, corpus = materialize_observed(
+        sources.withColumn("weight", F.coalesce(F.when(tokens > 0, weight), F.lit(0.0))),
+        n_sources=F.count("*"),
+        weight=F.sum("weight"),
+        totals=_total_by_domain(F.lit(1), "by_domain", n_domains),
+    )
+    terms = table.select(tokens.cast("double"), "posteriors").union(sources.select(_per_token(F.lit(-1)), "by_domain"))
+    return sources, corpus | {"coupling": _gram_matrix(terms, n_domains)}
 
 
-def _summed(
-    table: DataFrame, plan: MixPlan, term: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, int]
-) -> np.ndarray:
-    """The sum of ``term(tokens, memberships)`` over the table: within each task first, then cell by cell."""
+def _gram_matrix(terms: DataFrame, width: int) -> np.ndarray:
+    """The sum over rows of a weight times a vector's outer product: within each task first, then cell by cell."""
 
     def partial_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+        total = np.zeros((width, width))
         for batch in batches:
-            posteriors = batch["posteriors"].flatten().to_numpy().reshape(-1, len(plan.classifier.domains))
-            total += term(batch["n_tokens"].to_numpy(), plan.memberships(posteriors, batch["source"]))
-        cells = np.flatnonzero(total)
-        yield pa.record_batch([cells, total.ravel()[cells]], ["cell", "value"])
+            vectors = _as_matrix(batch[1], width)
+            total += (vectors.T * batch[0].to_numpy()) @ vectors
+        yield pa.record_batch([np.arange(total.size), total.ravel()], ["cell", "value"])
 
-    total = np.zeros(shape)
-    for cell, value in table.mapInArrow(partial_sum, "cell long, value double").groupBy("cell").sum("value").collect():
+    total = np.zeros((width, width))
+    partial = terms.toDF("weight", "vector").mapInArrow(partial_sum, "cell long, value double")
+    for cell, value in partial.groupBy("cell").sum("value").collect():
         total.flat[cell] = value
     return total
 
 
+def _reviewed(sources: DataFrame, n_domains: int, allowed: Column, **figures: Column) -> tuple[DataFrame, dict]:
+    """Store the sources, and count those off target and those still moving.
+
+    ``pull`` is what each domain would gain if every source made up its own shortfall.
+    """
+    expected = F.col("expected_tokens")
+    return materialize_observed(
+        sources,
+        pull=_total_by_domain(_per_token(F.col("target_tokens") - F.col("ahead_tokens")), "by_domain", n_domains),
+        n_off_target=F.count_if(F.abs(expected - F.col("target_tokens")) > allowed),
+        n_moving=F.count_if(F.abs(expected - F.col("tokens_before")) > 0.1 * allowed),
+        **figures,
+    )
+
+
+def _stepped(table: DataFrame, sources: DataFrame, descent: Descent) -> DataFrame:
+    """The sources after their part of the last step: each makes up the shortfall that the domains' part leaves."""
+    step = descent.domain_steps[-1]
+
+    def replay(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for posteriors, source_steps in batches:
+            rates = descent.replay(_as_matrix(posteriors, len(step)), source_steps)
+            yield pa.StructArray.from_arrays(rates, ["expected", "ahead"])
+
+    gained = sum(F.col("by_domain")[i] * size for i, size in enumerate(step.tolist()))
+    own_step = _per_token(F.col("target_tokens") - F.col("ahead_tokens") - gained)
+    sources = sources.select(
+        "key",
+        "n_tokens",
+        "by_domain",
+        "target_tokens",
+        F.array_append("steps", own_step).alias("steps"),
+        F.col("expected_tokens").alias("tokens_before"),
+    )
+    rates = F.arrow_udf(replay, "expected double, ahead double")("posteriors", "steps")
+    rated = lookup(table, sources.select("key", "steps"), "key").withColumn("rates", rates)
+    drawn = {name: F.col("n_tokens") * F.col("rates")[name] for name in ("expected", "ahead")}
+    sums = rated.groupBy("key").agg(
+        *(F.sum(tokens).alias(f"{name}_tokens") for name, tokens in drawn.items()),
+        *(_total_by_domain(tokens, "posteriors", len(step)).alias(name) for name, tokens in drawn.items()),
+    )
+    return sums.join(sources, "key")
+
+
+def _shares(weights: Weights, groups: Sequence[str], totals: np.ndarray) -> np.ndarray:
+    if isinstance(weights, Tempered):
+        wanted = totals**weights.exponent
+    else:
+        wanted = np.array([weights.get(group, 0.0) for group in groups])
+    wanted = wanted * (totals > 0)
+    wanted = wanted if wanted.any() else totals
+    return wanted / (wanted.sum() or 1)
+
+
 def _trigram_profile(text: bytes) -> np.ndarray:
     """Square roots of the shares of hashed byte trigrams: a unit vector, or zero for too short a text."""
     quads = np.ndarray(max(len(text) - 2, 0), "<u4", text.lower() + b"\0\0\0\0", strides=1)
@@ -244,3 +344,11 @@ def _trigram_profile(text: bytes) -> np.ndarray:
 
 def _as_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Lists of one length as rows, a null list as zeros."""
+    matrix = np.zeros((len(lists), width))
+    is_there = lists.is_valid().to_numpy(zero_copy_only=False)
+    matrix[is_there] = lists.flatten().to_numpy().reshape(is_there.sum(), width)
+    return matrix

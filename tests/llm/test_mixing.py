@@ -55,8 +55,8 @@ def test_expected_tokens_meet_the_domain_and_source_targets(docs, classifier):
     budget = 0.35 * rows.n_tokens.sum()
     assert (by_domain / budget).to_dict() == pytest.approx(WEIGHTS, abs=0.003)
     assert (rows.groupby("source").expected.sum() / budget).tolist() == pytest.approx([0.5, 0.5], abs=0.003)
-    assert by_domain[list(classifier.domains)].tolist() == pytest.approx(plan.expected_tokens[:3])
-    assert rows.rate.min() == 0 and rows.rate.max() <= 1 and len(plan.steps) > 1
+    assert by_domain[list(classifier.domains)].tolist() == pytest.approx(plan.expected_tokens)
+    assert rows.rate.min() == 0 and rows.rate.max() <= 1 and len(plan.descent.domain_steps) > 1
     assert (rows.n_copies * rows.n_tokens).sum() == pytest.approx(budget, rel=0.1)
 
 
@@ -80,3 +80,27 @@ def test_without_labels_there_is_one_domain(docs):
     classifier = mixing.fit_domains(docs.withColumn("domain", F.lit(None).cast("string")))
     _, rows, _ = rated(docs, classifier, MixSettings(WEIGHTS, Tempered(1), token_share=0.25))
     assert classifier.domains == ("unknown",) and (rows.rate == 0.25).all()
+
+
+def test_every_one_of_many_sources_meets_its_own_target(cramped, classifier):
+    docs = frame_of(cramped, made_up_rows(5, 1500), SCHEMAS["documents"])
+    docs = docs.withColumn("source", F.expr("if(doc_id % 3 = 0, source, concat('site-', doc_id % 900))"))
+    plan, rows, by_domain = rated(docs, classifier, MixSettings({"en": 6, "de": 2.5, "fr": 1.5}, token_share=0.1))
+    budget = 0.1 * rows.n_tokens.sum()
+    by_source = rows.groupby("source", dropna=False)[["n_tokens", "expected"]].sum()
+    targets = budget * by_source.n_tokens**0.5 / (by_source.n_tokens**0.5).sum()
+    assert plan.sources.count() == len(by_source) > 600
+    assert by_source.expected.tolist() == pytest.approx(targets.tolist(), rel=0.005)
+    assert (by_domain / budget).to_dict() == pytest.approx({"en": 0.6, "de": 0.25, "fr": 0.15}, abs=0.003)
+
+
+def test_a_source_that_the_plan_has_not_seen_gets_a_rate(docs, classifier):
+    plan = mixing.fit_mix(docs, classifier, MixSettings(WEIGHTS, Tempered(1), token_share=0.2))
+    rates = mixing.assign_rates(docs.withColumn("source", F.lit("new")), plan).select("lang", "rate").toPandas()
+    assert len(rates) == 1500 and rates.rate.between(0, 1).all()
+    assert rates.query("lang == 'fr'").rate.mean() > 2 * rates.query("lang == 'en'").rate.mean()
+
+
+def test_negative_weights_are_refused():
+    with pytest.raises(ValueError, match="negative"):
+        MixSettings(source_weights={"crawl": -1})
