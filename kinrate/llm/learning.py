@@ -44,9 +44,9 @@ class Adam:
         self._rate = rate
         self._steps = 0
 
-    def step(self, gradients: Sequence[np.ndarray]) -> None:
+    def step(self, gradients: Sequence[np.ndarray], share_of_rate: float = 1.0) -> None:
         self._steps += 1
-        rate = self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
+        rate = share_of_rate * self._rate * (1 - 0.999**self._steps) ** 0.5 / (1 - 0.9**self._steps)
         for (array, mean, square), gradient in zip(self._slots, gradients, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
@@ -66,7 +66,10 @@ class SoftmaxNetwork:
     biases: list[np.ndarray]
 
     def probabilities(self, features: np.ndarray) -> np.ndarray:
-        return softmax(self._layers(features)[-1].astype(np.float64))
+        return softmax(self.logits(features).astype(np.float64))
+
+    def logits(self, features: np.ndarray) -> np.ndarray:
+        return self._layers(features)[-1]
 
     def _layers(self, features: np.ndarray) -> list[np.ndarray]:
         layers = [features]

@@ -2,7 +2,9 @@
 
 A word's vector is the sum of hashed embeddings of the word and of its stems. Filters of several widths
 slide over the whole text, each keeps its strongest response, and a logistic layer reads those. So an
-insult counts the same wherever it stands and however long the text is.
+insult counts the same wherever it stands and however long the text is. Narrow filters weigh each place of
+their window apart and see phrases. Wide ones weigh all places alike and see how densely hostile words
+gather in a passage, where one such word alone would mean little.
 
 The network is fitted on a bounded sample of the labelled rows and then scores every document on the
 executors. Thresholds are calibrated for each language on all labelled rows; the language never enters a score.
@@ -33,12 +35,16 @@ PUNCTUATION_TO_SPACE = bytes.maketrans(string.punctuation.encode(), b" " * len(s
 DEFAULT_THRESHOLD = 0.3
 THRESHOLD_STEPS = 1000
 
+# One text that repeats a word for ever must not set where that word's embedding starts.
+USES_PER_TEXT = 4
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     """Training reads at most ``sample_rows`` whole texts of each label, and at most ``sample_bytes`` in all.
 
     It takes ``steps`` batches, or fewer if they would go through a small sample over ``max_passes`` times.
+    There are ``filters_per_width`` narrow filters for each of ``widths``, and a wide one for each of ``wide_widths``.
     """
 
     sample_rows: int = 4000
@@ -46,6 +52,7 @@ class ToxicitySettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
+    wide_widths: tuple[int, ...] = (32, 64, 128, 256)
     steps: int = 400
     max_passes: int = 50
     batch_size: int = 32
@@ -69,31 +76,37 @@ def embedding_slots(text: bytes) -> np.ndarray:
 class TextConvolution:
     """``filters[offset]`` weighs the word at that offset of a window; a narrow filter is zero at the later ones.
 
-    ``rows`` maps hash slots to ``embeddings``. Slots too rare to learn from share the zero row.
+    Each of the ``wide_filters`` weighs all words of a window of its ``wide_widths`` alike. ``rows`` maps hash
+    slots to ``embeddings``. Slots too rare to learn from share the zero row.
     """
 
     rows: np.ndarray
     embeddings: np.ndarray
     filters: np.ndarray
+    wide_filters: np.ndarray
+    wide_widths: tuple[int, ...]
     filter_biases: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
 
+    @property
+    def widest(self) -> int:
+        return max((len(self.filters), *self.wide_widths))
+
     def score(self, text: bytes) -> float:
         return float(self.probability(self.pooled(self.padded(self.rows[embedding_slots(text)]))[0]))
 
     def padded(self, rows: np.ndarray) -> np.ndarray:
         """With zero rows after the words, so that a window starts at every word and an empty text has one."""
-        return np.concatenate([rows, np.full((len(rows), len(self.filters)), PADDING, rows.dtype)], axis=1)
+        return np.concatenate([rows, np.full((len(rows), self.widest), PADDING, rows.dtype)], axis=1)
 
     def pooled(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each filter's strongest rectified response to a padded text, and the word at which its window starts."""
-        width, n_filters, _ = self.filters.shape
+        width, n_filters = self.widest, len(self.output)
         best, places = np.full(n_filters, -np.inf, np.float32), np.zeros(n_filters, np.int64)
         for first in range(0, rows.shape[1] - width + 1, WORDS_AT_ONCE):
             vectors = self.embeddings.take(rows[:, first : first + WORDS_AT_ONCE + width - 1], axis=0).sum(axis=0)
-            n_windows = len(vectors) - width + 1
-            responses = sum(self.filters[offset] @ vectors[offset : offset + n_windows].T for offset in range(width))
+            responses = self._responses(vectors, len(vectors) - width + 1)
             strongest = responses.argmax(axis=1)
             values = responses[np.arange(n_filters), strongest]
             places, best = np.where(values > best, first + strongest, places), np.maximum(values, best)
@@ -102,28 +115,55 @@ class TextConvolution:
     def probability(self, pooled: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((pooled @ self.output + self.output_bias[0]).astype(np.float64) / 2)
 
+    def _responses(self, vectors: np.ndarray, n_windows: int) -> np.ndarray:
+        """The narrow filters, then the wide ones, on the first windows. A running sum makes any width cost the same."""
+        narrow = sum(weights @ vectors[offset : offset + n_windows].T for offset, weights in enumerate(self.filters))
+        running = np.zeros((len(self.wide_filters), len(vectors) + 1), np.float32)
+        np.cumsum(self.wide_filters @ vectors.T, axis=1, out=running[:, 1:])
+        wide = [sums[width : width + n_windows] - sums[:n_windows] for sums, width in zip(running, self.wide_widths)]
+        return np.vstack([narrow, *wide])
+
 
 def fit_convolution(texts: Sequence[bytes], labels: np.ndarray, settings: ToxicitySettings) -> TextConvolution:
-    """Minimize the cross-entropy by backpropagation. Only the windows that win the pooling carry a gradient."""
+    """Minimize the cross-entropy by backpropagation, at rates that fade to zero.
+
+    Only the windows that win the pooling carry a gradient.
+    """
     random = np.random.default_rng(settings.seed)
     samples = [embedding_slots(text) for text in texts]
     model = _initial_model(samples, labels, settings, random)
     for number, slots in enumerate(samples):
         samples[number] = model.padded(model.rows[slots])
-    in_use, offsets = model.filters != 0, np.arange(len(model.filters))[:, None]
-    optimizer = Adam([model.filters, model.filter_biases, model.output, model.output_bias], settings.rate)
+    in_use, offsets, n_narrow = model.filters != 0, np.arange(len(model.filters))[:, None], model.filters.shape[1]
+    weights = [model.filters, model.wide_filters, model.filter_biases, model.output, model.output_bias]
+    optimizer = Adam(weights, settings.rate)
 
     steps = min(settings.steps, settings.max_passes * math.ceil(len(samples) / settings.batch_size))
-    for batch in minibatches(len(samples), settings.batch_size, steps, random):
+    for step, batch in enumerate(minibatches(len(samples), settings.batch_size, steps, random)):
         pooled, places = map(np.stack, zip(*(model.pooled(samples[number]) for number in batch)))
-        # Axes: text, word or stem, offset in the window, filter.
-        winners = np.stack([samples[number][:, starts + offsets] for number, starts in zip(batch, places)])
         errors = ((model.probability(pooled) - labels[batch]) / len(batch)).astype(np.float32)
         at_filters = errors[:, None] * model.output * (pooled > 0)
-        at_weights = np.einsum("tf,tofd->ofd", at_filters, model.embeddings[winners].sum(axis=1))
-        at_words = at_filters[:, None, None, :, None] * model.filters
-        optimizer.step([at_weights * in_use, at_filters.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)])
-        np.subtract.at(model.embeddings, winners, settings.embedding_rate * at_words)
+
+        # Axes: text, word or stem, offset in the window, filter.
+        winners = np.stack([samples[number][:, starts[:n_narrow] + offsets] for number, starts in zip(batch, places)])
+        at_narrow = np.einsum("tf,tofd->ofd", at_filters[:, :n_narrow], model.embeddings[winners].sum(axis=1))
+        at_words = [(winners, at_filters[:, None, None, :n_narrow, None] * model.filters)]
+
+        at_wide = np.zeros_like(model.wide_filters)
+        for wide, width in enumerate(model.wide_widths):
+            starts, at_texts = places[:, n_narrow + wide], at_filters[:, n_narrow + wide]
+            winners = np.stack([samples[number][:, start : start + width] for number, start in zip(batch, starts)])
+            at_rows = np.bincount(winners.ravel(), np.repeat(at_texts, winners[0].size)).astype(np.float32)
+            touched = np.flatnonzero(at_rows)
+            at_wide[wide] = at_rows[touched] @ model.embeddings[touched]
+            # The words of a wide window share one step, or the common ones would swamp the embeddings.
+            at_words.append((touched, np.outer(at_rows[touched], model.wide_filters[wide]) / width))
+
+        fade = 1 - step / steps
+        at_output = [errors @ pooled, errors.sum(keepdims=True)]
+        optimizer.step([at_narrow * in_use, at_wide, at_filters.sum(axis=0), *at_output], fade)
+        for touched, gradient in at_words:
+            np.subtract.at(model.embeddings, touched, fade * settings.embedding_rate * gradient)
         model.embeddings[PADDING] = 0
     return model
 
@@ -131,31 +171,41 @@ def fit_convolution(texts: Sequence[bytes], labels: np.ndarray, settings: Toxici
 def _initial_model(
     samples: list[np.ndarray], labels: np.ndarray, settings: ToxicitySettings, random: np.random.Generator
 ) -> TextConvolution:
-    """Random weights, but for one embedding axis that starts as each slot's evidence of toxicity.
+    """Random weights, but for two embedding axes: each slot's evidence of toxicity by its presence and by its count.
 
     Max pooling teaches a word only when it wins a filter. From a random start, a few hundred texts are
     memorized before the telling words ever win.
     """
-    texts_with = np.zeros((2, 1 << TABLE_BITS))
+    texts_with, uses = np.zeros((2, 2, 1 << TABLE_BITS))
     for slots, label in zip(samples, labels):
-        texts_with[int(label), slots.ravel()] += 1
+        present, counts = np.unique(slots, return_counts=True)
+        texts_with[int(label), present] += 1
+        uses[int(label), present] += np.minimum(counts, USES_PER_TEXT)
     learned = np.flatnonzero(texts_with.sum(axis=0) >= settings.min_texts)
     rows = np.full(1 << TABLE_BITS, PADDING, np.int32)
     rows[learned] = np.arange(1, len(learned) + 1)
 
-    clean, toxic = texts_with[:, learned]
-    prior = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2)
-    evidence = np.log(np.maximum(_wilson_lower_bound(toxic, clean + toxic), prior) / prior) / -math.log(prior)
     embeddings = random.normal(0, 0.02, (len(learned) + 1, settings.dimensions)).astype(np.float32)
-    embeddings[1:, 0] = evidence
+    embeddings[1:, 0], embeddings[1:, 1] = _evidence(*texts_with[:, learned]), _evidence(*uses[:, learned])
     embeddings[PADDING] = 0
 
     widths = np.repeat(settings.widths, settings.filters_per_width)
     filters = random.normal(0, 0.3, (widths.max(), len(widths), settings.dimensions)).astype(np.float32)
     filters[0, ::2, 0] = 1
     filters[np.arange(widths.max())[:, None] >= widths] = 0
-    output = np.where(np.arange(len(widths)) % 2, random.normal(0, 0.3, len(widths)), 0.5).astype(np.float32)
-    return TextConvolution(rows, embeddings, filters, np.zeros_like(output), output, np.float32([-3]))
+    wide_filters = np.zeros((len(settings.wide_widths), settings.dimensions), np.float32)
+    wide_filters[:, :2] = 0.5
+    output = np.where(np.arange(len(widths)) % 2, random.normal(0, 0.3, len(widths)), 0.5)
+    output = np.append(output, np.full(len(wide_filters), 0.5)).astype(np.float32)
+    return TextConvolution(
+        rows, embeddings, filters, wide_filters, settings.wide_widths, np.zeros_like(output), output, np.float32([-3])
+    )
+
+
+def _evidence(clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """From 0 to 1, how surely each slot's share of toxic counts exceeds that of all slots."""
+    prior = (toxic.sum() + 1) / (clean.sum() + toxic.sum() + 2)
+    return np.log(np.maximum(_wilson_lower_bound(toxic, clean + toxic), prior) / prior) / -math.log(prior)
 
 
 def _wilson_lower_bound(hits: np.ndarray, trials: np.ndarray, z: float = 3.5) -> np.ndarray:

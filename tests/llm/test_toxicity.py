@@ -55,7 +55,7 @@ def test_only_texts_and_learnable_labels_shape_a_score(spark, insults, tmp_path_
     assert_same_rows(scores([(*row[:2], "xx", "other", 0) for row in documents[::-1]], relabelled * 2), expected)
 
 
-def test_wide_filters_learn_word_order():
+def test_narrow_filters_learn_word_order():
     rng = random.Random(2)
     labels = np.arange(800) % 2
     texts = [worded(rng, "go rot" if label else "rot go").encode() for label in labels]
@@ -63,6 +63,19 @@ def test_wide_filters_learn_word_order():
     assert np.mean([(model.score(text) > 0.5) == label for text, label in zip(texts[600:], labels[600:])]) > 0.95
 
 
+def test_wide_filters_tell_many_scattered_hostile_words_from_one():
+    rng = random.Random(5)
+    labels = np.arange(600) % 2
+    gaps = [[prose(rng, 12 if label else 36) for _ in range(6 if label else 2)] for label in labels]
+    texts = [" grobnik ".join(parts).encode() for parts in gaps]
+
+    def accuracy(settings):
+        model = toxicity.fit_convolution(texts[:400], labels[:400], settings)
+        return np.mean([(model.score(text) > 0.5) == label for text, label in zip(texts[400:], labels[400:])])
+
+    assert accuracy(ToxicitySettings()) > 0.95 > accuracy(ToxicitySettings(wide_widths=()))
+
+
 def test_one_insult_at_the_end_of_a_long_text_counts(model):
     long_text = prose(random.Random(3), 30_000)
     assert model.score(f"{long_text} GROBNIK!".encode()) > 0.9
