@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, over learned partitions (Dong et al. 2020).
 
 The neighbour graph of a bounded sample is cut into balanced parts, and a small network learns to tell
-the parts of a vector's neighbours from the vector. Every row is indexed under its most probable part.
-A query is routed to its several most probable parts and ranks their rows by the exact score.
+the parts of a vector's neighbours from the vector. Its biases are then shifted until it fills the parts
+evenly, and every row is indexed under its most probable part. A query is routed to its several most
+probable parts and ranks their rows by the exact score.
 
 How many parts that takes depends on the data, so it is measured: a sample of the queries is searched
 by brute force against all rows, and the fewest probes that reach the wanted recall are used.
@@ -27,18 +28,23 @@ from kinrate.runtime.scratch import discard, materialize, materialize_counted, m
 from kinrate.runtime.settings import full_width
 
 QUERIES_AT_ONCE = 256
+ROUTER_FITS = 2
 MATCH = "query_id long, vec_id long, score double"
 MATCH_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The partitions are learned from ``sample_size`` rows, and recall is measured on ``recall_queries``."""
+    """The partitions are learned from ``sample_size`` rows, and recall is measured on ``recall_queries``.
+
+    ``router_layers`` are the widths of the router's hidden layers. They pay only with a large sample.
+    """
 
     n_parts: int = 64
     sample_size: int = 10_000
     graph_degree: int = 10
     imbalance: float = 0.1
+    router_layers: tuple[int, ...] = ()
     target_recall: float = 0.95
     recall_queries: int = 500
     tile_rows: int = 8192
@@ -152,19 +158,40 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
 
 def fit_router(sample: np.ndarray, settings: IndexSettings) -> Router:
-    """Partition the sample's neighbour graph, and train the network on each point's own and neighbouring parts."""
+    """Partition the sample's neighbour graph, and train the network on each point's own and neighbouring parts.
+
+    Rows will lie where the network puts them, so it is fitted again on the parts of its own making.
+    Copies of a vector cannot be parted and count once.
+    """
+    sample = np.unique(sample, axis=0)
     n_points, dimensions = sample.shape
     n_parts = min(settings.n_parts, n_points // (3 * settings.graph_degree))
     if n_parts < 2:
         return Router(SoftmaxNetwork([np.zeros((dimensions, 1))], [np.zeros(1)]), dimensions, 1)
     neighbors = neighbor_graph(sample, settings.graph_degree)
     parts = balanced_partition(neighbors, n_parts, settings.imbalance)
-    nearby = np.column_stack([parts, parts[neighbors]])
-    targets = _tally(np.repeat(np.arange(n_points), nearby.shape[1]), nearby.ravel(), n_parts) / nearby.shape[1]
-    network = SoftmaxNetwork.fit(_directions(sample), targets, hidden=[128], steps=400, rate=0.005)
+    features = _directions(sample)
+    for _ in range(ROUTER_FITS):
+        nearby = np.column_stack([parts, parts[neighbors]])
+        targets = _tally(np.repeat(np.arange(n_points), nearby.shape[1]), nearby.ravel(), n_parts) / nearby.shape[1]
+        network = SoftmaxNetwork.fit(features, targets, settings.router_layers, steps=200, rate=0.01)
+        network.biases[-1] += balancing_shifts(network.logits(features), settings.imbalance)
+        parts = network.logits(features).argmax(axis=1)
     return Router(network, dimensions, n_parts)
 
 
+def balancing_shifts(logits: np.ndarray, imbalance: float, steps: int = 60) -> np.ndarray:
+    """What to add to each part's logit so that all parts are the most probable for about as many points."""
+    n_points, n_parts = logits.shape
+    shifts = np.zeros(n_parts, np.float32)
+    for step in range(steps):
+        loads = (np.bincount((logits + shifts).argmax(axis=1), minlength=n_parts) + 1) / (n_points / n_parts + 1)
+        if np.abs(loads - 1).max() <= imbalance:
+            break
+        shifts -= 0.3 * (1 - step / steps) * np.log(loads)
+    return shifts
+
+
 def neighbor_graph(points: np.ndarray, degree: int) -> np.ndarray:
     """The row numbers of each point's ``degree`` nearest other points."""
     points = (points / np.abs(points).max()).astype(np.float32)

@@ -50,6 +50,14 @@ def test_parts_are_balanced_and_cut_few_edges():
     assert (parts[graph] != parts[:, None]).mean() < 0.1
 
 
+def test_the_router_spreads_unseen_rows_evenly():
+    points = np.random.default_rng(3).normal(size=(20_000, 32)).astype(np.float32)
+    with_copies = np.concatenate([points[:4000], points[:1].repeat(2000, axis=0)])
+    router = neighbors.fit_router(with_copies, IndexSettings(n_parts=16))
+    sizes = np.bincount(router.network.logits(neighbors._directions(points[4000:])).argmax(axis=1), minlength=16)
+    assert 750 < sizes.min() and sizes.max() < 1250
+
+
 def test_clustered_vectors_need_few_probes(spark):
     vectors = dict(enumerate(clustered(1600)))
     index = build_index(frame(spark, vectors), IndexSettings(n_parts=16, sample_size=800))
