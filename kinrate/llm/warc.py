@@ -21,10 +21,11 @@ from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from itertools import groupby, repeat
+from itertools import chain, groupby, repeat
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,6 +39,8 @@ from kinrate.runtime.scratch import discard, materialize
 
 CRLF = b"\r\n"
 BLANK_LINE = CRLF * 2
+# Spark's text reader inflates a file as it goes and cuts it here. A sound archive ends with a piece of one line feed.
+PIECE_END = b"\r"
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 INFLATE_BYTES = 1 << 13
@@ -67,6 +70,10 @@ RECORD = pa.schema(
 )
 SEGMENT = pa.schema({"origin": pa.string(), "number": pa.int64(), "head": pa.binary(), "block": pa.binary()})
 
+# A file that is damaged from its first byte gives no rows at all. These marks travel as segments under
+# the file's name, so that one which was listed but never opened is reported.
+LISTED, OPENED = -2, -1
+
 
 @dataclass(frozen=True)
 class WarcSettings:
@@ -134,12 +141,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
     Damage raises nothing. A record with a missing or conflicting segment, a wrong total length, bad
     framing or a wrong digest has an ``error`` and no payload; so has one extra row for a file that
-    cannot be read to its end. A task holds one file, as stored, and one record at a time.
+    cannot be read to its end.
+
+    Files named ``*.gz`` are streamed, so they may have any size; one that inflates to nothing or stops
+    being readable, for whatever reason, counts as truncated. Any other file is held whole by its task and
+    must be under 2 GB.
     """
-    archives = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content")
+    archives = _pieces(spark, path)
 
     def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for content in _contents(batches):
+        for _, content in _contents(batches):
             try:
                 for head, block in split_records(content):
                     if "warc-segment-number" not in (fields := _parsed(head)):
@@ -148,20 +159,27 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
                 yield _row({}, error=str(damage))
 
     def segments(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for content in _contents(batches):
+        for file, content in _contents(batches):
+            yield str(file), OPENED, b"", b""
             # The pass over whole records reports a damaged file.
             with suppress(DamagedRecord):
                 for head, block in split_records(content):
                     if b"warc-segment-number" in head.lower() and "warc-segment-number" in (fields := _parsed(head)):
                         origin = fields.get("warc-segment-origin-id") or fields.get("warc-record-id")
-                        yield origin, _number(fields["warc-segment-number"]) or 0, head, block
+                        yield origin, max(_number(fields["warc-segment-number"]) or 0, 0), head, block
 
     def reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         parts = (part for batch in batches for part in slices(batch, pc.binary_length(batch["block"])))
-        for origin, group in groupby((row for part in parts for row in part.to_pylist()), itemgetter("origin")):
-            yield from _reassemble(origin, group)
-
-    by_origin = _mapped(archives, segments, SEGMENT).repartition("origin").sortWithinPartitions("origin", "number")
+        rows = (row for part in parts for row in part.to_pylist())
+        for (origin, is_record), group in groupby(rows, lambda row: (row["origin"], row["number"] >= 0)):
+            if is_record:
+                yield from _reassemble(origin, group)
+            elif all(mark["number"] == LISTED for mark in group):
+                yield _row({}, error="truncated file")
+
+    listed = _stored_files(spark, path).select(_file().cast("string"), F.lit(LISTED), F.lit(b""), F.lit(b""))
+    by_origin = _mapped(archives, segments, SEGMENT).union(listed)
+    by_origin = by_origin.repartition("origin").sortWithinPartitions("origin", "number")
     return _mapped(archives, whole_records, RECORD).union(_mapped(by_origin, reassembled, RECORD))
 
 
@@ -183,6 +201,22 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return index.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
+def _stored_files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+
+
+def _file() -> Column:
+    return F.xxhash64("_metadata.file_path").alias("file")
+
+
+def _pieces(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``file`` as consecutive rows of one partition, whose ``piece``s joined by ``PIECE_END`` are its content."""
+    is_gzipped = F.col("_metadata.file_name").endswith(".gz")
+    whole = _stored_files(spark, path).where(~is_gzipped).select(_file(), F.col("content").alias("piece"))
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, lineSep=PIECE_END.decode())
+    return whole.union(reader.text(path).where(is_gzipped).select(_file(), F.col("value").cast("binary")))
+
+
 def _record_id(name: Column) -> Column:
     """A name-based UUID, so that a rerun task writes the same ids."""
     return F.regexp_replace(F.md5(name), "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
@@ -236,8 +270,8 @@ def _open_member(record: bytes, settings: WarcSettings) -> bytes:
     return b"".join([zlib.compress(part, settings.compression_level, GZIP_WINDOW) for part in parts])[:-1]
 
 
-def split_records(content: bytes | memoryview) -> Iterator[tuple[bytes, bytes]]:
-    """The head and the block of each record in an archive, inflating only as much as one record needs."""
+def split_records(content: Iterable[bytes | memoryview]) -> Iterator[tuple[bytes, bytes]]:
+    """The head and the block of each record in the parts of an archive, reading only as far as one record needs."""
     pending, stream = bytearray(), _inflated(content)
 
     def read_more() -> bool:
@@ -254,19 +288,25 @@ def split_records(content: bytes | memoryview) -> Iterator[tuple[bytes, bytes]]:
             raise DamagedRecord("not a WARC record")
         start = head_end + len(BLANK_LINE)
         end = start + int(length[1])
-        while len(pending) < end + len(BLANK_LINE):
-            if not read_more():
-                raise DamagedRecord("truncated file")
-        if not pending.startswith(BLANK_LINE, end):
+        while len(pending) < end + len(BLANK_LINE) and read_more():
+            pass
+        closing = pending[end : end + len(BLANK_LINE)]
+        if not BLANK_LINE.startswith(closing):
             raise DamagedRecord("wrong content length")
-        yield bytes(pending[:head_end]), bytes(pending[start:end])
+        if len(pending) >= end:
+            yield bytes(pending[:head_end]), bytes(pending[start:end])
+        if closing != BLANK_LINE:
+            raise DamagedRecord("truncated file")
         del pending[: end + len(BLANK_LINE)]
 
 
-def _inflated(content: bytes | memoryview) -> Iterator[bytes]:
+def _inflated(content: Iterable[bytes | memoryview]) -> Iterator[bytes]:
     """The bytes of a plain or gzipped file, in pieces that are never empty."""
-    pieces = (content[start : start + INFLATE_BYTES] for start in range(0, len(content), INFLATE_BYTES))
-    if bytes(content[:2]) != GZIP_MAGIC:
+    pieces = (part[start : start + INFLATE_BYTES] for part in content for start in range(0, len(part), INFLATE_BYTES))
+    if (first := next(pieces, None)) is None:
+        return
+    pieces = chain([first], pieces)
+    if bytes(first[:2]) != GZIP_MAGIC:
         yield from pieces
         return
     member = None
@@ -373,8 +413,23 @@ def _base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[memoryview]:
-    return (memoryview(content.as_buffer()) for batch in batches for content in batch["content"])
+def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[bytes | memoryview]]]:
+    """Each ``file`` among the rows of ``_pieces``, with a stream of its parts."""
+
+    def runs() -> Iterator[tuple[int, pa.Scalar]]:
+        for batch in batches:
+            file = batch["file"].to_numpy()
+            starts = np.flatnonzero(np.diff(file, prepend=~file[:1]))
+            pieces = pa.ListArray.from_arrays([*starts, len(file)], batch["piece"].cast(pa.binary()))
+            yield from zip(file[starts], pc.binary_join(pieces, PIECE_END))
+
+    def parts(own_runs: Iterable[tuple[int, pa.Scalar]]) -> Iterator[bytes | memoryview]:
+        for number, (_, run) in enumerate(own_runs):
+            if number:
+                yield PIECE_END
+            yield memoryview(run.as_buffer())
+
+    return ((file, parts(own_runs)) for file, own_runs in groupby(runs(), itemgetter(0)))
 
 
 def _mapped(table: DataFrame, rows_of: Callable[[Iterator], Iterator[tuple]], schema: pa.Schema) -> DataFrame:

@@ -14,7 +14,7 @@ from kinrate.llm.queries import archived_pages
 from kinrate.llm.tables import SCHEMAS
 from kinrate.llm.warc import DamagedRecord, WarcSettings
 from tests.llm.corpus import odd_texts, write_corpus
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, frame_of, session_with
 
 TRICKY = "\r\n\r\nWARC/1.1\r\nWARC-Segment-Number: 2\r\nContent-Length: 0\r\n\r\n0\r\n\r\n\x00é"
 BLOCK = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n5;x=y\r\nhello\r\nA\r\n, archive!\r\n0\r\nEnd: 1\r\n\r\n"
@@ -102,6 +102,27 @@ def test_a_damaged_file_gives_its_sound_records_and_one_error(spark, tmp_path):
     assert_same_rows(found, [("sound", None)] * len(damaged) + [(None, error) for error in damaged])
 
 
+def test_a_gzipped_archive_is_streamed_with_every_byte_intact(spark, tmp_path):
+    rng = random.Random(2)
+    blocks = [rng.randbytes(3000) for _ in range(100)] + [b"", b"\r", b"\r\r\n\r", b"\xef\xbb\xbf"]
+    for number in range(2):
+        members = (gzip.compress(record(block, "WARC-Type: resource")) for block in blocks[number::2])
+        (tmp_path / f"{number}.warc.gz").write_bytes(b"".join(members))
+    in_small_batches = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert warc._pieces(spark, str(tmp_path)).agg(F.max(F.length("piece"))).first()[0] < 3000
+    found = warc.read_warc(in_small_batches, str(tmp_path)).select("payload", "error")
+    assert_same_rows(found, [(block, None) for block in blocks])
+
+
+def test_a_streamed_archive_reports_damage_wherever_it_begins(spark, tmp_path):
+    sound = gzip.compress(record(b"plain", "WARC-Record-ID: sound"))
+    garbage = b"\x1f\x8b garbage, not a member"
+    for number, content in enumerate([b"", sound, sound + garbage, sound + sound[:40], garbage]):
+        (tmp_path / f"{number}.warc.gz").write_bytes(content)
+    found = warc.read_warc(spark, str(tmp_path)).select("record_id", "error")
+    assert_same_rows(found, [("sound", None)] * 3 + [(None, "truncated file")] * 3)
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nhello\r\n", b"5\r\nhell\r\n0\r\n\r\n", b"-5\r\nhello\r\n0\r\n\r\n"])
 def test_bad_framing_is_refused(body):
     with pytest.raises(DamagedRecord):
