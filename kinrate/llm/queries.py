@@ -95,7 +95,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list how each page was stored."""
     archives = scratch_path(spark, "archives")
     warc.write_warc(read_table(spark, sf_dir, "pages"), archives)
-    index = warc.resolve_revisits(warc.read_warc(spark, archives))
+    index = warc.resolve_revisits(warc.read_warc(spark, archives, salvage=False))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "error")
 
 

@@ -18,6 +18,7 @@ import uuid
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -45,6 +46,7 @@ GZIP_MAGIC = b"\x1f\x8b"
 GZIP_WINDOW = 16 + zlib.MAX_WBITS
 INFLATE_BYTES = 1 << 13
 ROW_OVERHEAD = 256
+RENAMES_AT_ONCE = 32
 MAX_MEMBER_BYTES = (1 << 24) - 1
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
@@ -127,27 +129,25 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
     writer = members.select(F.col("member").cast("string")).write.option("maxRecordsPerFile", settings.records_per_file)
     writer.text(path, compression="none", lineSep="\0")
     discard(originals)
-    for name in files.list_names(pages.sparkSession, path):
-        if name.endswith(".txt"):
-            files.move(pages.sparkSession, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+    _name_as_archives(pages.sparkSession, path)
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, salvage: bool = True) -> DataFrame:
     """One row for each logical record in the plain or gzipped archives under ``path``, with the columns of ``RECORD``.
 
     ``payload`` is the HTTP body without its transfer framing, or else the whole block, and
     ``payload_digest`` its base32 SHA-1. A revisit has no payload and the digest that it states. A record
     that is there several times comes back as often.
 
-    Damage raises nothing. A record with a missing or conflicting segment, a wrong total length, bad
-    framing or a wrong digest has an ``error`` and no payload; so has one extra row for a file that
-    cannot be read to its end.
+    A record with a missing or conflicting segment, a wrong total length, bad framing or a wrong digest
+    has an ``error`` and no payload; so has one extra row for a file that cannot be read to its end.
 
-    Files named ``*.gz`` are streamed, so they may have any size; one that inflates to nothing or stops
-    being readable, for whatever reason, counts as truncated. Any other file is held whole by its task and
-    must be under 2 GB.
+    Files named ``*.gz`` are streamed, so they may have any size. Any other file is held whole by its task
+    and must be under 2 GB. With ``salvage``, a stream that breaks off gives the records up to there and
+    counts as truncated, even if the cause was a passing fault of the store. Without it the task fails and
+    Spark tries it again, which is the choice for archives that are known to be sound.
     """
-    archives = _pieces(spark, path)
+    archives = _pieces(spark, path, salvage)
 
     def whole_records(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for _, content in _contents(batches):
@@ -201,6 +201,16 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return index.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
+def _name_as_archives(spark: SparkSession, path: str) -> None:
+    """Give the text writer's files their true ending, many at a time because a remote store is slow to answer."""
+
+    def rename(name: str) -> None:
+        files.move(spark, f"{path}/{name}", f"{path}/{name.removesuffix('.txt')}.warc.gz")
+
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as pool:
+        list(pool.map(rename, [name for name in files.list_names(spark, path) if name.endswith(".txt")]))
+
+
 def _stored_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.load(path, "binaryFile", recursiveFileLookup=True)
 
@@ -209,11 +219,11 @@ def _file() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file")
 
 
-def _pieces(spark: SparkSession, path: str) -> DataFrame:
+def _pieces(spark: SparkSession, path: str, salvage: bool = True) -> DataFrame:
     """Each ``file`` as consecutive rows of one partition, whose ``piece``s joined by ``PIECE_END`` are its content."""
     is_gzipped = F.col("_metadata.file_name").endswith(".gz")
     whole = _stored_files(spark, path).where(~is_gzipped).select(_file(), F.col("content").alias("piece"))
-    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=True, lineSep=PIECE_END.decode())
+    reader = spark.read.options(recursiveFileLookup=True, ignoreCorruptFiles=salvage, lineSep=PIECE_END.decode())
     return whole.union(reader.text(path).where(is_gzipped).select(_file(), F.col("value").cast("binary")))
 
 

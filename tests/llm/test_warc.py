@@ -123,6 +123,16 @@ def test_a_streamed_archive_reports_damage_wherever_it_begins(spark, tmp_path):
     assert_same_rows(found, [("sound", None)] * 3 + [(None, "truncated file")] * 3)
 
 
+def test_without_salvage_a_broken_stream_fails_and_a_second_try_reads_it_whole(spark, tmp_path):
+    sound = gzip.compress(record(b"plain", "WARC-Record-ID: sound"))
+    (tmp_path / "0.warc.gz").write_bytes(sound + bytes(reversed(sound)))
+    found = warc.read_warc(spark, str(tmp_path), salvage=False).select("record_id", "error")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        found.count()
+    (tmp_path / "0.warc.gz").write_bytes(sound * 2)
+    assert_same_rows(found, [("sound", None)] * 2)
+
+
 @pytest.mark.parametrize("body", [b"", b"5\r\nhello\r\n", b"5\r\nhell\r\n0\r\n\r\n", b"-5\r\nhello\r\n0\r\n\r\n"])
 def test_bad_framing_is_refused(body):
     with pytest.raises(DamagedRecord):
