@@ -82,9 +82,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % N_FOLDS).eqNullSafe(HELD_OUT_FOLD)
     labels = read_table(spark, sf_dir, "labels").where(~held_out)
-    model = toxicity.fit_toxicity(docs, labels)
-    scored = materialize(toxicity.score_toxicity(docs, model).select("doc_id", "lang", "score"))
-    flagged = toxicity.flag_toxic(scored, materialize(toxicity.calibrate_thresholds(scored, labels)))
+    sample = toxicity.training_sample(docs, labels)
+    scored = materialize(toxicity.score_toxicity(docs, sample.fit()).select("doc_id", "lang", "score"))
+    flagged = toxicity.flag_toxic(scored, materialize(toxicity.calibrate_thresholds(sample.as_unseen(scored), labels)))
     predicted = (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int")
     return flagged.select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"

@@ -8,6 +8,8 @@ gather in a passage, where one such word alone would mean little.
 
 The network is fitted on a bounded sample of the labelled rows and then scores every document on the
 executors. Thresholds are calibrated for each language on all labelled rows; the language never enters a score.
+A network is too sure of the texts that it was trained on, so these enter the calibration with scores from
+networks that were trained without them.
 """
 
 from __future__ import annotations
@@ -17,8 +19,10 @@ import string
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,6 +49,7 @@ class ToxicitySettings:
 
     It takes ``steps`` batches, or fewer if they would go through a small sample over ``max_passes`` times.
     There are ``filters_per_width`` narrow filters for each of ``widths``, and a wide one for each of ``wide_widths``.
+    Calibration trains one more network for each of ``calibration_folds``.
     """
 
     sample_rows: int = 4000
@@ -59,6 +64,7 @@ class ToxicitySettings:
     rate: float = 0.01
     embedding_rate: float = 0.3
     min_texts: int = 3
+    calibration_folds: int = 2
     seed: int = 0
 
 
@@ -218,13 +224,53 @@ def usable_labels(labels: DataFrame) -> DataFrame:
     return usable.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
 
 
+@dataclass(frozen=True)
+class TrainingSample:
+    """Labelled texts, and the ``odds_shift`` that leads from their shares of the labels back to the true ones."""
+
+    doc_ids: pa.ChunkedArray
+    texts: list[bytes]
+    labels: np.ndarray
+    odds_shift: float
+    settings: ToxicitySettings
+
+    def fit(self) -> TextConvolution:
+        """Train on all texts. Without any, every text gets the same low score."""
+        return self._fit_on(np.ones(len(self.texts), bool))
+
+    def out_of_fold_scores(self) -> np.ndarray:
+        """Each text's score by a network that has seen neither it nor an exact copy of it."""
+        folds = np.array([zlib.crc32(text) % self.settings.calibration_folds for text in self.texts])
+        scores = np.zeros(len(self.texts))
+        for fold in np.unique(folds):
+            model = self._fit_on(folds != fold)
+            scores[folds == fold] = [model.score(text) for text in compress(self.texts, folds == fold)]
+        return scores
+
+    def as_unseen(self, scored: DataFrame) -> DataFrame:
+        """``scored`` with the ``out_of_fold_scores`` as the ``score`` of this sample's documents."""
+        unseen = unused_name(scored, "unseen_score")
+        scores = pa.table({"doc_id": self.doc_ids, unseen: self.out_of_fold_scores()})
+        joined = lookup(scored, F.broadcast(scored.sparkSession.createDataFrame(scores)), "doc_id")
+        return joined.withColumn("score", F.coalesce(unseen, "score")).drop(unseen)
+
+    def _fit_on(self, chosen: np.ndarray) -> TextConvolution:
+        model = fit_convolution(list(compress(self.texts, chosen)), self.labels[chosen], self.settings)
+        model.output_bias[0] += self.odds_shift
+        return model
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
 ) -> TextConvolution:
-    """Train on a sample of each label, then shift the odds back to the labels' true shares.
+    """Train on the ``training_sample``. Without labelled texts, every text gets the same low score."""
+    return training_sample(docs, labels, settings).fit()
 
-    Without labelled texts, every text gets the same low score.
-    """
+
+def training_sample(
+    docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
+) -> TrainingSample:
+    """Whole texts of each label within the bounds of the settings, one per ``doc_id``, under any partitioning alike."""
     labels, counts = materialize_observed(
         usable_labels(labels), **{str(label): F.count_if(F.col("toxic") == label) for label in (0, 1)}
     )
@@ -243,10 +289,9 @@ def fit_toxicity(
 
     sample = sample.sort_by("doc_id")
     sampled = sample["toxic"].to_numpy()
-    model = fit_convolution([text.as_py() for text in sample["text"]], sampled, settings)
     clean_share, toxic_share = (((sampled == label).sum() + 1) / (counts[str(label)] + 1) for label in (0, 1))
-    model.output_bias[0] += math.log(clean_share / toxic_share)
-    return model
+    texts = sample["text"].to_pylist()
+    return TrainingSample(sample["doc_id"], texts, sampled, math.log(clean_share / toxic_share), settings)
 
 
 def score_toxicity(docs: DataFrame, model: TextConvolution) -> DataFrame:
@@ -262,7 +307,7 @@ def calibrate_thresholds(scored: DataFrame, labels: DataFrame, min_toxic: int =
     """Each ``lang`` with the ``threshold``, in thousandths, that gives the best F1 on all its labelled rows.
 
     Of equally good thresholds the one nearest to the default is taken. A language with fewer than
-    ``min_toxic`` toxic rows is left out.
+    ``min_toxic`` toxic rows is left out. Scores of training texts should come from ``TrainingSample.as_unseen``.
     """
     labelled = lookup(scored.select("doc_id", "lang", "score"), usable_labels(labels), "doc_id", "inner")
     histogram = labelled.groupBy("lang", F.floor(F.col("score") * THRESHOLD_STEPS).alias("step")).agg(

@@ -99,6 +99,22 @@ def test_the_training_sample_keeps_its_bounds(spark, insults):
         assert 1800 < sum(map(len, fit.call_args.args[0])) <= 2000
 
 
+def test_memorized_labels_do_not_reach_the_calibration(spark):
+    rng = random.Random(6)
+    texts = [" ".join(f"w{rng.randrange(600)}" for _ in range(12)) for _ in range(200)]
+    coin_flips = [(n, rng.randrange(2)) for n in range(200)]
+    docs = docs_of(spark, list(enumerate([*texts, texts[0]])))
+    sample = toxicity.training_sample(docs, frame_of(spark, coin_flips, "doc_id long, toxic int"))
+    scored = toxicity.score_toxicity(docs, sample.fit()).select("doc_id", "score")
+    seen, unseen = dict(scored.collect()), dict(sample.as_unseen(scored).collect())
+
+    def accuracy(scores):
+        return np.mean([(scores[n] > 0.5) == label for n, label in coin_flips])
+
+    assert accuracy(seen) > 0.9 and accuracy(unseen) < 0.65
+    assert unseen.keys() == seen.keys() and unseen[200] == seen[200]
+
+
 def test_each_language_gets_the_threshold_with_its_best_f1(spark):
     rng = random.Random(4)
     groups = [("en", 0.2, 300), ("de", 0.6, 300), ("rare", 0.6, 10), (None, 0.6, 300)]
