@@ -8,7 +8,8 @@ probable parts and ranks their rows by the exact score.
 How many parts that takes depends on the data, so it is measured: a sample of the queries is searched
 by brute force against all rows, and the fewest probes that reach the wanted recall are used.
 
-Both searches run in tiles of a bounded number of rows and queries, however large a part is.
+Indexing and measuring only scan the vectors. The search shuffles them once, into tiles of a bounded
+number of rows and queries, however large a part is.
 """
 
 from __future__ import annotations
@@ -24,7 +25,8 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from kinrate.llm.learning import SoftmaxNetwork, bounded_sample
-from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed, scratch_scope
+from kinrate.operators.joins import lookup
+from kinrate.runtime.scratch import discard, materialize, materialize_counted
 from kinrate.runtime.settings import full_width
 
 QUERIES_AT_ONCE = 256
@@ -59,11 +61,15 @@ class Router:
     dimensions: int
     n_parts: int
 
+    def ranked_parts(self, vectors: pa.Array) -> np.ndarray:
+        """All parts for each vector, the most probable first."""
+        chances = self.network.probabilities(_directions(_matrix(vectors, self.dimensions)))
+        return np.argsort(-chances, axis=1, kind="stable").astype(np.int32)
+
     def best_parts(self, vector: str, count: int) -> Column:
         def rank_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for vectors in batches:
-                chances = self.network.probabilities(_directions(_matrix(vectors, self.dimensions)))
-                parts = np.argsort(-chances, axis=1, kind="stable")[:, :count].astype(np.int32)
+                parts = self.ranked_parts(vectors)[:, :count]
                 yield pa.ListArray.from_arrays(np.arange(len(parts) + 1) * parts.shape[1], parts.ravel())
 
         # Marked as nondeterministic only to keep the planner from running it again for a derived filter.
@@ -86,10 +92,9 @@ class NeighborIndex:
         reach the target recall are measured first. A query whose parts hold fewer than ``k`` candidates
         goes on to the next parts until they do.
         """
-        queries, n_queries = materialize_counted(usable_vectors(queries))
+        queries = materialize(usable_vectors(queries))
         if probes is None:
-            sample = bounded_sample(queries, self.settings.recall_queries, "vec_id", n_rows=n_queries)
-            curve = self.recall_curve(sample, k)
+            curve = self.recall_curve(queries, k)
             probes = next(n for n, recall in enumerate(curve, 1) if recall >= self.settings.target_recall)
         sizes = _part_sizes(self.rows)
         smallest_first = np.sort([sizes.get(part, 0) for part in range(self.router.n_parts)])
@@ -104,21 +109,30 @@ class NeighborIndex:
         return self._best_matches(queries, self.rows.withColumn("part", F.lit(0)), k)
 
     def recall_curve(self, queries: DataFrame, k: int) -> list[float]:
-        """The share of the queries' true ``k`` nearest that 1, 2, ... and all probes would find."""
-        n_parts = self.router.n_parts
-        with scratch_scope(queries.sparkSession):
-            parts = self.router.best_parts("embedding", n_parts)
-            queries = materialize(usable_vectors(queries).withColumn("parts", parts))
-            found_at = dict(
-                self.exact_search(queries, k)
-                .join(self.rows.select("vec_id", "part"), "vec_id")
-                .join(queries.select(F.col("vec_id").alias("query_id"), "parts"), "query_id")
-                .groupBy(F.array_position("parts", F.col("part")))
-                .count()
-                .collect()
-            )
-        found = np.cumsum([found_at.get(probe, 0) for probe in range(1, n_parts + 1)])
-        return (found / found[-1]).tolist() if found[-1] else [1.0] * n_parts
+        """The share of the queries' true ``k`` nearest that 1, 2, ... and all probes would find.
+
+        At most ``recall_queries`` of them are sent to every task and compared with the rows where those lie.
+        Only the parts of their ``k`` nearest come back.
+        """
+        sample = bounded_sample(usable_vectors(queries), self.settings.recall_queries, "vec_id")
+        sample = sample.toDF("id", "vector").toArrow().sort_by("id")
+        n_parts, dimensions, tile_rows = self.router.n_parts, self.router.dimensions, self.settings.tile_rows
+
+        def search_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for rows in pa.table(batch).to_batches(tile_rows):
+                    matches = _search_tile(sample, pa.table(rows), dimensions, k)
+                    parts = rows["part"].take(pc.index_in(matches["vec_id"], rows["id"]))
+                    yield from matches.append_column("part", parts).to_batches()
+
+        matches = self.rows.toDF("id", "vector", "part").mapInArrow(search_rows, f"{MATCH}, part int")
+        nearest = _ranked(matches, k).select("query_id", "part").toArrow()
+        if not len(nearest):
+            return [1.0] * n_parts
+        probe_of_part = self.router.ranked_parts(sample["vector"].combine_chunks()).argsort(axis=1)
+        askers = pc.index_in(nearest["query_id"], sample["id"]).to_numpy()
+        found_at = np.bincount(probe_of_part[askers, nearest["part"].to_numpy()], minlength=n_parts)
+        return (np.cumsum(found_at) / len(nearest)).tolist()
 
     def _best_matches(self, queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
         """Rank, for each query, the rows that share a ``part`` with it."""
@@ -130,30 +144,34 @@ class NeighborIndex:
             .cogroup(_tiled(rows, "row_block", row_blocks, "query_block", query_blocks))
             .applyInArrow(lambda asked, held: _search_tile(asked, held, dimensions, k), MATCH)
         )
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        return _ranked(matches, k).select("query_id", "rank", "vec_id", "score")
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
     """One ``embedding`` per ``vec_id``: the greatest of its usable ones, so repeated rows count once.
 
     Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite
-    component. Other columns are ignored.
+    component. Other columns are ignored. The ids are counted first, so that only the vectors of those
+    that repeat have to be grouped.
     """
+    vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding").dropna(subset=["vec_id"])
     is_finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda x: x != 0))
-    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
+    usable = vectors.where(is_finite & F.exists("embedding", lambda x: x != 0))
+    repeated, n_repeated = materialize_counted(vectors.groupBy("vec_id").count().where(F.col("count") > 1))
+    if not n_repeated:
+        discard(repeated)
+        return usable
+    single, several = (lookup(usable, repeated, "vec_id", how) for how in ("left_anti", "left_semi"))
+    return single.union(several.groupBy("vec_id").agg(F.max("embedding")))
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> NeighborIndex:
     """Index all ``usable_vectors``. Short vectors are padded with zeros, and an empty index finds nothing."""
-    usable, figures = materialize_observed(
-        usable_vectors(vectors), n_rows=F.count("*"), dimensions=F.max(F.size("embedding"))
-    )
-    sample = bounded_sample(usable, settings.sample_size, "vec_id", n_rows=figures["n_rows"]).toArrow()
-    router = fit_router(_matrix(sample["embedding"].combine_chunks(), figures["dimensions"] or 1), settings)
+    usable = usable_vectors(vectors)
+    n_rows, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
+    sample = bounded_sample(usable, settings.sample_size, "vec_id", n_rows=n_rows).toArrow()
+    router = fit_router(_matrix(sample["embedding"].combine_chunks(), dimensions or 1), settings)
     rows = materialize(usable.withColumn("part", router.best_parts("embedding", 1)[0]))
-    discard(usable)
     return NeighborIndex(rows, router, settings)
 
 
@@ -268,6 +286,12 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return (matrix / np.sqrt(np.maximum((matrix * matrix).mean(axis=1, keepdims=True), tiny))).astype(np.float32)
 
 
+def _ranked(matches: DataFrame, k: int) -> DataFrame:
+    """The ``k`` best matches of each query, with their ``rank``."""
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def _part_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("part").count().collect())
 

@@ -77,6 +77,25 @@ def test_a_crowd_of_copies_is_tiled_and_ties_go_to_the_smaller_id(cramped):
     assert_same_rows(index.search(rows.where("vec_id % 10 = 0"), 6), plain_nearest(vectors, range(0, 240, 10), 6))
 
 
+def test_the_measured_recall_is_that_of_a_search_with_as_many_probes(cramped):
+    vectors = dict(enumerate(np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)))
+    index = build_index(frame(cramped, vectors).repartition(3), IndexSettings(n_parts=6, tile_rows=50))
+    queries = frame(cramped, vectors).where("vec_id % 10 = 0")
+    expected = plain_nearest(vectors, range(0, 400, 10), 5)
+    assert_same_rows(index.exact_search(queries, 5), expected)
+    curve = index.recall_curve(queries, 5)
+    for probes in (1, 3):
+        found = {row[::2] for row in index.search(queries, 5, probes).collect()}
+        assert curve[probes - 1] == len(found & {row[::2] for row in expected}) / len(expected)
+    assert curve[0] < curve[2] <= curve[-1] == 1
+
+
+def test_a_repeated_id_keeps_its_greatest_usable_vector(cramped):
+    rows = [(1, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [math.inf, 0.0]), (2, [0.5]), (3, None), (3, [0.0]), (None, [1.0])]
+    usable = neighbors.usable_vectors(frame_of(cramped, rows, SCHEMAS["embeddings"]))
+    assert dict(usable.collect()) == {1: [2.0, 0.0], 2: [0.5]} and usable.count() == 2
+
+
 def test_unusable_vectors_take_no_part(spark, tmp_path):
     usable = [(0, [1.0, 2.0]), (0, [1.0, 2.0]), (1, [3.0, 0.0]), (2, [-1.0, -1.0]), (3, [3.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
