@@ -12,11 +12,11 @@ class AudienceStore:
     """One sketch of distinct raters per business in ``table``."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, "business_id string, sketch binary", ["business_id"])
+        self.table = StoredTable(spark, path, "business_id string, sketch binary", ["business_id"], "business_id")
 
     def add(self, ratings: DataFrame) -> None:
         """Merge the raters of these rows into their businesses' sketches. Adding a rater again changes nothing."""
-        stored = self.table.matching(ratings.select("business_id").distinct())
+        stored = self.table.matching(ratings)
         self.table.upsert(merge_sketches(stored, sketch_audiences(ratings)))
 
     def estimates(self) -> DataFrame:

@@ -25,7 +25,7 @@ class SignatureStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, minhash: MinHash | None = None) -> None:
-        self.table = StoredTable(spark, f"{path}/signatures", SIGNATURES_SCHEMA, ["business_id"])
+        self.table = StoredTable(spark, f"{path}/signatures", SIGNATURES_SCHEMA, ["business_id"], "business_id")
         settings = StoredTable(spark, f"{path}/settings", SETTINGS_SCHEMA)
         if settings.is_new():
             self.minhash = minhash or MinHash()
@@ -44,8 +44,7 @@ class SignatureStore:
         if self.table.is_new():
             merged = changed = materialize(added)
         else:
-            businesses = ratings.select("business_id").distinct()
-            stored = self.table.matching(businesses).withColumnRenamed("signature", "stored")
+            stored = self.table.matching(ratings).withColumnRenamed("signature", "stored")
             signature = merge_signatures(F.col("signature"), F.coalesce("stored", "signature"))
             merged = materialize(added.join(stored, "business_id", "left").withColumn("signature", signature))
             changed = merged.where(~F.col("signature").eqNullSafe(F.col("stored")))

@@ -7,35 +7,45 @@ from pyspark.sql import functions as F
 
 from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join
 from kinrate.operators.set_join import THRESHOLD, Likeness, search_family
-from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences, parity
+from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences, both_ways, parity
 from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.runtime.settings import group_limit
 from kinrate.sources.stored import StoredTable
 
 LINK = ("owner", "member")
-PAIRS_SCHEMA = "business_id_1 string, business_id_2 string, similarity double"
+ENDS = ("owner", "neighbor")
+LINKS_SCHEMA = "owner string, member string"
+SIZES_SCHEMA = "owner string, size bigint, parity bigint"
+NEIGHBORS_SCHEMA = "owner string, neighbor string, similarity double"
 
 
 class SimilarPairStore:
-    """Every pair of businesses at or above a threshold in ``pairs``, and who rated what in ``links``.
+    """Every pair of businesses at or above a threshold, both ways, in ``neighbors``, and who rated what in ``links``.
 
-    Pairs are committed before links. A job that stops between the two finds the same new links
-    when it is run again, and so completes the same change. ``sizes`` holds each business's size and
-    parity; it follows the links, and has the version of those that it reflects.
+    Pairs are committed before links. A job that stops between the two finds the same new links when it is run
+    again, and so completes the same change. The links are spread by rater. ``raters`` holds them once more,
+    spread by business, and ``sizes`` each business's size and parity. Those two follow the links, and have the
+    version of those that they reflect.
     """
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = THRESHOLD) -> None:
         self.spark = spark
         self.likeness = Likeness(threshold)
-        self.links = StoredTable(spark, f"{path}/links", "owner string, member string")
-        self.sizes = StoredTable(spark, f"{path}/sizes", "owner string, size bigint, parity bigint", ["owner"])
-        self.pairs = StoredTable(spark, f"{path}/pairs", PAIRS_SCHEMA, BUSINESS_PAIR)
+        self.links = StoredTable(spark, f"{path}/links", LINKS_SCHEMA, spread_by="member")
+        self.raters = StoredTable(spark, f"{path}/raters", LINKS_SCHEMA, spread_by="owner")
+        self.sizes = StoredTable(spark, f"{path}/sizes", SIZES_SCHEMA, ["owner"], spread_by="owner")
+        self.neighbors = StoredTable(spark, f"{path}/neighbors", NEIGHBORS_SCHEMA, ENDS, spread_by="owner")
+
+    def pairs(self) -> DataFrame:
+        """Each pair once, with ``business_id_1 < business_id_2`` and its ``similarity``."""
+        return self.neighbors.read().where("owner < neighbor").toDF(*BUSINESS_PAIR, "similarity")
 
     def rebuild(self, ratings: DataFrame, version: int | None = None) -> None:
         """Start over from a history."""
         family = SetFamily.build(audiences(ratings))
-        self.pairs.replace(as_business_pairs(search_family(family, self.likeness), "similarity"), version)
+        self.neighbors.replace(both_ways(search_family(family, self.likeness)), version)
         self.links.replace(family.shards.select("owner", F.explode("members").alias("member")), version)
+        self._follow_links()
 
     def add(self, ratings: DataFrame, version: int | None = None) -> None:
         """Take in more ratings, and insert, update and delete the pairs that they affect."""
@@ -47,49 +57,53 @@ class SimilarPairStore:
         The report has ``old_similarity`` and ``new_similarity``, also where one is under the
         threshold, and the ``outcome``: ``added``, ``removed`` or ``kept``.
         """
-        old_pairs, old_links = self.pairs.read().toDF(*OWNERS, "old_similarity"), self.links.read()
-        searched = self._add(ratings)
-        both = materialize(old_pairs.join(self.pairs.read().toDF(*OWNERS, "new_similarity"), list(OWNERS), "full"))
+        old_pairs = self.pairs().toDF(*OWNERS, "old_similarity")
+        change = self._add(ratings)
+        both = materialize(old_pairs.join(self.pairs().toDF(*OWNERS, "new_similarity"), list(OWNERS), "full"))
         report = both.dropna().withColumn("outcome", F.lit("kept"))
-        if searched is not None:
+        if change is not None:
+            old_links, searched = change
             added, removed = (both.where(F.isnull(missing)) for missing in ("old_similarity", "new_similarity"))
-            added = _measured(added, _family_of(old_links, _owners_of(added)), "old_similarity")
+            old_links = lookup(old_links, materialize(_owners_of(added).distinct()), "owner", "left_semi")
+            added = _measured(added, SetFamily.build(old_links), "old_similarity")
             removed = _measured(removed, searched, "new_similarity")
             for outcome, pairs in (("added", added), ("removed", removed)):
                 report = report.unionByName(pairs.withColumn("outcome", F.lit(outcome)))
         return as_business_pairs(report, "old_similarity", "new_similarity", "outcome")
 
-    def _add(self, ratings: DataFrame, version: int | None = None) -> SetFamily | None:
-        """Commit the change and return the sets that were searched; None if no link is new.
+    def _add(self, ratings: DataFrame, version: int | None = None) -> tuple[DataFrame, SetFamily] | None:
+        """Commit the change. Returns the links that were fetched and the sets that were searched, if any link is new.
 
         A pair can newly qualify only by gaining a common rater, and can change only if one of its
         businesses gained a rater. So only the sets of the stored pairs of those businesses are fetched,
-        and of the pairs that gained a common rater and that sizes and parities do not rule out. The
-        stored links are scanned twice, and shuffled only if the batch is too large to broadcast.
+        and of the pairs that gained a common rater and that sizes and parities do not rule out. Of
+        each stored table only the parts that hold these raters or businesses are read.
         """
         delivered = materialize(audiences(ratings).distinct())
-        known = materialize(lookup(self.links.read(), delivered.select("member").distinct(), "member", "left_semi"))
+        known = materialize(self.links.matching(delivered, ["member"]))
         new_links, n_new = materialize_counted(delivered.join(known, list(LINK), "left_anti"))
         if not n_new:
             return None
-        stale = materialize(_involving(self.pairs.read().toDF(*OWNERS, "stored"), new_links))
+        self._follow_links()
+        stored = self.neighbors.matching(new_links, ["owner"]).select(F.least(*ENDS), F.greatest(*ENDS), "similarity")
+        stale = materialize(stored.toDF(*OWNERS, "stored").distinct())
         owners = self._contenders(known.unionByName(new_links), new_links).union(_owners_of(stale))
-        family = _family_of(self.links.read().unionByName(new_links), owners)
-        fresh = materialize(_involving(search_family(family, self.likeness), new_links))
+        owners = materialize(owners.distinct())
+        fetched = materialize(self.raters.matching(owners, ["owner"]))
+        family = SetFamily.build(fetched.unionByName(lookup(new_links, owners, "owner", "left_semi")))
+        fresh = materialize(involving(search_family(family, self.likeness), new_links))
         changed = fresh.join(stale, list(OWNERS), "left").where(~F.col("similarity").eqNullSafe(F.col("stored")))
         gone = stale.join(fresh, list(OWNERS), "left_anti")
-        self.pairs.upsert(as_business_pairs(changed, "similarity"), version, delete=as_business_pairs(gone))
+        self.neighbors.upsert(both_ways(changed), version, delete=both_ways(gone))
         self.links.append(new_links, version)
-        return family
+        return fetched, family
 
     def _contenders(self, histories: DataFrame, new_links: DataFrame) -> DataFrame:
         """The owners of the pairs that the new links may have made similar, given their members' ``histories``.
 
         A member with more new links than the group limit is not paired out: all of its owners contend.
         """
-        self._catch_up_sizes()
-        stored = self.sizes.matching(materialize(histories.select("owner").distinct()))
-        sizes = materialize(_combined(stored, _sizes_of(new_links)))
+        sizes = materialize(_combined(self.sizes.matching(histories), _sizes_of(new_links)))
         busy = new_links.groupBy("member").count().where(F.col("count") > group_limit(self.spark))
         sides = lookup(new_links, busy, "member", "left_anti"), histories
         new, old = (lookup(side, sizes, "owner", "inner") for side in sides)
@@ -97,15 +111,22 @@ class SimilarPairStore:
         possible = gained.where((F.col("owner_1") != F.col("owner_2")) & self.likeness.is_possible())
         return _owners_of(possible).union(lookup(histories, busy, "member", "left_semi").select("owner"))
 
+    def _follow_links(self) -> None:
+        concurrently(self.spark, self._catch_up_raters, self._catch_up_sizes)
+
+    def _catch_up_raters(self) -> None:
+        version, added = self.links.version(), self.links.appended_since(self.raters.version())
+        if added is None:
+            self.raters.replace(self.links.read(), version)
+        else:
+            self.raters.append(added, version)
+
     def _catch_up_sizes(self) -> None:
-        version, reflected = self.links.version(), self.sizes.version()
-        if reflected == version:
-            return
-        added = self.links.appended_since(reflected)
+        version, added = self.links.version(), self.links.appended_since(self.sizes.version())
         if added is None:
             self.sizes.replace(_sizes_of(self.links.read()), version)
-        else:
-            self.sizes.upsert(_combined(self.sizes.matching(_sizes_of(added)), _sizes_of(added)), version)
+        elif self.sizes.version() < version:
+            self.sizes.upsert(_combined(self.sizes.matching(added), _sizes_of(added)), version)
 
 
 def _sizes_of(links: DataFrame) -> DataFrame:
@@ -127,11 +148,7 @@ def _owners_of(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.explode(F.array(*OWNERS)).alias("owner"))
 
 
-def _family_of(links: DataFrame, owners: DataFrame) -> SetFamily:
-    return SetFamily.build(lookup(links, materialize(owners.distinct()), "owner", "left_semi"))
-
-
-def _involving(pairs: DataFrame, links: DataFrame) -> DataFrame:
+def involving(pairs: DataFrame, links: DataFrame) -> DataFrame:
     """The pairs of which at least one owner occurs in ``links``."""
     flagged = pairs
     for owner in OWNERS:

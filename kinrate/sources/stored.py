@@ -3,22 +3,30 @@
 A commit writes a new folder and then creates one empty marker file that names it. Readers see
 only marked folders, so a writer that stops midway leaves the table as it was. An upsert writes just
 the changed rows; reading overlays them on the older ones. A table has one writer at a time.
+
+A table that is *spread* by a column partitions its large commits by that column's hash, so that a
+lookup of a few values reads a few of the parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import latest
 from kinrate.runtime import files
+from kinrate.runtime.scratch import discard, materialize_counted, materialize_observed
+from kinrate.runtime.settings import shard_size
 
 MAX_SEGMENTS = 16
 BASE_TO_CHANGES = 4
+MAX_PARTS = 1 << 14
 
 
 class _Segment(NamedTuple):
@@ -32,12 +40,23 @@ class _Segment(NamedTuple):
     def marker(self) -> str:
         return f"{self.first:010d}.{self.last:010d}.{self.folder}"
 
+    @property
+    def n_parts(self) -> int:
+        """A spread commit has the number of its parts in its name: ``data-64-<random>``."""
+        _, *count, _ = self.folder.split("-")
+        return int(count[0]) if count else 1
+
 
 def _segments(spark: SparkSession, path: str) -> list[_Segment]:
     markers = (name.split(".") for name in files.list_names(spark, f"{path}/_commits"))
     return [_Segment(int(first), int(last), folder) for first, last, folder in markers]
 
 
+def _n_parts(spark: SparkSession, n_rows: int) -> int:
+    """A power of two near a quarter of the square root, so that the parts grow in number as they do in size."""
+    return min(1 << (math.isqrt(n_rows) // 4).bit_length(), MAX_PARTS) if n_rows > shard_size(spark) else 1
+
+
 def _shortest_chain(segments: Sequence[_Segment]) -> list[_Segment]:
     """The fewest segments that add up to the table, oldest first."""
     chain: list[_Segment] = []
@@ -54,11 +73,14 @@ class StoredTable:
     version already, which is what lets a stream repeat a batch without harm.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = ()) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, key: Sequence[str] = (), spread_by: str | None = None
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = StructType.fromDDL(schema)
         self.key = list(key)
+        self.spread_by = spread_by
         self._stored_schema = f"{schema}, _version bigint, _deleted boolean"
         self._written: dict[_Segment, tuple[files.OwnPath, files.OwnPath]] = {}
 
@@ -72,23 +94,31 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The rows as of now. The DataFrame does not see later commits."""
-        return self._overlay(self._chain()).where(~F.col("_deleted")).select(*self.schema.names)
+        return self._visible(self._overlay(self._chain()))
 
     def matching(self, rows: DataFrame, on: Sequence[str] = ()) -> DataFrame:
         """The stored rows that share the table's key, or the columns ``on``, with some of ``rows``.
 
-        Joining to these instead of the whole table spares a small batch a shuffle of the table.
+        Joining to these instead of the whole table spares a small batch a shuffle of the table. If the
+        table is spread by one of the columns, only the parts that can hold a match are read.
         """
-        keys = list(on) or self.key
-        return self.read().join(rows.select(*keys), keys, "left_semi")
+        keys, chain = list(on) or self.key, self._chain()
+        wanted, parts = rows.select(*keys).distinct(), None
+        finest = max((segment.n_parts for segment in chain), default=1)
+        if self.spread_by in keys and finest > 1:
+            wanted, figures = materialize_observed(wanted, parts=F.collect_set(self._part(finest)))
+            parts = figures["parts"]
+        return lookup(self._visible(self._overlay(chain, parts)), wanted, keys, "left_semi")
+
+    def written_since(self, version: int) -> DataFrame:
+        """The rows of a table without a key that were committed after ``version``."""
+        newer = self._scan([segment for segment in self._chain() if segment.last > version])
+        return self._visible(newer.where(F.col("_version") > version))
 
     def appended_since(self, version: int) -> DataFrame | None:
         """The rows appended after ``version``; None if the table has been written anew since then."""
-        base, *later = self._chain()
-        if base.last > version:
-            return None
-        newer = self._scan([segment for segment in later if segment.last > version])
-        return newer.where(F.col("_version") > version).select(*self.schema.names)
+        is_rewritten = any(base.last > version for base in self._chain()[:1])
+        return None if is_rewritten else self.written_since(version)
 
     def greatest(self, column: str) -> int | None:
         """The greatest value of a column that rises with every append, from the newest rows alone."""
@@ -99,9 +129,9 @@ class StoredTable:
         """Make ``rows`` the whole content of the table."""
         self._commit(self._conform(rows), version, replaces=True)
 
-    def clear(self) -> None:
+    def clear(self, version: int | None = None) -> None:
         """Commit a version without rows."""
-        self.replace(self._scan([]))
+        self.replace(self._scan([]), version)
 
     def append(self, rows: DataFrame, version: int | None = None) -> None:
         """Add ``rows`` to a table without a key."""
@@ -119,6 +149,20 @@ class StoredTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._commit(changes, version)
 
+    def purge(self) -> None:
+        """Remove the superseded commits that this object wrote. Those of other runs are ``superseded_paths``."""
+        chain = self._chain()
+        for segment in [segment for segment in self._written if segment not in chain]:
+            for path in self._written.pop(segment):
+                path.remove()
+
+    def _visible(self, stored: DataFrame) -> DataFrame:
+        return stored.where(~F.col("_deleted")).select(*self.schema.names)
+
+    def _part(self, n_parts: int) -> Column:
+        value = F.col(self.spread_by).cast(self.schema[self.spread_by].dataType)
+        return F.pmod(F.xxhash64(value), F.lit(n_parts)).cast("int")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         return rows.select(*columns, F.lit(False).alias("_deleted"))
@@ -126,17 +170,24 @@ class StoredTable:
     def _chain(self) -> list[_Segment]:
         return _shortest_chain(_segments(self.spark, self.path))
 
-    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
-        folders = [f"{self.path}/{segment.folder}" for segment in segments]
-        scan = self.spark.read.schema(self._stored_schema).parquet(*folders)
-        return scan if folders else scan.where(F.lit(False))
-
-    def _overlay(self, chain: Sequence[_Segment]) -> DataFrame:
+    def _scan(self, segments: Sequence[_Segment], parts: Collection[int] | None = None) -> DataFrame:
+        """The rows of the segments, or at least those of the given ``parts`` of the finest one."""
+        folders = [f"{self.path}/{segment.folder}" for segment in segments if segment.n_parts == 1]
+        rows = self.spark.read.schema(self._stored_schema).parquet(*folders).where(F.lit(bool(folders)))
+        for segment in (segment for segment in segments if segment.n_parts > 1):
+            spread = self.spark.read.schema(f"{self._stored_schema}, part int").parquet(f"{self.path}/{segment.folder}")
+            if parts is not None:
+                numbers = sorted({part % segment.n_parts for part in parts})
+                spread = spread.where(f"part IN ({', '.join(map(str, numbers))})" if numbers else "false")
+            rows = rows.union(spread.drop("part"))
+        return rows
+
+    def _overlay(self, chain: Sequence[_Segment], parts: Collection[int] | None = None) -> DataFrame:
         """Each key's last row, tombstones included. The oldest and largest segment is only filtered."""
         if not self.key or len(chain) < 2:
-            return self._scan(chain)
-        changes = self._scan(chain[1:])
-        kept = self._scan(chain[:1]).join(changes.select(*self.key), self.key, "left_anti")
+            return self._scan(chain, parts)
+        changes = self._scan(chain[1:], parts)
+        kept = self._scan(chain[:1], parts).join(changes.select(*self.key), self.key, "left_anti")
         return kept.unionByName(changes if len(chain) == 2 else latest(changes, self.key, "_version"))
 
     def _commit(self, rows: DataFrame, version: int | None, replaces: bool = False) -> None:
@@ -150,8 +201,17 @@ class StoredTable:
             self._compact(chain)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> None:
-        folder = files.OwnPath.fresh(self.spark, self.path, "data")
-        rows.write.parquet(folder.path)
+        rows, n_rows = materialize_counted(rows) if self.spread_by else (rows, 0)
+        n_parts = _n_parts(self.spark, n_rows)
+        folder = files.OwnPath.fresh(self.spark, self.path, "data" if n_parts == 1 else f"data-{n_parts}")
+        if n_parts == 1:
+            rows.write.parquet(folder.path)
+        else:
+            # Rebalancing lets several tasks write the part of a hot key.
+            by_part = rows.withColumn("part", self._part(n_parts)).hint("rebalance", "part")
+            by_part.sortWithinPartitions("part", self.spread_by).write.partitionBy("part").parquet(folder.path)
+        if self.spread_by:
+            discard(rows)
         segment = _Segment(first, last, folder.name)
         self._written[segment] = (files.OwnPath.touch(self.spark, f"{self.path}/_commits/{segment.marker}"), folder)
 
@@ -161,9 +221,7 @@ class StoredTable:
         Segments that this object wrote and that an earlier compaction superseded are removed now,
         which gives readers of older versions a whole cycle to finish.
         """
-        for segment in [segment for segment in self._written if segment not in chain]:
-            for path in self._written.pop(segment):
-                path.remove()
+        self.purge()
         base, *changes = (files.size_in_bytes(self.spark, f"{self.path}/{segment.folder}") for segment in chain)
         if sum(changes) * BASE_TO_CHANGES >= base:
             self._write(self._overlay(chain).where(~F.col("_deleted")), 0, chain[-1].last)

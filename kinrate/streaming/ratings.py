@@ -43,10 +43,11 @@ class LatestRatings(StreamJob):
 class _RunningMeans(StreamJob):
     """Counts and sums the stars of each distinct event under the key that ``key_schema`` declares."""
 
-    def __init__(self, spark: SparkSession, path: str, **key_schema: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, spread_by: str, **key_schema: str) -> None:
         super().__init__(spark, path)
         keys = ", ".join(f"{name} {data_type}" for name, data_type in key_schema.items())
-        self.totals = StoredTable(spark, f"{path}/totals", f"{keys}, n_ratings bigint, total double", list(key_schema))
+        schema = f"{keys}, n_ratings bigint, total double"
+        self.totals = StoredTable(spark, f"{path}/totals", schema, list(key_schema), spread_by)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.where(is_usable()).dropDuplicates(["event_id"])
@@ -65,7 +66,7 @@ class RatingMeans(_RunningMeans):
     """Keeps the mean rating of every user and business, the cold-start fallbacks."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, side="string", entity_id="string")
+        super().__init__(spark, path, "entity_id", side="string", entity_id="string")
 
     def seed(self, ratings: DataFrame) -> None:
         """Start from the totals of a history. Does nothing once the stream has state."""
@@ -83,7 +84,7 @@ class DailyRatings(_RunningMeans):
     """
 
     def __init__(self, spark: SparkSession, path: str, max_delay_hours: int = MAX_DELAY_HOURS) -> None:
-        super().__init__(spark, path, business_id="string", rated_day="date")
+        super().__init__(spark, path, "business_id", business_id="string", rated_day="date")
         self.max_delay_hours = max_delay_hours
         self.set_aside = StoredTable(spark, f"{path}/set_aside", f"{SCHEMAS['rating_feed']}, reason string")
 

@@ -49,4 +49,4 @@ class SimilarBusinesses(StreamJob):
         self.store.add(batch, version)
 
     def result(self) -> DataFrame:
-        return self.store.pairs.read()
+        return self.store.pairs()

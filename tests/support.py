@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import math
+import os
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Executor, Future
 from contextlib import contextmanager
+from functools import reduce
 from itertools import combinations
 from unittest.mock import patch
+from urllib.parse import urlparse
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from kinrate.sources.stored import StoredTable
 from kinrate.sources.tables import SCHEMAS
@@ -70,6 +74,26 @@ def stopping_at(table: StoredTable) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recording_scans() -> Iterator[list[DataFrame]]:
+    """Gather the scans of stored tables that the block makes."""
+    scans, scan = [], StoredTable._scan
+
+    def recorded(table: StoredTable, *arguments: object) -> DataFrame:
+        rows = scan(table, *arguments)
+        scans.append(rows)
+        return rows
+
+    with patch.object(StoredTable, "_scan", recorded):
+        yield scans
+
+
+def bytes_read(scans: Iterable[DataFrame]) -> int:
+    """The size of the files that these scans open, each as often as it is scanned."""
+    names = reduce(DataFrame.union, (scan.select(F.input_file_name()).distinct() for scan in scans))
+    return sum(os.path.getsize(urlparse(name).path) for (name,) in names.collect())
+
+
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     session = spark.newSession()
     for key, value in settings.items():

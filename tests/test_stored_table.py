@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinrate.sources import stored
 from kinrate.sources.stored import StoredTable, superseded_paths
-from tests.support import assert_same_rows, frame_of
+from tests.support import assert_same_rows, bytes_read, frame_of, recording_scans
 
 SCHEMA = "key bigint, value string"
 
@@ -74,3 +74,16 @@ def test_what_earlier_runs_left_behind_is_listed(spark, table, tmp_path, monkeyp
     assert len(listed) == 2 * 3 + 1
     with pytest.raises(FileNotFoundError):
         superseded_paths(spark, str(tmp_path / "data-stopped"))
+
+
+def test_a_lookup_reads_only_its_parts_of_commits_of_any_size(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), SCHEMA, ["key"], spread_by="key")
+    table.replace(spark.range(20_000).selectExpr("id AS key", "'first' AS value"))
+    table.upsert(spark.range(2, 5000).selectExpr("id AS key", "'second' AS value"), delete=rows(spark, (1, None)))
+    table.upsert(rows(spark, (3, "third")), delete=rows(spark, (4, None)))
+    assert sorted(len(list(folder.glob("part=*"))) for folder in tmp_path.glob("data-*")) == [0, 32, 64]
+    with recording_scans() as scans:
+        found = table.matching(frame_of(spark, [(key,) for key in (0, 0, 1, 2, 3, 4, None)], "key int"))
+    assert_same_rows(found, [(0, "first"), (2, "second"), (3, "third")])
+    assert bytes_read(scans) < 0.15 * sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert table.matching(rows(spark)).isEmpty() and table.read().count() == 20_000 - 2
