@@ -2,73 +2,122 @@
 
 from __future__ import annotations
 
-import pyarrow as pa
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR
 from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import number_rows
-from kinrate.runtime.scratch import materialize, scratch_scope
+from kinrate.runtime.scratch import materialize, materialize_alone, materialize_observed
 from kinrate.sources.csv_lines import read_pairs, read_ratings
-from kinrate.sources.lines import HEADER, OK, ORIGIN, ORIGIN_SCHEMA, Files, accepted, list_files, rejected
+from kinrate.sources.lines import HEADER, OK, ORIGIN, ORIGIN_SCHEMA, Files, accepted, rejected, stat_files
+from kinrate.sources.manifest import GROWN, REPLACED, REPLAYED, UNTOUCHED, ChangedFileError, FileManifest
 from kinrate.sources.stored import StoredTable
 
 QUARANTINE_SCHEMA = f"{ORIGIN_SCHEMA}, reason string, line string"
 PAIR_SCHEMA = "user_id string, business_id string"
 
+EDITION = ("source", "edition")
+LOAD_REPORT = (*EDITION, "n_lines", "outcome")
+
+
+@dataclass(frozen=True)
+class LoadPolicy:
+    """What to make of rating files at known paths.
+
+    With ``refuse_changed``, a file that has grown or been replaced fails the load before anything is written.
+    With ``open_all``, files are compared by content even if their size and modification time are as they were.
+    """
+
+    refuse_changed: bool = False
+    open_all: bool = False
+
 
 class RatingArchive:
     """All rating files loaded so far. Each of their lines is in ``ratings``, ``quarantine`` or ``headers``.
 
-    A file is known by its path and is loaded once. Each load numbers its ratings on from the greatest
-    stored ``seq``, so that they count as newer.
+    A line is known by its file's path and ``edition`` (see ``sources.manifest``) and its number there, and
+    is loaded once. Each load numbers its ratings on from the greatest stored ``seq``, so they count as newer.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         schema = f"seq bigint, {PAIR_SCHEMA}, stars double, {ORIGIN_SCHEMA}"
-        self.ratings = StoredTable(spark, f"{path}/ratings", schema)
-        self.quarantine = StoredTable(spark, f"{path}/quarantine", QUARANTINE_SCHEMA)
-        self.headers = StoredTable(spark, f"{path}/headers", ORIGIN_SCHEMA)
+        self.ratings = StoredTable(spark, f"{path}/ratings", f"{schema}, edition int")
+        self.quarantine = StoredTable(spark, f"{path}/quarantine", f"{QUARANTINE_SCHEMA}, edition int")
+        self.headers = StoredTable(spark, f"{path}/headers", f"{ORIGIN_SCHEMA}, edition int")
+        self.manifest = FileManifest(spark, f"{path}/manifest")
 
     def seed(self, ratings: DataFrame) -> None:
         """Start from a typed history, whose rows name no file. Does nothing once the archive has ratings."""
         if self.ratings.is_new():
-            self.ratings.append(ratings.withColumns(dict.fromkeys(ORIGIN, F.lit(None))))
+            self.ratings.append(ratings.withColumns(dict.fromkeys((*ORIGIN, "edition"), F.lit(None))))
 
-    def load(self, files: Files) -> None:
-        """Add the files that are new, without opening the others.
+    def load(self, files: Files, policy: LoadPolicy = LoadPolicy()) -> DataFrame:
+        """Add the lines that are new, and report each file's ``edition``, ``n_lines`` and ``outcome``.
 
-        Headers are committed last, so a file with a stored header is complete. Each table skips the
-        files that it has, so a rerun completes a stopped load.
+        A ``new`` or ``replaced`` file is added whole, and a ``grown`` one from where it ended before. A
+        ``replayed`` file adds only what a stopped load left out, and an ``untouched`` one is not opened.
         """
-        names = pa.array(list_files(self.spark, files) if isinstance(files, str) else files, pa.string())
-        unknown = self.spark.createDataFrame(pa.table({"source": names})).join(self.headers.read(), "source", "anti")
-        if new_files := [row.source for row in unknown.collect()]:
-            with scratch_scope(self.spark):
-                for table, rows in self._sort_out(read_ratings(self.spark, new_files)):
-                    table.append(lookup(rows, materialize(table.read().select("source").distinct()), "source", "anti"))
+
+        def load_and_report() -> DataFrame:
+            listing = materialize(self.manifest.recognize(stat_files(self.spark, files)))
+            must_open = F.isnull("edition") | F.lit(policy.open_all)
+            report = listing.where(~must_open).withColumn("outcome", F.lit(UNTOUCHED)).select(*LOAD_REPORT)
+            if names := sorted(row.source for row in listing.where(must_open).select("source").collect()):
+                contents = self._add(read_ratings(self.spark, names), policy)
+                self.manifest.stamp(contents, listing)
+                report = report.union(contents.select(*LOAD_REPORT))
+            return report
+
+        return materialize_alone(self.spark, load_and_report)
 
     def add_batch(self, parsed: DataFrame, version: int) -> None:
         """Add the parsed lines of whole files as the given version, unless that version is in already."""
-        for table, rows in self._sort_out(parsed):
-            table.append(rows, version)
+        self._add(parsed, LoadPolicy(), version)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line with its ``status``, and its values if that is ``ok``."""
-        loaded = self.ratings.read().select(*ORIGIN, F.lit(OK).alias("status"), *PAIR, "stars")
-        set_aside = self.quarantine.read().select(*ORIGIN, F.col("reason").alias("status"))
+        place = (*ORIGIN, "edition")
+        loaded = self.ratings.read().select(*place, F.lit(OK).alias("status"), *PAIR, "stars")
+        set_aside = self.quarantine.read().select(*place, F.col("reason").alias("status"))
         headers = self.headers.read().withColumn("status", F.lit(HEADER))
         return loaded.unionByName(set_aside.union(headers), allowMissingColumns=True)
 
-    def _sort_out(self, parsed: DataFrame) -> list[tuple[StoredTable, DataFrame]]:
+    def without_superseded(self, rows: DataFrame) -> DataFrame:
+        """Rows of the archive, less those of files that were replaced later: for sources that send corrections."""
+        last = self.manifest.last_editions().withColumnRenamed("edition", "last_edition")
+        return lookup(rows, last, "source").where("edition <=> last_edition").drop("last_edition")
+
+    def _add(self, parsed: DataFrame, policy: LoadPolicy, version: int | None = None) -> DataFrame:
+        """Record the files' contents, give every table the lines that it lacks, and return those contents."""
+        is_changed = F.col("outcome").isin(GROWN, REPLACED)
+        contents, found = materialize_observed(
+            self.manifest.identify(parsed),
+            n_begun=F.count_if(F.col("outcome").isin(GROWN, REPLAYED)),
+            n_changed=F.count_if(is_changed),
+            example=F.min(F.when(is_changed, F.col("source"))),
+        )
+        if policy.refuse_changed and found["n_changed"]:
+            raise ChangedFileError(f"{found['n_changed']} of the files have changed, such as {found['example']}")
+        self.manifest.record(contents, version)
         last_seq = self.ratings.greatest("seq") or 0
-        return [
+        for table, rows in (
             (self.quarantine, rejected(parsed)),
             (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + last_seq)),
             (self.headers, parsed.where(F.col("status") == HEADER)),
-        ]
+        ):
+            rows = lookup(rows, contents.select(*EDITION), "source")
+            table.append(_lacking_in(table, rows, contents) if found["n_begun"] else rows, version)
+        return contents
+
+
+def _lacking_in(table: StoredTable, rows: DataFrame, editions: DataFrame) -> DataFrame:
+    """The rows that come after the table's last line of their edition."""
+    stored = table.matching(editions, EDITION).groupBy(*EDITION).agg(F.max("line_no").alias("last_stored"))
+    return lookup(rows, materialize(stored), EDITION).where(F.col("line_no") > F.zeroifnull("last_stored"))
 
 
 def summarize_files(outcomes: DataFrame, file_column: str = "source") -> DataFrame:

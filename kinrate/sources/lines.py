@@ -21,6 +21,7 @@ from kinrate.sources.tables import FILES_PER_BATCH, file_stream
 
 ORIGIN = ("source", "line_no")
 ORIGIN_SCHEMA = "source string, line_no bigint"
+STAMP = ("n_bytes", "modified_at")
 
 OK = "ok"
 HEADER = "header"
@@ -55,14 +56,25 @@ def files_without(spark: SparkSession, path: str, other_path: str) -> Files:
     return path if remaining == own else sorted(remaining)
 
 
+def _as_globs(files: Files) -> list[str]:
+    if isinstance(files, str):
+        return [files]
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(name)) for name in files]
+
+
 def scan_files(spark: SparkSession, files: Files) -> DataFrame:
     """The text of the files, for ``number_lines``."""
-    if isinstance(files, str):
-        return _scan(spark.read, files)
-    scan = _scan(spark.read, [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", unquote(name)) for name in files])
+    scan = _scan(spark.read, _as_globs(files))
     return scan if files else scan.where(F.lit(False))
 
 
+def stat_files(spark: SparkSession, files: Files) -> DataFrame:
+    """The ``source`` and ``STAMP`` of each file that is not empty, without opening any."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_as_globs(files))
+    fields = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
+    return listing.select(*fields).toDF("source", *STAMP).where(F.lit(bool(files)) & (F.col("n_bytes") > 0))
+
+
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the files that appear in a folder, each whole in one batch, for ``number_lines``."""
     return _scan(file_stream(spark, files_per_batch), folder)
@@ -72,7 +84,8 @@ def number_lines(scan: DataFrame, spark: SparkSession) -> DataFrame:
     """Number the lines of a text scan, parsed or not, without sorting them.
 
     Returns the file's path as ``source``, ``line_no`` from 1 within the file, ``seq`` from 1 over all
-    files in path order, whether the line ``equals_first`` of its file, and the scan's other columns.
+    files in path order, whether the line ``equals_first`` of its file, and the scan's other columns,
+    among them a ``digest`` of the line's text.
     """
     # Slots are consecutive within a split, and the written copy pins them for both passes below.
     in_split = {"task": F.spark_partition_id(), "split_key": F.xxhash64("source", "split")}
@@ -97,13 +110,13 @@ def number_lines(scan: DataFrame, spark: SparkSession) -> DataFrame:
         (F.col("slot") + F.col("to_line_no")).alias("line_no"),
         (F.col("slot") + F.col("to_seq")).alias("seq"),
         (F.col("digest") == F.col("first_digest")).alias("equals_first"),
-        *scan.drop("source", "split", "digest").columns,
+        *scan.drop("source", "split").columns,
     )
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
     """The parsed lines that can be used, without their text."""
-    return parsed.where(F.col("status") == OK).drop("status", "line")
+    return parsed.where(F.col("status") == OK).drop("status", "line", "digest")
 
 
 def rejected(parsed: DataFrame) -> DataFrame:

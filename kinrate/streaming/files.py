@@ -12,7 +12,8 @@ from kinrate.streaming.job import StreamJob
 class RatingFileLoader(StreamJob):
     """Adds each file of a ``lines.stream_files`` stream to a ``RatingArchive`` exactly once.
 
-    Files must appear whole, by being moved into the folder once they are written.
+    Files must appear whole and under new names, by being moved into the folder once they are written: Spark
+    never looks at a known path again. Where names recur, call ``RatingArchive.load`` instead.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:

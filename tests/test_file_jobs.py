@@ -11,8 +11,9 @@ from kinrate.jobs import loading
 from kinrate.jobs.loading import RatingArchive, RequestBatch
 from kinrate.jobs.retraining import TrainingStore, retrain_on_delivery
 from kinrate.jobs.upserts import ProfileStore
-from kinrate.models.trees import TreeModel
+from kinrate.models.trees import TreeModel, TreeSettings
 from kinrate.sources.json_lines import BUSINESSES, USERS
+from kinrate.sources.manifest import ChangedFileError
 from kinrate.sources.tables import read_tables
 from tests.made_up import write_tables
 from tests.support import assert_same_rows, stopping_at
@@ -125,6 +126,18 @@ def test_a_delivery_is_added_once_and_counts_as_newest(spark, delivery, tmp_path
     assert [row[0] for row in read_report(tmp_path / "out", "user_id,business_id,prediction")] == ["u3", "new"]
 
 
+def test_a_second_delivery_in_the_same_folder_is_learned_from_or_refused(spark, delivery, tmp_path):
+    retrain = ("retrain", tmp_path / "store", delivery, delivery / "requests.csv", tmp_path / "out", "--n-trees", 1)
+    store = TrainingStore(spark, str(tmp_path / "store"))
+    store.history.load(str(delivery / "ratings_*"))
+    write_lines(delivery / "ratings_2.csv", ["who,what,rating", "u1,D,5", "u2,D,5"])
+    with pytest.raises(ChangedFileError, match="ratings_2.csv"):
+        run(*retrain, "--refuse-changed")
+    assert store.users.profiles.is_new() and not (tmp_path / "out").exists()
+    answers = retrain_on_delivery(store, *map(str, retrain[2:5]), TreeSettings(n_trees=1))
+    assert answers.where("user_id = 'new'").first().cf_score == (2 + 4 + 5 + 5) / 4
+
+
 def test_a_reload_opens_no_known_file(spark, delivery, tmp_path):
     archive = RatingArchive(spark, str(tmp_path / "archive"))
     archive.load(str(delivery / "ratings_1.csv"))
@@ -150,7 +163,7 @@ def test_rating_files_load_once_even_after_a_stop(spark, delivery, tmp_path):
         run("load-ratings", delivery / files, tmp_path / "archive")
     loaded = archive.ratings.read().orderBy("seq").collect()
     assert [row.stars for row in loaded] == [1, 2, 4, 5, 3, 4] and len({row.seq for row in loaded}) == 6
-    rejected = archive.quarantine.read().drop("source")
+    rejected = archive.quarantine.read().drop("source", "edition")
     assert_same_rows(rejected, [(6, "too_few_fields", "broken"), (7, "bad_stars", "u2,C,five")])
 
 
