@@ -15,11 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.weights import in_billionths
-from kinrate.models import prolific
+from kinrate.models.prolific import ProlificAskers, find_askers
 from kinrate.models.weighting import Weighting
 from kinrate.operators import correlation
-from kinrate.operators.joins import lookup, suffixed, tiled_join, triangle_join
-from kinrate.operators.matrix import CELL, Matrix, rating_matrix
+from kinrate.operators.joins import has_hot_key, lookup, suffixed, tiled_join, triangle_join
+from kinrate.operators.matrix import CELL, HistoryMatrix, Matrix, rating_matrix
 from kinrate.operators.ranking import rank_in_groups, top_per_group
 from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, both_ways, in_owner_order
 from kinrate.runtime.scratch import materialize
@@ -37,19 +37,17 @@ def _strongest_first() -> list[Column]:
 
 def _asked_cells(located: DataFrame) -> DataFrame:
     """The distinct requested pairs whose user and business both have ratings."""
-    return located.dropna(subset=list(CELL)).select(*CELL, "size", "reach", "owner_mean").distinct()
+    return located.dropna(subset=list(CELL)).select("user_id", *CELL, "size", "reach", "owner_mean").distinct()
 
 
 def _scores(neighbors: DataFrame) -> DataFrame:
     return neighbors.groupBy(*CELL).agg(F.count("*").alias("n_neighbors"), _weighted_mean().alias("score"))
 
 
-def _answer(
-    requests: DataFrame, located: DataFrame, scores: DataFrame, business_mean: str, user_mean: str
-) -> DataFrame:
+def _answer(requests: DataFrame, scored: DataFrame, business_mean: str, user_mean: str) -> DataFrame:
     rules = {"neighbors": "score", "business_mean": business_mean, "user_mean": user_mean}
     bases = (F.when(F.col(column).isNotNull(), basis) for basis, column in rules.items())
-    return lookup(located, scores, CELL).select(
+    return scored.select(
         *requests.columns,
         F.coalesce("n_neighbors", F.lit(0)).alias("n_neighbors"),
         F.coalesce(*bases, F.lit("none")).alias("basis"),
@@ -61,51 +59,43 @@ def _answer(
 class ItemNeighborhood:
     """Item-based prediction: the user's own ratings, weighted by each business's tie to the requested one.
 
-    Weights are computed when requests need them, once per pair of businesses.
+    Weights are computed when requests need them, once per pair of businesses. With ``light_sums``, the stored
+    sums over the light users, the matrix needs only the histories of those who ask and of the heavy users.
     """
 
-    matrix: Matrix
+    matrix: HistoryMatrix
     weighting: Weighting = Weighting.CORRELATION
     light_sums: DataFrame | None = None
 
     @classmethod
-    def fit(
-        cls, ratings: DataFrame, weighting: Weighting = Weighting.CORRELATION, order: str | Column = "seq"
-    ) -> ItemNeighborhood:
-        """Index the usable ratings. Of a pair's ratings, the one with the greatest ``order`` is current."""
-        return cls(rating_matrix(ratings, "business_id", order), weighting)
+    def fit(cls, ratings: DataFrame, weighting: Weighting = Weighting.CORRELATION) -> ItemNeighborhood:
+        """Index the usable ratings. Of a pair's ratings, the one with the greatest ``seq`` is current."""
+        return cls(HistoryMatrix.build(ratings), weighting)
 
     def for_serving(self) -> ItemNeighborhood:
         """Store the sums behind the weights once, so that each of many small batches only looks them up."""
-        sums = correlation.light_pair_sums(self.matrix, self._counts())
+        sums = correlation.light_pair_sums(self.matrix, _counted(self.weighting))
         return replace(self, light_sums=materialize(sums))
 
     def predict(self, requests: DataFrame, top_k: int | None = None) -> DataFrame:
         """Predict each request from all its neighbors, or only from the ``top_k`` strongest."""
-        located = materialize(self.matrix.locate(requests))
-        asked = _asked_cells(located)
-        if top_k is not None:
-            scores = _scores(self._strongest(asked, top_k))
-        elif (askers := prolific.find_askers(self.matrix, asked)) is None:
-            scores = _scores(self._neighbors(asked))
-        else:
-            theirs, others = (lookup(asked, askers, "member", how) for how in ("left_semi", "left_anti"))
-            scores = _scores(self._neighbors(others)).unionByName(prolific.score(self.matrix, theirs, self.weighting))
-        return _answer(requests, located, scores, business_mean="owner_mean", user_mean="member_mean")
+        batch = _Batch(self, requests)
+        scores = batch.scores() if top_k is None else _scores(batch.strongest(top_k))
+        return _answer(requests, batch.attach(scores), business_mean="owner_mean", user_mean="member_mean")
 
     def predict_at_cutoffs(self, requests: DataFrame, cutoffs: Sequence[int]) -> DataFrame:
         """Each request once per cutoff ``k``, with its ``prediction`` and whether neighbors were cut.
 
         The neighbors are weighed and ranked once for all cutoffs.
         """
-        located = materialize(self.matrix.locate(requests))
-        ranked = self._strongest(_asked_cells(located), max(cutoffs) + 1)
+        batch = _Batch(self, requests)
+        ranked = batch.strongest(max(cutoffs) + 1)
         scores = ranked.groupBy(*CELL).agg(
             F.max("rank").alias("last_rank"),
             F.array(*(_weighted_mean(F.col("rank") <= k) for k in cutoffs)).alias("scores"),
         )
         return (
-            lookup(located, scores, CELL)
+            batch.attach(scores)
             .select("*", F.posexplode(F.lit(list(cutoffs))).alias("position", "k"))
             .select(
                 *requests.columns,
@@ -117,9 +107,9 @@ class ItemNeighborhood:
 
     def explain(self, requests: DataFrame) -> DataFrame:
         """Each request once per neighbor: ``neighbor_id``, ``neighbor_rank``, ``weight``, ``neighbor_stars``."""
-        located = materialize(self.matrix.locate(requests))
-        ranked = rank_in_groups(self._neighbors(_asked_cells(located)), CELL, _strongest_first())
-        explained = tiled_join(located.select(*requests.columns, *CELL), suffixed(ranked, "_2", CELL), CELL)
+        batch = _Batch(self, requests)
+        ranked = rank_in_groups(batch.neighbors(batch.asked), CELL, _strongest_first())
+        explained = tiled_join(batch.located.select(*requests.columns, *CELL), suffixed(ranked, "_2", CELL), CELL)
         return self.matrix.owners.decode(explained, neighbor_id="neighbor_2").select(
             *requests.columns,
             "neighbor_id",
@@ -128,8 +118,8 @@ class ItemNeighborhood:
             F.col("stars_2").alias("neighbor_stars"),
         )
 
-    def export_weights(self, path: str) -> DataFrame:
-        """Store ``n_common`` and ``weight`` for every two businesses with a co-rating, and read them back.
+    def weights(self) -> DataFrame:
+        """``n_common`` and ``weight`` for every two businesses with a co-rating.
 
         Symmetric weights come once, with ``business_id_1 < business_id_2``. Under the one-star rule
         the first business is the requested one and the second its neighbor. The table grows with
@@ -137,54 +127,89 @@ class ItemNeighborhood:
         """
         if self.weighting is Weighting.JACCARD:
             raise ValueError("only correlation weights are exported; see overlap.nearest_neighbors for overlaps")
-        sums = correlation.all_pair_sums(self.matrix, self._counts())
+        sums = correlation.all_pair_sums(self.matrix, _counted(self.weighting), self.light_sums)
         weights = sums.withColumn("weight", correlation.weight())
         weights = self.matrix.owners.decode(weights, business_id_1="owner_1", business_id_2="owner_2")
-        return publish(weights.select(*BUSINESS_PAIR, "n_common", "weight"), path)
-
-    def _counts(self) -> Column:
-        """The co-ratings to sum: from one business to another, one way only if the weight is symmetric."""
-        first, second = map(F.col, OWNERS)
-        is_pair = first < second if self.weighting.is_symmetric else first != second
-        return is_pair & self.weighting.counts(F.col("stars_2"))
+        return weights.select(*BUSINESS_PAIR, "n_common", "weight")
 
-    def _strongest(self, asked: DataFrame, k: int) -> DataFrame:
-        """The ``k`` first of each asked cell's ``_neighbors``, with their ``rank``."""
-        askers = None if self.weighting is Weighting.JACCARD else prolific.find_askers(self.matrix, asked)
-        if askers is None:
-            offered = self._neighbors(asked)
-        else:
-            theirs, others = (lookup(asked, askers, "member", how) for how in ("left_semi", "left_anti"))
-            offered = self._neighbors(others).unionByName(prolific.contenders(self.matrix, theirs, self.weighting, k))
+    def export_weights(self, path: str) -> DataFrame:
+        """Store the ``weights`` and read them back."""
+        return publish(self.weights(), path)
+
+
+def _counted(weighting: Weighting) -> Column:
+    """The co-ratings to sum: from one business to another, one way only if the weight is symmetric."""
+    first, second = map(F.col, OWNERS)
+    is_pair = first < second if weighting.is_symmetric else first != second
+    return is_pair & weighting.counts(F.col("stars_2"))
+
+
+class _Batch:
+    """The requests put to an item-based model: all of them ``located``, and their distinct ``asked`` cells."""
+
+    def __init__(self, model: ItemNeighborhood, requests: DataFrame) -> None:
+        self.matrix, self.weighting, self.light_sums = model.matrix, model.weighting, model.light_sums
+        self.has_hot_asker = has_hot_key(requests, "user_id")
+        self.located = self.matrix.place(requests, self.has_hot_asker)
+        self.asked = _asked_cells(self.located)
+
+    def attach(self, scores: DataFrame) -> DataFrame:
+        """Every request with the columns that ``scores`` has for its cell."""
+        # Requests with an unknown id share a null code, so they are sent where their user's id hashes.
+        rows = self.located.withColumn("member", F.coalesce("member", -1 - F.abs(F.hash("user_id").cast("long"))))
+        return lookup(rows, scores, CELL, may_be_hot=self.has_hot_asker)
+
+    def scores(self) -> DataFrame:
+        """``n_neighbors`` and ``score`` of every asked cell that has a neighbor."""
+        others, prolific = self._split()
+        scores = _scores(self.neighbors(others))
+        return scores.unionByName(prolific.scores()) if prolific else scores
+
+    def strongest(self, k: int) -> DataFrame:
+        """The ``k`` first of each asked cell's ``neighbors``, with their ``rank``."""
+        others, prolific = self._split()
+        offered = self.neighbors(others)
+        if prolific:
+            offered = offered.unionByName(prolific.contenders(k))
         return top_per_group(offered, CELL, _strongest_first(), k)
 
-    def _candidates(self, asked: DataFrame) -> DataFrame:
-        """Each asked cell with every business of its user, and the pair under which ``_counts`` sums the two."""
-        cells = self.matrix.cells
-        if self.light_sums is not None:
-            cells = lookup(cells, asked.select("member").distinct(), "member", "left_semi")
-        history = cells.selectExpr("member", "stars", "owner neighbor", "size neighbor_size", "mean neighbor_mean")
-        if self.matrix.members.has_heavy:
-            candidates = tiled_join(asked, history, "member")
-        else:
-            candidates = lookup(asked, history, "member", "inner")
-        pairs = candidates.selectExpr("*", "owner owner_1", "size size_1", "neighbor owner_2", "neighbor_size size_2")
-        if self.weighting.is_symmetric:
-            return pairs.select(*candidates.columns, *in_owner_order("owner", "size"))
-        return pairs
-
-    def _neighbors(self, asked: DataFrame) -> DataFrame:
-        """For each asked cell, every ``neighbor`` in the user's history with a positive ``weight``."""
+    def neighbors(self, asked: DataFrame) -> DataFrame:
+        """For each of these asked cells, every ``neighbor`` in the user's history with a positive ``weight``."""
         candidates = self._candidates(asked)
-        sums = correlation.wanted_pair_sums(self.matrix, candidates, self._counts(), self.light_sums)
+        sums = correlation.wanted_pair_sums(self.matrix, candidates, _counted(self.weighting), self.light_sums)
+        sums = sums.withColumn("correlation", correlation.weight())
         of_other = self.weighting.weight(F.isnotnull("n_common"), F.col("n_common"), F.col("correlation"))
         weight = F.when(F.col("neighbor") == F.col("owner"), 1.0).otherwise(of_other)
+        # A pair is a candidate at most once for each rater of either business.
         return (
-            lookup(candidates, sums.withColumn("correlation", correlation.weight()), OWNERS)
+            lookup(candidates, sums, OWNERS, may_be_hot=self.matrix.owners.has_hot)
             .select(*CELL, "neighbor", "stars", weight.alias("weight"))
             .where(F.col("weight").isNotNull())
         )
 
+    def _split(self) -> tuple[DataFrame, ProlificAskers | None]:
+        """The cells to pair with their users' histories, and those of the askers for whom that is too much."""
+        askers = find_askers(self.matrix, self.asked)
+        if askers is None:
+            return self.asked, None
+        theirs, others = (lookup(self.asked, askers, "member", how) for how in ("left_semi", "left_anti"))
+        return others, ProlificAskers(self.matrix, theirs, self.weighting, self.light_sums)
+
+    def _candidates(self, asked: DataFrame) -> DataFrame:
+        """Each asked cell with every business of its user, and the pair under which ``_counted`` sums the two."""
+        members = self.matrix.members
+        rated = ("stars", "owner neighbor", "size neighbor_size", "mean neighbor_mean")
+        is_light = F.col("reach") <= members.light_degree
+        light = self.matrix.histories.where(is_light).selectExpr("user_id", *rated)
+        candidates = lookup(asked, light, "user_id", "inner", self.has_hot_asker)
+        if members.has_heavy:
+            heavy = self.matrix.heavy_cells.selectExpr("member", *rated)
+            candidates = candidates.unionByName(tiled_join(asked.where(~is_light), heavy, "member"))
+        pairs = candidates.selectExpr("*", "owner owner_1", "size size_1", "neighbor owner_2", "neighbor_size size_2")
+        if self.weighting.is_symmetric:
+            return pairs.select(*candidates.columns, *in_owner_order("owner", "size"))
+        return pairs
+
 
 @dataclass(frozen=True)
 class UserNeighborhood:
@@ -210,7 +235,8 @@ class UserNeighborhood:
         asked = materialize(lookup(asked, n_peers, "owner", "inner"))
         raters = self.matrix.cells.select("member", F.col("owner").alias("neighbor"), "stars")
         neighbors = triangle_join(asked, peers, raters, CELL, "neighbor", F.col("n_peers") <= F.col("reach"))
-        return _answer(requests, located, _scores(neighbors), business_mean="member_mean", user_mean="owner_mean")
+        scored = lookup(located, _scores(neighbors), CELL)
+        return _answer(requests, scored, business_mean="member_mean", user_mean="owner_mean")
 
     def _peers(self, asked: DataFrame) -> DataFrame:
         """Each asking ``owner`` with every like-minded ``neighbor`` who can matter, and their ``weight``."""

@@ -1,10 +1,11 @@
 """Item-based scores for users with so many requests and ratings that the two cannot be paired.
 
-Nearly all pairs of a requested and a rated business have no common rater, or only the asking user.
-Their weights follow from one figure of each business, so they add up by class or by running totals.
-The few pairs with another common rater are then listed, and correct those sums. The result is that
-of pairing everything. Where only the strongest neighbors count, the same figures say which few
-businesses can be among them.
+Nearly all pairs of a requested business, the *target*, and a rated one, the *neighbor*, have no common rater
+but *hubs*: the asker, and the few others who rated much of both sides. Without a common hub, a pair's weight
+follows from the two means, and such weights add up by running totals. With one, it follows from the
+proportions in which the hubs deviate on either side, so businesses fall into classes and only those are paired.
+The few pairs with another common rater are then listed, and correct the sums. The result is that of pairing
+everything. Where only the strongest neighbors count, the same figures say which few can be among them.
 """
 
 from __future__ import annotations
@@ -14,16 +15,23 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinrate.functions.weights import correlation
+from kinrate.functions.weights import correlation, in_billionths
 from kinrate.models.weighting import Weighting
-from kinrate.operators.correlation import sums_of
+from kinrate.operators.correlation import SUMS, add_up, terms_of
 from kinrate.operators.joins import lookup, suffixed, tiled_join
 from kinrate.operators.matrix import CELL, Matrix
-from kinrate.operators.ranking import running_totals
+from kinrate.operators.ranking import rank_in_groups, running_totals, top_per_group
 from kinrate.operators.sets import OWNERS
-from kinrate.runtime.scratch import materialize, materialize_counted
+from kinrate.runtime.scratch import materialize, materialize_counted, materialize_observed
 
 TOTALS = ("n_neighbors", "total_weight", "weighted_stars")
+NEIGHBOR = ("neighbor", "member")
+TARGET_CLASS = ("member", "mask", "x", "size")
+NEIGHBOR_CLASS = ("member", "neighbor_mask", "y", "neighbor_size")
+SHARES_A_HUB = "(mask & neighbor_mask) != 0"
+
+# A hub takes one bit of a 64-bit mask. An asker's further raters link pairs, however much they rated.
+MAX_HUBS = 63
 
 # Means whose logarithms differ by more than this never give ratios that agree to nine decimals.
 DISTINGUISHABLE = 1e-8
@@ -38,74 +46,236 @@ def find_askers(matrix: Matrix, asked: DataFrame) -> DataFrame | None:
     return askers.select("member") if n_askers else None
 
 
-def _targets_and_history(matrix: Matrix, asked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The asked cells with the asker's own deviation ``x``, if any, and the askers' ratings with theirs, ``y``."""
-    own_ratings = matrix.cells.select(*CELL, F.col("deviation").alias("x"))
-    targets = materialize(lookup(asked.select(*CELL, "size", "owner_mean"), own_ratings, CELL))
-    history = materialize(
-        lookup(matrix.cells, targets.select("member").distinct(), "member", "left_semi")
-        .select("member", "owner", "size", "mean", "stars", "deviation")
-        .toDF("member", "neighbor", "neighbor_size", "neighbor_mean", "stars", "y")
-    )
-    return targets, history
-
+class ProlificAskers:
+    """The ``targets`` and the ``history`` of a few askers, and the ``linked`` pairs between them.
 
-def contenders(matrix: Matrix, asked: DataFrame, weighting: Weighting, k: int) -> DataFrame:
-    """For each asked cell, rows of ``neighbor``, ``stars`` and correlation ``weight`` that hold its ``k`` strongest.
-
-    Those are among the pairs with another common rater, and the heads of a few queues in which all other
-    neighbors stand by falling weight and then by id.
-    """
-    targets, history = _targets_and_history(matrix, asked)
-    linked = materialize(_linked_pairs(matrix, targets, history, weighting))
-    n_linked = linked.groupBy(*CELL).agg(F.count("*").alias("n_linked"))
-    # A linked neighbor also stands in the queues, under a weight that is not its own.
-    targets = targets.join(n_linked, list(CELL), "left").withColumn("depth", k + F.zeroifnull("n_linked"))
-    columns = [*CELL, "neighbor", "stars", "x", "y", "owner_mean", "neighbor_mean"]
-    offered = _queue_heads(targets, history, weighting).select(*columns)
-    offered = offered.union(tiled_join(targets, _with_blurred_means(history), "member").select(*columns)).distinct()
-    weight = weighting.weight(_asker_is_common(weighting), F.lit(1), _lone_correlation()).alias("weight")
-    unlinked = offered.join(linked, [*CELL, "neighbor"], "left_anti").select(*CELL, "neighbor", "stars", weight)
-    return unlinked.union(linked.select(*CELL, "neighbor", "stars", "actual")).dropna(subset=["weight"])
-
-
-def _queue_heads(targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
-    """Each target with the ``depth`` neighbors that follow it in each of its queues.
-
-    Two queues run up and down the means, for the neighbors that do not have the asker in common with it.
-    A target that the asker rated has a third, of the neighbors whose deviation agrees with its own.
+    A target has a ``mask`` of the hubs that rated it, and their deviations ``x``, scaled so that the largest
+    is one. A neighbor has the same as ``neighbor_mask`` and ``y``, for the hubs whose rating of it counts.
+    A linked pair has its ``actual`` weight and the one ``assumed`` from the hubs alone.
     """
 
-    def by_mean(is_rated: Column, mean: str) -> list[Column]:
-        names = (F.concat(F.lit(way), is_rated.cast("string")) for way in ("up, rated: ", "down, rated: "))
-        return [_place(name, sign * F.col(mean)) for name, sign in zip(names, (1, -1))]
-
-    def by_id(sign: Column) -> Column:
-        return _place(F.concat(F.lit("agrees with: "), sign.cast("int").cast("string")), F.lit(0.0))
-
-    counts = weighting.counts(F.col("stars"))
-    of_neighbor = F.array(
-        *by_mean(F.lit(False), "neighbor_mean"),
-        *(F.when(~counts, place) for place in by_mean(F.lit(True), "neighbor_mean")),
-        *(F.when(counts & (F.col("y") * sign >= 0), by_id(F.lit(sign))) for sign in (-1, 0, 1)),
-    )
-    of_target = F.array(*by_mean(F.isnotnull("x"), "owner_mean"), F.when(F.isnotnull("x"), by_id(F.signum("x"))))
-    # A target takes no place of its own, and stands before the neighbors that tie with it.
-    waiting = history.select("*", F.inline(F.array_compact(of_neighbor)), F.lit(1).alias("n"))
-    joining = targets.select("*", F.inline(F.array_compact(of_target)), F.lit(0).alias("n"))
-    queue = ["member", "queue"]
-    both = waiting.unionByName(joining, allowMissingColumns=True)
-    placed = materialize(running_totals(both, queue, ["key", "neighbor", "owner"], ["n"]))
-    last = F.least(F.col("n_so_far") + F.col("depth"), "n_in_all")
-    heads = placed.where((F.col("n") == 0) & (F.col("n_so_far") < last)).select(
-        *targets.columns, "queue", F.explode(F.sequence(F.col("n_so_far") + 1, last)).alias("position")
-    )
-    standing = placed.where(F.col("n") == 1).select(*history.columns, "queue", F.col("n_so_far").alias("position"))
-    return lookup(heads, standing, [*queue, "position"], "inner")
-
-
-def _place(queue: Column, key: Column) -> Column:
-    return F.struct(queue.alias("queue"), key.alias("key"))
+    def __init__(self, matrix: Matrix, asked: DataFrame, weighting: Weighting, light_sums: DataFrame | None) -> None:
+        self.weighting = weighting
+        sides = _both_sides(matrix, asked)
+        ratings = _ratings_of(sides, matrix.cells if light_sums is None else matrix.heavy_cells, weighting)
+        hubs, found = materialize_observed(_find_hubs(sides, ratings, matrix.members.n_cells), n_hubs=F.max("rank"))
+        ratings = lookup(ratings, hubs, ["member", "rater"])
+
+        sides = materialize(self._classified(sides, ratings.dropna(subset=["rank"]), found["n_hubs"]))
+        targets, history = sides.where("is_target"), sides.where("NOT is_target")
+        self.targets = targets.selectExpr(*CELL, "size", "mean owner_mean", "mask", "hubs x")
+        self.history = history.selectExpr(
+            "member", "owner neighbor", "stars", "hubs y", *(f"{n} neighbor_{n}" for n in ("size", "mean", "mask"))
+        )
+        self.linked = materialize(self._link(ratings.where(F.isnull("rank")), light_sums))
+
+    def scores(self) -> DataFrame:
+        """``n_neighbors`` and ``score`` of the asked cells that have a neighbor."""
+        actual, assumed = (_contribution(F.col(name), F.lit(1), F.col("stars")) for name in ("actual", "assumed"))
+        parts = [self.linked.select(*CELL, *(plus - minus for plus, minus in zip(actual, assumed))), self._by_class()]
+        if self.weighting is not Weighting.JACCARD:
+            parts.append(self._by_mean_ratio())
+        return (
+            reduce(DataFrame.union, (part.toDF(*CELL, *TOTALS) for part in parts))
+            .groupBy(*CELL)
+            .agg(*(F.sum(name).alias(name) for name in TOTALS))
+            .where(F.col("n_neighbors") > 0)
+            .select(*CELL, "n_neighbors", F.try_divide("weighted_stars", "total_weight").alias("score"))
+        )
+
+    def contenders(self, k: int) -> DataFrame:
+        """For each asked cell, rows of ``neighbor``, ``stars`` and ``weight`` that hold its ``k`` strongest.
+
+        Those are among the linked pairs, and the heads of a few queues in which all other neighbors stand
+        by falling weight and then by id.
+        """
+        n_linked = self.linked.groupBy(*CELL).agg(F.count("*").alias("n_linked"))
+        # A linked neighbor also stands in the queues, under a weight that is not its own.
+        targets = self.targets.join(n_linked, list(CELL), "left").withColumn("depth", k + F.zeroifnull("n_linked"))
+        targets = materialize(targets)
+        pair = [*CELL, "neighbor"]
+        offered = self._class_heads(targets).select(*pair)
+        if self.weighting is not Weighting.JACCARD:
+            blurred = tiled_join(targets, _with_blurred_means(self.history), "member")
+            offered = offered.union(self._mean_heads(targets).select(*pair)).union(blurred.select(*pair))
+        unlinked = self._with_both_sides(offered.distinct().join(self.linked, pair, "left_anti"))
+        weighed = unlinked.select(*pair, "stars", self._assumed_weight().alias("weight"))
+        return weighed.union(self.linked.select(*pair, "stars", "actual")).dropna(subset=["weight"])
+
+    def _classified(self, sides: DataFrame, hub_ratings: DataFrame, n_hubs: int) -> DataFrame:
+        """Add ``mask`` and ``hubs``, and blank what the weighting does not read, so that it parts no class."""
+        by_overlap = self.weighting is Weighting.JACCARD
+        deviation = F.lit(0.0) if by_overlap else F.col("deviation")
+        of_hubs = [F.max(F.when(F.col("rank") == hub + 1, deviation)) for hub in range(n_hubs)]
+        scale = F.coalesce(F.nullifzero(F.max(F.abs(deviation))), F.lit(1.0))
+        key = [*CELL, "is_target"]
+        classes = hub_ratings.groupBy(*key).agg(
+            F.expr("bit_or(shiftleft(1L, rank - 1))").alias("mask"),
+            F.array(*(of_hub / scale for of_hub in of_hubs)).alias("hubs"),
+        )
+        classified = sides.join(classes, key, "left").fillna(0, ["mask"])
+        return classified if by_overlap else classified.withColumn("size", F.lit(0))
+
+    def _link(self, ratings: DataFrame, light_sums: DataFrame | None) -> DataFrame:
+        """The pairs with a common rater among these ratings or in the stored sums, and each target with itself."""
+        keys = ["member", "rater"]
+        of_targets, of_neighbors = (
+            suffixed(ratings.where(F.col("is_target") == is_target).select(*keys, "owner", "deviation"), side, keys)
+            for is_target, side in ((True, "_1"), (False, "_2"))
+        )
+        terms = terms_of(tiled_join(of_targets, of_neighbors, keys), "owner_1", "member", "owner_2")
+        terms = terms.union(self.targets.select(*CELL, "owner", *(F.lit(0) for _ in SUMS)))
+        if light_sums is not None:
+            stored = light_sums.select(*OWNERS, *SUMS)
+            if self.weighting.is_symmetric:
+                stored = stored.union(stored.select(*OWNERS[::-1], "n_common", "sum_xy", "sum_yy", "sum_xx"))
+            stored = lookup(stored.toDF("owner", "neighbor", *SUMS), self.targets.select(*CELL), "owner", "inner")
+            terms = terms.union(stored.select(*CELL, "neighbor", *SUMS))
+        pairs = self._with_both_sides(add_up(terms.toDF(*CELL, "neighbor", *SUMS)))
+        n_common, *products = (F.col(name) + of_hubs for name, of_hubs in zip(SUMS, _hub_sums()))
+        actual = self.weighting.shared_weight(n_common, F.col("correlation"))
+        return pairs.withColumn("correlation", correlation(*products, n_common)).select(
+            *CELL,
+            "neighbor",
+            "stars",
+            F.when(F.col("owner") == F.col("neighbor"), 1.0).otherwise(actual).alias("actual"),
+            self._assumed_weight().alias("assumed"),
+        )
+
+    def _with_both_sides(self, pairs: DataFrame) -> DataFrame:
+        return lookup(lookup(pairs, self.history, NEIGHBOR, "inner"), self.targets, CELL, "inner")
+
+    def _assumed_weight(self) -> Column:
+        """The weight of a pair if it has no common rater but hubs."""
+        return F.when(F.expr(SHARES_A_HUB), self._hub_weight()).otherwise(self.weighting.apart_weight())
+
+    def _hub_weight(self) -> Column:
+        sums = F.struct(*(value.alias(name) for name, value in zip(SUMS, _hub_sums())))
+
+        def weigh(sums: Column) -> Column:
+            n_common, *products = (sums[name] for name in SUMS)
+            return self.weighting.shared_weight(n_common, correlation(*products, n_common))
+
+        # As the argument of a function, the sums are computed once however often the weight reads them.
+        return F.transform(F.array(sums), weigh)[0]
+
+    def _class_pairs(self, target_classes: DataFrame) -> DataFrame:
+        """The classes that share a hub, with their ``weight`` and the ``n`` neighbors' ``total_stars``."""
+        neighbors = self.history.where("neighbor_mask != 0").groupBy(*NEIGHBOR_CLASS)
+        neighbor_classes = materialize(neighbors.agg(F.count("*").alias("n"), F.sum("stars").alias("total_stars")))
+        pairs = tiled_join(materialize(target_classes.where("mask != 0")), neighbor_classes, "member")
+        return pairs.where(SHARES_A_HUB).withColumn("weight", self._hub_weight())
+
+    def _by_class(self) -> DataFrame:
+        """Totals over the pairs that share a hub."""
+        addends = _contribution(F.col("weight"), F.col("n"), F.col("total_stars"))
+        totals = (
+            self._class_pairs(self.targets.select(*TARGET_CLASS).distinct())
+            .groupBy(*TARGET_CLASS)
+            .agg(*(F.sum(addend).alias(name) for name, addend in zip(TOTALS, addends)))
+        )
+        return lookup(self.targets, totals, TARGET_CLASS, "inner").select(*CELL, *TOTALS)
+
+    def _class_heads(self, targets: DataFrame) -> DataFrame:
+        """Each target with the ``depth`` strongest of the neighbors that share a hub with it.
+
+        A class of targets has one queue, to which every class of neighbors sends its smallest ids.
+        """
+        pairs = self._class_pairs(targets.groupBy(*TARGET_CLASS).agg(F.max("depth").alias("depth")))
+        pairs = pairs.dropna(subset=["weight"])
+        by_id = rank_in_groups(self.history.where("neighbor_mask != 0"), NEIGHBOR_CLASS, ["neighbor"])
+        sent = lookup(_for_ranks(pairs, F.least("depth", "n")), by_id, [*NEIGHBOR_CLASS, "rank"], "inner")
+        waiting = materialize(sent.select(*TARGET_CLASS, "neighbor", in_billionths(F.col("weight")).alias("strength")))
+        queues = rank_in_groups(waiting, TARGET_CLASS, [F.desc("strength"), "neighbor"])
+        return lookup(_for_ranks(targets, F.col("depth")), queues, [*TARGET_CLASS, "rank"], "inner")
+
+    def _without_common_hub(self, neighbors: DataFrame) -> DataFrame:
+        """Rows with a ``neighbor_mask``, once for each ``mask`` of a target that shares no hub with them."""
+        masks = materialize(self.targets.select("member", "mask").distinct())
+        return tiled_join(neighbors, masks, "member").where(~F.expr(SHARES_A_HUB))
+
+    def _by_mean_ratio(self) -> DataFrame:
+        """Totals over the pairs that share no hub.
+
+        A neighbor weighs its mean over the target's if it is the smaller, and the inverse otherwise.
+        So the totals of every target follow from running totals over the history in order of mean.
+        """
+        point = ["member", "mask", "mean"]
+        mean, n, stars = F.col("mean"), F.col("n"), F.col("stars")
+        targets = self.targets.select(*CELL, "mask", F.col("owner_mean").alias("mean"))
+        by_mean = self.history.groupBy("member", "neighbor_mask", F.col("neighbor_mean").alias("mean"))
+        sums = materialize(by_mean.agg(F.count("*").alias("n"), F.sum("stars").alias("stars")))
+        neighbors = self._without_common_hub(sums)
+        terms = {"n": n, "below": n * mean, "below_stars": stars * mean, "above": n / mean, "above_stars": stars / mean}
+        points = (
+            neighbors.select(*point, *(term.alias(name) for name, term in terms.items()))
+            .union(targets.select(*point, *(F.lit(0) for _ in terms)))
+            .groupBy(*point)
+            .agg(*(F.sum(name).alias(name) for name in terms))
+        )
+
+        def total(below: str, above: str) -> Column:
+            return F.col(f"{below}_so_far") / mean + (F.col(f"{above}_in_all") - F.col(f"{above}_so_far")) * mean
+
+        located = lookup(targets, running_totals(points, point[:-1], ["mean"], list(terms)), point, "inner")
+        return located.select(*CELL, "n_in_all", total("below", "above"), total("below_stars", "above_stars"))
+
+    def _mean_heads(self, targets: DataFrame) -> DataFrame:
+        """Each target with the ``depth`` nearest means above and below, of the neighbors that share no hub with it."""
+
+        def in_queues(rows: DataFrame, mean: str, n: int, *columns: str) -> DataFrame:
+            both_ways = rows.withColumn("way", F.explode(F.lit([1, -1])))
+            return both_ways.select(*queue, *columns, (F.col("way") * F.col(mean)).alias("key"), F.lit(n).alias("n"))
+
+        queue = ["member", "mask", "way"]
+        # A target takes no place of its own, and stands before the neighbors that tie with it.
+        waiting = in_queues(self._without_common_hub(self.history.drop("y")), "neighbor_mean", 1, "neighbor")
+        both = waiting.unionByName(in_queues(targets, "owner_mean", 0, "owner", "depth"), allowMissingColumns=True)
+        placed = materialize(running_totals(both, queue, ["key", "neighbor", "owner"], ["n"]))
+        last = F.least(F.col("n_so_far") + F.col("depth"), "n_in_all")
+        heads = placed.where((F.col("n") == 0) & (F.col("n_so_far") < last)).select(
+            *queue, "owner", F.explode(F.sequence(F.col("n_so_far") + 1, last)).alias("position")
+        )
+        standing = placed.where(F.col("n") == 1).select(*queue, "neighbor", F.col("n_so_far").alias("position"))
+        return lookup(heads, standing, [*queue, "position"], "inner")
+
+
+def _both_sides(matrix: Matrix, asked: DataFrame) -> DataFrame:
+    """The askers' targets and rated businesses in one table, told apart by ``is_target``."""
+    targets = asked.selectExpr(*CELL, "true is_target", "size", "owner_mean mean", "double(null) stars")
+    rated = lookup(matrix.heavy_cells, asked.select("member").distinct(), "member", "left_semi")
+    return materialize(targets.union(rated.selectExpr(*CELL, "false", "size", "mean", "stars")))
+
+
+def _ratings_of(sides: DataFrame, cells: DataFrame, weighting: Weighting) -> DataFrame:
+    """Each business of either side with every ``rater`` that counts there, and their ``deviation``."""
+    ratings = cells.selectExpr("member rater", "owner", "stars", "deviation")
+    joined = lookup(ratings, sides.select(*CELL, "is_target"), "owner", "inner")
+    return materialize(joined.where(F.col("is_target") | weighting.counts(F.col("stars"))).drop("stars"))
+
+
+def _find_hubs(sides: DataFrame, ratings: DataFrame, n_cells: int) -> DataFrame:
+    """Rank each asker's hubs: the asker, then the raters who would link more pairs than the matrix has cells."""
+    n_pairs = F.count_if("is_target").cast("double") * F.count_if(~F.col("is_target"))
+    raters = ratings.where("rater != member").groupBy("member", "rater").agg(n_pairs.alias("n_pairs"))
+    askers = sides.select("member").distinct()
+    hubs = raters.where(F.col("n_pairs") > n_cells).union(askers.selectExpr("member", "member", "double('inf')"))
+    return top_per_group(hubs, "member", [F.desc("n_pairs"), "rater"], MAX_HUBS).drop("n_pairs")
+
+
+def _hub_sums() -> list[Column]:
+    """What the common hubs of a pair add to its ``SUMS``."""
+
+    def total(product: str) -> Column:
+        terms = f"zip_with(x, y, (a, b) -> if(a + b IS NULL, 0D, {product}))"
+        return F.expr(f"coalesce(aggregate({terms}, 0D, (total, term) -> total + term), 0D)")
+
+    return [F.expr("bit_count(mask & neighbor_mask)"), *map(total, ("a * b", "a * a", "b * b"))]
+
+
+def _for_ranks(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once for every ``rank`` from 1 to ``last``."""
+    return rows.withColumn("rank", F.explode(F.sequence(F.lit(1), last)))
 
 
 def _with_blurred_means(history: DataFrame) -> DataFrame:
@@ -114,115 +284,10 @@ def _with_blurred_means(history: DataFrame) -> DataFrame:
     nearby = history.select("member", "neighbor_mean", F.explode(F.array(step - 1, step, step + 1)).alias("step"))
     blurred = nearby.groupBy("member", "step").agg((F.min("neighbor_mean") < F.max("neighbor_mean")).alias("differs"))
     found = lookup(history.withColumn("step", step), blurred.where("differs"), ["member", "step"], "left_semi")
-    return materialize(found.drop("step"))
-
-
-def score(matrix: Matrix, asked: DataFrame, weighting: Weighting) -> DataFrame:
-    """``n_neighbors`` and ``score`` of the asked cells that have a neighbor. Meant for a few members."""
-    targets, history = _targets_and_history(matrix, asked)
-    corrections = _corrections(_linked_pairs(matrix, targets, history, weighting))
-    parts = [_through_the_asker(targets, history, weighting), corrections]
-    if weighting is not Weighting.JACCARD:
-        parts.append(_by_mean_ratio(targets, history, weighting))
-    return (
-        reduce(DataFrame.union, (part.toDF(*CELL, *TOTALS) for part in parts))
-        .groupBy(*CELL)
-        .agg(*(F.sum(name).alias(name) for name in TOTALS))
-        .where(F.col("n_neighbors") > 0)
-        .select(*CELL, "n_neighbors", F.try_divide("weighted_stars", "total_weight").alias("score"))
-    )
+    return materialize(found.select(*NEIGHBOR))
 
 
 def _contribution(weight: Column, n_businesses: Column, total_stars: Column) -> list[Column]:
     """What rated businesses of one weight add to the ``TOTALS``."""
     addends = (F.when(weight.isNotNull(), n_businesses), weight * n_businesses, weight * total_stars)
     return [F.coalesce(addend, F.lit(0)) for addend in addends]
-
-
-def _asker_is_common(weighting: Weighting) -> Column:
-    return F.isnotnull("x") & weighting.counts(F.col("stars"))
-
-
-def _lone_correlation() -> Column:
-    """The correlation of a pair whose only common rater is the asker, with deviations ``x`` and ``y``."""
-    return F.when(F.col("x") * F.col("y") < 0, -1.0).otherwise(1.0)
-
-
-def _through_the_asker(targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
-    """Totals over the pairs that have the asker in common, which depend only on sizes and signs."""
-    target_class = ["member", "size", "x"]
-    rated = targets.dropna(subset=["x"]).withColumn("x", F.signum("x"))
-    classes = materialize(
-        history.where(weighting.counts(F.col("stars")))
-        .groupBy("member", "neighbor_size", F.signum("y").alias("y"))
-        .agg(F.count("*").alias("n"), F.sum("stars").alias("total_stars"))
-    )
-    addends = _contribution(weighting.shared_weight(F.lit(1), _lone_correlation()), F.col("n"), F.col("total_stars"))
-    totals = (
-        tiled_join(rated.select(*target_class).distinct(), classes, "member")
-        .groupBy(*target_class)
-        .agg(*(F.sum(addend).alias(name) for name, addend in zip(TOTALS, addends)))
-    )
-    return lookup(rated, totals, target_class, "inner").select(*CELL, *TOTALS)
-
-
-def _by_mean_ratio(targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
-    """Totals over the pairs that do not have the asker in common.
-
-    A neighbor weighs its mean over the target's if it is the smaller, and the inverse otherwise.
-    So the totals of every target follow from running totals over the history in order of mean.
-    """
-    point = ["member", "is_rated", "mean"]
-    mean, stars = F.col("mean"), F.col("stars")
-    targets = targets.select(*CELL, F.isnotnull("x").alias("is_rated"), F.col("owner_mean").alias("mean"))
-    neighbors = history.withColumn("is_rated", F.explode(F.lit([False, True]))).where(
-        ~(F.col("is_rated") & weighting.counts(stars))
-    )
-    terms = {"below": mean, "below_stars": stars * mean, "above": 1 / mean, "above_stars": stars / mean}
-    points = (
-        neighbors.withColumnRenamed("neighbor_mean", "mean")
-        .select(*point, *(term.alias(name) for name, term in terms.items()))
-        .union(targets.select(*point, *(F.lit(0.0) for _ in terms)))
-        .groupBy(*point)
-        .agg(F.count_if(F.col("below") > 0).alias("n"), *(F.sum(name).alias(name) for name in terms))
-    )
-
-    def total(below: str, above: str) -> Column:
-        return F.col(f"{below}_so_far") / mean + (F.col(f"{above}_in_all") - F.col(f"{above}_so_far")) * mean
-
-    located = lookup(targets, running_totals(points, point[:-1], ["mean"], ["n", *terms]), point, "inner")
-    return located.select(*CELL, "n_in_all", total("below", "above"), total("below_stars", "above_stars"))
-
-
-def _linked_pairs(matrix: Matrix, targets: DataFrame, history: DataFrame, weighting: Weighting) -> DataFrame:
-    """Each pair with another common rater, with its ``actual`` weight and the one ``assumed`` without them."""
-    keys = ["member", "rater"]
-    ratings = matrix.cells.select(F.col("member").alias("rater"), "owner", "stars", "deviation")
-
-    def other_raters(businesses: DataFrame, side: str) -> DataFrame:
-        joined = lookup(ratings, businesses.toDF(*CELL), "owner", "inner")
-        return suffixed(joined.where(F.col("rater") != F.col("member")), side, keys)
-
-    of_targets = other_raters(targets.select(*CELL), "_1")
-    of_neighbors = other_raters(history.select("neighbor", "member"), "_2").where(weighting.counts(F.col("stars_2")))
-    pairs = sums_of(tiled_join(of_targets, of_neighbors, keys), "member", *OWNERS)
-    pairs = pairs.withColumnsRenamed({"owner_1": "owner", "owner_2": "neighbor"})
-    pairs = lookup(lookup(pairs, targets, CELL, "inner"), history, ["neighbor", "member"], "inner")
-
-    asker_is_common = _asker_is_common(weighting)
-    x, y = (F.when(asker_is_common, F.col(name)).otherwise(0.0) for name in "xy")
-    n_common = F.col("n_common") + asker_is_common.cast("int")
-    with_asker = correlation(F.col("sum_xy") + x * y, F.col("sum_xx") + x * x, F.col("sum_yy") + y * y, n_common)
-    return pairs.withColumn("correlation", with_asker).select(
-        *CELL,
-        "neighbor",
-        "stars",
-        weighting.shared_weight(n_common, F.col("correlation")).alias("actual"),
-        weighting.weight(asker_is_common, F.lit(1), _lone_correlation()).alias("assumed"),
-    )
-
-
-def _corrections(linked: DataFrame) -> DataFrame:
-    """Each linked pair's true contribution less the one assumed above."""
-    actual, assumed = (_contribution(F.col(name), F.lit(1), F.col("stars")) for name in ("actual", "assumed"))
-    return linked.select(*CELL, *(plus - minus for plus, minus in zip(actual, assumed)))

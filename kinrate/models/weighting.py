@@ -36,7 +36,10 @@ class Weighting(Enum):
             return jaccard(n_common, F.col("size"), F.col("neighbor_size"))
         return F.when(correlation > 0, correlation)
 
+    def apart_weight(self) -> Column:
+        """The weight of a pair without common raters, if any. Reads ``owner_mean`` and ``neighbor_mean``."""
+        return F.lit(None) if self is Weighting.JACCARD else mean_ratio(F.col("owner_mean"), F.col("neighbor_mean"))
+
     def weight(self, has_common: Column, n_common: Column, correlation: Column) -> Column:
-        """The weight of any pair, null unless positive. Also reads ``owner_mean`` and ``neighbor_mean``."""
-        apart = None if self is Weighting.JACCARD else mean_ratio(F.col("owner_mean"), F.col("neighbor_mean"))
-        return F.when(has_common, self.shared_weight(n_common, correlation)).otherwise(apart)
+        """The weight of any pair, null unless positive."""
+        return F.when(has_common, self.shared_weight(n_common, correlation)).otherwise(self.apart_weight())

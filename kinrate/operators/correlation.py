@@ -15,37 +15,41 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.weights import correlation
 from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join, triangle_join
-from kinrate.operators.matrix import CELL, Matrix, pair_up
+from kinrate.operators.matrix import CELL, HistoryMatrix, Matrix, pair_up
+from kinrate.operators.partner_filter import may_be_partner, partner_filters
 from kinrate.operators.ranking import top_per_group
-from kinrate.operators.sets import OWNERS, both_ways, in_owner_order
+from kinrate.operators.sets import OWNERS, in_owner_order
 from kinrate.runtime.scratch import materialize, materialize_observed
 
 SUMS = ("n_common", "sum_xy", "sum_xx", "sum_yy")
 SIZES = ("size_1", "size_2")
 
-# The length, in 64-bit words, of the bit filter in which an owner carries its wanted partners.
-FILTER_WORDS = 4
-
 
 def weight() -> Column:
     """The weight of a pair from its ``SUMS``; null if they are."""
     return correlation(F.col("sum_xy"), F.col("sum_xx"), F.col("sum_yy"), F.col("n_common"))
 
 
-def _terms(co_ratings: DataFrame, *keys: str) -> DataFrame:
+def terms_of(co_ratings: DataFrame, *keys: str) -> DataFrame:
     """What each common member adds to the ``SUMS`` of its pair."""
     x, y = F.col("deviation_1"), F.col("deviation_2")
     return co_ratings.select(*keys, F.lit(1).cast("long"), x * y, x * x, y * y).toDF(*keys, *SUMS)
 
 
-def _add_up(terms: DataFrame) -> DataFrame:
+def add_up(terms: DataFrame) -> DataFrame:
+    """Total the ``SUMS`` by all other columns."""
     keys = [name for name in terms.columns if name not in SUMS]
     return terms.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in SUMS))
 
 
+def _oriented(pairs: DataFrame) -> DataFrame:
+    """Pairs of owners with ``walk_first``: whether the first is the smaller, by size and then by code."""
+    return pairs.selectExpr(*OWNERS, "size_1 < size_2 OR size_1 = size_2 AND owner_1 < owner_2 AS walk_first")
+
+
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
-    """Store each pair of owners once, with ``walk_first``: whether the first is the smaller."""
-    return materialize(pairs.select(*OWNERS, (F.col("size_1") <= F.col("size_2")).alias("walk_first")).distinct())
+    """Store each of the ``_oriented`` pairs once."""
+    return materialize(_oriented(pairs).distinct())
 
 
 def _look_up_co_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
@@ -56,15 +60,18 @@ def _look_up_co_ratings(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 def sums_of(co_ratings: DataFrame, *keys: str) -> DataFrame:
     """Reduce rows of ``deviation_1`` and ``deviation_2`` to the ``SUMS`` of each key."""
-    return _add_up(_terms(co_ratings, *keys))
+    return add_up(terms_of(co_ratings, *keys))
 
 
-def all_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
+def all_pair_sums(matrix: Matrix, counts: Column, light_sums: DataFrame | None = None) -> DataFrame:
     """The ``SUMS`` of every pair of owners with a co-rating that ``counts``.
 
-    ``counts`` sees the two cells of a common member, their columns suffixed ``_1`` and ``_2``.
+    ``counts`` sees the two cells of a common member, their columns suffixed ``_1`` and ``_2``. Stored
+    ``light_pair_sums`` save pairing the light members again.
     """
-    return sums_of(pair_up(matrix.cells, matrix.members.max_degree).where(counts), *OWNERS)
+    cells = matrix.cells if light_sums is None else matrix.heavy_cells
+    terms = terms_of(pair_up(cells, matrix.members.max_degree).where(counts), *OWNERS)
+    return add_up(terms if light_sums is None else terms.unionByName(light_sums))
 
 
 def light_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
@@ -73,50 +80,55 @@ def light_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
     return sums_of(pair_up(matrix.cells.where(F.col("reach") <= limit), limit).where(counts), *OWNERS)
 
 
-def _filter_slot(owner: str) -> tuple[Column, Column]:
-    """The word and the bit that stand for an owner in a filter of partners."""
-    return F.expr(f"pmod(hash({owner}) >> 6, {FILTER_WORDS})"), F.expr(f"shiftleft(1L, hash({owner}) & 63)")
-
-
-def _likely_terms(matrix: Matrix, wanted: DataFrame, counts: Column) -> DataFrame:
+def _likely_terms(matrix: HistoryMatrix, wanted: DataFrame, counts: Column) -> DataFrame:
     """What the light members add to all ``wanted`` pairs, and to few others.
 
-    The wanted pairs may be too many to broadcast. So each owner's cells carry a small filter of its own
-    partners, which drops most other pairs as they are formed, before any shuffle. Owners in no wanted
-    pair are not paired at all.
+    The wanted pairs may be too many to broadcast, and a popular owner's filter of them too long to copy to
+    all its cells. So a pair is the concern of its smaller owner. Each cell meets its owner's filter together
+    with the member's larger owners, as packed lists, and only the pairs that pass ever become rows. The
+    largest owners have the shortest lists, and owners in no wanted pair are not paired at all.
     """
-    limit = matrix.members.light_degree
-    word, bit = _filter_slot("neighbor")
-    words = (F.bit_or(F.when(word == number, bit).otherwise(0)) for number in range(FILTER_WORDS))
-    filters = both_ways(wanted.select(*OWNERS)).groupBy("owner").agg(F.array(*words).alias("partners"))
-    light = matrix.cells.where(F.col("reach").between(2, limit)).select(*CELL, "stars", "deviation")
-    co_ratings = pair_up(materialize(lookup(light, filters, "owner", "inner")), limit).where(counts)
-    for partners, other in (("partners_1", "owner_2"), ("partners_2", "owner_1")):
-        word, bit = _filter_slot(other)
-        co_ratings = co_ratings.where(F.get(partners, word).bitwiseAND(bit) != 0)
-    return _terms(co_ratings, *OWNERS)
+    smaller_first = wanted.selectExpr("if(walk_first, owner_1, owner_2)", "if(walk_first, owner_2, owner_1)")
+    filters = partner_filters(smaller_first.toDF("owner", "partner"))
+
+    fields = ("owner", "stars", "deviation")
+    light = matrix.histories.where(F.col("reach").between(2, matrix.members.light_degree))
+    lists = light.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("size", *fields))).alias("cells"))
+    columns = lists.select(*(F.col("cells")[name].alias(f"{name}_list") for name in fields))
+    with_larger = columns.selectExpr("*", "explode(sequence(0, size(owner_list) - 2)) AS place").selectExpr(
+        *(f"{name}_list[place] AS {name}" for name in fields),
+        *(f"slice({name}_list, place + 2, size(owner_list)) AS {name}_list" for name in fields),
+    )
+    passed = (
+        lookup(with_larger, filters, "owner", "inner", matrix.owners.has_hot)
+        .selectExpr("*", "posexplode(owner_list) AS (place, partner)")
+        .where(may_be_partner("partner"))
+        .selectExpr(*fields, *(f"{name}_list[place] AS other_{name}" for name in fields))
+    )
+    both_orders = passed.withColumn("swap", F.explode(F.lit([False, True]))).selectExpr(
+        *(f"if(swap, other_{name}, {name}) AS {name}_1" for name in fields),
+        *(f"if(swap, {name}, other_{name}) AS {name}_2" for name in fields),
+    )
+    return terms_of(both_orders.where(counts), *OWNERS)
 
 
 def wanted_pair_sums(
-    matrix: Matrix, wanted: DataFrame, counts: Column, light_sums: DataFrame | None = None
+    matrix: HistoryMatrix, wanted: DataFrame, counts: Column, light_sums: DataFrame | None = None
 ) -> DataFrame:
     """The ``SUMS`` of the ``wanted`` pairs, given as both owners with their sizes.
 
-    ``counts`` is as in ``all_pair_sums``. Stored ``light_pair_sums`` save pairing the light members
-    again. The result can hold a few further pairs, whose sums lack the heavy members: use it only to
-    look up wanted ones.
+    ``counts`` and ``light_sums`` are as in ``all_pair_sums``. The result can hold a few further pairs,
+    whose sums lack the heavy members: use it only to look up wanted ones.
     """
     wanted = wanted.where(F.col("owner_1") != F.col("owner_2"))
-    if light_sums is not None or matrix.members.has_heavy:
-        wanted = _distinct_pairs(wanted)
+    wanted = _distinct_pairs(wanted) if light_sums is not None or matrix.members.has_heavy else _oriented(wanted)
     if light_sums is None:
         terms = _likely_terms(matrix, wanted, counts)
     else:
         terms = light_sums.join(wanted, list(OWNERS), "left_semi")
     if matrix.members.has_heavy:
-        heavy = matrix.cells.where(F.col("reach") > matrix.members.light_degree)
-        terms = terms.unionByName(_terms(_look_up_co_ratings(wanted, heavy).where(counts), *OWNERS))
-    return _add_up(terms)
+        terms = terms.unionByName(terms_of(_look_up_co_ratings(wanted, matrix.heavy_cells).where(counts), *OWNERS))
+    return add_up(terms)
 
 
 def close_pair_sums(matrix: Matrix, min_common: int, asked: DataFrame) -> DataFrame:
@@ -144,8 +156,8 @@ def close_pair_sums(matrix: Matrix, min_common: int, asked: DataFrame) -> DataFr
         sized = (lookup(rows.select(*CELL, "reach"), with_enough, "owner", "inner") for rows in (cells, asked))
         candidates = candidates.unionByName(_through_heavy_members(*map(materialize, sized), limit, min_common))
     candidates = _distinct_pairs(candidates.where(F.least(*SIZES) > 0))
-    heavy_terms = _terms(_look_up_co_ratings(candidates, heavy), *OWNERS)
-    return _add_up(promising.drop(*SIZES).unionByName(heavy_terms)).where(is_close)
+    heavy_terms = terms_of(_look_up_co_ratings(candidates, heavy), *OWNERS)
+    return add_up(promising.drop(*SIZES).unionByName(heavy_terms)).where(is_close)
 
 
 def _through_heavy_members(cells: DataFrame, asked: DataFrame, light_degree: int, min_common: int) -> DataFrame:

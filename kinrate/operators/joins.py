@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.runtime.scratch import materialize_counted
-from kinrate.runtime.settings import full_width, group_limit
+from kinrate.runtime.settings import full_width, group_limit, hot_key_rows
 from kinrate.runtime.threads import concurrently
 
 
@@ -25,17 +25,26 @@ def suffixed(rows: DataFrame, suffix: str, keep: str | Sequence[str] = ()) -> Da
     return rows.toDF(*(name if name in as_names(keep) else name + suffix for name in rows.columns))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+def has_hot_key(rows: DataFrame, key: str) -> bool:
+    """Whether some value of ``key``, null included, has more rows than one task should take."""
+    return not rows.groupBy(key).count().where(F.col("count") > hot_key_rows(rows.sparkSession)).isEmpty()
+
+
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", may_be_hot: bool = True
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row, or a few, per key. A null key matches nothing.
 
     Adaptive execution splits the rows of a hot key over many tasks, but only in a join that has
     both of its shuffles to itself: not if the table was just aggregated by the key, nor if the
     next step groups by it. Null-safe equality gives the join a partitioning of its own, so the
-    split applies wherever the lookup stands in a plan.
+    split applies wherever the lookup stands in a plan. A caller that knows no key to be hot gets
+    a plain join instead, which reuses the buckets or partitions that either side has.
     """
     keys = {key: f"_lookup_{key}" for key in as_names(on)}
     table = table.dropna(subset=list(keys)).withColumnsRenamed(keys)
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in keys.items()))
+    equals = "<=>" if may_be_hot else "="
+    matches = F.expr(" AND ".join(f"`{key}` {equals} `{alias}`" for key, alias in keys.items()))
     return rows.join(table, matches, how).drop(*keys.values())
 
 

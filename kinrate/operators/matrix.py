@@ -2,12 +2,14 @@
 
 The matrix is oriented for comparing *owners* through the *members* they share: businesses through
 their raters, or users through the businesses they rated. Codes are unique and ordered like the
-ids, so the large joins shuffle numbers and ties can still be broken by id.
+ids, so the large joins shuffle numbers and ties can still be broken by id. Only the users of a
+``HistoryMatrix``, who never tie, are coded in no order.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.validity import PAIR, has_ids, is_usable
 from kinrate.operators.joins import lookup, suffixed, tiled_join, wide_join
-from kinrate.runtime.scratch import discard, materialize, materialize_observed
-from kinrate.runtime.settings import group_limit
+from kinrate.runtime.scratch import discard, materialize, materialize_bucketed, materialize_observed
+from kinrate.runtime.settings import group_limit, hot_key_rows
 from kinrate.runtime.threads import concurrently
 
 CELL = ("owner", "member")
@@ -34,18 +36,29 @@ class Axis:
 
     ``table`` has a row per ``id`` with its ``code`` and ``degree``, the number of its cells. In a
     rating matrix it also has ``n_ratings``, ``total`` and ``mean``, which count repeated ratings.
+    ``light_limit`` fixes the ``light_degree``, for use with sums that were stored under it.
     """
 
     id_column: str
     table: DataFrame
     max_degree: int
     n_cells: int
+    light_limit: int | None = None
 
     @classmethod
-    def build(cls, pairs: DataFrame, id_column: str, *aggregates: Column) -> Axis:
-        ids = pairs.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("degree"), *aggregates)
-        coded = ids.orderBy("id").withColumn("code", F.monotonically_increasing_id())
-        table, figures = materialize_observed(coded, max_degree=F.max("degree"), n_cells=F.sum("degree"))
+    def ordered(cls, id_column: str, ids: DataFrame) -> Axis:
+        """Store rows of ``id`` and ``degree``, coded in the order of the ids."""
+        return cls._coded(id_column, ids.orderBy("id"), None)
+
+    @classmethod
+    def bucketed(cls, id_column: str, ids: DataFrame) -> Axis:
+        """Store rows of ``id`` and ``degree`` in buckets of the id, coded in no order."""
+        return cls._coded(id_column, ids.repartition("id"), "id")
+
+    @classmethod
+    def _coded(cls, id_column: str, ids: DataFrame, bucket_key: str | None) -> Axis:
+        coded = ids.withColumn("code", F.monotonically_increasing_id())
+        table, figures = materialize_observed(coded, bucket_key, max_degree=F.max("degree"), n_cells=F.sum("degree"))
         return cls(id_column, table, figures["max_degree"] or 0, figures["n_cells"] or 0)
 
     @cached_property
@@ -55,6 +68,8 @@ class Axis:
         Ids within the group limit are. So are larger ones, class by class, while together they add
         only a fraction to those pairs. Either way the pairs stay in proportion to the cells.
         """
+        if self.light_limit is not None:
+            return self.light_limit
         light = group_limit(self.table.sparkSession)
         if self.max_degree <= light:
             return light
@@ -74,10 +89,16 @@ class Axis:
         """Whether some id is too large to be light."""
         return self.max_degree > self.light_degree
 
-    def attach(self, rows: DataFrame, **columns: str) -> DataFrame:
+    @property
+    def has_hot(self) -> bool:
+        """Whether some id has too many cells for one task."""
+        return self.max_degree > hot_key_rows(self.table.sparkSession)
+
+    def attach(self, rows: DataFrame, may_be_hot: bool = True, **columns: str) -> DataFrame:
         """Add columns of the axis, under the keywords' names, to rows that carry its id."""
         wanted = (F.col(column).alias(name) for name, column in columns.items())
-        return lookup(rows, self.table.select(F.col("id").alias(self.id_column), *wanted), self.id_column)
+        table = self.table.select(F.col("id").alias(self.id_column), *wanted)
+        return lookup(rows, table, self.id_column, may_be_hot=may_be_hot)
 
     def decode(self, rows: DataFrame, **code_columns: str) -> DataFrame:
         """Replace columns of codes by the ids they stand for, under the keywords' names."""
@@ -101,12 +122,61 @@ class Matrix:
     members: Axis
     cells: DataFrame
 
+    @property
+    def heavy_cells(self) -> DataFrame:
+        """The cells of the members that are not light."""
+        return self.cells.where(F.col("reach") > self.members.light_degree)
+
     def locate(self, requests: DataFrame) -> DataFrame:
         """Add the codes, degrees and means of each request's two ids; null where an id is unknown."""
         requests = self.owners.attach(requests, owner="code", size="degree", owner_mean="mean")
         return self.members.attach(requests, member="code", reach="degree", member_mean="mean")
 
 
+@dataclass(frozen=True)
+class HistoryMatrix(Matrix):
+    """A rating matrix of businesses, laid out for work on each user's history.
+
+    ``histories`` holds the cells with their ``user_id``. Unless a user is hot, it is bucketed by that id, as
+    are the members and the requests that ``place`` stores, so none of the three is shuffled to meet another.
+    """
+
+    histories: DataFrame
+
+    @classmethod
+    def build(cls, ratings: DataFrame) -> HistoryMatrix:
+        """Index the usable ratings. Of a pair's ratings, the one with the greatest ``seq`` is current."""
+        pairs = materialize(tally_pairs(ratings))
+        matrix = cls.of(pairs, *(rating_totals(pairs, id_column) for id_column in PAIR))
+        discard(pairs)
+        return matrix
+
+    @classmethod
+    def of(
+        cls, pairs: DataFrame, users: DataFrame, businesses: DataFrame, light_limit: int | None = None
+    ) -> HistoryMatrix:
+        """Index pairs with their current ``stars``, given the ``rating_totals`` of both sides."""
+        owners, members = concurrently(
+            pairs.sparkSession,
+            lambda: Axis.ordered("business_id", _with_mean(businesses)),
+            lambda: replace(Axis.bucketed("user_id", _with_mean(users)), light_limit=light_limit),
+        )
+        rows = _with_deviations(pairs, owners).select("user_id", "owner", "size", "stars", "mean", "deviation")
+        histories = _store_by_user(rows, members, members.has_hot, member="code", reach="degree")
+        return cls(owners, members, histories.drop("user_id"), histories)
+
+    def place(self, requests: DataFrame, may_be_hot: bool) -> DataFrame:
+        """Store what ``locate`` gives, in the users' buckets unless one of those asking ``may_be_hot``."""
+        requests = self.owners.attach(requests, owner="code", size="degree", owner_mean="mean")
+        return _store_by_user(requests, self.members, may_be_hot, member="code", reach="degree", member_mean="mean")
+
+
+def _store_by_user(rows: DataFrame, users: Axis, may_be_hot: bool, **columns: str) -> DataFrame:
+    if may_be_hot:
+        return materialize(users.attach(rows, **columns))
+    return materialize_bucketed(users.attach(rows.repartition("user_id"), may_be_hot, **columns), "user_id")
+
+
 def pair_up(cells: DataFrame, max_reach: int) -> DataFrame:
     """Every two of the given cells that share their member, other columns suffixed ``_1`` and ``_2``.
 
@@ -116,39 +186,60 @@ def pair_up(cells: DataFrame, max_reach: int) -> DataFrame:
     return join(suffixed(cells, "_1", "member"), suffixed(cells, "_2", "member"), "member")
 
 
-def _axes(pairs: DataFrame, owner: str, *aggregates: Column) -> list[Axis]:
+def _axes(pairs: DataFrame, owner: str, describe: Callable[[str], DataFrame]) -> list[Axis]:
     (member,) = set(PAIR) - {owner}
-    builds = (partial(Axis.build, pairs, id_column, *aggregates) for id_column in (owner, member))
+    builds = (partial(Axis.ordered, id_column, describe(id_column)) for id_column in (owner, member))
     return concurrently(pairs.sparkSession, *builds)
 
 
+def _degrees(pairs: DataFrame, id_column: str, *aggregates: Column) -> DataFrame:
+    return pairs.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("degree"), *aggregates)
+
+
 def link_matrix(ratings: DataFrame, owner: str = "business_id") -> Matrix:
     """The 0/1 matrix of who rated what, whatever the stars."""
     pairs = materialize(ratings.where(has_ids()).select(*PAIR).distinct())
-    owners, members = _axes(pairs, owner)
+    owners, members = _axes(pairs, owner, partial(_degrees, pairs))
     cells = members.attach(owners.attach(pairs, owner="code", size="degree"), member="code", reach="degree")
     cells = materialize(cells.drop(*PAIR))
     discard(pairs)
     return Matrix(owners, members, cells)
 
 
-def rating_matrix(ratings: DataFrame, owner: str = "business_id", order: str | Column = "seq") -> Matrix:
-    """The matrix of usable ratings. Of a pair's ratings, the one with the greatest ``order`` is current."""
-    pairs = materialize(
+def tally_pairs(ratings: DataFrame, order: str | Column = "seq", *aggregates: Column) -> DataFrame:
+    """Each pair's current ``stars``, those of greatest ``order``, and the count and total of its usable ratings."""
+    return (
         ratings.where(is_usable())
         .groupBy(*PAIR)
         .agg(
             F.max_by("stars", order).alias("stars"),
             F.count("*").alias("pair_count"),
             F.sum(F.col("stars").cast(EXACT_STARS)).alias("pair_total"),
+            *aggregates,
         )
     )
-    n_ratings, total = F.sum("pair_count"), F.sum("pair_total")
-    mean = total.cast("double") / n_ratings
-    owners, members = _axes(pairs, owner, n_ratings.alias("n_ratings"), total.alias("total"), mean.alias("mean"))
+
+
+def rating_totals(pairs: DataFrame, id_column: str) -> DataFrame:
+    """Each ``id`` on one side of the ``tally_pairs`` with its ``degree``, ``n_ratings`` and ``total`` of stars."""
+    return _degrees(pairs, id_column, F.sum("pair_count").alias("n_ratings"), F.sum("pair_total").alias("total"))
+
+
+def _with_mean(totals: DataFrame) -> DataFrame:
+    return totals.withColumn("mean", F.col("total").cast("double") / F.col("n_ratings"))
+
+
+def _with_deviations(pairs: DataFrame, owners: Axis) -> DataFrame:
     cells = owners.attach(pairs, owner="code", size="degree", n_ratings="n_ratings", total="total", mean="mean")
     deviation = F.col("stars").cast(EXACT_STARS) * F.col("n_ratings").cast(EXACT_COUNT) - F.col("total")
-    cells = members.attach(cells.withColumn("deviation", deviation.cast("double")), member="code", reach="degree")
+    return cells.withColumn("deviation", deviation.cast("double"))
+
+
+def rating_matrix(ratings: DataFrame, owner: str = "business_id") -> Matrix:
+    """The matrix of usable ratings. Of a pair's ratings, the one with the greatest ``seq`` is current."""
+    pairs = materialize(tally_pairs(ratings))
+    owners, members = _axes(pairs, owner, lambda id_column: _with_mean(rating_totals(pairs, id_column)))
+    cells = members.attach(_with_deviations(pairs, owners), member="code", reach="degree")
     cells = materialize(cells.select("owner", "member", "size", "reach", "stars", "mean", "deviation"))
     discard(pairs)
     return Matrix(owners, members, cells)

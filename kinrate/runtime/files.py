@@ -60,6 +60,10 @@ class OwnPath:
         made._system.create(made._location, False).close()
         return made
 
+    @property
+    def uri(self) -> str:
+        return self._system.makeQualified(self._location).toString()
+
     def remove(self) -> None:
         self._system.delete(self._location, True)
 

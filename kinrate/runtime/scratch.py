@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from kinrate.runtime.files import OwnPath
 from kinrate.runtime.session import CHECKPOINT_DIR, single_machine_folder
+from kinrate.runtime.settings import shuffle_width
 
 SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -102,6 +103,24 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _write_table(rows, _table_folder(rows.sparkSession), reader)
 
 
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Materialize rows that were last shuffled by ``key``, so that joins and groupings by it need no shuffle.
+
+    No key may be hot. The catalog knows the table only for the moment that it takes to read its layout.
+    """
+    spark = rows.sparkSession
+    folder = _table_folder(spark)
+    name = f"kinrate_{uuid.uuid4().hex}"
+    writer = rows.write.bucketBy(shuffle_width(spark), key).option(SUCCESS_MARKER, "false")
+    writer.saveAsTable(name, "parquet", path=folder.uri)
+    try:
+        table = spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+    _table_folders[table] = folder
+    return table
+
+
 def materialize_alone(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Materialize what ``build`` returns, and remove every intermediate table that it made on the way."""
     folder = _table_folder(spark)
@@ -119,11 +138,13 @@ def keeps_only_its_result(query: Callable[..., DataFrame]) -> Callable[..., Data
     return run
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Materialize ``rows`` and evaluate aggregates over them in the same pass."""
+def materialize_observed(
+    rows: DataFrame, bucket_key: str | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Materialize ``rows``, bucketed if a key is given, and evaluate aggregates over them in the same pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))
-    return table, observation.get
+    rows = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return materialize_bucketed(rows, bucket_key) if bucket_key else materialize(rows), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 GROUP_LIMIT = "spark.kinrate.groupLimit"
 SHARD_SIZE = "spark.kinrate.shardSize"
+HOT_KEY_ROWS = "spark.kinrate.hotKeyRows"
 
 
 def group_limit(spark: SparkSession) -> int:
@@ -18,6 +19,17 @@ def shard_size(spark: SparkSession) -> int:
     return int(spark.conf.get(SHARD_SIZE, "4096"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """Rows under one key that a task may pass through alone. A key with more is *hot* and has to be split."""
+    return int(spark.conf.get(HOT_KEY_ROWS, "250000"))
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle starts with."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def full_width(spark: SparkSession) -> int:
     """The number of partitions for a step whose work is far larger than its input."""
     keys = ("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "spark.sql.shuffle.partitions")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kinrate.runtime.session import local_session
-from kinrate.runtime.settings import GROUP_LIMIT, SHARD_SIZE
+from kinrate.runtime.settings import GROUP_LIMIT, HOT_KEY_ROWS, SHARD_SIZE
 from tests.made_up import awkward_tables, write_tables
 from tests.support import Dataset, session_with
 
@@ -18,6 +18,7 @@ from tests.support import Dataset, session_with
 CRAMPED = {
     GROUP_LIMIT: "6",
     SHARD_SIZE: "8",
+    HOT_KEY_ROWS: "20",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -1,17 +1,22 @@
 """Collaborative filtering on small made-up examples that can be worked out by hand."""
 
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from kinrate.jobs.loading import PAIR_SCHEMA
+from kinrate.models import prolific
 from kinrate.models.neighborhood import ItemNeighborhood, UserNeighborhood
+from kinrate.models.prolific import TARGET_CLASS, ProlificAskers
 from kinrate.models.weighting import Weighting
 from kinrate.operators import correlation
+from kinrate.operators.partner_filter import may_be_partner, partner_filters
 from kinrate.sources.tables import SCHEMAS
-from tests.support import assert_same_rows, frame_of
+from tests.plain import PlainItemModel
+from tests.support import assert_same_rows, frame_of, plan_of, session_with
 
 HISTORIES = {
     "u1": {"A": 5, "B": 4, "C": 1},
@@ -157,3 +162,69 @@ def test_hardly_any_but_the_wanted_pairs_are_summed(spark):
     wanted = frame_of(spark, [(*pair, 1, 1) for pair in chain], "owner_1 long, owner_2 long, size_1 long, size_2 long")
     summed = correlation.wanted_pair_sums(matrix, wanted, F.col("owner_1") < F.col("owner_2")).collect()
     assert {row[:2] for row in summed} >= set(chain) and len(summed) < 1.1 * len(chain)
+
+
+def test_few_strangers_pass_a_filter_however_many_partners_it_holds(compiled):
+    owners = frame_of(compiled, [(n,) for n in (1, 30, 500, 5000)], "owner long")
+    filters = partner_filters(owners.selectExpr("owner", "explode(sequence(1L, owner)) AS partner"))
+    tried = filters.selectExpr("*", "explode(sequence(1L, 25000L)) AS other").where(may_be_partner("other"))
+    passed = tried.groupBy("owner").agg(F.count_if(F.expr("other <= owner")), F.count_if(F.expr("other > owner")))
+    assert [(owner, n_partners, n_strangers < 400) for owner, n_partners, n_strangers in sorted(passed.collect())] == [
+        (n, n, True) for n in (1, 30, 500, 5000)
+    ]
+
+
+def test_few_unwanted_pairs_are_summed_between_businesses_with_a_thousand_partners(compiled):
+    rng = random.Random(4)
+    ratings = [(f"u{user}", f"b{n}", 1 + n % 5) for user in range(60) for n in rng.sample(range(2000), 150)]
+    matrix = fit(compiled, ratings).matrix
+    sides = (matrix.owners.table.selectExpr("code % 2 half", f"code owner_{n}", f"degree size_{n}") for n in (1, 2))
+    in_order = F.col("owner_1") < F.col("owner_2")
+    summed = correlation.wanted_pair_sums(matrix, next(sides).join(next(sides), "half").where(in_order), in_order)
+    is_wanted = F.expr("owner_1 % 2 = owner_2 % 2")
+    n_summed, n_co_rated = (
+        dict(pairs.groupBy(is_wanted).count().collect())
+        for pairs in (summed, correlation.all_pair_sums(matrix, in_order))
+    )
+    assert n_summed[True] == n_co_rated[True] and n_summed[False] < 0.02 * n_co_rated[False]
+
+
+def test_requests_meet_the_histories_in_their_buckets(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    answers = fit(session, EXAMPLE).predict(frame_of(session, [row[:2] for row in WORKED], PAIR_SCHEMA))
+    plan = plan_of(answers)
+    assert "Bucketed: true" in plan and "hashpartitioning(user_id" not in plan and plan.count("Exchange") == 6
+    rounded = answers.selectExpr("user_id", "business_id", "basis", "round(prediction, 6)")
+    assert_same_rows(rounded, [row[:4] for row in WORKED])
+    assert not session.catalog.listTables()
+
+
+@pytest.mark.parametrize(("weighting", "max_hubs"), [*((rule, 63) for rule in Weighting), (Weighting.CORRELATION, 2)])
+def test_dominant_askers_with_much_the_same_history_match_brute_force(cramped, weighting, max_hubs):
+    rng = random.Random(5)
+    pairs = [(user, business) for user in ("first", "second") for business in range(40)]
+    pairs += [("third", business) for business in range(15, 55)]
+    pairs += [(f"u{rng.randrange(50)}", business) for business in [*range(60), *rng.choices(range(60), k=25)]]
+    ratings = [(user, f"b{business}", rng.choice([1, 1, 2, 3, 4, 5])) for user, business in pairs]
+    requests = [(user, f"b{business}") for user in ("first", "second") for business in range(60)]
+    model, plain = fit(cramped, ratings, weighting), PlainItemModel(ratings, weighting)
+    with patch.object(prolific, "MAX_HUBS", max_hubs):
+        for top_k in (None, 3):
+            answers = model.predict(frame_of(cramped, requests, PAIR_SCHEMA), top_k).drop("basis")
+            assert_same_rows(answers, [(*request, *plain.answer(*request, top_k)) for request in requests])
+
+
+def test_two_dominant_askers_with_one_history_are_paired_by_class(compiled):
+    n = 20_000
+    rated = "inline(array(struct('first' user_id, id % 5 + 1D stars), struct('second' user_id, id % 4 + 1D stars)))"
+    ratings = compiled.range(n).selectExpr("id AS seq", "string(id) AS business_id", rated)
+    with patch.object(ProlificAskers, "scores", autospec=True, side_effect=ProlificAskers.scores) as scores:
+        answers = ItemNeighborhood.fit(ratings).predict(ratings)
+    (askers,) = scores.call_args.args
+    assert askers.linked.count() == 2 * n and askers.targets.select(*TARGET_CLASS).distinct().count() == 2 * 3
+
+    period = [(user, str(b), b % m + 1) for b in range(20) for user, m in (("first", 5), ("second", 4))]
+    plain = PlainItemModel(period)
+    expected = [(user, int(b), *plain.answer(user, b)) for user, b, _ in period]
+    by_period = answers.groupBy("user_id", F.col("seq") % 20, F.expr(f"n_neighbors div {n // 20}"))
+    assert_same_rows(by_period.agg(F.min("prediction"), F.max("prediction")), [(*row, row[-1]) for row in expected])
