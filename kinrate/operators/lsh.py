@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.minhash import MinHash, agreement
+from kinrate.operators.bucket_mates import count_bucket_mates
 from kinrate.operators.joins import lookup, suffixed, tiled_join, wide_join
 from kinrate.operators.set_join import THRESHOLD, Likeness, prefix_candidates, verify, verify_with_copies
 from kinrate.operators.sets import CANDIDATE, LAYOUT, OWNERS, Copies, SetFamily
@@ -135,24 +136,12 @@ def candidate_pairs(links: DataFrame, minhash: MinHash = MinHash(), n_bands: int
     return family.copies.expand(family.measure(pairs), {"n_bands": F.lit(n_bands), "similarity": F.lit(1.0)})
 
 
-def _shared_entries(bucketed: DataFrame) -> DataFrame:
-    """Each row once per ``bucket`` of its ``buckets`` that has another owner, with the ``earlier`` such buckets."""
-    columns = bucketed.drop("buckets").columns
-    entries = bucketed.select(*columns, F.explode("buckets").alias("bucket"))
-    shared = lookup(entries, entries.groupBy("bucket").count().where(F.col("count") > 1), "bucket", "left_semi")
-    listed = materialize(shared.groupBy(*columns).agg(F.sort_array(F.collect_list("bucket")).alias("buckets")))
-    return listed.select("*", F.posexplode("buckets").alias("place", "bucket")).select(
-        *columns, "bucket", F.slice("buckets", 1, F.col("place")).alias("earlier")
-    )
-
-
 def compare_band_layouts(
     links: DataFrame, layouts: Sequence[int], threshold: float = THRESHOLD, minhash: MinHash = MinHash()
 ) -> DataFrame:
     """For each number of bands, the pairs proposed and the share of truly similar pairs among them.
 
-    A pair is counted where it is formed, in the first bucket that it shares, so no pair is shuffled. Pairs
-    that involve copies are counted by multiplication, never listed.
+    No proposed pair is shuffled, and those of crowded buckets or of copies are counted without being formed.
     """
     likeness = Likeness(threshold)
     family = SetFamily.build(links)
@@ -165,15 +154,14 @@ def compare_band_layouts(
     )
     n_pairs, none = F.col("n_copies_1") * F.col("n_copies_2"), F.lit(0)
 
-    entries = _shared_entries(bucketed)
-    first_meetings = _bucket_mates(entries, tiled_join).where(~F.arrays_overlap("earlier_1", "earlier_2"))
     similar = _with_both_sides(similar, bucketed).where(F.col("n_bands_1") == F.col("n_bands_2"))
     n_found = F.when(F.arrays_overlap("buckets_1", "buckets_2"), n_pairs)
     every_layout = F.explode(F.lit(list(layouts)))
     between_copies = F.expr("n_copies * (n_copies - 1) div 2")
     counts = ("n_candidates", "n_true", "n_found")
     return (
-        first_meetings.select("n_bands_1", n_pairs, none, none)
+        count_bucket_mates(bucketed, "n_bands")
+        .select("*", none, none)
         .toDF("n_bands", *counts)
         .union(similar.select("n_bands_1", none, n_pairs, n_found))
         .union(sets.select(every_layout, between_copies, between_copies, between_copies))
