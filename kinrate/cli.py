@@ -13,7 +13,8 @@ from pyspark.sql import SparkSession
 from kinrate.functions.weights import TREE_SHARE
 from kinrate.jobs import deliveries
 from kinrate.jobs.deliveries import FolderLayout
-from kinrate.jobs.loading import RatingArchive, RequestBatch
+from kinrate.jobs.erasure import HistoryStore
+from kinrate.jobs.loading import LoadPolicy, RatingArchive, RequestBatch
 from kinrate.jobs.retraining import TrainingStore, retrain_on_delivery
 from kinrate.jobs.upserts import ProfileStore
 from kinrate.models.trees import TreeSettings
@@ -58,13 +59,15 @@ def retrain(spark: SparkSession, args: Namespace) -> None:
     store = TrainingStore(spark, args.store)
     if args.tables:
         store.seed(*read_tables(spark, args.tables, "ratings", "user_profiles", "business_profiles"))
-    options = _read_options(args, TreeSettings), _read_options(args, FolderLayout)
+    options = (_read_options(args, settings) for settings in (TreeSettings, FolderLayout, LoadPolicy))
     retrain_on_delivery(store, args.folder, args.requests, args.output, *options)
 
 
 def load_ratings(spark: SparkSession, args: Namespace) -> None:
-    """Add the rating files that are new to a typed table."""
-    RatingArchive(spark, args.store).load(args.files)
+    """Add what is new in rating files to a typed table, and print how many files had which outcome."""
+    report = RatingArchive(spark, args.store).load(args.files, _read_options(args, LoadPolicy))
+    for outcome, n_files in sorted(report.groupBy("outcome").count().collect()):
+        print(outcome, n_files)
 
 
 def watch_ratings(spark: SparkSession, args: Namespace) -> None:
@@ -83,6 +86,14 @@ def merge_profiles(spark: SparkSession, args: Namespace) -> None:
     ProfileStore(spark, args.store, kind).apply_dump(read_profiles(spark, args.dump, kind))
 
 
+def erase_accounts(spark: SparkSession, args: Namespace) -> None:
+    """Erase the users without a profile from a stored history. Fails while older versions remain to be deleted."""
+    store = HistoryStore(spark, args.store)
+    store.erase_all_but(spark.read.parquet(args.profiles)).write.parquet(args.report)
+    if leftovers := store.leftovers():
+        raise SystemExit("\n".join(["To complete the erasure, delete:", *leftovers]))
+
+
 def list_superseded(spark: SparkSession, args: Namespace) -> None:
     """Print the paths that a stored table no longer needs. Nothing is deleted."""
     for path in superseded_paths(spark, args.table):
@@ -99,7 +110,10 @@ def _add_options(parser: ArgumentParser, settings: type) -> None:
     group = parser.add_argument_group(inspect.getdoc(settings).splitlines()[0].rstrip("."))
     for field in fields(settings):
         flag = f"--{field.name.replace('_', '-')}"
-        group.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
+        if field.default is False:
+            group.add_argument(flag, action="store_true")
+        else:
+            group.add_argument(flag, type=type(field.default), default=field.default, help="default: %(default)s")
 
 
 def _read_options(args: Namespace, settings: type):
@@ -133,11 +147,13 @@ def build_parser() -> ArgumentParser:
         _add_options(subparser, TreeSettings)
         _add_options(subparser, FolderLayout)
 
-    command(load_ratings, "files", "store")
+    for subparser in (retraining, command(load_ratings, "files", "store")):
+        _add_options(subparser, LoadPolicy)
     watch = command(watch_ratings, "folder", "store")
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     command(load_requests, "files", "store")
     command(merge_profiles, "dump", "store").add_argument("--kind", choices=PROFILE_KINDS, required=True)
+    command(erase_accounts, "store", "profiles", "report")
     command(list_superseded, "table")
 
     named = command(query)

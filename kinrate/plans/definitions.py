@@ -37,6 +37,17 @@ USABLE = f"usable AS (SELECT * FROM ratings WHERE {IS_USABLE})"
 
 USABLE_EVENTS = f"usable_events AS (SELECT DISTINCT * FROM rating_feed WHERE {IS_USABLE})"
 
+# `usable`, with the feed's events as later rows.
+USABLE_WITH_FEED = f"""
+{USABLE_EVENTS},
+usable AS (
+    SELECT * FROM ratings WHERE {IS_USABLE}
+    UNION ALL
+    SELECT (SELECT coalesce(max(seq), 0) FROM ratings) + row_number() OVER (ORDER BY rated_at NULLS FIRST, event_id),
+           user_id, business_id, stars
+    FROM usable_events
+)"""
+
 # Needs `usable_events`.
 LATEST_EVENTS = """
 latest_events AS (

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from kinrate.models import features
 from kinrate.models.features import FEATURES, Profiles
-from kinrate.plans.definitions import PROFILES
+from kinrate.models.timeline import features_before, timeline
+from kinrate.plans.definitions import PROFILES, USABLE, USABLE_EVENTS
 from kinrate.runtime.scratch import scratch_path
+from kinrate.sources.stored import publish
 from kinrate.sources.tables import read_requests, read_table, read_tables
 
 _FEATURE_LIST = ", ".join(FEATURES)
@@ -75,6 +77,30 @@ FROM featured WHERE NOT requested
 """
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str, store_path: str | None = None) -> DataFrame:
+    """Store every rating and feed event with its user's and business's rating count and mean just before it."""
+    rows = features_before(timeline(*read_tables(spark, data_dir, "ratings", "rating_feed")))
+    return publish(rows, store_path or scratch_path(spark, "features"))
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {USABLE}, {USABLE_EVENTS},
+timeline AS (
+    SELECT *, row_number() OVER (ORDER BY source = 'feed', received_at, source_id) AS place
+    FROM (
+        SELECT 'history' AS source, seq AS source_id, * FROM usable
+        UNION ALL BY NAME SELECT 'feed' AS source, event_id AS source_id, * FROM usable_events
+    )
+)
+SELECT source, source_id, user_id, business_id,
+       count(*) OVER of_user AS user_review_count, avg(stars) OVER of_user AS average_stars,
+       count(*) OVER of_business AS business_review_count, avg(stars) OVER of_business AS business_stars, stars AS label
+FROM timeline
+WINDOW of_user AS (PARTITION BY user_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+       of_business AS (PARTITION BY business_id ORDER BY place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every request a ready feature vector, with the training means where a profile is missing."""
     ratings = read_table(spark, data_dir, "ratings")
