@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.llm import licenses, mixing, neighbors, pieces, quality, secrets, simhash, substrings, toxicity, warc
+from kinrate.llm.language_model import fit_language_model
 from kinrate.llm.stages import plan_training_mix
 from kinrate.llm.tables import read_table
 from kinrate.runtime.scratch import materialize, scratch_path
@@ -17,6 +18,8 @@ QUERY_EVERY = 20
 N_NEAREST = 20
 N_FOLDS = 4
 HELD_OUT_FOLD = 2
+N_TEXT_FOLDS = 5
+HELD_OUT_TEXT_FOLD = 1
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -151,3 +154,20 @@ def license_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
         listed(F.concat("mentions.label", "licenses.label")).alias("labels"),
         "score",
     )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's log-probability and perplexity under a model of all but a held-out fifth of them."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % N_TEXT_FOLDS).eqNullSafe(HELD_OUT_TEXT_FOLD)
+    model = fit_language_model(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )

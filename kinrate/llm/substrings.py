@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.llm.batches import slices, text_bytes, unused_name, with_fields
+from kinrate.llm.parcels import combined, packed, unpacked
 from kinrate.operators.joins import lookup
 from kinrate.runtime.scratch import discard, materialize, materialize_observed, shuffles_released
 from kinrate.runtime.settings import full_width
@@ -154,7 +155,7 @@ def _seed_parcels(chunk: int, keys: list[bytes], texts: list[bytes], lengths: li
     names, length = np.concatenate(hashes), 1
     while length < lengths[0]:
         step = min(length, lengths[0] - length)
-        names, length = _combined(names[:-step], names[step:]), length + step
+        names, length = combined(names[:-step], names[step:]), length + step
     directory = {"name_range": _own_range(chunk), "chunk": chunk, "kind": DIRECTORY}
     directory |= {"names": b"".join(keys), "places": firsts.astype(np.int64).tobytes()}
     windows = _sent_out(chunk, names[places, None], places.astype(np.uint32), n_ranges)
@@ -167,7 +168,7 @@ def _extended_parcels(survivors: pa.Table, step: int, is_last: bool, n_ranges: i
     second = np.minimum(np.searchsorted(places, places + step), len(places) - 1)
     first = np.flatnonzero(places[second] == places + step)
     left, right = names[first, 0], names[second[first], 0]
-    longer = np.stack([_combined(left, right), right] if is_last else [_combined(left, right)], axis=1)
+    longer = np.stack([combined(left, right), right] if is_last else [combined(left, right)], axis=1)
     return pa.concat_tables([directory, *_sent_out(directory["chunk"][0].as_py(), longer, places[first], n_ranges)])
 
 
@@ -243,14 +244,6 @@ def _sorted_runs(names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return order, is_new[:-1], ~(is_new[:-1] & is_new[1:])
 
 
-def _combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The name of two names in order, mixed with the constants of SplitMix64."""
-    mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
-
-
 def _own_range(chunk: int) -> int:
     """A range of no names, under which a chunk's settled parcels pass through the judging."""
     return -1 - chunk
@@ -261,42 +254,11 @@ def _parcels(
 ) -> pa.Table:
     """Deal windows out to parcels, ``counts`` to each in turn. Empty parcels are left out."""
     addresses = (np.broadcast_to(column, len(counts))[counts > 0] for column in (ranges, chunks, kind))
-    contents = (_packed(values, counts[counts > 0]) for values in (names, places[:, None]))
+    contents = (packed(values, counts[counts > 0]) for values in (names, places[:, None]))
     return pa.table([*addresses, *contents], schema=PARCEL_ARROW)
 
 
 def _windows(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """How many windows each parcel holds, and the names and places of all of them."""
     counts = pc.binary_length(parcels["places"]).to_numpy() // np.dtype(np.uint32).itemsize
-    return counts, _unpacked(parcels["names"], counts, np.uint64), _unpacked(parcels["places"], counts, np.uint32)[:, 0]
-
-
-def _byte_planes(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
-    """Where the first, second, ... bytes of all values lie in parcels laid end to end.
-
-    A parcel holds all its first bytes, then all its second bytes and so on, because the high bytes vary
-    little and so compress well. No step loops over parcels, which in a vast corpus hold few windows each.
-    """
-    places = np.arange(counts.sum()) + np.repeat((np.cumsum(counts) - counts) * (width - 1), counts)
-    strides = np.repeat(counts, counts)
-    for _ in range(width):
-        yield places
-        places += strides
-
-
-def _packed(values: np.ndarray, counts: np.ndarray) -> pa.Array:
-    rows = np.ascontiguousarray(values).view(np.uint8)
-    content = np.empty(rows.size, np.uint8)
-    for plane, places in zip(rows.T, _byte_planes(counts, rows.shape[1])):
-        content[places] = plane
-    offsets = (np.append(0, np.cumsum(counts)) * rows.shape[1]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
-
-
-def _unpacked(parcels: pa.ChunkedArray, counts: np.ndarray, dtype: type) -> np.ndarray:
-    if not len(counts):
-        return np.empty((0, 1), dtype)
-    as_one = pa.ListArray.from_arrays([0, len(parcels)], parcels.cast(pa.binary()).combine_chunks())
-    content = np.frombuffer(pc.binary_join(as_one, b"")[0].as_buffer(), np.uint8)
-    planes = [content.take(places) for places in _byte_planes(counts, len(content) // counts.sum())]
-    return np.stack(planes, axis=1).view(dtype)
+    return counts, unpacked(parcels["names"], counts, np.uint64), unpacked(parcels["places"], counts, np.uint32)[:, 0]
