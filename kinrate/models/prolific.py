@@ -49,8 +49,8 @@ def find_askers(matrix: Matrix, asked: DataFrame) -> DataFrame | None:
 class ProlificAskers:
     """The ``targets`` and the ``history`` of a few askers, and the ``linked`` pairs between them.
 
-    A target has a ``mask`` of the hubs that rated it, and their deviations ``x``, scaled so that the largest
-    is one. A neighbor has the same as ``neighbor_mask`` and ``y``, for the hubs whose rating of it counts.
+    A target has a ``mask`` of the hubs that rated it, and their deviations ``x`` as shares of the largest,
+    its ``scale``. A neighbor has the same, with ``y``, for the hubs whose rating of it counts.
     A linked pair has its ``actual`` weight and the one ``assumed`` from the hubs alone.
     """
 
@@ -63,10 +63,9 @@ class ProlificAskers:
 
         sides = materialize(self._classified(sides, ratings.dropna(subset=["rank"]), found["n_hubs"]))
         targets, history = sides.where("is_target"), sides.where("NOT is_target")
-        self.targets = targets.selectExpr(*CELL, "size", "mean owner_mean", "mask", "hubs x")
-        self.history = history.selectExpr(
-            "member", "owner neighbor", "stars", "hubs y", *(f"{n} neighbor_{n}" for n in ("size", "mean", "mask"))
-        )
+        self.targets = targets.selectExpr(*CELL, "size", "mean owner_mean", "mask", "scale", "hubs x")
+        figures = (f"{name} neighbor_{name}" for name in ("size", "mean", "mask", "scale"))
+        self.history = history.selectExpr("member", "owner neighbor", "stars", "hubs y", *figures)
         self.linked = materialize(self._link(ratings.where(F.isnull("rank")), light_sums))
 
     def scores(self) -> DataFrame:
@@ -103,7 +102,7 @@ class ProlificAskers:
         return weighed.union(self.linked.select(*pair, "stars", "actual")).dropna(subset=["weight"])
 
     def _classified(self, sides: DataFrame, hub_ratings: DataFrame, n_hubs: int) -> DataFrame:
-        """Add ``mask`` and ``hubs``, and blank what the weighting does not read, so that it parts no class."""
+        """Add ``mask``, ``hubs`` and ``scale``. What the weighting does not read is blanked, and parts no class."""
         by_overlap = self.weighting is Weighting.JACCARD
         deviation = F.lit(0.0) if by_overlap else F.col("deviation")
         of_hubs = [F.max(F.when(F.col("rank") == hub + 1, deviation)) for hub in range(n_hubs)]
@@ -112,8 +111,9 @@ class ProlificAskers:
         classes = hub_ratings.groupBy(*key).agg(
             F.expr("bit_or(shiftleft(1L, rank - 1))").alias("mask"),
             F.array(*(of_hub / scale for of_hub in of_hubs)).alias("hubs"),
+            scale.alias("scale"),
         )
-        classified = sides.join(classes, key, "left").fillna(0, ["mask"])
+        classified = sides.join(classes, key, "left").fillna(0, ["mask", "scale"])
         return classified if by_overlap else classified.withColumn("size", F.lit(0))
 
     def _link(self, ratings: DataFrame, light_sums: DataFrame | None) -> DataFrame:
@@ -132,7 +132,8 @@ class ProlificAskers:
             stored = lookup(stored.toDF("owner", "neighbor", *SUMS), self.targets.select(*CELL), "owner", "inner")
             terms = terms.union(stored.select(*CELL, "neighbor", *SUMS))
         pairs = self._with_both_sides(add_up(terms.toDF(*CELL, "neighbor", *SUMS)))
-        n_common, *products = (F.col(name) + of_hubs for name, of_hubs in zip(SUMS, _hub_sums()))
+        scales = map(F.expr, ("1", "scale * neighbor_scale", "scale * scale", "neighbor_scale * neighbor_scale"))
+        n_common, *products = (F.col(name) + scale * of_hubs for name, scale, of_hubs in zip(SUMS, scales, _hub_sums()))
         actual = self.weighting.shared_weight(n_common, F.col("correlation"))
         return pairs.withColumn("correlation", correlation(*products, n_common)).select(
             *CELL,
@@ -264,7 +265,7 @@ def _find_hubs(sides: DataFrame, ratings: DataFrame, n_cells: int) -> DataFrame:
 
 
 def _hub_sums() -> list[Column]:
-    """What the common hubs of a pair add to its ``SUMS``."""
+    """The ``SUMS`` of ``x`` and ``y`` over the common hubs of a pair."""
 
     def total(product: str) -> Column:
         terms = f"zip_with(x, y, (a, b) -> if(a + b IS NULL, 0D, {product}))"

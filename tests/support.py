@@ -129,8 +129,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     actual = sorted(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual), key=_sort_key)
     expected = sorted(map(tuple, expected), key=_sort_key)
     differing = [(left, right) for left, right in zip(actual, expected) if not _is_close(left, right)]
-    assert not differing[:3]
-    assert len(actual) == len(expected)
+    assert not differing, differing[:3]
+    assert len(actual) == len(expected), (len(actual), len(expected))
 
 
 def sets_of(links: Iterable[tuple]) -> dict:
