@@ -127,7 +127,7 @@ def build_trie(
 
     nodes = partial.where(F.isnull("name")).unionByName(merged.where("NOT is_entry"), allowMissingColumns=True)
     nodes = with_merged_id(nodes, "parent_name", "parent_conv_id").withColumn("n_leaves", F.col("n_forks") + 1)
-    ends = with_merged_id(partial.where(F.size("ends") > 0), "name", "conv_id")
+    ends = with_merged_id(partial.where("size(ends) > 0 AND NOT is_entry"), "name", "conv_id")
     return PrefixTrie(
         nodes.select(*NODE, "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens"),
         ends.select(*NODE, F.col("ends").alias("conv_ids")),
