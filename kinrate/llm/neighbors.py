@@ -1,49 +1,59 @@
 """Approximate nearest neighbours by inner product, over learned partitions (Dong et al. 2020).
 
-The neighbour graph of a bounded sample is cut into balanced parts, and a small network learns to tell
+The neighbour graph of a bounded sample is cut into balanced *parts*, and a small network learns to tell
 the parts of a vector's neighbours from the vector. Its biases are then shifted until it fills the parts
-evenly, and every row is indexed under its most probable part. A query is routed to its several most
-probable parts and ranks their rows by the exact score.
+evenly. On the executors, every part is cut into *cells* in the same way, from a sample of its own. A row is
+indexed under the most probable cell of its most probable part. A query is routed to the several cells that
+are most probable in all, and ranks their rows by the exact score.
 
-How many parts that takes depends on the data, so it is measured: a sample of the queries is searched
+How many cells that takes depends on the data, so it is measured: a sample of the queries is searched
 by brute force against all rows, and the fewest probes that reach the wanted recall are used.
 
 Indexing and measuring only scan the vectors. The search shuffles them once, into tiles of a bounded
-number of rows and queries, however large a part is.
+number of rows and queries. Small cells share a tile, and a large one is split over many.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kinrate.llm.learning import SoftmaxNetwork, bounded_sample
+from kinrate.llm.learning import SoftmaxNetwork, bounded_sample, uniform_hash
 from kinrate.operators.joins import lookup
+from kinrate.operators.ranking import top_per_group
 from kinrate.runtime.scratch import discard, materialize, materialize_counted
 from kinrate.runtime.settings import full_width
 
 QUERIES_AT_ONCE = 256
 ROUTER_FITS = 2
+NEIGHBORHOODS_PER_PART = 3
 MATCH = "query_id long, vec_id long, score double"
 MATCH_ARROW = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 @dataclass(frozen=True)
 class IndexSettings:
-    """The partitions are learned from ``sample_size`` rows, and recall is measured on ``recall_queries``.
+    """``n_parts`` are learned from ``sample_size`` rows, and the cells of each from ``cell_sample_size``.
 
-    ``router_layers`` are the widths of the router's hidden layers. They pay only with a large sample.
+    Those numbers hold for any table; a small one leaves some cells empty. Recall is measured on
+    ``recall_queries``. Routing reads as many components as the median vector has, ``max_routed_dimensions`` at
+    most. ``router_layers`` are the widths of a router's hidden layers, which pay only with a large sample.
     """
 
     n_parts: int = 64
+    cells_per_part: int = 16
     sample_size: int = 10_000
+    cell_sample_size: int = 640
+    max_routed_dimensions: int = 2048
     graph_degree: int = 10
     imbalance: float = 0.1
     router_layers: tuple[int, ...] = ()
@@ -52,36 +62,46 @@ class IndexSettings:
     tile_rows: int = 8192
     tile_queries: int = 8192
 
+    def __post_init__(self) -> None:
+        for size, count in ((self.sample_size, self.n_parts), (self.cell_sample_size, self.cells_per_part)):
+            needed = NEIGHBORHOODS_PER_PART * self.graph_degree * count
+            if not 0 < needed <= size:
+                raise ValueError(f"cutting a graph into {count} takes a sample of at least {needed}, not {size}")
+
 
 @dataclass(frozen=True)
 class Router:
-    """Ranks the parts for a vector by its direction."""
+    """Ranks the cells for a vector by its direction. The cells of a part have consecutive numbers."""
 
-    network: SoftmaxNetwork
+    to_parts: SoftmaxNetwork
+    to_cells: list[SoftmaxNetwork]
     dimensions: int
-    n_parts: int
-
-    def ranked_parts(self, vectors: pa.Array) -> np.ndarray:
-        """All parts for each vector, the most probable first."""
-        chances = self.network.probabilities(_directions(_matrix(vectors, self.dimensions)))
-        return np.argsort(-chances, axis=1, kind="stable").astype(np.int32)
 
-    def best_parts(self, vector: str, count: int) -> Column:
-        def rank_parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for vectors in batches:
-                parts = self.ranked_parts(vectors)[:, :count]
-                yield pa.ListArray.from_arrays(np.arange(len(parts) + 1) * parts.shape[1], parts.ravel())
+    def homes(self, vectors: pa.Array) -> np.ndarray:
+        """The cell under which each vector is indexed."""
+        features = _directions(_matrix(vectors, self.dimensions))
+        parts = self.to_parts.logits(features).argmax(axis=1)
+        cells = np.empty(len(parts), np.int32)
+        for part in np.unique(parts):
+            logits = self.to_cells[part].logits(features[parts == part])
+            cells[parts == part] = part * logits.shape[1] + logits.argmax(axis=1)
+        return cells
 
-        # Marked as nondeterministic only to keep the planner from running it again for a derived filter.
-        return F.arrow_udf(rank_parts, "array<int>").asNondeterministic()(vector)
+    def ranked_cells(self, vectors: pa.Array, cells: np.ndarray) -> np.ndarray:
+        """The given cells for each vector, the most probable first."""
+        features = _directions(_matrix(vectors, self.dimensions))
+        by_part = zip(self.to_parts.probabilities(features).T, self.to_cells)
+        chances = np.hstack([chance[:, None] * network.probabilities(features) for chance, network in by_part])
+        return cells[np.argsort(-chances[:, cells], axis=1, kind="stable")]
 
 
 @dataclass(frozen=True)
 class NeighborIndex:
-    """``rows`` holds the ``vec_id``, ``embedding`` and ``part`` of every usable vector."""
+    """``rows`` holds the ``vec_id``, ``embedding`` and ``cell`` of every usable vector; ``sizes`` counts them."""
 
     rows: DataFrame
     router: Router
+    sizes: np.ndarray
     settings: IndexSettings
 
     def search(self, queries: DataFrame, k: int, probes: int | None = None) -> DataFrame:
@@ -89,60 +109,77 @@ class NeighborIndex:
 
         ``queries`` is a table like the indexed one, cleaned alike. A row with the query's own id is no
         candidate, ties go to the smaller id, and scores are exact. Without ``probes``, the fewest that
-        reach the target recall are measured first. A query whose parts hold fewer than ``k`` candidates
-        goes on to the next parts until they do.
+        reach the target recall are measured first.
         """
         queries = materialize(usable_vectors(queries))
         if probes is None:
             curve = self.recall_curve(queries, k)
             probes = next(n for n, recall in enumerate(curve, 1) if recall >= self.settings.target_recall)
-        sizes = _part_sizes(self.rows)
-        smallest_first = np.sort([sizes.get(part, 0) for part in range(self.router.n_parts)])
-        probes = max(probes, int(np.searchsorted(np.cumsum(smallest_first), k + 1)) + 1)
-        routed = materialize(queries.withColumn("parts", self.router.best_parts("embedding", probes)))
+        routed = materialize(self.route(queries, probes, k + 1))
         discard(queries)
-        return self._best_matches(routed.select("vec_id", "embedding", F.explode("parts").alias("part")), self.rows, k)
+        return self._best_matches(routed, self.rows, self.sizes, k)
+
+    def route(self, queries: DataFrame, probes: int, min_rows: int = 0) -> DataFrame:
+        """Add each query's ``cells``: the ``probes`` most probable that have rows, and more until ``min_rows``."""
+        router, sizes = self.router, self.sizes
+
+        def choose(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for start in range(0, len(batch), QUERIES_AT_ONCE):
+                    ranked = router.ranked_cells(batch[start : start + QUERIES_AT_ONCE], np.flatnonzero(sizes))
+                    rows_before = sizes[ranked].cumsum(axis=1) - sizes[ranked]
+                    chosen = (np.arange(ranked.shape[1]) < probes) | (rows_before < min_rows)
+                    offsets = np.append(0, chosen.sum(axis=1).cumsum())
+                    yield pa.ListArray.from_arrays(offsets, ranked[chosen].astype(np.int32))
+
+        return queries.withColumn("cells", _computed_once(choose, "array<int>"))
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """The result that ``search`` approximates, by comparing the queries with all rows."""
-        queries = materialize(usable_vectors(queries).withColumn("part", F.lit(0)))
-        return self._best_matches(queries, self.rows.withColumn("part", F.lit(0)), k)
+        queries = materialize(usable_vectors(queries).withColumn("cells", F.array(F.lit(0))))
+        return self._best_matches(queries, self.rows.withColumn("cell", F.lit(0)), self.sizes.sum(keepdims=True), k)
 
     def recall_curve(self, queries: DataFrame, k: int) -> list[float]:
         """The share of the queries' true ``k`` nearest that 1, 2, ... and all probes would find.
 
         At most ``recall_queries`` of them are sent to every task and compared with the rows where those lie.
-        Only the parts of their ``k`` nearest come back.
+        Only the cells of their ``k`` nearest come back.
         """
         sample = bounded_sample(usable_vectors(queries), self.settings.recall_queries, "vec_id")
         sample = sample.toDF("id", "vector").toArrow().sort_by("id")
-        n_parts, dimensions, tile_rows = self.router.n_parts, self.router.dimensions, self.settings.tile_rows
+        occupied, tile_rows = np.flatnonzero(self.sizes), self.settings.tile_rows
 
         def search_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for rows in pa.table(batch).to_batches(tile_rows):
-                    matches = _search_tile(sample, pa.table(rows), dimensions, k)
-                    parts = rows["part"].take(pc.index_in(matches["vec_id"], rows["id"]))
-                    yield from matches.append_column("part", parts).to_batches()
+                    matches = _search_tile(sample, pa.table(rows), k)
+                    cells = rows["cell"].take(pc.index_in(matches["vec_id"], rows["id"]))
+                    yield from matches.append_column("cell", cells).to_batches()
 
-        matches = self.rows.toDF("id", "vector", "part").mapInArrow(search_rows, f"{MATCH}, part int")
-        nearest = _ranked(matches, k).select("query_id", "part").toArrow()
+        matches = self.rows.toDF("id", "vector", "cell").mapInArrow(search_rows, f"{MATCH}, cell int")
+        nearest = _ranked(matches, k).select("query_id", "cell").toArrow()
         if not len(nearest):
-            return [1.0] * n_parts
-        probe_of_part = self.router.ranked_parts(sample["vector"].combine_chunks()).argsort(axis=1)
+            return [1.0] * max(len(occupied), 1)
+        probe_of_cell = self.router.ranked_cells(sample["vector"].combine_chunks(), occupied).argsort(axis=1)
         askers = pc.index_in(nearest["query_id"], sample["id"]).to_numpy()
-        found_at = np.bincount(probe_of_part[askers, nearest["part"].to_numpy()], minlength=n_parts)
-        return (np.cumsum(found_at) / len(nearest)).tolist()
-
-    def _best_matches(self, queries: DataFrame, rows: DataFrame, k: int) -> DataFrame:
-        """Rank, for each query, the rows that share a ``part`` with it."""
-        dimensions = self.router.dimensions
-        query_blocks = _blocks_of_part(queries, self.settings.tile_queries)
-        row_blocks = _blocks_of_part(rows, self.settings.tile_rows)
+        probes = probe_of_cell[askers, np.searchsorted(occupied, nearest["cell"].to_numpy())]
+        return (np.cumsum(np.bincount(probes, minlength=len(occupied))) / len(nearest)).tolist()
+
+    def _best_matches(self, queries: DataFrame, rows: DataFrame, sizes: np.ndarray, k: int) -> DataFrame:
+        """Rank, for each query, the rows in its ``cells``. A *shelf* is a run of cells that are tiled together."""
+        shelves = _shelves(sizes, self.settings.tile_rows)
+        wanted = F.array_distinct(F.transform("cells", lambda cell: _numbers(shelves)[cell]))
+        queries = queries.withColumn("shelf", F.explode(wanted))
+        n_queries = np.zeros(shelves.max() + 1)
+        for shelf, count in queries.groupBy("shelf").count().collect():
+            n_queries[shelf] = count
+        query_blocks = _blocks_of_shelf(n_queries, self.settings.tile_queries)
+        row_blocks = _blocks_of_shelf(np.bincount(shelves, sizes), self.settings.tile_rows)
+        rows = rows.withColumn("shelf", _numbers(shelves)[F.col("cell")])
         matches = (
             _tiled(queries, "query_block", query_blocks, "row_block", row_blocks)
             .cogroup(_tiled(rows, "row_block", row_blocks, "query_block", query_blocks))
-            .applyInArrow(lambda asked, held: _search_tile(asked, held, dimensions, k), MATCH)
+            .applyInArrow(lambda asked, held: _search_tile(asked, held, k), MATCH)
         )
         return _ranked(matches, k).select("query_id", "rank", "vec_id", "score")
 
@@ -166,36 +203,71 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> NeighborIndex:
-    """Index all ``usable_vectors``. Short vectors are padded with zeros, and an empty index finds nothing."""
-    usable = usable_vectors(vectors)
-    n_rows, dimensions = usable.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    sample = bounded_sample(usable, settings.sample_size, "vec_id", n_rows=n_rows).toArrow()
-    router = fit_router(_matrix(sample["embedding"].combine_chunks(), dimensions or 1), settings)
-    rows = materialize(usable.withColumn("part", router.best_parts("embedding", 1)[0]))
-    return NeighborIndex(rows, router, settings)
-
+    """Index all ``usable_vectors``. An empty table gives an index that finds nothing.
 
-def fit_router(sample: np.ndarray, settings: IndexSettings) -> Router:
-    """Partition the sample's neighbour graph, and train the network on each point's own and neighbouring parts.
+    Vectors may differ in length, and missing components count as zeros. A very long one is routed by its first
+    components and scored by all of them, and makes no other vector longer.
+    """
+    usable = usable_vectors(vectors)
+    n_rows, usual_length = usable.agg(F.count("*"), F.ceil(F.median(F.size("embedding")))).first()
+    dimensions = min(usual_length or 1, settings.max_routed_dimensions)
+    heads = usable.withColumn("embedding", F.slice("embedding", 1, dimensions))
+    sample = bounded_sample(heads, settings.sample_size, "vec_id", n_rows=n_rows).toArrow()
+    to_parts = fit_router(_matrix(sample["embedding"].combine_chunks(), dimensions), settings.n_parts, settings)
+    router = Router(to_parts, _fit_cell_routers(heads, n_rows, to_parts, settings), dimensions)
+    homes = _computed_once(lambda batches: (pa.array(router.homes(batch)) for batch in batches), "int")
+    rows = materialize(usable.withColumn("cell", homes))
+    sizes = np.zeros(settings.n_parts * settings.cells_per_part, np.int64)
+    for cell, size in rows.groupBy("cell").count().collect():
+        sizes[cell] = size
+    return NeighborIndex(rows, router, sizes, settings)
+
+
+def _fit_cell_routers(
+    vectors: DataFrame, n_rows: int, to_parts: SoftmaxNetwork, settings: IndexSettings
+) -> list[SoftmaxNetwork]:
+    """One router for each part, fitted where its sample lies. Only the weights are collected."""
+    dimensions = len(to_parts.weights[0])
+
+    def parts_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array(to_parts.logits(_directions(_matrix(batch, dimensions))).argmax(axis=1))
+
+    def fit(sample: pa.Table) -> pa.Table:
+        points = _matrix(sample["embedding"].combine_chunks(), dimensions)
+        network = fit_router(points, settings.cells_per_part, settings)
+        return pa.table({"part": sample["part"][:1], "arrays": [pickle.dumps((network.weights, network.biases))]})
+
+    draw = uniform_hash("vec_id", F.lit("cells"))
+    drawn = vectors.where(draw * n_rows < 2 * settings.n_parts * settings.cell_sample_size)
+    in_parts = drawn.withColumn("part", _computed_once(parts_of, "long"))
+    spread = in_parts.repartition(min(settings.n_parts, full_width(vectors.sparkSession)), "part")
+    samples = top_per_group(spread, "part", [draw], settings.cell_sample_size).groupBy("part")
+    networks = [fit_router(np.zeros((0, dimensions)), settings.cells_per_part, settings)] * settings.n_parts
+    for part, arrays in samples.applyInArrow(fit, "part long, arrays binary").collect():
+        networks[part] = SoftmaxNetwork(*pickle.loads(arrays))
+    return networks
+
+
+def fit_router(sample: np.ndarray, n_parts: int, settings: IndexSettings) -> SoftmaxNetwork:
+    """Partition the sample's neighbour graph, and train a network on each point's own and neighbouring parts.
 
     Rows will lie where the network puts them, so it is fitted again on the parts of its own making.
-    Copies of a vector cannot be parted and count once.
+    Copies of a vector cannot be parted and count once. An empty sample counts as one point at the origin.
     """
-    sample = np.unique(sample, axis=0)
-    n_points, dimensions = sample.shape
-    n_parts = min(settings.n_parts, n_points // (3 * settings.graph_degree))
-    if n_parts < 2:
-        return Router(SoftmaxNetwork([np.zeros((dimensions, 1))], [np.zeros(1)]), dimensions, 1)
-    neighbors = neighbor_graph(sample, settings.graph_degree)
-    parts = balanced_partition(neighbors, n_parts, settings.imbalance)
-    features = _directions(sample)
+    sample = np.unique(sample, axis=0) if len(sample) else np.zeros((1, sample.shape[1]))
+    neighbors = neighbor_graph(sample, min(settings.graph_degree, max(len(sample) - 1, 1)))
+    parts, directions = balanced_partition(neighbors, n_parts, settings.imbalance), _directions(sample)
+    centre, spread = directions.mean(axis=0), directions.var(axis=0).mean() ** 0.5 + 1e-3
     for _ in range(ROUTER_FITS):
         nearby = np.column_stack([parts, parts[neighbors]])
-        targets = _tally(np.repeat(np.arange(n_points), nearby.shape[1]), nearby.ravel(), n_parts) / nearby.shape[1]
-        network = SoftmaxNetwork.fit(features, targets, settings.router_layers, steps=200, rate=0.01)
-        network.biases[-1] += balancing_shifts(network.logits(features), settings.imbalance)
-        parts = network.logits(features).argmax(axis=1)
-    return Router(network, dimensions, n_parts)
+        targets = _tally(np.repeat(np.arange(len(sample)), nearby.shape[1]), nearby.ravel(), n_parts) / nearby.shape[1]
+        network = SoftmaxNetwork.fit((directions - centre) / spread, targets, settings.router_layers, 200, rate=0.01)
+        network.weights[0] /= spread
+        network.biases[0] -= centre @ network.weights[0]
+        network.biases[-1] += balancing_shifts(network.logits(directions), settings.imbalance)
+        parts = network.logits(directions).argmax(axis=1)
+    return network
 
 
 def balancing_shifts(logits: np.ndarray, imbalance: float, steps: int = 60) -> np.ndarray:
@@ -212,7 +284,7 @@ def balancing_shifts(logits: np.ndarray, imbalance: float, steps: int = 60) -> n
 
 def neighbor_graph(points: np.ndarray, degree: int) -> np.ndarray:
     """The row numbers of each point's ``degree`` nearest other points."""
-    points = (points / np.abs(points).max()).astype(np.float32)
+    points = (points / (np.abs(points).max() or 1)).astype(np.float32)
     neighbors = []
     for start in range(0, len(points), QUERIES_AT_ONCE):
         scores = points[start : start + QUERIES_AT_ONCE] @ points.T
@@ -256,7 +328,7 @@ def balanced_partition(neighbors: np.ndarray, n_parts: int, imbalance: float, sw
 
 
 def _bisected(coordinates: np.ndarray, nodes: np.ndarray, n_parts: int) -> Iterator[np.ndarray]:
-    if n_parts == 1:
+    if n_parts == 1 or len(nodes) < 2:
         yield nodes
         return
     centred = coordinates[nodes] - coordinates[nodes].mean(axis=0)
@@ -272,7 +344,7 @@ def _tally(nodes: np.ndarray, parts: np.ndarray, n_parts: int) -> np.ndarray:
 
 
 def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Vectors as rows of doubles, padded with zeros or cut to the indexed dimensions."""
+    """Vectors as rows of doubles, padded with zeros or cut to these dimensions."""
     vectors = pc.list_slice(vectors, 0, dimensions)
     matrix = np.zeros((len(vectors), dimensions))
     matrix[np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten().to_numpy()
@@ -286,66 +358,106 @@ def _directions(matrix: np.ndarray) -> np.ndarray:
     return (matrix / np.sqrt(np.maximum((matrix * matrix).mean(axis=1, keepdims=True), tiny))).astype(np.float32)
 
 
+def _computed_once(function: Callable[[Iterator[pa.Array]], Iterator[pa.Array]], result_type: str) -> Column:
+    """A function of ``embedding``. It is marked as nondeterministic lest the planner run it again for a filter."""
+
+    def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return function(batches)
+
+    return F.arrow_udf(over_batches, result_type).asNondeterministic()("embedding")
+
+
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     """The ``k`` best matches of each query, with their ``rank``."""
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= k)
+    return top_per_group(matches, "query_id", [F.desc("score"), "vec_id"], k)
 
 
-def _part_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("part").count().collect())
+def _numbers(values: np.ndarray) -> Column:
+    return F.from_json(F.lit(str(values.astype(int).tolist())), "array<int>")
 
 
-def _blocks_of_part(rows: DataFrame, block_size: int) -> Column:
-    """Into how many blocks the ``rows`` of a part are cut."""
-    sizes = _part_sizes(rows)
-    blocks = [math.ceil(sizes.get(part, 1) / block_size) for part in range(max(sizes, default=0) + 1)]
-    return F.coalesce(F.get(F.lit(blocks), "part"), F.lit(1))
+def _shelves(sizes: np.ndarray, tile_rows: int) -> np.ndarray:
+    """The shelf of each cell: a new one starts where the last would hold more than a tile."""
+    shelves, shelf, filled = np.empty(len(sizes), np.int64), 0, 0
+    for cell, size in enumerate(sizes):
+        if filled and filled + size > tile_rows:
+            shelf, filled = shelf + 1, 0
+        shelves[cell], filled = shelf, filled + size
+    return shelves
+
+
+def _blocks_of_shelf(counts: np.ndarray, block_size: int) -> Column:
+    """Into how many blocks a shelf's rows are cut."""
+    return _numbers(np.maximum(np.ceil(counts / block_size), 1))[F.col("shelf")]
 
 
 def _tiled(rows: DataFrame, own_axis: str, own_blocks: Column, other_axis: str, other_blocks: Column) -> GroupedData:
     """Group by tile: each row is hashed to one block of its own side and copied to all blocks of the other."""
-    tile = ("tile_part", "query_block", "row_block")
+    tile = ("tile_shelf", "query_block", "row_block")
     copies = rows.select(
-        F.col("part").alias("tile_part"),
+        F.col("shelf").alias("tile_shelf"),
         F.pmod(F.xxhash64("vec_id"), own_blocks).cast("int").alias(own_axis),
         F.explode(F.sequence(F.lit(0), other_blocks - 1)).alias(other_axis),
         F.col("vec_id").alias("id"),
         F.col("embedding").alias("vector"),
+        *rows.drop("shelf", "vec_id", "embedding").columns,
     )
     return copies.repartition(full_width(rows.sparkSession), *tile).groupBy(*tile)
 
 
-def _search_tile(queries: pa.Table, rows: pa.Table, dimensions: int, k: int) -> pa.Table:
-    """The ``k`` best rows of a tile for each of its queries."""
-    if not len(queries) or not len(rows):
-        return MATCH_ARROW.empty_table()
-    row_ids, held = _first_copies(rows["id"].to_numpy(), _matrix(rows["vector"].combine_chunks(), dimensions), k + 1)
-    matches = []
-    for block in queries.combine_chunks().to_batches(QUERIES_AT_ONCE):
+def _search_tile(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """At least the ``k`` best rows of a tile for each of its queries. Those without ``cells`` probe all."""
+    pairs = product(_by_length(queries), _by_length(rows))
+    return pa.concat_tables([MATCH_ARROW.empty_table(), *(found for pair in pairs for found in _search(*pair, k))])
+
+
+def _by_length(vectors: pa.Table) -> list[pa.Table]:
+    """Classes of vectors whose lengths differ by less than a factor of two, which bounds their padding."""
+    classes = np.ceil(np.log2(pc.list_value_length(vectors["vector"]).to_numpy()))
+    return [vectors.filter(classes == length).combine_chunks() for length in np.unique(classes)]
+
+
+def _search(queries: pa.Table, rows: pa.Table, k: int) -> Iterator[pa.Table]:
+    dimensions = min(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, rows))
+    row_ids, cells = rows["id"].to_numpy(), rows["cell"].to_numpy()
+    held = _matrix(rows["vector"].combine_chunks(), dimensions)
+    kept = _first_copies(row_ids, np.column_stack([held, cells]), k + 1)
+    kept = kept[np.argsort(cells[kept], kind="stable")]
+    row_ids, cells, held = row_ids[kept], cells[kept], held[kept]
+    for block in queries.to_batches(QUERIES_AT_ONCE):
         query_ids, asked = block["id"].to_numpy(), _matrix(block["vector"], dimensions)
-        query, row = _shortlist(asked, held, k + 1)
+        rough = _probed_scores(asked, block["cells"], held, cells) if "cells" in block.schema.names else asked @ held.T
+        query, row = _shortlist(rough, np.abs(asked).sum(axis=1) * np.abs(held).max() * dimensions, k + 1)
         is_other = query_ids[query] != row_ids[row]
         query, row = query[is_other], row[is_other]
         # Summed in one fixed order, so that equal vectors tie exactly wherever they lie.
         scores = sum(left[query] * right[row] for left, right in zip(asked.T, held.T))
         order = np.lexsort((row_ids[row], -scores, query))
         best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-        matches.append(pa.table([query_ids[query[best]], row_ids[row[best]], scores[best]], schema=MATCH_ARROW))
-    return pa.concat_tables(matches)
+        yield pa.table([query_ids[query[best]], row_ids[row[best]], scores[best]], schema=MATCH_ARROW)
 
 
-def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Of equal vectors, the ``count`` with the least ids: later ones lose every tie to these."""
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """Of equal vectors, the rows of the ``count`` with the least ids: later ones lose every tie to these."""
     copy_of = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)[1]
     order = np.lexsort((ids, copy_of))
-    first = order[np.arange(len(order)) - np.searchsorted(copy_of[order], copy_of[order]) < count]
-    return ids[first], vectors[first]
+    return order[np.arange(len(order)) - np.searchsorted(copy_of[order], copy_of[order]) < count]
+
+
+def _probed_scores(asked: np.ndarray, probed: pa.Array, held: np.ndarray, cells: np.ndarray) -> np.ndarray:
+    """Fast products of the queries with the rows, sorted by cell, of the cells they probe; else minus infinity."""
+    scores = np.full((len(asked), len(held)), -np.inf)
+    present, starts, counts = np.unique(cells, return_index=True, return_counts=True)
+    wanted, queries = probed.flatten().to_numpy(), np.repeat(np.arange(len(asked)), probed.value_lengths().to_numpy())
+    is_here, probes = np.isin(wanted, present), np.zeros((len(present), len(asked)), bool)
+    probes[np.searchsorted(present, wanted[is_here]), queries[is_here]] = True
+    for askers, start, end in zip(probes, starts, starts + counts):
+        scores[askers, start:end] = asked[askers] @ held[start:end].T
+    return scores
 
 
-def _shortlist(asked: np.ndarray, held: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def _shortlist(scores: np.ndarray, magnitudes: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The pairs, by query, that can be among a query's ``count`` best, allowing for the rounding of a fast product."""
-    scores = asked @ held.T
-    cut = max(len(held) - count, 0)
-    rounding = 4 * held.shape[1] * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(held).max()
-    return np.nonzero(~(scores < (np.partition(scores, cut, axis=1)[:, cut] - rounding)[:, None]))
+    cut = max(scores.shape[1] - count, 0)
+    least = np.partition(scores, cut, axis=1)[:, cut] - 4 * np.finfo(float).eps * magnitudes
+    return np.nonzero(~(scores < np.maximum(least, np.finfo(float).min)[:, None]))

@@ -1,8 +1,10 @@
 """Nearest neighbours against brute force, on stored and on made-up vectors."""
 
 import math
+import tracemalloc
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from kinrate.llm import neighbors
@@ -53,14 +55,14 @@ def test_parts_are_balanced_and_cut_few_edges():
 def test_the_router_spreads_unseen_rows_evenly():
     points = np.random.default_rng(3).normal(size=(20_000, 32)).astype(np.float32)
     with_copies = np.concatenate([points[:4000], points[:1].repeat(2000, axis=0)])
-    router = neighbors.fit_router(with_copies, IndexSettings(n_parts=16))
-    sizes = np.bincount(router.network.logits(neighbors._directions(points[4000:])).argmax(axis=1), minlength=16)
+    router = neighbors.fit_router(with_copies, 16, IndexSettings())
+    sizes = np.bincount(router.logits(neighbors._directions(points[4000:])).argmax(axis=1), minlength=16)
     assert 750 < sizes.min() and sizes.max() < 1250
 
 
 def test_clustered_vectors_need_few_probes(spark):
     vectors = dict(enumerate(clustered(1600)))
-    index = build_index(frame(spark, vectors), IndexSettings(n_parts=16, sample_size=800))
+    index = build_index(frame(spark, vectors), IndexSettings(n_parts=16, cells_per_part=1, sample_size=800))
     queries = frame(spark, vectors).where("vec_id % 33 = 0")
     assert index.rows.count() == len(vectors)
     expected = {row[::2] for row in plain_nearest(vectors, range(0, 1600, 33), 5)}
@@ -79,7 +81,7 @@ def test_a_crowd_of_copies_is_tiled_and_ties_go_to_the_smaller_id(cramped):
 
 def test_the_measured_recall_is_that_of_a_search_with_as_many_probes(cramped):
     vectors = dict(enumerate(np.random.default_rng(4).normal(size=(400, 8)).astype(np.float32)))
-    index = build_index(frame(cramped, vectors).repartition(3), IndexSettings(n_parts=6, tile_rows=50))
+    index = build_index(frame(cramped, vectors).repartition(3), IndexSettings(3, 2, tile_rows=50))
     queries = frame(cramped, vectors).where("vec_id % 10 = 0")
     expected = plain_nearest(vectors, range(0, 400, 10), 5)
     assert_same_rows(index.exact_search(queries, 5), expected)
@@ -102,3 +104,39 @@ def test_unusable_vectors_take_no_part(spark, tmp_path):
     rows = usable + [(None, [9.0, 9.0])] + [(20 * n, vector) for n, vector in enumerate(unusable, 1)]
     found = nearest_neighbors(spark, write_corpus(tmp_path, embeddings=rows))
     assert_same_rows(found, [(0, 1, 1, 3.0), (0, 2, 3, 3.0), (0, 3, 2, -3.0)])
+
+
+def test_a_thousand_cells_reach_the_recall_from_a_few_percent_of_clustered_rows(compiled):
+    points = clustered(20_000, n_clusters=300)
+    rows = frame(compiled, dict(enumerate(points)))
+    index, queries = build_index(rows), rows.where("vec_id % 20 = 0")
+    assert len(index.sizes) == 1024 and np.count_nonzero(index.sizes) > 900
+
+    scores = np.float64(points[::20]) @ points.T
+    scores[np.arange(len(scores)), np.arange(0, len(points), 20)] = -np.inf
+    expected = {(20 * n, int(i)) for n, best in enumerate(np.argpartition(-scores, 20)[:, :20]) for i in best}
+    probes = next(n for n, recall in enumerate(index.recall_curve(queries, 20), 1) if recall >= 0.95)
+    assert len({row[::2] for row in index.search(queries, 20, probes).collect()} & expected) > 0.9 * len(expected)
+    n_scored = [index.sizes[row.cells].sum() for row in index.route(queries, probes).collect()]
+    assert np.mean(n_scored) < 0.05 * len(points)
+
+
+def test_a_very_long_vector_is_scored_whole_and_lengthens_no_other(spark):
+    vectors = dict(enumerate(clustered(2000)))
+    vectors |= {0: np.full(20_000, 0.5, np.float32), 1: np.append(np.zeros(9000), np.ones(50)).astype(np.float32)}
+    rows = frame(spark, vectors)
+    tracemalloc.start()
+    index = build_index(rows, IndexSettings(4, 2, target_recall=1.0))
+    tile = index.rows.toDF("id", "vector", "cell").toArrow()
+    neighbors._search_tile(tile, tile, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert index.router.dimensions == 12 and peak < 40e6
+    assert_same_rows(index.search(rows.where("vec_id = 0"), 1), [(0, 1, 1, 25.0)])
+
+
+def test_the_number_of_parts_holds_for_any_table_and_needs_a_sample_to_match(spark):
+    index = build_index(frame(spark, dict(enumerate(clustered(30)))), IndexSettings(100, 2))
+    assert len(index.sizes) == 200 and index.sizes.sum() == 30 and np.count_nonzero(index.sizes) > 4
+    with pytest.raises(ValueError, match="at least 122880"):
+        IndexSettings(n_parts=4096)
