@@ -17,6 +17,7 @@ task can replay them to get a rate: no table of rates is rewritten or joined.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
@@ -35,6 +36,12 @@ FEATURE_BITS = 10
 TEXTS_AT_ONCE = 1024
 RIDGE = 1e-3
 
+log = logging.getLogger(__name__)
+
+
+class UnfinishedMixError(RuntimeError):
+    """The rates were still on their way when the allowed steps ran out."""
+
 
 @dataclass(frozen=True)
 class Tempered:
@@ -52,7 +59,8 @@ class MixSettings:
 
     Weights are scaled to sum to one over the groups that occur, and a group without a weight gets none.
     If that leaves no weight at all, the corpus's own shares stand. Null is a source like any other, but only
-    tempered weights give it a share. A ``max_rate`` above one lets documents repeat.
+    tempered weights give it a share. With ``keep_unlisted``, a domain that the weights do not name keeps the
+    share that it has in the corpus, and the named ones split the rest. A ``max_rate`` above one lets documents repeat.
     """
 
     domain_weights: Weights = Tempered(0.5)
@@ -62,6 +70,7 @@ class MixSettings:
     tolerance: float = 1e-3
     max_steps: int = 200
     seed: int = 0
+    keep_unlisted: bool = False
 
     def __post_init__(self) -> None:
         for weights in (self.domain_weights, self.source_weights):
@@ -109,6 +118,7 @@ class MixPlan:
     """Fitted rates, with the target and expected tokens of each of the classifier's domains.
 
     ``sources`` has a row for every ``source`` with the same two figures, and its part of the ``steps``.
+    ``n_missed`` counts the domains and sources whose targets the bounds on the rates put out of reach.
     """
 
     classifier: DomainClassifier
@@ -116,6 +126,7 @@ class MixPlan:
     sources: DataFrame
     target_tokens: tuple[float, ...]
     expected_tokens: tuple[float, ...]
+    n_missed: int
 
 
 def fit_domains(labelled: DataFrame, sample_size: int = 4000) -> DomainClassifier:
@@ -137,15 +148,16 @@ def fit_domains(labelled: DataFrame, sample_size: int = 4000) -> DomainClassifie
 def fit_mix(docs: DataFrame, classifier: DomainClassifier, settings: MixSettings = MixSettings()) -> MixPlan:
     """Fit the rates of all ``docs``.
 
-    The descent ends when every group is within ``tolerance`` of its target, or its total has stopped
-    moving because the targets cannot be met, or after ``max_steps``. The plan says how close it came.
+    The descent ends when every group is within ``tolerance`` of its target, or when all totals have come to
+    rest short of that. Targets that are so out of reach are logged and counted in the plan. If the totals still
+    move after ``max_steps``, it raises ``UnfinishedMixError``. An empty table meets its targets at once.
     """
     n_domains = len(classifier.domains)
     table = materialize(_memberships(docs, classifier))
     census, corpus = _census(table, n_domains, settings.source_weights)
     totals = np.array(corpus["totals"])
     budget = settings.token_share * totals.sum()
-    targets = budget * _shares(settings.domain_weights, classifier.domains, totals)
+    targets = budget * _shares(settings.domain_weights, classifier.domains, totals, settings.keep_unlisted)
     least_allowed = settings.tolerance * budget / (n_domains + corpus["n_sources"])
     allowed = np.maximum(settings.tolerance * targets, least_allowed)
     source_allowed = F.greatest(settings.tolerance * F.col("target_tokens"), F.lit(least_allowed))
@@ -160,9 +172,9 @@ def fit_mix(docs: DataFrame, classifier: DomainClassifier, settings: MixSettings
 
     descent, is_moving = Descent(settings), True
     expected = ahead = settings.first_rate * totals
-    while is_moving and len(descent.domain_steps) < settings.max_steps:
-        if not progress["n_off_target"] and (np.abs(expected - targets) <= allowed).all():
-            break
+    while (n_missed := progress["n_off_target"] + int((np.abs(expected - targets) > allowed).sum())) and is_moving:
+        if len(descent.domain_steps) >= settings.max_steps:
+            raise UnfinishedMixError(f"{n_missed} targets are not met after {settings.max_steps} steps")
         step = whitening @ (targets - ahead - np.array(progress["pull"]))
         descent, before, spent = replace(descent, domain_steps=(*descent.domain_steps, step)), expected, sources
         by_domain = {name: _total_by_domain(F.lit(1), name, n_domains) for name in ("expected", "ahead")}
@@ -171,8 +183,11 @@ def fit_mix(docs: DataFrame, classifier: DomainClassifier, settings: MixSettings
         expected, ahead = np.array(progress["expected"]), np.array(progress["ahead"])
         is_moving = progress["n_moving"] or (np.abs(expected - before) > 0.1 * allowed).any()
     discard(table)
+    if n_missed:
+        reached = ", ".join(f"{name} {a:.0f} of {b:.0f}" for name, a, b in zip(classifier.domains, expected, targets))
+        log.warning("The targets of %d domains or sources are out of reach. Tokens by domain: %s", n_missed, reached)
     sources = sources.select("key.source", "n_tokens", "target_tokens", "expected_tokens", "steps")
-    return MixPlan(classifier, descent, sources, tuple(targets.tolist()), tuple(expected.tolist()))
+    return MixPlan(classifier, descent, sources, tuple(targets.tolist()), tuple(expected.tolist()), n_missed)
 
 
 def assign_rates(docs: DataFrame, plan: MixPlan) -> DataFrame:
@@ -180,8 +195,8 @@ def assign_rates(docs: DataFrame, plan: MixPlan) -> DataFrame:
 
     The draw is a hash of the seed, id and text, so reruns agree and repeated rows share their fate. A
     null text is an empty one; it has no tokens and so no say in the fit, but gets a rate like any other.
-    A source that the plan has not seen is rated by the posteriors alone. Columns of the same names are
-    replaced and all others pass through.
+    A text of any length is classified whole. A source that the plan has not seen is rated by the posteriors
+    alone. Columns of the same names are replaced, all others pass through, and an empty table stays empty.
     """
     classifier, descent = plan.classifier, plan.descent
 
@@ -325,11 +340,14 @@ def _stepped(table: DataFrame, sources: DataFrame, descent: Descent) -> DataFram
     return sums.join(sources, "key")
 
 
-def _shares(weights: Weights, groups: Sequence[str], totals: np.ndarray) -> np.ndarray:
+def _shares(weights: Weights, groups: Sequence[str], totals: np.ndarray, keep_unlisted: bool) -> np.ndarray:
     if isinstance(weights, Tempered):
         wanted = totals**weights.exponent
     else:
-        wanted = np.array([weights.get(group, 0.0) for group in groups])
+        wanted = np.array([weights.get(group, 0.0) for group in groups]) * (totals > 0)
+        if keep_unlisted:
+            is_listed = np.array([group in weights for group in groups])
+            wanted = np.where(is_listed, wanted / (wanted.sum() or 1) * totals[is_listed].sum(), totals)
     wanted = wanted * (totals > 0)
     wanted = wanted if wanted.any() else totals
     return wanted / (wanted.sum() or 1)

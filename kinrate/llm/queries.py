@@ -71,10 +71,15 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's domain posteriors, its rate in the training mix and how often it is drawn."""
+    """Every document's domain posteriors, its rate in the training mix and how often it is drawn.
+
+    A language that the mix does not name keeps its share. ``targets_met`` is false if some were out of reach.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    rated = mixing.assign_rates(docs, plan_training_mix(spark, docs, sf_dir))
-    return rated.select("doc_id", "source", "n_tokens", F.to_json("posteriors").alias("posteriors"), "rate", "n_copies")
+    plan = plan_training_mix(spark, docs, sf_dir)
+    added = {"posteriors": F.to_json("posteriors"), "targets_met": F.lit(not plan.n_missed)}
+    rated = mixing.assign_rates(docs, plan).withColumns(added)
+    return rated.select("doc_id", "source", "n_tokens", "posteriors", "rate", "n_copies", "targets_met")
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +103,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list how each page was stored."""
     archives = scratch_path(spark, "archives")
     warc.write_warc(read_table(spark, sf_dir, "pages"), archives)
-    index = warc.resolve_revisits(warc.read_warc(spark, archives, salvage=False))
+    index = warc.resolve_revisits(warc.read_warc(spark, archives))
     return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "error")
 
 

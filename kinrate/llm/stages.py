@@ -1,6 +1,7 @@
 """The steps that turn raw documents into training tokens, each a function of (spark, docs, sf_dir).
 
-All but the last return rows of ``docs`` with their columns, and an empty table stays empty.
+All but the last return rows of ``docs`` with all their columns, whatever those are named. Every stage reads
+texts of any length whole, and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -15,14 +16,18 @@ from kinrate.runtime.scratch import discard, materialize
 
 DOMAIN_SAMPLE = 4000
 
-# Half of the tokens, with less English than a crawl has, and with large sources held back.
+# Half of the tokens, with less English than a crawl has, and with large sources held back. Any other language
+# keeps the share that it has.
 TRAINING_MIX = mixing.MixSettings(
-    domain_weights={"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}, source_weights=mixing.Tempered(0.5), token_share=0.5
+    domain_weights={"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14},
+    source_weights=mixing.Tempered(0.5),
+    token_share=0.5,
+    keep_unlisted=True,
 )
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them. Repeated rows fare alike."""
     return quality.drop_low_quality(docs)
 
 
@@ -32,27 +37,29 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials and recount ``n_chars``, which is null for a null text. No document is dropped."""
+    """Mask credentials and recount ``n_chars``, which is null for a null text. All rows stay, repeated ones too."""
     model = secrets.fit_randomness(secrets.labelled_samples(docs))
     return secrets.redact_secrets(docs, model).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def plan_training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> mixing.MixPlan:
-    """Fit ``TRAINING_MIX``. Its domains are languages, learned from documents that ``labels`` marks as good."""
+def plan_training_mix(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, mix: mixing.MixSettings = TRAINING_MIX
+) -> mixing.MixPlan:
+    """Fit the ``mix``. Its domains are languages, learned from documents that ``labels`` marks as good."""
     vetted = read_table(spark, sf_dir, "labels").where(F.col("quality") == 1).select("doc_id").distinct()
     chosen = F.broadcast(bounded_sample(vetted, DOMAIN_SAMPLE, "doc_id"))
     labelled = materialize(docs.join(chosen, "doc_id", "left_semi").select("text", F.col("lang").alias("domain")))
     classifier = mixing.fit_domains(labelled, DOMAIN_SAMPLE)
     discard(labelled)
-    return mixing.fit_mix(docs, classifier, TRAINING_MIX)
+    return mixing.fit_mix(docs, classifier, mix)
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mix. The language is judged from the text, and null sources count as one source."""
-    return mixing.draw_mix(docs, plan_training_mix(spark, docs, sf_dir))
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str, mix: mixing.MixSettings = TRAINING_MIX) -> DataFrame:
+    """Draw the ``mix``. The language is judged from the text, null is one source, and repeated rows share a draw."""
+    return mixing.draw_mix(docs, plan_training_mix(spark, docs, sf_dir, mix))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's token ids, none for a null text, and whether they decode to the text again."""
+    """Every row's token ids, none for a null text, and whether they decode to the text. Repeated rows stay."""
     encoded = pieces.encode_texts(docs, pieces.load_model(), verify=True)
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")

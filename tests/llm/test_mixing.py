@@ -1,15 +1,18 @@
 """The fitted rates meet their targets, within bounds, on a made-up corpus with a dominant source."""
 
+import json
 import random
 
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from kinrate.llm import mixing
 from kinrate.llm.mixing import MixSettings, Tempered
+from kinrate.llm.queries import mixing_rates
 from kinrate.llm.tables import SCHEMAS
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, write_corpus
 from tests.support import assert_same_rows, frame_of
 
 WEIGHTS = {"en": 0.5, "de": 0.3, "fr": 0.2}
@@ -60,9 +63,9 @@ def test_expected_tokens_meet_the_domain_and_source_targets(docs, classifier):
     assert (rows.n_copies * rows.n_tokens).sum() == pytest.approx(budget, rel=0.1)
 
 
-def test_targets_out_of_reach_end_at_the_bounds(docs, classifier):
-    _, rows, _ = rated(docs, classifier, MixSettings({"fr": 0.9, "en": 0.1}, Tempered(1), token_share=0.5))
-    assert rows.rate.between(0, 1).all()
+def test_targets_out_of_reach_end_at_the_bounds_and_are_reported(docs, classifier, caplog):
+    plan, rows, _ = rated(docs, classifier, MixSettings({"fr": 0.9, "en": 0.1}, Tempered(1), token_share=0.5))
+    assert rows.rate.between(0, 1).all() and plan.n_missed and "out of reach" in caplog.text
     assert rows.query("lang == 'fr'").rate.mean() > 0.98 and rows.query("lang == 'de'").rate.mean() < 0.1
 
 
@@ -104,3 +107,27 @@ def test_a_source_that_the_plan_has_not_seen_gets_a_rate(docs, classifier):
 def test_negative_weights_are_refused():
     with pytest.raises(ValueError, match="negative"):
         MixSettings(source_weights={"crawl": -1})
+
+
+def test_a_fit_that_runs_out_of_steps_raises(docs, classifier):
+    with pytest.raises(mixing.UnfinishedMixError, match="after 1 steps"):
+        mixing.fit_mix(docs, classifier, MixSettings(WEIGHTS, {"crawl": 1, "books": 1}, token_share=0.35, max_steps=1))
+
+
+def test_the_training_mix_equals_a_dense_bounded_solve_and_keeps_an_unlisted_language(spark, tmp_path):
+    documents = [(n, text, lang.replace("fr", "it"), *rest) for n, text, lang, *rest in made_up_rows(6, 600)]
+    folder = write_corpus(tmp_path, documents=documents, labels=[(n, 1, 0) for n in range(0, 600, 2)])
+    rows = mixing_rates(spark, folder).toPandas()
+    domains = pd.DataFrame(map(json.loads, rows.posteriors)).mul(rows.n_tokens, axis=0)
+    sources = pd.get_dummies(rows.source, dummy_na=True).mul(rows.n_tokens, axis=0)
+    unlisted = domains.it.sum() / rows.n_tokens.sum()
+    shares = {"en": (1 - unlisted) * 0.5 / 0.68, "de": (1 - unlisted) * 0.18 / 0.68, "it": unlisted}
+    tempered = sources.sum().to_numpy() ** 0.5
+    targets = 0.5 * rows.n_tokens.sum() * np.array([*map(shares.get, domains.columns), *tempered / tempered.sum()])
+
+    tokens, solved = np.hstack([domains, sources]), np.zeros(len(rows))
+    for _ in range(200):
+        for n, own in enumerate(tokens):
+            solved[n] = np.clip(solved[n] + own @ (targets - solved @ tokens) / (own @ own), 0, 1)
+    assert rows.rate.to_numpy() @ tokens == pytest.approx(solved @ tokens, rel=0.005) and rows.targets_met.all()
+    assert 0.3 < rows.n_copies[domains.it > domains.en + domains.de].mean() < 0.7
