@@ -98,7 +98,7 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
     Of the pages with one payload, the one with the least id (null last, then by record id) is a response
     and the others revisit it. A null ``html`` is an empty payload and a null ``url`` is "about:blank";
     spaces and control characters in a URL are percent-encoded. Rows equal in all three columns are one
-    capture, written as often as it occurs. Other columns are ignored.
+    capture, written as often as it occurs. Other columns are ignored, and an empty table gives no records.
 
     The files are named ``part-*.warc.gz`` and hold one gzip member per record.
     """
@@ -132,7 +132,7 @@ def write_warc(pages: DataFrame, path: str, settings: WarcSettings = WarcSetting
     _name_as_archives(pages.sparkSession, path)
 
 
-def read_warc(spark: SparkSession, path: str, salvage: bool = True) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """One row for each logical record in the plain or gzipped archives under ``path``, with the columns of ``RECORD``.
 
     ``payload`` is the HTTP body without its transfer framing, or else the whole block, and
@@ -143,9 +143,9 @@ def read_warc(spark: SparkSession, path: str, salvage: bool = True) -> DataFrame
     has an ``error`` and no payload; so has one extra row for a file that cannot be read to its end.
 
     Files named ``*.gz`` are streamed, so they may have any size. Any other file is held whole by its task
-    and must be under 2 GB. With ``salvage``, a stream that breaks off gives the records up to there and
-    counts as truncated, even if the cause was a passing fault of the store. Without it the task fails and
-    Spark tries it again, which is the choice for archives that are known to be sound.
+    and must be under 2 GB. A stream that breaks off fails its task, so that Spark tries it again. With
+    ``salvage``, for archives known to be damaged, it gives the records up to there and counts as truncated,
+    even if the cause was a passing fault of the store.
     """
     archives = _pieces(spark, path, salvage)
 
@@ -219,7 +219,7 @@ def _file() -> Column:
     return F.xxhash64("_metadata.file_path").alias("file")
 
 
-def _pieces(spark: SparkSession, path: str, salvage: bool = True) -> DataFrame:
+def _pieces(spark: SparkSession, path: str, salvage: bool = False) -> DataFrame:
     """Each ``file`` as consecutive rows of one partition, whose ``piece``s joined by ``PIECE_END`` are its content."""
     is_gzipped = F.col("_metadata.file_name").endswith(".gz")
     whole = _stored_files(spark, path).where(~is_gzipped).select(_file(), F.col("content").alias("piece"))

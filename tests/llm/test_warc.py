@@ -119,14 +119,14 @@ def test_a_streamed_archive_reports_damage_wherever_it_begins(spark, tmp_path):
     garbage = b"\x1f\x8b garbage, not a member"
     for number, content in enumerate([b"", sound, sound + garbage, sound + sound[:40], garbage]):
         (tmp_path / f"{number}.warc.gz").write_bytes(content)
-    found = warc.read_warc(spark, str(tmp_path)).select("record_id", "error")
+    found = warc.read_warc(spark, str(tmp_path), salvage=True).select("record_id", "error")
     assert_same_rows(found, [("sound", None)] * 3 + [(None, "truncated file")] * 3)
 
 
 def test_without_salvage_a_broken_stream_fails_and_a_second_try_reads_it_whole(spark, tmp_path):
     sound = gzip.compress(record(b"plain", "WARC-Record-ID: sound"))
     (tmp_path / "0.warc.gz").write_bytes(sound + bytes(reversed(sound)))
-    found = warc.read_warc(spark, str(tmp_path), salvage=False).select("record_id", "error")
+    found = warc.read_warc(spark, str(tmp_path)).select("record_id", "error")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         found.count()
     (tmp_path / "0.warc.gz").write_bytes(sound * 2)
