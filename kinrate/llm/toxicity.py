@@ -42,11 +42,15 @@ THRESHOLD_STEPS = 1000
 # One text that repeats a word for ever must not set where that word's embedding starts.
 USES_PER_TEXT = 4
 
+# Nor may one text crowd the others of its label out of the sample.
+MAX_SHARE_OF_A_TEXT = 0.125
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """Training reads at most ``sample_rows`` whole texts of each label, and at most ``sample_bytes`` in all.
+    """Training reads at most ``sample_rows`` whole texts of each label, within half of ``sample_bytes``.
 
+    A text longer than an eighth of that half is scored and calibrated on like any other, but not trained on.
     It takes ``steps`` batches, or fewer if they would go through a small sample over ``max_passes`` times.
     There are ``filters_per_width`` narrow filters for each of ``widths``, and a wide one for each of ``wide_widths``.
     Calibration trains one more network for each of ``calibration_folds``.
@@ -121,6 +125,36 @@ class TextConvolution:
     def probability(self, pooled: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh((pooled @ self.output + self.output_bias[0]).astype(np.float64) / 2)
 
+    @property
+    def weights(self) -> list[np.ndarray]:
+        return [self.filters, self.wide_filters, self.filter_biases, self.output, self.output_bias]
+
+    def gradients(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> tuple[list[np.ndarray], list[tuple]]:
+        """The slopes of the mean cross-entropy on padded texts. Only the windows that win the pooling carry any.
+
+        Returns one array for each of the ``weights``, and pairs of embedding rows and their slopes: through the
+        narrow filters, and then through each wide one.
+        """
+        offsets, n_narrow = np.arange(len(self.filters))[:, None], self.filters.shape[1]
+        pooled, places = map(np.stack, zip(*map(self.pooled, texts)))
+        errors = ((self.probability(pooled) - labels) / len(texts)).astype(np.float32)
+        at_filters = errors[:, None] * self.output * (pooled > 0)
+
+        # Axes: text, word or stem, offset in the window, filter.
+        winners = np.stack([text[:, starts[:n_narrow] + offsets] for text, starts in zip(texts, places)])
+        at_narrow = np.einsum("tf,tofd->ofd", at_filters[:, :n_narrow], self.embeddings[winners].sum(axis=1))
+        at_words = [(winners, at_filters[:, None, None, :n_narrow, None] * self.filters)]
+
+        at_wide = np.zeros_like(self.wide_filters)
+        for wide, width in enumerate(self.wide_widths):
+            starts, at_texts = places[:, n_narrow + wide], at_filters[:, n_narrow + wide]
+            winners = np.stack([text[:, start : start + width] for text, start in zip(texts, starts)])
+            at_rows = np.bincount(winners.ravel(), np.repeat(at_texts, winners[0].size)).astype(np.float32)
+            touched = np.flatnonzero(at_rows)
+            at_wide[wide] = at_rows[touched] @ self.embeddings[touched]
+            at_words.append((touched, np.outer(at_rows[touched], self.wide_filters[wide])))
+        return [at_narrow, at_wide, at_filters.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)], at_words
+
     def _responses(self, vectors: np.ndarray, n_windows: int) -> np.ndarray:
         """The narrow filters, then the wide ones, on the first windows. A running sum makes any width cost the same."""
         narrow = sum(weights @ vectors[offset : offset + n_windows].T for offset, weights in enumerate(self.filters))
@@ -131,45 +165,22 @@ class TextConvolution:
 
 
 def fit_convolution(texts: Sequence[bytes], labels: np.ndarray, settings: ToxicitySettings) -> TextConvolution:
-    """Minimize the cross-entropy by backpropagation, at rates that fade to zero.
-
-    Only the windows that win the pooling carry a gradient.
-    """
+    """Minimize the cross-entropy by backpropagation, at rates that fade to zero."""
     random = np.random.default_rng(settings.seed)
     samples = [embedding_slots(text) for text in texts]
     model = _initial_model(samples, labels, settings, random)
     for number, slots in enumerate(samples):
         samples[number] = model.padded(model.rows[slots])
-    in_use, offsets, n_narrow = model.filters != 0, np.arange(len(model.filters))[:, None], model.filters.shape[1]
-    weights = [model.filters, model.wide_filters, model.filter_biases, model.output, model.output_bias]
-    optimizer = Adam(weights, settings.rate)
+    in_use, optimizer = model.filters != 0, Adam(model.weights, settings.rate)
 
     steps = min(settings.steps, settings.max_passes * math.ceil(len(samples) / settings.batch_size))
     for step, batch in enumerate(minibatches(len(samples), settings.batch_size, steps, random)):
-        pooled, places = map(np.stack, zip(*(model.pooled(samples[number]) for number in batch)))
-        errors = ((model.probability(pooled) - labels[batch]) / len(batch)).astype(np.float32)
-        at_filters = errors[:, None] * model.output * (pooled > 0)
-
-        # Axes: text, word or stem, offset in the window, filter.
-        winners = np.stack([samples[number][:, starts[:n_narrow] + offsets] for number, starts in zip(batch, places)])
-        at_narrow = np.einsum("tf,tofd->ofd", at_filters[:, :n_narrow], model.embeddings[winners].sum(axis=1))
-        at_words = [(winners, at_filters[:, None, None, :n_narrow, None] * model.filters)]
-
-        at_wide = np.zeros_like(model.wide_filters)
-        for wide, width in enumerate(model.wide_widths):
-            starts, at_texts = places[:, n_narrow + wide], at_filters[:, n_narrow + wide]
-            winners = np.stack([samples[number][:, start : start + width] for number, start in zip(batch, starts)])
-            at_rows = np.bincount(winners.ravel(), np.repeat(at_texts, winners[0].size)).astype(np.float32)
-            touched = np.flatnonzero(at_rows)
-            at_wide[wide] = at_rows[touched] @ model.embeddings[touched]
-            # The words of a wide window share one step, or the common ones would swamp the embeddings.
-            at_words.append((touched, np.outer(at_rows[touched], model.wide_filters[wide]) / width))
-
+        (at_narrow, *at_others), at_words = model.gradients([samples[number] for number in batch], labels[batch])
         fade = 1 - step / steps
-        at_output = [errors @ pooled, errors.sum(keepdims=True)]
-        optimizer.step([at_narrow * in_use, at_wide, at_filters.sum(axis=0), *at_output], fade)
-        for touched, gradient in at_words:
-            np.subtract.at(model.embeddings, touched, fade * settings.embedding_rate * gradient)
+        optimizer.step([at_narrow * in_use, *at_others], fade)
+        # The words of a wide window share one step, or the common ones would swamp the embeddings.
+        for (touched, gradient), n_sharing in zip(at_words, (1, *model.wide_widths)):
+            np.subtract.at(model.embeddings, touched, fade * settings.embedding_rate * (gradient / n_sharing))
         model.embeddings[PADDING] = 0
     return model
 
@@ -278,12 +289,12 @@ def training_sample(
         bounded_sample(labels.where(F.col("toxic") == label), settings.sample_rows, "doc_id", n_rows=counts[str(label)])
         for label in (0, 1)
     )
-    # Twice ``sample_rows`` bounds the broadcast, and the rows in the unpartitioned window.
+    # Twice ``sample_rows`` bounds both broadcasts, and the sizes that are collected.
     chosen = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(clean.union(toxic)), "doc_id")
     chosen = materialize(chosen.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-    bytes_so_far = F.sum(F.octet_length("text")).over(Window.orderBy(uniform_hash("doc_id"), "doc_id"))
-    fitting = chosen.where(F.octet_length("text") <= settings.sample_bytes).select("doc_id", bytes_so_far.alias("size"))
-    sample = chosen.join(F.broadcast(fitting.where(F.col("size") <= settings.sample_bytes)), "doc_id").toArrow()
+    sizes = chosen.select("doc_id", "toxic", F.octet_length("text").alias("size"), uniform_hash("doc_id").alias("draw"))
+    fitting = docs.sparkSession.createDataFrame(_fitting(sizes.toArrow(), settings.sample_bytes // 2))
+    sample = chosen.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow()
     discard(chosen)
     discard(labels)
 
@@ -294,11 +305,20 @@ def training_sample(
     return TrainingSample(sample["doc_id"], texts, sampled, math.log(clean_share / toxic_share), settings)
 
 
+def _fitting(texts: pa.Table, share: int) -> pa.Table:
+    """The texts that find room in their label's ``share`` of bytes, by their draw. One that does not is passed over."""
+    texts, room, taken = texts.sort_by([("draw", "ascending"), ("doc_id", "ascending")]), [share, share], []
+    for label, size in zip(texts["toxic"].to_pylist(), texts["size"].to_pylist()):
+        taken.append(size <= min(room[label], share * MAX_SHARE_OF_A_TEXT))
+        room[label] -= size * taken[-1]
+    return texts.filter(pa.array(taken, pa.bool_()))
+
+
 def score_toxicity(docs: DataFrame, model: TextConvolution) -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic.
 
-    It depends on the text alone, so repeated rows score alike. A null text scores as an empty one. A
-    column of the same name is replaced and all others pass through.
+    It depends on the text alone, of any length, so repeated rows score alike. A null text scores as an empty
+    one. A column of the same name is replaced, all others pass through, and an empty table stays empty.
     """
     return docs.withColumn("score", per_text(model.score, "double"))
 

@@ -130,3 +130,52 @@ def test_each_language_gets_the_threshold_with_its_best_f1(spark):
         group = flagged[flagged.lang == lang]
         assert f1(group, group.flagged) == max(f1(group, group.score >= step / 1000) for step in range(1001))
     assert set(flagged[~flagged.lang.isin(["en", "de"])].threshold) == {toxicity.DEFAULT_THRESHOLD}
+
+
+def test_huge_labelled_texts_leave_the_short_ones_in_the_sample(spark, insults):
+    texts = [*insults[0], *["x" * 51_000] * 20]
+    labels = frame_of(spark, list(enumerate([*insults[1].tolist(), *[0, 1] * 10])), "doc_id long, toxic int")
+    settings = ToxicitySettings(sample_bytes=100_000)
+    sample = toxicity.training_sample(docs_of(spark, list(enumerate(texts))), labels, settings)
+    assert sample.doc_ids.to_pylist() == list(range(300))
+
+
+def plain_score(model, text):
+    """One window at a time, in double precision."""
+    words = [np.float64(model.embeddings[model.rows[slots]]).sum(axis=0) for slots in toxicity.embedding_slots(text).T]
+    wide = ([weights] * width for weights, width in zip(model.wide_filters, model.wide_widths))
+    strongest = [
+        max(sum(weights @ word for weights, word in zip(window, words[start:])) for start in range(len(words) + 1))
+        for window in (*model.filters.swapaxes(0, 1), *wide)
+    ]
+    logit = np.maximum(np.float64(strongest) + model.filter_biases, 0) @ model.output + np.float64(model.output_bias[0])
+    return 1 / (1 + np.exp(-logit))
+
+
+def test_scores_are_those_of_a_plain_forward_pass(model, insults):
+    texts = [text.encode() for text in [*insults[0][:10], "", " ".join(insults[0][1:5] * 10)]]
+    assert list(map(model.score, texts)) == pytest.approx([plain_score(model, text) for text in texts], rel=1e-3)
+
+
+def test_backpropagation_gives_the_slopes_of_the_plain_loss(insults):
+    texts, labels, rng = [text.encode() for text in insults[0]], insults[1], np.random.default_rng(0)
+    model = toxicity.fit_convolution(texts, labels, ToxicitySettings(wide_widths=(4, 8), steps=2, min_texts=1))
+    model.output[:] = rng.normal(0, 0.2, len(model.output))
+    padded = [model.padded(model.rows[toxicity.embedding_slots(text)]) for text in texts[:6]]
+    at_weights, at_words = model.gradients(padded, labels[:6])
+    at_embeddings = np.zeros_like(model.embeddings)
+    for touched, gradient in at_words:
+        np.add.at(at_embeddings, touched, gradient)
+    at_embeddings[toxicity.PADDING] = 0
+
+    def loss_at(array, place, value):
+        array.flat[place] = value
+        return -np.mean([np.log(abs(1 - label - plain_score(model, text))) for text, label in zip(texts[:6], labels)])
+
+    for array, slopes in zip([*model.weights, model.embeddings], [*at_weights, at_embeddings]):
+        for place in np.argsort(np.abs(slopes), axis=None)[-3:]:
+            value = array.flat[place]
+            low, high = value - np.float32(1e-5), value + np.float32(1e-5)
+            measured = (loss_at(array, place, high) - loss_at(array, place, low)) / (high - low)
+            array.flat[place] = value
+            assert slopes.flat[place] == pytest.approx(measured, rel=0.01)
