@@ -28,7 +28,11 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{14,}"
 HEX_RUN = r"[0-9a-f]{16,}"
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
-LONG_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+TOKEN_CHARACTER = "[A-Za-z0-9+/_-]"
+
+# Numbers and UUIDs look random, but are far more often quantities and public ids than credentials.
+NUMBER = "[0-9+/_-]+"
+UUID = "[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"
 
 # Parts of names that are common in source code and settings, to go with the words of a corpus.
 CODE_WORDS = (
@@ -38,6 +42,9 @@ CODE_WORDS = (
     "event listener manager factory service provider context abstract http json xml url api util test version"
 ).split()
 
+# The chance that a character ignores the one before it. Without it, two unseen steps make any name look random.
+FORGETFULNESS = 0.03
+
 REDACTED = "[SECRET]"
 
 
@@ -45,11 +52,18 @@ REDACTED = "[SECRET]"
 class RandomnessModel:
     """Log-likelihood ratios, random over ordinary, of each step from one ``ALPHABET`` character to the next.
 
-    The default ``threshold`` asks that a token be about a million times likelier to be random.
+    The default ``threshold`` asks that a token be about a million times likelier to be random. Tokens of
+    fewer than ``min_chars`` characters are not judged: they hold too few steps to tell.
     """
 
     log_ratios: tuple[float, ...]
     threshold: float = 14.0
+    min_chars: int = 16
+
+    def is_random(self, token: Column) -> Column:
+        """Whether a token is a secret by its ratio. A number never is, and a UUID in it is no evidence."""
+        judged = F.regexp_replace(token, UUID, "")
+        return ~judged.rlike(f"^{NUMBER}$") & (self.log_ratio(judged) >= self.threshold)
 
     def log_ratio(self, token: Column) -> Column:
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
@@ -65,12 +79,16 @@ def fit_randomness(samples: DataFrame) -> RandomnessModel:
     steps = samples.dropna(subset=["is_random"]).select("is_random", F.explode(_transitions(F.col("value"))))
     counts = Counter({(label, step): n for label, step, n in steps.groupBy(*steps.columns).count().collect()})
     size = len(ALPHABET)
-    departures = Counter()
+    departures, arrivals, totals = Counter(), Counter(), Counter()
     for (label, step), n in counts.items():
         departures[label, step // size] += n
+        arrivals[label, step % size] += n
+        totals[label] += n
 
     def log_likelihood(label: bool, step: int) -> float:
-        return math.log((counts[label, step] + 1) / (departures[label, step // size] + size))
+        from_here = (counts[label, step] + 1) / (departures[label, step // size] + size)
+        from_anywhere = (arrivals[label, step % size] + 1) / (totals[label] + size)
+        return math.log((1 - FORGETFULNESS) * from_here + FORGETFULNESS * from_anywhere)
 
     ratios = (log_likelihood(True, step) - log_likelihood(False, step) for step in range(size * size))
     return RandomnessModel(tuple(round(ratio, 3) for ratio in ratios))
@@ -117,18 +135,20 @@ def find_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     random token is listed unless a pattern's find already covers it.
 
     Every row is scanned alone and whole. A null text is an empty one and has no secrets. A column of
-    the same name is replaced and all others pass through.
+    the same name is replaced, all others pass through, and an empty table stays empty.
     """
-    return docs.withColumn("secrets", _secrets(_text(), model))
+    return docs.withColumn("secrets", _secrets(_text(), model, F.isnotnull))
 
 
 def redact_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Replace the value of every find in ``text`` by ``REDACTED``, one mark for values that overlap.
 
+    A run of digits alone is a number, and stays although it is a ``hex`` find, unless it is assigned as a secret.
     All rows stay. Texts without secrets, null ones included, and all other columns are unchanged.
     """
     text = F.col("text").cast("string")
-    redacted = _let(_secrets(_text(), model), lambda finds: F.when(F.size(finds) > 0, _masked(finds)).otherwise(text))
+    to_mask = _secrets(_text(), model, lambda run: run.rlike("[a-f]"))
+    redacted = _let(to_mask, lambda finds: F.when(F.size(finds) > 0, _masked(finds)).otherwise(text))
     return docs.withColumn("text", redacted)
 
 
@@ -193,15 +213,15 @@ def _finds(
     )
 
 
-def _secrets(text: Column, model: RandomnessModel) -> Column:
+def _secrets(text: Column, model: RandomnessModel, accepts_hex: Callable[[Column], Column]) -> Column:
     def assigned(match: Column) -> Column:
         return F.regexp_extract(match, ASSIGNMENT, 2)
 
     finds = F.concat(
         _finds(text, "assign", ASSIGNMENT, lambda match: F.length(assigned(match)) >= MIN_ASSIGNED_CHARS, assigned),
         _finds(text, "access", ACCESS_KEY),
-        _finds(text, "hex", HEX_RUN),
-        _finds(text, "random", LONG_TOKEN, lambda token: model.log_ratio(token) >= model.threshold),
+        _finds(text, "hex", HEX_RUN, accepts_hex),
+        _finds(text, "random", f"{TOKEN_CHARACTER}{{{model.min_chars:d},}}", model.is_random),
     )
 
     def without_covered_tokens(ordered: Column) -> Column:

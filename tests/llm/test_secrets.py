@@ -5,6 +5,9 @@ import math
 import random
 import re
 import string
+import uuid
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,6 +68,8 @@ def test_the_ratio_is_that_of_two_smoothed_markov_chains(spark):
     size = len(secrets.ALPHABET)
     expected = math.log(1 / (size + 2) * 3 / (size + 2)) - math.log(2 / (size + 1) * 1 / (size + 1))
     assert spark.range(1).select(model.log_ratio(F.lit("aab"))).first()[0] == pytest.approx(expected, abs=1e-3)
+    unseen = math.log((0.97 / size + 0.03 * 3 / (size + 2)) / (0.97 / size + 0.03 / (size + 1)))
+    assert spark.range(1).select(model.log_ratio(F.lit("zb"))).first()[0] == pytest.approx(unseen, abs=1e-3)
 
 
 def test_unseen_keys_are_caught_and_unseen_identifiers_are_not(spark, model):
@@ -84,6 +89,7 @@ def test_redaction_masks_values_and_leaves_the_rest(spark, model):
         (f"{TOKEN}\ufeff and {ACCESS}", "[SECRET]\ufeff and [SECRET]"),
         (f"Password: x.{HEX}.{HEX}.y z", "Password: [SECRET] z"),
         ("token = short", "token = short"),
+        ("3.14159265358979323846264 token=1234567890123456", "3.14159265358979323846264 token=[SECRET]"),
         (f"é {HEX} " * 20_000, "é [SECRET] " * 20_000),
         ("", ""),
         (None, None),
@@ -99,3 +105,41 @@ def test_a_token_that_a_pattern_covers_is_listed_once(spark, model):
 
 def test_scanning_runs_no_python_and_no_shuffle(compiled):
     assert not re.search("Python|Arrow|Pandas|Exchange", plan_of(secret_spans(compiled, stored_folder("sf0.001"))))
+
+
+def test_random_spans_equal_a_plain_markov_scan(spark, model):
+    rng = random.Random(3)
+
+    def part():
+        key = "".join(rng.choices(secrets.ALPHABET, k=rng.randrange(8, 30)))
+        numbers = str(uuid.UUID(int=rng.getrandbits(128))), str(rng.getrandbits(90))
+        return rng.choice([key, key, *numbers, rng.choice(IDENTIFIERS), "token=", HEX, ACCESS, "é", " ", " ", "\n"])
+
+    def plain_spans(text):
+        covered = [tuple(map(int, span.split(":")[1:])) for span in plain_scan(text)]
+        for found in re.finditer("[A-Za-z0-9+/_-]{16,}", text):
+            states = [secrets.ALPHABET.index(character) for character in re.sub(secrets.UUID, "", found[0])]
+            ratio = sum(model.log_ratios[len(secrets.ALPHABET) * a + b] for a, b in pairwise(states))
+            is_covered = any(start <= found.start() and found.end() <= end for start, end in covered)
+            if ratio >= model.threshold and min(states) < len(string.ascii_letters) and not is_covered:
+                yield found.span()
+
+    texts = [(n, "".join(part() for _ in range(12))) for n in range(300)]
+    found = secrets.find_secrets(docs_of(spark, texts), model).select("doc_id", F.inline("secrets"))
+    expected = [(n, *span) for n, text in texts for span in plain_spans(text)]
+    assert_same_rows(found.where("kind = 'random'").select("doc_id", "start", "end"), expected)
+    assert len(expected) > 200
+
+
+def test_short_keys_are_caught_while_uuids_and_nearly_all_real_identifiers_are_not(compiled, model):
+    rng = random.Random(4)
+    standard_library = "".join(path.read_text("latin-1") for path in Path(string.__file__).parent.glob("*.py"))
+    kinds = {
+        "key": {"".join(rng.choices(secrets.ALPHABET[:62], k=rng.randint(16, 19))) for _ in range(200)},
+        "uuid": {f"/items/{uuid.UUID(int=rng.getrandbits(128))}" for _ in range(200)},
+        "name": set(re.findall(r"\b(?:def|class) (\w{16,})", standard_library)),
+    }
+    rows = frame_of(compiled, [(kind, text) for kind in kinds for text in kinds[kind]], "kind string, text string")
+    found = secrets.find_secrets(rows.repartition(3), model)
+    flagged = dict(found.groupBy("kind").agg(F.avg(F.sign(F.size("secrets")))).collect())
+    assert flagged["key"] > 0.95 and flagged["uuid"] == 0 and flagged["name"] < 0.01 and len(kinds["name"]) > 1000
