@@ -2,7 +2,8 @@
 
 A document is rejected by the first rule that fires, and measures are taken only when a rule asks for
 them. The order of the rules therefore sets the cost but never the verdict. ``order_rules`` profiles
-them on a sample and puts first those that reject most per second.
+them on a sample and puts first those that reject most per second that they add: a measure which
+an earlier rule has taken is free.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,6 +89,9 @@ class Document:
         return sum(map(operator.eq, self.words, self.words[1:]))
 
 
+MEASURES = tuple(name for name, member in vars(Document).items() if isinstance(member, cached_property))
+
+
 @dataclass(frozen=True)
 class Rule:
     name: str
@@ -117,34 +122,50 @@ def order_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int
     """
 
     def profile(text: bytes) -> tuple[list[bool], list[float]]:
-        verdicts, seconds = [], []
-        for rule in rules:
-            started = time.perf_counter()
-            verdicts.append(bool(rule.rejects(Document(text))))
-            seconds.append(time.perf_counter() - started)
-        return verdicts, seconds
+        verdicts, seconds = zip(*(_profile(rule, text) for rule in rules))
+        return list(verdicts), [figure for of_rule in seconds for figure in of_rule]
 
     sample = docs.sample(min(1.0, sample_size / max(docs.count(), 1)), seed=0)
-    totals = (
-        sample.select(per_text(profile, "verdicts array<boolean>, seconds array<double>").alias("profile"))
-        .groupBy(F.col("profile.verdicts"))
-        .agg(F.count("*"), F.array(*(F.sum(F.col("profile.seconds")[i]) for i in range(len(rules)))))
-        .collect()
-    )
-    costs = [sum(seconds[i] for _, _, seconds in totals) for i in range(len(rules))]
-    return [rules[i] for i in cheapest_order({tuple(verdicts): n for verdicts, n, _ in totals}, costs)]
-
-
-def cheapest_order(verdicts: Mapping[tuple[bool, ...], int], costs: Sequence[float]) -> list[int]:
+    seconds = np.zeros((len(rules), 1 + len(MEASURES)))
+    sums = F.expr(f"array({', '.join(f'sum(profile.seconds[{place}])' for place in range(seconds.size))})")
+    profiles = sample.select(per_text(profile, "verdicts array<boolean>, seconds array<double>").alias("profile"))
+    totals = profiles.groupBy(F.col("profile.verdicts")).agg(F.count("*"), sums).collect()
+    for _, _, figures in totals:
+        seconds += np.reshape(figures, seconds.shape)
+    verdicts = {tuple(fired): n for fired, n, _ in totals}
+    return [rules[i] for i in cheapest_order(verdicts, seconds[:, 0], seconds[:, 1:])]
+
+
+def _profile(rule: Rule, text: bytes) -> tuple[bool, list[float]]:
+    """A rule's verdict, its own seconds, and those of each of the ``MEASURES`` that it takes."""
+
+    def timed(step: Callable, *arguments: object) -> float:
+        started = time.perf_counter()
+        step(*arguments)
+        return time.perf_counter() - started
+
+    judged, again = Document(text), Document(text)
+    verdict = bool(rule.rejects(judged))
+    # A measure is stored after those that it rests on, so in this order each is timed alone.
+    seconds = {name: timed(getattr, again, name) for name in vars(judged)}
+    return verdict, [timed(rule.rejects, again), *(seconds.get(name, 0.0) for name in MEASURES)]
+
+
+def cheapest_order(
+    verdicts: Mapping[tuple[bool, ...], int], costs: Sequence[float], measure_costs: np.ndarray | None = None
+) -> list[int]:
     """Order rule numbers greedily, counting for each rule only the documents that earlier ones let pass.
 
     ``verdicts`` counts the documents by which rules reject them. Half a rejection is added to every
-    rule, so that rules which rejected nothing in the sample go by their cost.
+    rule, so that rules which rejected nothing in the sample go by their cost. That is a rule's own, and
+    its row of ``measure_costs`` but for the measures that earlier rules have taken.
     """
     order, waiting = [], list(range(len(costs)))
+    shared = np.zeros((len(costs), 0)) if measure_costs is None else measure_costs
     while waiting:
         rejections = {i: 0.5 + sum(n for fired, n in verdicts.items() if fired[i]) for i in waiting}
-        best = min(waiting, key=lambda i: costs[i] / rejections[i])
+        added = costs + shared[:, ~shared[order].any(axis=0)].sum(axis=1)
+        best = min(waiting, key=lambda i: added[i] / rejections[i])
         order.append(best)
         waiting.remove(best)
         verdicts = {fired: n for fired, n in verdicts.items() if not fired[best]}
@@ -155,7 +176,7 @@ def apply_cascade(docs: DataFrame, rules: Sequence[Rule], measures: Sequence[str
     """Add ``kept``, ``rejected_by`` (the first rule that fired, else null) and the named ``Document`` measures.
 
     Every row is judged alone and whole, so repeated rows get equal verdicts. A null text is an empty
-    one. Columns of the same names are replaced and all others pass through.
+    one. Columns of the same names are replaced, all others pass through, and an empty table stays empty.
     """
 
     def judge(text: bytes) -> tuple:

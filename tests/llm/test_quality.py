@@ -4,7 +4,9 @@ import random
 import re
 import time
 from collections import Counter
+from itertools import pairwise
 
+import numpy as np
 import pytest
 
 from kinrate.llm import quality
@@ -35,14 +37,24 @@ def plain_measures(text):
     n_repeat = len({start + k for start, window in enumerate(windows) if counts[window] > 1 for k in range(5)})
     n_dup_lines = sum(line in lines[:number] for number, line in enumerate(lines))
     failed = len(words) < 10 or 100 * n_repeat > 20 * len(words)
-    return len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), n_dup_lines, n_repeat, failed
+    n_words, n_chars, n_symbols = len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text))
+    faults = [
+        n_dup_lines > max(2, 0.3 * len(lines)),
+        any(count > max(10, 0.3 * n_words) for count in Counter(words).values()),
+        sum(a == b for a, b in pairwise(words)) > max(3, 0.25 * n_words),
+        n_symbols > max(3, 0.1 * n_words),
+        n_chars < 2 * n_words or n_chars > 15 * n_words,
+        len(re.findall("[A-Z]", text)) > len(re.findall("[a-z]", text)) + 0.1 * n_chars,
+        len(re.findall(r"[!-@\[-`{-~]", text)) > 0.5 * n_chars,
+    ]
+    return n_words, n_chars, n_symbols, n_dup_lines, n_repeat, failed, not failed and not any(faults)
 
 
-def test_measures_equal_their_definitions(spark, tmp_path):
+def test_measures_and_verdicts_equal_their_definitions(spark, tmp_path):
     on_the_limit = " ".join(SOUND[:45] + SOUND[:5])
     texts = [*enumerate([*JUNK.values(), on_the_limit, "a a a a a a", "x\n \nx\r\n \nx\n"]), *odd_texts()]
     verdicts = quality_verdicts(spark, write_corpus(tmp_path, documents=as_documents(texts))).collect()
-    assert_same_rows([row[:-1] for row in verdicts], [(i, *plain_measures(text or "")) for i, text in texts])
+    assert_same_rows(verdicts, [(i, *plain_measures(text or "")) for i, text in texts])
     assert not any(row.kept and row.base_failed for row in verdicts)
 
 
@@ -58,6 +70,14 @@ def test_a_rule_counts_only_for_what_earlier_ones_let_pass():
     assert quality.cheapest_order(verdicts, costs=[2.0, 1.0, 3.0]) == [1, 2, 0]
 
 
+def test_a_measure_that_an_earlier_rule_took_costs_nothing():
+    verdicts = {(True, False, False): 50, (False, True, False): 10, (False, False, True): 10}
+    splitting_words = np.array([[10.0], [0.0], [10.0]])
+    assert quality.cheapest_order(verdicts, [1.0, 5.0, 1.0], splitting_words) == [0, 2, 1]
+    _, (_, *seconds) = quality._profile(RULES[1], " ".join(SOUND).encode())
+    assert [name for name, cost in zip(quality.MEASURES, seconds) if cost] == ["words", "n_repeat_words"]
+
+
 def test_the_sample_puts_cheap_and_selective_rules_first(spark):
     rules = [
         Rule("slow", lambda doc: time.sleep(0.01) or doc.n_words < 20),
