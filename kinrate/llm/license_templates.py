@@ -20,6 +20,13 @@ UNDER = f"{_one_of('licensed', 'released', 'distributed', 'published', 'availabl
 UNDER_THE = f"{UNDER} {_optional('the terms of')} {_optional(_one_of('the', 'a'))}"
 LICENSE = _one_of("license", "licence")
 
+# Labels that are SPDX identifiers as they stand, and those that become one with a version.
+SPDX_LABELS = """
+mit isc bsd-2-clause bsd-3-clause apache-2.0 mpl-2.0 gpl-2.0 gpl-3.0 lgpl-2.1 lgpl-3.0 agpl-3.0 cc0 unlicense
+""".split()
+CC_LABELS = ("cc-by", "cc-by-sa", "cc-by-nd", "cc-by-nc", "cc-by-nc-sa", "cc-by-nc-nd")
+CC_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
 MIT = f"""
 Permission is hereby granted, free of charge, to any person obtaining a copy of <<var;name=work;words=1-8>>
 (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy,
@@ -70,6 +77,29 @@ APACHE_NOTICE = f"""
 {_optional('(the "License"); you may not use this file except in compliance with the License.')}
 """
 
+# The long licenses are known by their openings, from the title through the first sentence of their terms.
+APACHE_TERMS = f"""
+Apache License, Version 2.0, January 2004 <<var;name=address;words=0-8>>
+TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION {BULLET} Definitions. "License" shall mean the terms and
+conditions for use, reproduction, and distribution as defined by Sections 1 through 9 of this document.
+"""
+
+MOZILLA_TERMS = f"""
+Mozilla Public License Version 2.0 {BULLET} Definitions {_optional("1.1.")} "Contributor" means each individual or legal
+entity that creates, contributes to the creation of, or owns Covered Software.
+"""
+
+GPL_2_OPENING = "Preamble The licenses for most software are designed to take away your freedom to share and change it."
+GPL_3_OPENING = "General Public License is a free, copyleft license for software and other kinds of works"
+LGPL_2_NOTE = """
+[This is the first released version of the Lesser GPL. It also counts as the successor of the GNU Library Public
+License, version 2, hence the version number 2.1.]
+"""
+LGPL_3_OPENING = """
+This version of the GNU Lesser General Public License incorporates the terms and conditions of version 3 of the GNU
+General Public License, supplemented by the additional permissions listed below.
+"""
+
 MOZILLA_NOTICE = f"""
 This Source Code Form is subject to the terms of the Mozilla Public License, {_one_of("v.", "version")} 2.0.
 """
@@ -81,13 +111,27 @@ def _gnu_notice(name: str, version: str) -> str:
     return f"under {_optional('the terms of')} the GNU {name} Public {LICENSE} {publisher} {number}"
 
 
+def _gnu_terms(name: str, version: str, opening: str) -> str:
+    return f"""
+GNU {name} PUBLIC LICENSE Version {version} {_optional("Copyright <<var;name=publisher;words=1-25>>")}
+Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.
+{opening}
+"""
+
+
+def _spdx_tag(*identifiers: str) -> str:
+    """A tag with one of the identifiers, alone or as the second in an expression."""
+    first_operand = _optional("<<var;name=operand;words=1-6>>" + _one_of("OR", "AND"))
+    return f"SPDX-License-Identifier: {first_operand} {_one_of(*identifiers)}"
+
+
 def _creative_commons_notice(*terms: str) -> str:
     spelled = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
     name = _one_of("CC " + "-".join(terms), "Creative Commons " + "-".join(spelled[term] for term in terms))
-    return f"{UNDER_THE} {name} {_one_of('1.0', '2.0', '2.5', '3.0', '4.0', 'license', 'licence')}"
+    return f"{UNDER_THE} {name} {_one_of(*CC_VERSIONS, 'license', 'licence')}"
 
 
-# Labels with their templates. A license may have one for its full text and one for a short notice.
+# Labels with their templates. A license may have one for its terms, one for a short notice and one for its tag.
 TEMPLATES = (
     ("mit", MIT),
     ("mit", f"{UNDER_THE} MIT {LICENSE}"),
@@ -101,6 +145,15 @@ TEMPLATES = (
     ("lgpl-2.1", _gnu_notice("Lesser General", "2.1")),
     ("lgpl-3.0", _gnu_notice("Lesser General", "3")),
     ("agpl-3.0", _gnu_notice("Affero General", "3")),
+    ("apache-2.0", APACHE_TERMS),
+    ("mpl-2.0", MOZILLA_TERMS),
+    ("gpl-2.0", _gnu_terms("GENERAL", "2, June 1991", GPL_2_OPENING)),
+    ("gpl-3.0", _gnu_terms("GENERAL", "3, 29 June 2007", f"Preamble The GNU {GPL_3_OPENING}")),
+    ("lgpl-2.1", _gnu_terms("LESSER GENERAL", "2.1, February 1999", _optional(LGPL_2_NOTE) + GPL_2_OPENING)),
+    ("lgpl-3.0", _gnu_terms("LESSER GENERAL", "3, 29 June 2007", LGPL_3_OPENING)),
+    ("agpl-3.0", _gnu_terms("AFFERO GENERAL", "3, 19 November 2007", f"Preamble The GNU Affero {GPL_3_OPENING}")),
+    *((label, _spdx_tag(label)) for label in SPDX_LABELS),
+    *((label, _spdx_tag(*(f"{label}-{version}" for version in CC_VERSIONS))) for label in CC_LABELS),
     ("cc-by", _creative_commons_notice("BY")),
     ("cc-by-sa", _creative_commons_notice("BY", "SA")),
     ("cc-by-nd", _creative_commons_notice("BY", "ND")),

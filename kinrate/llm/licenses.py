@@ -160,7 +160,7 @@ def scan_licenses(docs: DataFrame, scanner: LicenseScanner | None = None) -> Dat
     is 1 with a template match, 0.5 with mentions alone and else 0.
 
     Every row is scanned alone and whole, and a null text is an empty one. Columns of the same names are
-    replaced and all others pass through.
+    replaced, all others pass through, and an empty table stays empty.
     """
     fields = f"n_words long, mentions {FINDS}, licenses {FINDS}, score double"
     return with_fields(docs, per_text((scanner or LicenseScanner()).scan, fields))
