@@ -54,8 +54,8 @@ def encode_texts(docs: DataFrame, model: PieceModel, verify: bool = False) -> Da
 
     No start or end ids are added. Every row is encoded alone and whole, and a null or empty text has no
     tokens. The round trip fails where the model loses something: under a normalization, for a character
-    that it cannot spell, or for a literal space mark. Columns of the same names are replaced and all
-    others pass through.
+    that it cannot spell, or for a literal space mark. Columns of the same names are replaced, all
+    others pass through, and an empty table stays empty.
     """
 
     def encode(texts: list[bytes]) -> pa.Array:

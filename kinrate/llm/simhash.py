@@ -143,7 +143,7 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHashSettings = SimHashSe
     A-Z are lower-cased. A text shorter than a shingle is one shingle; a null or wordless text has the
     fingerprint zero and is linked like any other. Repeated rows come back as often as they occur. A row
     without an id joins its group but does not name it, so a group with no ids has a null ``component_id``.
-    Other columns are ignored.
+    A text of any length is fingerprinted whole. Other columns are ignored, and an empty table stays empty.
     """
     groups = materialize_alone(docs.sparkSession, lambda: _with_groups(docs, F.col("doc_id"), settings))
     return groups.select(F.col("identity").alias("doc_id"), "fingerprint", F.col("leader").alias("component_id"))

@@ -73,8 +73,9 @@ def remove_repeated_passages(docs: DataFrame, settings: SubstringSettings = Subs
     ``kept_text``, the remaining words joined by single spaces. Every occurrence goes, the first too.
 
     Each row is a document, whatever its id: repeated rows repeat each other and come back as often as
-    they occur. A null text has no words, and a text shorter than the window loses none. Columns of the
-    same names are replaced and all others pass through.
+    they occur. A null text has no words, and a text shorter than the window loses none. A very long text
+    is searched whole, in one chunk. Columns of the same names are replaced, all others pass through, and an
+    empty table stays empty.
     """
     key, spans = unused_name(docs, "text_key"), unused_name(docs, "spans")
     with shuffles_released(docs.sparkSession):
