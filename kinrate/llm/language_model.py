@@ -20,6 +20,7 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from enum import IntEnum, auto
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,21 +33,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinrate.llm.batches import text_bytes
-from kinrate.llm.parcels import combined, packed, unpacked
+from kinrate.llm.parcels import combined, trimmed, untrimmed
 from kinrate.llm.seating import Restaurants
-from kinrate.runtime.scratch import discard, materialize, materialize_observed, shuffles_released
+from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed, shuffles_released
 
 # The token that ends a text, and the context of its first word. No word is empty.
 BOUNDARY = b""
 MIN_SHARDS = 8
+RECEIVERS_PER_TASK = 12
 BYTES_PER_TEXT = 16
 UNIGRAM_PRIOR = 0.5
 
+# A prime, so that the first chunks of all partitions do not meet in one task.
+CHUNKS_PER_PARTITION = (1 << 31) - 1
+
 TOTALS = ("n_tokens", "n_words", "customers", "tables", "mass")
 PARCEL = pa.schema(
     dict.fromkeys(("receiver", "sender", "kind", "sweep", "n_rows"), pa.int64())
     | {"content": pa.binary(), "totals": pa.list_(pa.float64())}
 )
+CHUNK = pa.schema({"parcels": pa.list_(pa.struct(PARCEL))})
 SCORES = pa.schema(
     dict.fromkeys(("doc_id", "n_tokens", "n_known"), pa.int64())
     | dict.fromkeys(("unigram_score", "score"), pa.float64())
@@ -69,7 +75,7 @@ class Kind(IntEnum):
     SEATING = auto()  # the tables of a word's restaurant, and its customers and tables in the parent
     FITTED = auto()  # hash, count, and what the samples say: a pair's further tables, or a word's seatings
     TEXTS = auto()  # id, whether that is null, and number of tokens
-    CHUNK_WORDS = auto()  # hash
+    CHUNK_WORDS = auto()  # hash, in order
     TOKENS = auto()  # place among the chunk's words
     ASKED = auto()  # hash
     FOUND_PAIRS = auto()  # the fitted figures of the pairs asked for
@@ -78,15 +84,20 @@ class Kind(IntEnum):
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The two levels' priors, and how many sweeps are dropped and then averaged. The sizes only shape the work."""
+    """The two levels' priors, and how many sweeps are dropped and then averaged.
+
+    The rest shapes the work. Pairs are shuffled in ``n_passes``, a share of the shards at a time, which takes
+    that many times less disk.
+    """
 
     contexts: Restaurants = Restaurants(discount=0.85, strength=10.0)
     parent: Restaurants = Restaurants(discount=0.7, strength=10.0)
     burn_in: int = 5
     n_samples: int = 3
     seed: int = 0
-    chunk_bytes: int = 8 << 20
-    shard_bytes: int = 12 << 20
+    chunk_bytes: int = 4 << 20
+    shard_bytes: int = 4 << 20
+    n_passes: int = 2
 
     def __post_init__(self) -> None:
         if self.burn_in < 0 or self.n_samples < 1:
@@ -132,21 +143,20 @@ class LanguageModel:
         table stays empty.
         """
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
-        chunks, figures = materialize_observed(
-            _per_chunk(texts, _stored_chunk, self.settings), n_chunks=F.count_if(F.col("kind") == int(Kind.TEXTS))
-        )
-        n_chunks, n_shards = figures["n_chunks"], self.n_shards
+        chunks, n_chunks = materialize_counted(_per_chunk(texts, _stored_chunk, self.settings, CHUNK))
+        n_shards = self.n_shards
 
-        def found(asked: DataFrame, table: DataFrame, kind: Kind, width: int) -> DataFrame:
-            return materialize(_delivered([asked, table], n_shards, partial(_answer, kind, width)))
+        def found(keys_of: Callable, table: DataFrame, shards: range, kind: Kind, width: int) -> DataFrame:
+            asked = chunks.mapInArrow(partial(_ask, keys_of, shards, n_shards), from_arrow_schema(PARCEL))
+            known = table.where(F.col("receiver").between(shards.start, shards.stop - 1))
+            return materialize(_delivered([asked, known], len(shards), partial(_answer, kind, width)))
 
-        pairs = _delivered([chunks], n_chunks, partial(_ask, _distinct_pairs, n_shards))
-        words = _delivered([_only(chunks, Kind.CHUNK_WORDS)], n_chunks, partial(_ask, _distinct_words, n_shards))
         with shuffles_released(docs.sparkSession):
-            pairs = found(pairs, self.pairs, Kind.FOUND_PAIRS, 2)
-            words = found(words, self.words, Kind.FOUND_WORDS, 1 + 3 * len(self.samples))
-        score_chunk = partial(_score_chunk, self.samples, self.settings)
-        scores = _delivered([chunks, pairs, words], n_chunks, score_chunk, SCORES)
+            shares = _shares(n_shards, self.settings)
+            answers = [found(_pairs_in_order, self.pairs, shards, Kind.FOUND_PAIRS, 2) for shards in shares]
+            words = found(_distinct_words, self.words, range(n_shards), Kind.FOUND_WORDS, 1 + 3 * len(self.samples))
+        parcels = [chunks.select(F.inline("parcels")), *answers, words]
+        scores = _delivered(parcels, n_chunks, partial(_score_chunk, self.samples, self.settings), SCORES)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -161,18 +171,23 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = max(MIN_SHARDS, math.ceil(n_bytes / settings.shard_bytes))
 
-    def stored(parcels: Sequence[DataFrame], function: Callable[[_Inbox], pa.Table]) -> DataFrame:
-        return materialize(_delivered(parcels, n_shards, function))
+    def stored(parcels: Sequence[DataFrame], function: Callable, shards: range = range(n_shards)) -> DataFrame:
+        return materialize(_delivered(parcels, len(shards), function))
+
+    def counted(shards: range) -> DataFrame:
+        by_chunk = _per_chunk(texts, partial(_counted_pairs, shards, n_shards), settings)
+        return stored([by_chunk], partial(_add_pairs, n_shards), shards)
 
     with shuffles_released(docs.sparkSession):
-        pairs = stored([_per_chunk(texts, partial(_counted_pairs, n_shards), settings)], partial(_add_pairs, n_shards))
+        shares = list(map(counted, _shares(n_shards, settings)))
+        pairs = reduce(DataFrame.union, shares)
         words = stored([_only(pairs, Kind.WORDS, Kind.MENU)], _add_words)
         repeated = materialize(_only(pairs, Kind.REPEATED_PAIRS, Kind.MENU_OWNERS))
         samples, states = _run_sweeps(repeated, words, n_shards, settings)
         tables, seatings = ([_only(state, kind) for state in states] for kind in (Kind.PAIR_TABLES, Kind.SEATING))
         fitted_pairs = stored([_only(pairs, Kind.PAIRS), *tables], partial(_fitted_pairs, len(samples)))
         fitted_words = stored([_only(words, Kind.WORDS), *seatings], partial(_fitted_words, len(samples)))
-    for table in (pairs, words, repeated, *states):
+    for table in (*shares, words, repeated, *states):
         discard(table)
     return LanguageModel(fitted_pairs, fitted_words, samples, n_shards, settings)
 
@@ -205,10 +220,10 @@ class _Inbox:
     number: int
     parcels: pa.Table
 
-    def columns(self, kind: Kind, width: int, dtype: type = np.int64) -> np.ndarray:
+    def columns(self, kind: Kind, width: int) -> np.ndarray:
         """The columns of all matrices of a kind, laid end to end."""
         chosen = self._of(kind)
-        return unpacked(chosen["content"], chosen["n_rows"].to_numpy(), dtype).reshape(-1, width).T
+        return untrimmed(chosen["content"], chosen["n_rows"].to_numpy(), width)
 
     def senders(self, kind: Kind) -> np.ndarray:
         """Who sent each row of those."""
@@ -221,12 +236,11 @@ class _Inbox:
 
 def _sent(kind: Kind, sender: int, receivers: ArrayLike, *columns: np.ndarray) -> pa.Table:
     """Columns of 64-bit numbers as one parcel for each run of rows with the same receiver."""
-    matrix = np.column_stack([np.asarray(column).view(np.int64) for column in columns])
-    receivers = np.broadcast_to(receivers, len(matrix))
+    receivers = np.broadcast_to(receivers, len(columns[0]))
     starts = np.flatnonzero(np.diff(receivers, prepend=-1))
-    counts = np.diff(starts, append=len(matrix))
+    counts = np.diff(starts, append=len(receivers))
     address = (np.broadcast_to(value, len(counts)) for value in (receivers[starts], sender, int(kind), 0, counts))
-    return pa.table([*address, packed(matrix, counts), pa.nulls(len(counts))], schema=PARCEL)
+    return pa.table([*address, trimmed(columns, counts), pa.nulls(len(counts))], schema=PARCEL)
 
 
 def _only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
@@ -236,15 +250,18 @@ def _only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
 def _delivered(
     parcels: Sequence[DataFrame], n_receivers: int, function: Callable[[_Inbox], pa.Table], schema: pa.Schema = PARCEL
 ) -> DataFrame:
-    """Shuffle parcels to their receivers, about one to a task, and apply ``function`` to each inbox."""
+    """Shuffle parcels to their receivers, dealt evenly to the tasks, and apply ``function`` to each inbox."""
 
     def opened(inbox: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         in_order = inbox.sort_by([("sweep", "ascending"), ("sender", "ascending")])
         return function(_Inbox(inbox["receiver"][0].as_py(), in_order))
 
     rows = reduce(DataFrame.union, parcels)
-    grouped = rows.repartition(max(n_receivers, 1), "receiver").groupBy("receiver")
-    return grouped.applyInArrow(opened, from_arrow_schema(schema))
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_receivers // RECEIVERS_PER_TASK, min(n_receivers, n_cores), 1)
+    dealt = rows.withColumn("task", F.pmod("receiver", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
+    return dealt.groupBy("task", "receiver").applyInArrow(opened, from_arrow_schema(schema))
 
 
 def _shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -256,13 +273,27 @@ def _sums(groups: np.ndarray, n_groups: int, *values: ArrayLike) -> list[np.ndar
     return [np.bincount(groups, value, n_groups).astype(np.int64) for value in values]
 
 
-def _per_chunk(texts: DataFrame, function: Callable[[int, pa.Table], pa.Table], settings: ModelSettings) -> DataFrame:
+def _shares(n_shards: int, settings: ModelSettings) -> list[range]:
+    """The shards of each pass."""
+    bounds = (n_shards * number // settings.n_passes for number in range(settings.n_passes + 1))
+    return [range(*ends) for ends in pairwise(bounds)]
+
+
+def _lies_in(hashes: np.ndarray, shards: range, n_shards: int) -> np.ndarray:
+    owners = _shard_of(hashes, n_shards)
+    return np.flatnonzero((shards.start <= owners) & (owners < shards.stop))
+
+
+def _per_chunk(
+    texts: DataFrame, function: Callable[[int, pa.Table], pa.Table], settings: ModelSettings, schema: pa.Schema = PARCEL
+) -> DataFrame:
     def over_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_chunk = TaskContext.get().partitionId() << 32
+        first_chunk = TaskContext.get().partitionId() * CHUNKS_PER_PARTITION
         for number, chunk in enumerate(_chunks(batches, settings.chunk_bytes), first_chunk):
             yield from function(number, chunk).to_batches()
+            pa.default_memory_pool().release_unused()
 
-    return texts.mapInArrow(over_chunks, from_arrow_schema(PARCEL))
+    return texts.mapInArrow(over_chunks, from_arrow_schema(schema))
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
@@ -280,13 +311,24 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(pieces)
 
 
-def _hashes(tokens: list[bytes]) -> np.ndarray:
+def _hashes(tokens: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
 
 
-def _tokenized(chunk: pa.Table) -> list[np.ndarray]:
-    """The hashes of each text's tokens. Laid end to end in a ring, every token follows its context."""
-    return [_hashes([*text.as_py().lower().split(), BOUNDARY]) for text in chunk["text"]]
+def _tokenized(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of the distinct tokens, every token's place among those, and each text's number of tokens.
+
+    With the texts laid end to end in a ring, every token follows its context.
+    """
+    texts = chunk["text"].combine_chunks().cast(pa.binary()).view(pa.string())
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+    # White space at either end of a text leaves an empty piece there, which is no word.
+    coded = pc.dictionary_encode(pa.concat_arrays([pa.array([BOUNDARY]), pieces.flatten().view(pa.binary())]))
+    codes, ends = coded.indices.to_numpy()[1:], pieces.offsets.to_numpy()[1:]
+    tokens = np.insert(codes, ends, -1)
+    tokens = tokens[tokens != 0]
+    lengths = np.diff(np.flatnonzero(tokens < 0), prepend=-1)
+    return _hashes(coded.dictionary.to_numpy(zero_copy_only=False)), np.maximum(tokens, 0), lengths
 
 
 def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -301,15 +343,14 @@ def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return distinct, places, examples
 
 
-def _counted_pairs(n_shards: int, number: int, chunk: pa.Table) -> pa.Table:
-    words = np.concatenate(_tokenized(chunk))
-    contexts = np.roll(words, 1)
-    pairs, places, examples = _grouped(_pair_hashes(contexts, words))
-    shards = _shard_of(pairs, n_shards)
-    # With equal contexts side by side, a parcel compresses better.
-    order = np.argsort(shards << 32 | contexts[examples] & 0xFFFFFFFF)
-    columns = contexts[examples[order]], words[examples[order]], np.bincount(places)[order]
-    return _sent(Kind.COUNTED_PAIRS, number, shards[order], *columns)
+def _counted_pairs(shards: range, n_shards: int, number: int, chunk: pa.Table) -> pa.Table:
+    hashes, tokens, _ = _tokenized(chunk)
+    words = hashes[tokens]
+    all_pairs = _pair_hashes(np.roll(words, 1), words)
+    chosen = _lies_in(all_pairs, shards, n_shards)
+    pairs, places, examples = _grouped(all_pairs[chosen])
+    columns = words[chosen[examples] - 1], words[chosen[examples]], np.bincount(places)
+    return _sent(Kind.COUNTED_PAIRS, number, _shard_of(pairs, n_shards), *columns)
 
 
 def _add_pairs(n_shards: int, inbox: _Inbox) -> pa.Table:
@@ -347,7 +388,7 @@ def _reseat_pairs(last: Sweep | None, settings: ModelSettings, inbox: _Inbox) ->
     shard, (counts, contexts, words) = inbox.number, inbox.columns(Kind.REPEATED_PAIRS, 3)
     (owners,), tables = inbox.columns(Kind.MENU_OWNERS, 1), np.ones(len(counts), np.int64)
     if last and len(counts):
-        appetites, masses = inbox.columns(Kind.DRAWS, 2, np.float32).astype(np.float64)
+        appetites, masses = inbox.columns(Kind.DRAWS, 1).view(np.float32).reshape(-1, 2).T.astype(np.float64)
         rates = appetites[contexts] * masses[words] / last.mass
         tables = settings.contexts.draw_tables(counts, rates, settings.random(1, last.number, shard))
     sums = *_sums(contexts, len(owners), tables), *_sums(words, len(owners), tables)
@@ -395,11 +436,13 @@ def _fitted_words(n_samples: int, inbox: _Inbox) -> pa.Table:
 
 
 def _stored_chunk(number: int, chunk: pa.Table) -> pa.Table:
-    texts, ids = _tokenized(chunk), chunk["doc_id"]
-    words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
-    directory = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy().astype(np.int64), np.array(list(map(len, texts)))
-    contents = {Kind.TEXTS: directory, Kind.CHUNK_WORDS: [words], Kind.TOKENS: [tokens]}
-    return pa.concat_tables(_sent(kind, number, number, *columns) for kind, columns in contents.items())
+    """The chunk's parcels to itself, in one row so that they can be read together without a shuffle."""
+    (hashes, tokens, lengths), ids = _tokenized(chunk), chunk["doc_id"]
+    words, places = np.unique(hashes, return_inverse=True)
+    directory = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy().astype(np.int64), lengths
+    contents = {Kind.TEXTS: directory, Kind.CHUNK_WORDS: [words], Kind.TOKENS: [places[tokens]]}
+    parcels = pa.concat_tables(_sent(kind, number, number, *columns) for kind, columns in contents.items())
+    return pa.table([[parcels.to_pylist()]], schema=CHUNK)
 
 
 def _distinct_words(inbox: _Inbox) -> np.ndarray:
@@ -411,14 +454,14 @@ def _pairs_in_order(inbox: _Inbox) -> np.ndarray:
     return _pair_hashes(np.roll(words, 1), words)
 
 
-def _distinct_pairs(inbox: _Inbox) -> np.ndarray:
-    pairs = np.sort(_pairs_in_order(inbox))
-    return pairs[np.append(True, pairs[1:] != pairs[:-1])]
-
-
-def _ask(keys_of: Callable[[_Inbox], np.ndarray], n_shards: int, inbox: _Inbox) -> pa.Table:
-    hashes = keys_of(inbox)
-    return _sent(Kind.ASKED, inbox.number, _shard_of(hashes, n_shards), hashes)
+def _ask(keys_of: Callable, shards: range, n_shards: int, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each stored chunk's distinct hashes to these shards."""
+    for parcels in (pa.Table.from_struct_array(chunk.values) for batch in chunks for chunk in batch["parcels"]):
+        number = parcels["receiver"][0].as_py()
+        hashes = keys_of(_Inbox(number, parcels))
+        hashes = np.sort(hashes[_lies_in(hashes, shards, n_shards)])
+        hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
+        yield from _sent(Kind.ASKED, number, _shard_of(hashes, n_shards), hashes).to_batches()
 
 
 def _answer(kind: Kind, width: int, inbox: _Inbox) -> pa.Table:

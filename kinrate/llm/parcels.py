@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,31 @@ def unpacked(parcels: pa.ChunkedArray, counts: np.ndarray, dtype: type) -> np.nd
     return np.stack(planes, axis=1).view(dtype)
 
 
+def trimmed(columns: Sequence[np.ndarray], counts: np.ndarray) -> pa.Array:
+    """Like ``packed``, for columns of 64-bit numbers that are mostly small: bytes that are always zero are left out.
+
+    A parcel starts with the number of bytes that it keeps of each column.
+    """
+    widths = bytes((int(column.view(np.uint64).max(initial=0)).bit_length() + 7) // 8 for column in columns)
+    as_bytes = (np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8) for column in columns)
+    planes = np.empty((sum(widths), len(columns[0])), np.uint8)
+    np.concatenate([values.T[:width] for values, width in zip(as_bytes, widths)], out=planes)
+    ends = np.cumsum(counts)
+    return pa.array([widths + planes[:, start:end].tobytes() for start, end in zip(ends - counts, ends)], pa.binary())
+
+
+def untrimmed(parcels: pa.ChunkedArray, counts: np.ndarray, n_columns: int) -> np.ndarray:
+    """The columns of all these parcels, laid end to end."""
+    columns, ends = np.zeros((n_columns, counts.sum(), 8), np.uint8), np.cumsum(counts)
+    for parcel, start, end in zip(parcels, ends - counts, ends):
+        content = np.frombuffer(parcel.as_buffer(), np.uint8)
+        planes = iter(content[n_columns:].reshape(-1, end - start))
+        for column, width in zip(columns[:, start:end], content[:n_columns]):
+            for byte in range(width):
+                column[:, byte] = next(planes)
+    return columns.view(np.int64)[:, :, 0]
+
+
 def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of two hashes in order, mixed with the constants of SplitMix64."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
