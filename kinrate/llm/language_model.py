@@ -40,7 +40,8 @@ from kinrate.runtime.scratch import discard, materialize, materialize_counted, m
 # The token that ends a text, and the context of its first word. No word is empty.
 BOUNDARY = b""
 MIN_SHARDS = 8
-RECEIVERS_PER_TASK = 12
+RECEIVERS_PER_TASK = 4
+RECEIVERS_PER_SWEEP_TASK = 32
 BYTES_PER_TEXT = 16
 UNIGRAM_PRIOR = 0.5
 
@@ -73,21 +74,20 @@ class Kind(IntEnum):
     WORD_TABLES = auto()  # those summed for each word on the menu, as context and as word
     DRAWS = auto()  # appetite and mass of each word on the menu
     SEATING = auto()  # the tables of a word's restaurant, and its customers and tables in the parent
-    FITTED = auto()  # hash, count, and what the samples say: a pair's further tables, or a word's seatings
     TEXTS = auto()  # id, whether that is null, and number of tokens
     CHUNK_WORDS = auto()  # hash, in order
     TOKENS = auto()  # place among the chunk's words
     ASKED = auto()  # hash
-    FOUND_PAIRS = auto()  # the fitted figures of the pairs asked for
-    FOUND_WORDS = auto()  # and of the words
+    FOUND_PAIRS = auto()  # count, and the tables beyond the first, summed over the samples
+    FOUND_WORDS = auto()  # count, and the seating in every sample
 
 
 @dataclass(frozen=True)
 class ModelSettings:
     """The two levels' priors, and how many sweeps are dropped and then averaged.
 
-    The rest shapes the work. Pairs are shuffled in ``n_passes``, a share of the shards at a time, which takes
-    that many times less disk.
+    The rest shapes the work. Pairs are shuffled in ``n_passes``, a share of the shards at a time, and chunks
+    meet their answers in one pass more. More passes take less disk.
     """
 
     contexts: Restaurants = Restaurants(discount=0.85, strength=10.0)
@@ -144,19 +144,26 @@ class LanguageModel:
         """
         texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
         chunks, n_chunks = materialize_counted(_per_chunk(texts, _stored_chunk, self.settings, CHUNK))
-        n_shards = self.n_shards
+        n_shards, n_passes = self.n_shards, self.settings.n_passes + 1
 
-        def found(keys_of: Callable, table: DataFrame, shards: range, kind: Kind, width: int) -> DataFrame:
+        def found(keys_of: Callable, table: DataFrame, shards: range, answer: Callable) -> DataFrame:
             asked = chunks.mapInArrow(partial(_ask, keys_of, shards, n_shards), from_arrow_schema(PARCEL))
             known = table.where(F.col("receiver").between(shards.start, shards.stop - 1))
-            return materialize(_delivered([asked, known], len(shards), partial(_answer, kind, width)))
+            return materialize(_delivered([asked, known], len(shards), partial(answer, len(self.samples))))
+
+        def scored(parcels: DataFrame, number: int) -> DataFrame:
+            share = parcels.where(F.pmod(F.hash("receiver"), F.lit(n_passes)) == number)
+            score_chunk = partial(_score_chunk, self.samples, self.settings)
+            return materialize(_delivered([share], math.ceil(n_chunks / n_passes), score_chunk, SCORES))
 
         with shuffles_released(docs.sparkSession):
             shares = _shares(n_shards, self.settings)
-            answers = [found(_pairs_in_order, self.pairs, shards, Kind.FOUND_PAIRS, 2) for shards in shares]
-            words = found(_distinct_words, self.words, range(n_shards), Kind.FOUND_WORDS, 1 + 3 * len(self.samples))
-        parcels = [chunks.select(F.inline("parcels")), *answers, words]
-        scores = _delivered(parcels, n_chunks, partial(_score_chunk, self.samples, self.settings), SCORES)
+            answers = [found(_pairs_in_order, self.pairs, shards, _answer_pairs) for shards in shares]
+            answers.append(found(_distinct_words, self.words, range(n_shards), _answer_words))
+            parcels = reduce(DataFrame.union, [chunks.select(F.inline("parcels")), *answers])
+            scores = reduce(DataFrame.union, [scored(parcels, number) for number in range(n_passes)])
+        for table in (chunks, *answers):
+            discard(table)
         return scores.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
 
 
@@ -183,11 +190,14 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         pairs = reduce(DataFrame.union, shares)
         words = stored([_only(pairs, Kind.WORDS, Kind.MENU)], _add_words)
         repeated = materialize(_only(pairs, Kind.REPEATED_PAIRS, Kind.MENU_OWNERS))
+        pairs = materialize(_only(pairs, Kind.PAIRS))
+        for share in shares:
+            discard(share)
         samples, states = _run_sweeps(repeated, words, n_shards, settings)
         tables, seatings = ([_only(state, kind) for state in states] for kind in (Kind.PAIR_TABLES, Kind.SEATING))
-        fitted_pairs = stored([_only(pairs, Kind.PAIRS), *tables], partial(_fitted_pairs, len(samples)))
-        fitted_words = stored([_only(words, Kind.WORDS), *seatings], partial(_fitted_words, len(samples)))
-    for table in (*shares, words, repeated, *states):
+        fitted_pairs = pairs.union(materialize(reduce(DataFrame.union, tables)))
+        fitted_words = materialize(reduce(DataFrame.union, [_only(words, Kind.WORDS), *seatings]))
+    for table in (words, repeated, *states):
         discard(table)
     return LanguageModel(fitted_pairs, fitted_words, samples, n_shards, settings)
 
@@ -196,12 +206,12 @@ def _run_sweeps(
     repeated: DataFrame, words: DataFrame, n_shards: int, settings: ModelSettings
 ) -> tuple[tuple[Sweep, ...], list[DataFrame]]:
     """The totals and the stored parcels of the sweeps after the burn-in."""
-    sweeps, states = [], []
+    sweeps, states, deliver = [], [], partial(_delivered, per_task=RECEIVERS_PER_SWEEP_TASK)
     for number in range(1 + settings.burn_in + settings.n_samples):
         last = sweeps[-1] if sweeps else None
         draws = [_only(state, Kind.DRAWS) for state in states[-1:]]
-        tables = _delivered([repeated, *draws], n_shards, partial(_reseat_pairs, last, settings))
-        reseated = _delivered([tables, words], n_shards, partial(_reseat_words, last, settings))
+        tables = deliver([repeated, *draws], n_shards, partial(_reseat_pairs, last, settings))
+        reseated = deliver([tables, words], n_shards, partial(_reseat_words, last, settings))
         state, totals = materialize_observed(
             reseated.withColumn("sweep", F.lit(number)),
             **{name: F.zeroifnull(F.sum(F.col("totals")[place])) for place, name in enumerate(TOTALS)},
@@ -248,7 +258,11 @@ def _only(parcels: DataFrame, *kinds: Kind) -> DataFrame:
 
 
 def _delivered(
-    parcels: Sequence[DataFrame], n_receivers: int, function: Callable[[_Inbox], pa.Table], schema: pa.Schema = PARCEL
+    parcels: Sequence[DataFrame],
+    n_receivers: int,
+    function: Callable[[_Inbox], pa.Table],
+    schema: pa.Schema = PARCEL,
+    per_task: int = RECEIVERS_PER_TASK,
 ) -> DataFrame:
     """Shuffle parcels to their receivers, dealt evenly to the tasks, and apply ``function`` to each inbox."""
 
@@ -259,7 +273,7 @@ def _delivered(
 
     rows = reduce(DataFrame.union, parcels)
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(n_receivers // RECEIVERS_PER_TASK, min(n_receivers, n_cores), 1)
+    n_tasks = max(n_receivers // per_task, min(n_receivers, n_cores), 1)
     dealt = rows.withColumn("task", F.pmod("receiver", F.lit(n_tasks)).cast("int")).repartitionById(n_tasks, "task")
     return dealt.groupBy("task", "receiver").applyInArrow(opened, from_arrow_schema(schema))
 
@@ -422,19 +436,6 @@ def _reseat_words(last: Sweep | None, settings: ModelSettings, inbox: _Inbox) ->
     )
 
 
-def _fitted_pairs(n_samples: int, inbox: _Inbox) -> pa.Table:
-    pairs, counts = inbox.columns(Kind.PAIRS, 2)
-    further_tables = np.zeros(len(pairs), np.int64)
-    further_tables[counts > 1] = (inbox.columns(Kind.PAIR_TABLES, 1).reshape(n_samples, -1) - 1).sum(axis=0)
-    return _sent(Kind.FITTED, inbox.number, inbox.number, pairs, counts, further_tables)
-
-
-def _fitted_words(n_samples: int, inbox: _Inbox) -> pa.Table:
-    words, counts, *_ = inbox.columns(Kind.WORDS, 4)
-    seatings = inbox.columns(Kind.SEATING, 3).reshape(3 * n_samples, -1)
-    return _sent(Kind.FITTED, inbox.number, inbox.number, words, counts, *seatings)
-
-
 def _stored_chunk(number: int, chunk: pa.Table) -> pa.Table:
     """The chunk's parcels to itself, in one row so that they can be read together without a shuffle."""
     (hashes, tokens, lengths), ids = _tokenized(chunk), chunk["doc_id"]
@@ -464,9 +465,21 @@ def _ask(keys_of: Callable, shards: range, n_shards: int, chunks: Iterator[pa.Re
         yield from _sent(Kind.ASKED, number, _shard_of(hashes, n_shards), hashes).to_batches()
 
 
-def _answer(kind: Kind, width: int, inbox: _Inbox) -> pa.Table:
-    """Send back the ``width`` fitted figures of every hash that was asked for, or zeros."""
-    (asked,), (known, *figures) = inbox.columns(Kind.ASKED, 1), inbox.columns(Kind.FITTED, 1 + width)
+def _answer_pairs(n_samples: int, inbox: _Inbox) -> pa.Table:
+    pairs, counts = inbox.columns(Kind.PAIRS, 2)
+    further_tables = np.zeros(len(pairs), np.int64)
+    further_tables[counts > 1] = (inbox.columns(Kind.PAIR_TABLES, 1).reshape(n_samples, -1) - 1).sum(axis=0)
+    return _answer(Kind.FOUND_PAIRS, inbox, pairs, counts, further_tables)
+
+
+def _answer_words(n_samples: int, inbox: _Inbox) -> pa.Table:
+    words, counts, *_ = inbox.columns(Kind.WORDS, 4)
+    return _answer(Kind.FOUND_WORDS, inbox, words, counts, *inbox.columns(Kind.SEATING, 3).reshape(3 * n_samples, -1))
+
+
+def _answer(kind: Kind, inbox: _Inbox, known: np.ndarray, *figures: np.ndarray) -> pa.Table:
+    """Send back the ``figures`` of every hash that was asked for, or zeros if it is not ``known``."""
+    (asked,) = inbox.columns(Kind.ASKED, 1)
     places = np.searchsorted(known, asked)
     places[np.append(known, 0)[places] != asked] = len(known)
     return _sent(kind, inbox.number, inbox.senders(Kind.ASKED), *(np.append(column, 0)[places] for column in figures))

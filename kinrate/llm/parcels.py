@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,22 +52,26 @@ def trimmed(columns: Sequence[np.ndarray], counts: np.ndarray) -> pa.Array:
     as_bytes = (np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8) for column in columns)
     planes = np.empty((sum(widths), len(columns[0])), np.uint8)
     np.concatenate([values.T[:width] for values, width in zip(as_bytes, widths)], out=planes)
-    ends = np.cumsum(counts)
-    return pa.array([widths + planes[:, start:end].tobytes() for start, end in zip(ends - counts, ends)], pa.binary())
+    return pa.array([widths + planes[:, start:end].tobytes() for start, end in _bounds(counts)], pa.binary())
 
 
 def untrimmed(parcels: pa.ChunkedArray, counts: np.ndarray, n_columns: int) -> np.ndarray:
     """The columns of all these parcels, laid end to end."""
-    columns, ends = np.zeros((n_columns, counts.sum(), 8), np.uint8), np.cumsum(counts)
-    for parcel, start, end in zip(parcels, ends - counts, ends):
-        content = np.frombuffer(parcel.as_buffer(), np.uint8)
-        planes = iter(content[n_columns:].reshape(-1, end - start))
-        for column, width in zip(columns[:, start:end], content[:n_columns]):
-            for byte in range(width):
-                column[:, byte] = next(planes)
+    planes, kept = np.zeros((8 * n_columns, counts.sum()), np.uint8), {}
+    for parcel, (start, end) in zip(parcels.to_numpy(), _bounds(counts)):
+        if (widths := parcel[:n_columns]) not in kept:
+            kept[widths] = np.flatnonzero(np.arange(8) < np.frombuffer(widths, np.uint8)[:, None])
+        planes[kept[widths], start:end] = np.frombuffer(parcel, np.uint8)[n_columns:].reshape(-1, end - start)
+    columns = np.zeros((n_columns, counts.sum(), 8), np.uint8)
+    for plane in set().union(*kept.values()):
+        columns[plane // 8, :, plane % 8] = planes[plane]
     return columns.view(np.int64)[:, :, 0]
 
 
+def _bounds(counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    return pairwise([0, *np.cumsum(counts).tolist()])
+
+
 def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of two hashes in order, mixed with the constants of SplitMix64."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right

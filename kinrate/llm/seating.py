@@ -12,13 +12,17 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from numpy.random import Generator
 
 # Stirling numbers are tabulated up to this many customers. Beyond, their saddle-point form takes over.
 TABULATED = 256
-CELLS_AT_ONCE = 1 << 20
+CELLS_AT_ONCE = 1 << 18
+
+# A logit that adds nothing to a sum of doubles, and whose exponential is quicker to take than one that underflows.
+NEGLIGIBLE = -50.0
 
 
 @dataclass(frozen=True)
@@ -46,18 +50,16 @@ class Restaurants:
     def draw_tables(self, customers: np.ndarray, rates: np.ndarray, random: Generator) -> np.ndarray:
         """Each dish's number of tables. Its rate is the restaurant's appetite times its probability in the parent."""
         tables, rates = np.minimum(customers, 1), np.maximum(rates, 1e-200)
-        order = np.argsort(np.minimum(customers, TABULATED + 1).astype(np.uint16), kind="stable")
-        ends = np.cumsum(np.bincount(np.minimum(customers, TABULATED + 1), minlength=TABULATED + 2))
-        log_stirling = np.zeros(1)
-        for n in range(2, min(customers.max(initial=0), TABULATED) + 1):
-            joins = log_stirling + np.log(n - 1 - self.discount * np.arange(1, n))
-            log_stirling = np.logaddexp(np.append(joins, -np.inf), np.append(-np.inf, log_stirling))
-            for start in range(ends[n - 1], ends[n], CELLS_AT_ONCE // n):
-                dishes = order[start : min(start + CELLS_AT_ONCE // n, ends[n])]
-                logits = log_stirling[:, None] + np.outer(np.arange(n), np.log(self.discount * rates[dishes]))
-                cumulative = np.exp(logits - logits.max(axis=0)).cumsum(axis=0)
+        # Dishes are drawn in classes that double in their number of customers.
+        for most in (1 << power for power in range(1, TABULATED.bit_length())):
+            in_class = np.flatnonzero((most // 2 < customers) & (customers <= most))
+            for start in range(0, len(in_class), CELLS_AT_ONCE // most):
+                dishes = in_class[start : start + CELLS_AT_ONCE // most]
+                logits = self._log_stirling[:most].take(customers[dishes] - 1, axis=1)
+                logits += np.outer(np.arange(most), np.log(self.discount * rates[dishes]))
+                cumulative = np.exp(np.maximum(logits - logits.max(axis=0), NEGLIGIBLE)).cumsum(axis=0)
                 tables[dishes] = 1 + (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
-        if len(crowded := order[ends[TABULATED] :]):
+        if len(crowded := np.flatnonzero(customers > TABULATED)):
             tables[crowded] = self._draw_many_tables(customers[crowded], rates[crowded], random)
         return tables
 
@@ -79,11 +81,22 @@ class Restaurants:
             missing -= np.bincount(dishes[accepted], minlength=len(missing))
         return masses
 
+    @cached_property
+    def _log_stirling(self) -> np.ndarray:
+        """By tables and customers, both from one. The last customer opened a table or joined one."""
+        table = np.full((TABULATED, TABULATED), -np.inf)
+        table[0, 0] = 0
+        for seated in range(1, TABULATED):
+            before = table[:seated, seated - 1]
+            table[:seated, seated] = before + np.log(seated - self.discount * np.arange(1, seated + 1))
+            table[1 : seated + 1, seated] = np.logaddexp(table[1 : seated + 1, seated], before)
+        return table
+
     def _draw_many_tables(self, customers: np.ndarray, rates: np.ndarray, random: Generator) -> np.ndarray:
         """One table, and a beta-binomial number more with the mean and variance that the saddle point gives."""
         d, others = self.discount, customers - 1
         low, high = np.full((2, len(customers)), [[-60.0], [60.0]])
-        for _ in range(60):
+        for _ in range(48):
             odds = np.exp((low + high) / 2)
             at_first_table, at_other_tables = (1 - d) * odds, rates * d * odds * (1 + odds) ** -d
             too_many = at_first_table + at_other_tables > others
