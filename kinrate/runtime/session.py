@@ -28,6 +28,9 @@ FOR_STREAMS = {
     ),
 }
 
+# The Hadoop settings of YARN, of MapReduce's own daemons and tasks, and of failover between servers.
+CLUSTER_SERVICES = r"^(yarn|ha|mapreduce\.(am|client|job|jobhistory|map|reduce|shuffle|task))\."
+
 
 def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     """Apply those of the settings that the session has not chosen itself."""
@@ -64,4 +67,14 @@ def local_session(cores: int | str, memory: str = "4g", settings: Mapping[str, s
     }
     spark = build_session(settings={**local, **(settings or {})})
     spark.sparkContext.setLogLevel("ERROR")
+    _drop_cluster_defaults(spark)
     return spark
+
+
+def _drop_cluster_defaults(spark: SparkSession) -> None:
+    """Unset Hadoop's settings for cluster services. Every task unpacks all settings, which dominates a short one."""
+    hadoop = spark._jsc.hadoopConfiguration()
+    # The first job object loads further defaults, and would bring back those unset before it.
+    spark._jvm.org.apache.hadoop.mapreduce.Job.getInstance(hadoop)
+    for key in list(hadoop.getValByRegex(CLUSTER_SERVICES)):
+        hadoop.unset(key)
