@@ -77,8 +77,10 @@ def test_lines_are_numbered_across_splits_files_and_line_ends(spark, tmp_path):
 
 def test_every_csv_line_gets_the_first_status_that_applies(spark, tmp_path):
     (tmp_path / "a.csv").write_text("".join(f"{case[0]}\n" for case in CSV_CASES))
+    texts = frame_of(spark, [case[:1] for case in CSV_CASES], "line string")
+    digests = dict(texts.selectExpr("line", "xxhash64(line)").collect())
     as_ratings = [
-        (line_no, None if status in ("ok", "header") else line, status, *(values or [None] * 3))
+        (line_no, None if status in ("ok", "header") else line, digests[line], status, *(values or [None] * 3))
         for line_no, (line, status, values, _) in enumerate(CSV_CASES, start=1)
     ]
     assert_same_rows(read_ratings(spark, str(tmp_path)).drop("source", "seq"), as_ratings)
