@@ -89,6 +89,10 @@ def merge_profiles(spark: SparkSession, args: Namespace) -> None:
 def erase_accounts(spark: SparkSession, args: Namespace) -> None:
     """Erase the users without a profile from a stored history. Fails while older versions remain to be deleted."""
     store = HistoryStore(spark, args.store)
+    if store.ratings.is_new():
+        if not args.tables:
+            raise SystemExit(f"{args.store} holds no history; name one with --tables")
+        store.rebuild(*read_tables(spark, args.tables, "ratings"))
     store.erase_all_but(spark.read.parquet(args.profiles)).write.parquet(args.report)
     if leftovers := store.leftovers():
         raise SystemExit("\n".join(["To complete the erasure, delete:", *leftovers]))
@@ -139,7 +143,8 @@ def build_parser() -> ArgumentParser:
     hybrid = command(predict_hybrid, "folder", "requests", "output")
     hybrid.add_argument("--tree-share", type=float, default=TREE_SHARE, help="default: %(default)s")
     retraining = command(retrain, "store", "folder", "requests", "output")
-    retraining.add_argument("--tables", help="a folder of Parquet tables that a new store starts from")
+    for subparser in (retraining, command(erase_accounts, "store", "profiles", "report")):
+        subparser.add_argument("--tables", help="a folder of Parquet tables that a new store starts from")
     rules = [rule.value for rule in Weighting]
     for subparser in (item_cf, hybrid):
         subparser.add_argument("--weighting", choices=rules, default=Weighting.CORRELATION.value)
@@ -153,7 +158,6 @@ def build_parser() -> ArgumentParser:
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
     command(load_requests, "files", "store")
     command(merge_profiles, "dump", "store").add_argument("--kind", choices=PROFILE_KINDS, required=True)
-    command(erase_accounts, "store", "profiles", "report")
     command(list_superseded, "table")
 
     named = command(query)

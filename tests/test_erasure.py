@@ -49,3 +49,15 @@ def test_versions_of_an_earlier_run_are_named_and_fail_the_command(store, profil
         main(["erase-accounts", *(str(tmp_path / name) for name in ("store", "profiles", "report"))])
     assert [path for path in store.leftovers() if "_commits" not in path] == older
     assert {row.user_id for row in store.user_means.read().collect()} == set("abcd")
+
+
+def test_the_command_starts_a_new_store_from_a_history_and_refuses_to_without_one(spark, profiles, tmp_path):
+    history = frame_of(spark, [(seq, *rating) for seq, rating in enumerate(RATINGS)], SCHEMAS["ratings"])
+    history.write.parquet(str(tmp_path / "ratings.parquet"))
+    profiles.write.parquet(str(tmp_path / "profiles"))
+    command = ["erase-accounts", *(str(tmp_path / name) for name in ("store", "profiles", "report"))]
+    with pytest.raises(SystemExit, match="holds no history"):
+        main(command)
+    main([*command, "--tables", str(tmp_path)])
+    assert users_on_disk(tmp_path / "store") == set("abcd")
+    assert pd.read_parquet(tmp_path / "report").n_erased.sum() == 8
