@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.llm import licenses, mixing, neighbors, pieces, quality, secrets, simhash, substrings, toxicity, warc
+from kinrate.llm.conversations import build_trie, number_turns
 from kinrate.llm.language_model import fit_language_model
+from kinrate.llm.merkle import build_manifest
 from kinrate.llm.stages import plan_training_mix
 from kinrate.llm.tables import read_table
 from kinrate.runtime.scratch import materialize, scratch_path
@@ -176,3 +178,13 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "score",
         "perplexity",
     )
+
+
+def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's leaf in the Merkle manifest of the table, with the proof that leads from it to the root."""
+    return build_manifest(read_table(spark, sf_dir, "documents")).proofs()
+
+
+def shared_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every node of the conversations' prefix trie, with its members and the words that sharing it would save."""
+    return build_trie(number_turns(read_table(spark, sf_dir, "conversations"))).nodes
