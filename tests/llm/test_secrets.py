@@ -133,7 +133,8 @@ def test_random_spans_equal_a_plain_markov_scan(spark, model):
 
 def test_short_keys_are_caught_while_uuids_and_nearly_all_real_identifiers_are_not(compiled, model):
     rng = random.Random(4)
-    standard_library = "".join(path.read_text("latin-1") for path in Path(string.__file__).parent.glob("*.py"))
+    packages = (Path(string.__file__).parent / name for name in ("", "asyncio", "email", "importlib", "unittest"))
+    standard_library = "".join(path.read_text("latin-1") for package in packages for path in package.glob("*.py"))
     kinds = {
         "key": {"".join(rng.choices(secrets.ALPHABET[:62], k=rng.randint(16, 19))) for _ in range(200)},
         "uuid": {f"/items/{uuid.UUID(int=rng.getrandbits(128))}" for _ in range(200)},
