@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinrate.llm.batches import text_bytes
-from kinrate.llm.parcels import combined, trimmed, untrimmed
+from kinrate.llm.parcels import combined, small_buffers, trimmed, untrimmed
 from kinrate.llm.seating import Restaurants
 from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed, shuffles_released
 
@@ -156,7 +156,7 @@ class LanguageModel:
             score_chunk = partial(_score_chunk, self.samples, self.settings)
             return materialize(_delivered([share], math.ceil(n_chunks / n_passes), score_chunk, SCORES))
 
-        with shuffles_released(docs.sparkSession):
+        with shuffles_released(docs.sparkSession), small_buffers(docs.sparkSession):
             shares = _shares(n_shards, self.settings)
             answers = [found(_pairs_in_order, self.pairs, shards, _answer_pairs) for shards in shares]
             answers.append(found(_distinct_words, self.words, range(n_shards), _answer_words))
@@ -185,7 +185,7 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
         by_chunk = _per_chunk(texts, partial(_counted_pairs, shards, n_shards), settings)
         return stored([by_chunk], partial(_add_pairs, n_shards), shards)
 
-    with shuffles_released(docs.sparkSession):
+    with shuffles_released(docs.sparkSession), small_buffers(docs.sparkSession):
         shares = list(map(counted, _shares(n_shards, settings)))
         pairs = reduce(DataFrame.union, shares)
         words = stored([_only(pairs, Kind.WORDS, Kind.MENU)], _add_words)

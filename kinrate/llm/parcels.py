@@ -3,11 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+# By default Parquet gathers a hundred rows before it looks at a page's size, and reads thousands at a time.
+FEW_ROWS_AT_ONCE = {
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "16",
+    "spark.sql.parquet.columnarReaderBatchSize": "16",
+}
+
+
+@contextmanager
+def small_buffers(spark: SparkSession) -> Iterator[None]:
+    """Write and read tables a few rows at a time inside the block, since one parcel may take megabytes."""
+    before = {key: spark.conf.get(key, None) for key in FEW_ROWS_AT_ONCE}
+    for key, value in FEW_ROWS_AT_ONCE.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _byte_planes(counts: np.ndarray, width: int) -> Iterator[np.ndarray]:
