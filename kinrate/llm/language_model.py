@@ -23,28 +23,32 @@ from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from numpy.typing import ArrayLike
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from kinrate.llm.batches import text_bytes
+from kinrate.llm.batches import slices, text_bytes
 from kinrate.llm.parcels import combined, small_buffers, trimmed, untrimmed
 from kinrate.llm.seating import Restaurants
+from kinrate.llm.word_hashes import lower_case_word_hashes
 from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed, shuffles_released
 
-# The token that ends a text, and the context of its first word. No word is empty.
-BOUNDARY = b""
+# The hash of the token that ends a text, which is also the context of its first word.
+BOUNDARY = 0
 MIN_SHARDS = 8
 RECEIVERS_PER_TASK = 4
 RECEIVERS_PER_SWEEP_TASK = 32
 BYTES_PER_TEXT = 16
 UNIGRAM_PRIOR = 0.5
 
+# This many bytes are hashed at a time, so that the working arrays stay in the processor's cache.
+SLICE_BYTES = 1 << 17
+
 # A prime, so that the first chunks of all partitions do not meet in one task.
 CHUNKS_PER_PARTITION = (1 << 31) - 1
 
@@ -247,7 +251,7 @@ class _Inbox:
 def _sent(kind: Kind, sender: int, receivers: ArrayLike, *columns: np.ndarray) -> pa.Table:
     """Columns of 64-bit numbers as one parcel for each run of rows with the same receiver."""
     receivers = np.broadcast_to(receivers, len(columns[0]))
-    starts = np.flatnonzero(np.diff(receivers, prepend=-1))
+    starts = _run_starts(receivers)
     counts = np.diff(starts, append=len(receivers))
     address = (np.broadcast_to(value, len(counts)) for value in (receivers[starts], sender, int(kind), 0, counts))
     return pa.table([*address, trimmed(columns, counts), pa.nulls(len(counts))], schema=PARCEL)
@@ -294,8 +298,9 @@ def _shares(n_shards: int, settings: ModelSettings) -> list[range]:
 
 
 def _lies_in(hashes: np.ndarray, shards: range, n_shards: int) -> np.ndarray:
-    owners = _shard_of(hashes, n_shards)
-    return np.flatnonzero((shards.start <= owners) & (owners < shards.stop))
+    """The places of the hashes that these shards own, found from the least hash of the first and of the next."""
+    low, high = ((-(-(shard << 31) // n_shards) - (1 << 30)) << 33 for shard in (shards.start, shards.stop))
+    return np.flatnonzero((low <= hashes) & (hashes < high))
 
 
 def _per_chunk(
@@ -325,55 +330,60 @@ def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(pieces)
 
 
-def _hashes(tokens: Sequence[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, tokens), np.uint64, len(tokens)).view(np.int64)
-
-
-def _tokenized(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of the distinct tokens, every token's place among those, and each text's number of tokens.
+def _tokenized(chunk: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all tokens, and each text's number of them.
 
     With the texts laid end to end in a ring, every token follows its context.
     """
-    texts = chunk["text"].combine_chunks().cast(pa.binary()).view(pa.string())
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    # White space at either end of a text leaves an empty piece there, which is no word.
-    coded = pc.dictionary_encode(pa.concat_arrays([pa.array([BOUNDARY]), pieces.flatten().view(pa.binary())]))
-    codes, ends = coded.indices.to_numpy()[1:], pieces.offsets.to_numpy()[1:]
-    tokens = np.insert(codes, ends, -1)
-    tokens = tokens[tokens != 0]
-    lengths = np.diff(np.flatnonzero(tokens < 0), prepend=-1)
-    return _hashes(coded.dictionary.to_numpy(zero_copy_only=False)), np.maximum(tokens, 0), lengths
+    runs = (run for texts in chunk["text"].chunks for run in slices(texts, pc.binary_length(texts), SLICE_BYTES))
+    tokens, lengths = [], []
+    for words, ends in map(lower_case_word_hashes, runs):
+        tokens.append(np.insert(words, ends, BOUNDARY))
+        lengths.append(np.diff(ends, prepend=0) + 1)
+    return np.concatenate(tokens), np.concatenate(lengths)
 
 
 def _pair_hashes(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return combined(contexts.view(np.uint64), words.view(np.uint64)).view(np.int64)
+    halves = (np.array_split(half.view(np.uint64), 1 + words.nbytes // SLICE_BYTES) for half in (contexts, words))
+    return np.concatenate(list(map(combined, *halves))).view(np.int64)
+
 
+def _vocabulary(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes in order, and each token's place among them. Only the distinct ones are sorted."""
+    codes, distinct = pd.factorize(tokens, size_hint=len(tokens) // 4)
+    words, places = np.unique(distinct, return_inverse=True)
+    return words, places[codes]
 
-def _grouped(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct hashes in order, each row's place among them, and a row of each."""
-    distinct, places = np.unique(hashes, return_inverse=True)
-    examples = np.empty(len(distinct), np.int64)
-    examples[places] = np.arange(len(places))
-    return distinct, places, examples
+
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.append(len(values) > 0, values[1:] != values[:-1]))
+
+
+def _runs(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct hashes, the order that sorts all rows, and where in that order the run of each hash starts."""
+    order = np.argsort(hashes)
+    in_order = hashes[order]
+    starts = _run_starts(in_order)
+    return in_order[starts], order, starts
 
 
 def _counted_pairs(shards: range, n_shards: int, number: int, chunk: pa.Table) -> pa.Table:
-    hashes, tokens, _ = _tokenized(chunk)
-    words = hashes[tokens]
+    words, _ = _tokenized(chunk)
     all_pairs = _pair_hashes(np.roll(words, 1), words)
     chosen = _lies_in(all_pairs, shards, n_shards)
-    pairs, places, examples = _grouped(all_pairs[chosen])
-    columns = words[chosen[examples] - 1], words[chosen[examples]], np.bincount(places)
+    pairs, order, starts = _runs(all_pairs[chosen])
+    examples = chosen[order[starts]]
+    columns = words[examples - 1], words[examples], np.diff(starts, append=len(order))
     return _sent(Kind.COUNTED_PAIRS, number, _shard_of(pairs, n_shards), *columns)
 
 
 def _add_pairs(n_shards: int, inbox: _Inbox) -> pa.Table:
     """Total a shard's pairs, and tell the word shards about their words."""
     shard, (contexts, words, counts) = inbox.number, inbox.columns(Kind.COUNTED_PAIRS, 3)
-    pairs, places, examples = _grouped(_pair_hashes(contexts, words))
-    (counts,) = _sums(places, len(pairs), counts)
-    hashes, (contexts, words) = np.unique([contexts[examples], words[examples]], return_inverse=True)
-    once = counts == 1
+    pairs, order, starts = _runs(_pair_hashes(contexts, words))
+    examples, counts = order[starts], np.add.reduceat(counts[order], starts)
+    hashes, places = _vocabulary(np.append(contexts[examples], words[examples]))
+    (contexts, words), once = places.reshape(2, -1), counts == 1
     fixed = *_sums(words, len(hashes), counts), *_sums(contexts, len(hashes), once), *_sums(words, len(hashes), once)
     menu, on_menu = np.unique([contexts[~once], words[~once]], return_inverse=True)
     owners = _shard_of(hashes, n_shards)
@@ -421,7 +431,7 @@ def _reseat_words(last: Sweep | None, settings: ModelSettings, inbox: _Inbox) ->
     rate = parent.draw_appetite(last.tables, settings.random(3, number)) / (last.n_words + 1) if last else 0.0
     tables = parent.draw_tables(customers, np.full(len(counts), rate), random)
     # The unknown word has no customers. It lies with the boundary, which every text has.
-    unknown = np.zeros(np.count_nonzero(words == _hashes([BOUNDARY])), np.int64)
+    unknown = np.zeros(np.count_nonzero(words == BOUNDARY), np.int64)
     masses = parent.draw_masses(np.append(customers, unknown), np.append(tables, unknown), rate, random)
     draws = np.column_stack([settings.contexts.draw_appetite(own_tables, random)[places], masses[places]])
 
@@ -438,10 +448,10 @@ def _reseat_words(last: Sweep | None, settings: ModelSettings, inbox: _Inbox) ->
 
 def _stored_chunk(number: int, chunk: pa.Table) -> pa.Table:
     """The chunk's parcels to itself, in one row so that they can be read together without a shuffle."""
-    (hashes, tokens, lengths), ids = _tokenized(chunk), chunk["doc_id"]
-    words, places = np.unique(hashes, return_inverse=True)
+    (tokens, lengths), ids = _tokenized(chunk), chunk["doc_id"]
+    words, places = _vocabulary(tokens)
     directory = ids.fill_null(0).to_numpy(), ids.is_null().to_numpy().astype(np.int64), lengths
-    contents = {Kind.TEXTS: directory, Kind.CHUNK_WORDS: [words], Kind.TOKENS: [places[tokens]]}
+    contents = {Kind.TEXTS: directory, Kind.CHUNK_WORDS: [words], Kind.TOKENS: [places]}
     parcels = pa.concat_tables(_sent(kind, number, number, *columns) for kind, columns in contents.items())
     return pa.table([[parcels.to_pylist()]], schema=CHUNK)
 
@@ -461,7 +471,7 @@ def _ask(keys_of: Callable, shards: range, n_shards: int, chunks: Iterator[pa.Re
         number = parcels["receiver"][0].as_py()
         hashes = keys_of(_Inbox(number, parcels))
         hashes = np.sort(hashes[_lies_in(hashes, shards, n_shards)])
-        hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
+        hashes = hashes[_run_starts(hashes)]
         yield from _sent(Kind.ASKED, number, _shard_of(hashes, n_shards), hashes).to_batches()
 
 

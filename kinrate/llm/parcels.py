@@ -78,7 +78,7 @@ def trimmed(columns: Sequence[np.ndarray], counts: np.ndarray) -> pa.Array:
     as_bytes = (np.ascontiguousarray(column).view(np.uint8).reshape(-1, 8) for column in columns)
     planes = np.empty((sum(widths), len(columns[0])), np.uint8)
     np.concatenate([values.T[:width] for values, width in zip(as_bytes, widths)], out=planes)
-    return pa.array([widths + planes[:, start:end].tobytes() for start, end in _bounds(counts)], pa.binary())
+    return pa.array([widths + planes[:, start:end].copy().tobytes() for start, end in _bounds(counts)], pa.binary())
 
 
 def untrimmed(parcels: pa.ChunkedArray, counts: np.ndarray, n_columns: int) -> np.ndarray:
@@ -101,6 +101,9 @@ def _bounds(counts: np.ndarray) -> Iterator[tuple[int, int]]:
 def combined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The hash of two hashes in order, mixed with the constants of SplitMix64."""
     mixed = left * np.uint64(0x9E3779B97F4A7C15) + right
-    mixed = (mixed ^ (mixed >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    mixed = (mixed ^ (mixed >> 27)) * np.uint64(0x94D049BB133111EB)
-    return mixed ^ (mixed >> 31)
+    shifted = np.empty_like(mixed)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        mixed ^= np.right_shift(mixed, shift, out=shifted)
+        mixed *= np.uint64(factor)
+    mixed ^= np.right_shift(mixed, 31, out=shifted)
+    return mixed
