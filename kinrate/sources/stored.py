@@ -172,15 +172,17 @@ class StoredTable:
 
     def _scan(self, segments: Sequence[_Segment], parts: Collection[int] | None = None) -> DataFrame:
         """The rows of the segments, or at least those of the given ``parts`` of the finest one."""
-        folders = [f"{self.path}/{segment.folder}" for segment in segments if segment.n_parts == 1]
-        rows = self.spark.read.schema(self._stored_schema).parquet(*folders).where(F.lit(bool(folders)))
-        for segment in (segment for segment in segments if segment.n_parts > 1):
-            spread = self.spark.read.schema(f"{self._stored_schema}, part int").parquet(f"{self.path}/{segment.folder}")
-            if parts is not None:
-                numbers = sorted({part % segment.n_parts for part in parts})
-                spread = spread.where(f"part IN ({', '.join(map(str, numbers))})" if numbers else "false")
-            rows = rows.union(spread.drop("part"))
-        return rows
+        folders = [folder for segment in segments for folder in self._folders(segment, parts)]
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*folders).where(F.lit(bool(folders)))
+
+    def _folders(self, segment: _Segment, parts: Collection[int] | None) -> list[str]:
+        """Naming the parts' own folders, unlike a filter, spares Spark a listing of the files in all the others."""
+        folder = f"{self.path}/{segment.folder}"
+        wanted = {f"part={part % segment.n_parts}" for part in parts or ()}
+        if parts is None or len(wanted) == segment.n_parts:
+            return [folder]
+        return [f"{folder}/{name}" for name in files.list_names(self.spark, folder) if name in wanted]
 
     def _overlay(self, chain: Sequence[_Segment], parts: Collection[int] | None = None) -> DataFrame:
         """Each key's last row, tombstones included. The oldest and largest segment is only filtered."""

@@ -86,4 +86,5 @@ def test_a_lookup_reads_only_its_parts_of_commits_of_any_size(spark, tmp_path):
         found = table.matching(frame_of(spark, [(key,) for key in (0, 0, 1, 2, 3, 4, None)], "key int"))
     assert_same_rows(found, [(0, "first"), (2, "second"), (3, "third")])
     assert bytes_read(scans) < 0.15 * sum(path.stat().st_size for path in tmp_path.rglob("*.parquet"))
+    assert sum(len(scan.inputFiles()) for scan in scans) < 0.2 * len(list(tmp_path.rglob("*.parquet")))
     assert table.matching(rows(spark)).isEmpty() and table.read().count() == 20_000 - 2
