@@ -13,7 +13,7 @@ from kinrate.operators.ranking import number_rows
 from kinrate.runtime.scratch import materialize, materialize_alone, materialize_observed
 from kinrate.sources.csv_lines import read_pairs, read_ratings
 from kinrate.sources.lines import HEADER, OK, ORIGIN, ORIGIN_SCHEMA, Files, accepted, rejected, stat_files
-from kinrate.sources.manifest import GROWN, REPLACED, REPLAYED, UNTOUCHED, ChangedFileError, FileManifest
+from kinrate.sources.manifest import COPIED, GROWN, REPLACED, REPLAYED, UNTOUCHED, ChangedFileError, FileManifest
 from kinrate.sources.stored import StoredTable
 
 QUARANTINE_SCHEMA = f"{ORIGIN_SCHEMA}, reason string, line string"
@@ -25,14 +25,17 @@ LOAD_REPORT = (*EDITION, "n_lines", "outcome")
 
 @dataclass(frozen=True)
 class LoadPolicy:
-    """What to make of rating files at known paths.
+    """What to make of rating files that have been seen before.
 
     With ``refuse_changed``, a file that has grown or been replaced fails the load before anything is written.
     With ``open_all``, files are compared by content even if their size and modification time are as they were.
+    With ``skip_copies``, a file at a new path adds nothing if its content has been loaded from another, as when
+    a delivery is moved or sent again under a new name. A copy is not remembered, and so is compared at every load.
     """
 
     refuse_changed: bool = False
     open_all: bool = False
+    skip_copies: bool = False
 
 
 class RatingArchive:
@@ -60,6 +63,7 @@ class RatingArchive:
 
         A ``new`` or ``replaced`` file is added whole, and a ``grown`` one from where it ended before. A
         ``replayed`` file adds only what a stopped load left out, and an ``untouched`` one is not opened.
+        A ``copied`` one adds nothing.
         """
 
         def load_and_report() -> DataFrame:
@@ -68,7 +72,7 @@ class RatingArchive:
             report = listing.where(~must_open).withColumn("outcome", F.lit(UNTOUCHED)).select(*LOAD_REPORT)
             if names := sorted(row.source for row in listing.where(must_open).select("source").collect()):
                 contents = self._add(read_ratings(self.spark, names), policy)
-                self.manifest.stamp(contents, listing)
+                self.manifest.stamp(_without_copies(contents), listing)
                 report = report.union(contents.select(*LOAD_REPORT))
             return report
 
@@ -94,26 +98,32 @@ class RatingArchive:
     def _add(self, parsed: DataFrame, policy: LoadPolicy, version: int | None = None) -> DataFrame:
         """Record the files' contents, give every table the lines that it lacks, and return those contents."""
         is_changed = F.col("outcome").isin(GROWN, REPLACED)
+        identified = self.manifest.identify(parsed)
         contents, found = materialize_observed(
-            self.manifest.identify(parsed),
+            self.manifest.mark_copies(materialize(identified)) if policy.skip_copies else identified,
             n_begun=F.count_if(F.col("outcome").isin(GROWN, REPLAYED)),
             n_changed=F.count_if(is_changed),
             example=F.min(F.when(is_changed, F.col("source"))),
         )
         if policy.refuse_changed and found["n_changed"]:
             raise ChangedFileError(f"{found['n_changed']} of the files have changed, such as {found['example']}")
-        self.manifest.record(contents, version)
+        originals = _without_copies(contents)
+        self.manifest.record(originals, version)
         last_seq = self.ratings.greatest("seq") or 0
         for table, rows in (
             (self.quarantine, rejected(parsed)),
             (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + last_seq)),
             (self.headers, parsed.where(F.col("status") == HEADER)),
         ):
-            rows = lookup(rows, contents.select(*EDITION), "source")
-            table.append(_lacking_in(table, rows, contents) if found["n_begun"] else rows, version)
+            rows = lookup(rows, originals.select(*EDITION), "source", "inner")
+            table.append(_lacking_in(table, rows, originals) if found["n_begun"] else rows, version)
         return contents
 
 
+def _without_copies(contents: DataFrame) -> DataFrame:
+    return contents.where(F.col("outcome") != COPIED)
+
+
 def _lacking_in(table: StoredTable, rows: DataFrame, editions: DataFrame) -> DataFrame:
     """The rows that come after the table's last line of their edition."""
     stored = table.matching(editions, EDITION).groupBy(*EDITION).agg(F.max("line_no").alias("last_stored"))
