@@ -1,4 +1,4 @@
-"""The command line: run one corpus operator over a folder of tables and write its result as Parquet."""
+"""The command line: write a corpus query over a folder of tables as Parquet, or run a job on its paths."""
 
 from __future__ import annotations
 
@@ -6,21 +6,31 @@ import inspect
 from argparse import ArgumentParser
 from collections.abc import Sequence
 
-from kinrate.llm import queries
+from kinrate.llm import jobs, queries
 from kinrate.runtime.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def build_parser() -> ArgumentParser:
     parser = ArgumentParser("kinrate.llm", description="Prepare a text corpus for language-model training.")
-    commands = parser.add_subparsers(required=True, metavar="query")
-    for name, query in inspect.getmembers(queries, inspect.isfunction):
-        if query.__module__ == queries.__name__:
-            command = commands.add_parser(name, help=inspect.getdoc(query).splitlines()[0])
-            command.add_argument("tables")
-            command.add_argument("output")
-            command.set_defaults(query=query)
-    args = parser.parse_args(argv)
-    args.query(build_session(f"kinrate {args.query.__name__}"), args.tables).write.parquet(args.output)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    for module in (queries, jobs):
+        for name, run in inspect.getmembers(module, inspect.isfunction):
+            if run.__module__ == module.__name__:
+                command = commands.add_parser(name, help=inspect.getdoc(run).splitlines()[0])
+                command.set_defaults(run=run)
+                for path in ("tables", "output") if module is queries else list(inspect.signature(run).parameters)[1:]:
+                    command.add_argument(path)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    paths = vars(build_parser().parse_args(argv))
+    run = paths.pop("run")
+    spark = build_session(f"kinrate {run.__name__}")
+    if run.__module__ == queries.__name__:
+        run(spark, paths["tables"]).write.parquet(paths["output"])
+    elif answer := run(spark, **paths):
+        print(answer)
 
 
 if __name__ == "__main__":

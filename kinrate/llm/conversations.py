@@ -63,6 +63,17 @@ class PrefixTrie:
     nodes: DataFrame
     ends: DataFrame
 
+    def coverage(self) -> DataFrame:
+        """Every ``conv_id`` with its ``n_turns``, and a ``status`` that says whether others already hold them all.
+
+        It is an ``opening`` if a longer conversation begins with it, else a ``copy`` if an equal one has a smaller
+        id, and else ``kept``. So one is kept for each leaf, and together those pass through every node.
+        """
+        pages = lookup(self.ends, self.nodes.select(*NODE, "n_children"), NODE, "inner")
+        members = pages.select(*NODE, "n_children", F.explode("conv_ids").alias("member"))
+        status = F.when(F.col("n_children") > 0, "opening").when(F.col("member") > F.col("conv_id"), "copy")
+        return members.select("member", "depth", status.otherwise("kept")).toDF("conv_id", "n_turns", "status")
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the hash of all those ids, ascending and joined by commas.
 

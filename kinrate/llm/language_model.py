@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from enum import IntEnum, auto
 from functools import partial, reduce
 from itertools import pairwise
@@ -28,12 +28,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kinrate.llm.batches import slices, text_bytes
 from kinrate.llm.parcels import combined, small_buffers, trimmed, untrimmed
+from kinrate.llm.saved import load_tables, save_tables
 from kinrate.llm.seating import Restaurants
 from kinrate.llm.word_hashes import lower_case_word_hashes
 from kinrate.runtime.scratch import discard, materialize, materialize_counted, materialize_observed, shuffles_released
@@ -134,6 +135,21 @@ class LanguageModel:
     n_shards: int
     settings: ModelSettings
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote. It gives every text the score that the original does."""
+        described, tables = load_tables(spark, path, "pairs", "words")
+        settings, samples = described["settings"], tuple(Sweep(**sample) for sample in described["samples"])
+        levels = {level: Restaurants(**settings[level]) for level in ("contexts", "parent")}
+        return cls(*tables, samples, described["n_shards"], ModelSettings(**settings | levels))
+
+    def save(self, path: str) -> None:
+        """Keep the model in a new folder, so that later runs can score other texts without sampling again."""
+        spark, samples = self.pairs.sparkSession, list(map(asdict, self.samples))
+        description = {"samples": samples, "n_shards": self.n_shards, "settings": asdict(self.settings)}
+        with small_buffers(spark):
+            save_tables(spark, path, description, pairs=self.pairs, words=self.words)
+
     @property
     def n_tokens(self) -> int:
         return int(self.samples[0].n_tokens)

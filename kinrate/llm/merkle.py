@@ -14,11 +14,12 @@ more than one partition's leaves, or ``fanout`` digests, and a proof is only eve
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kinrate.llm.saved import load_tables, save_tables
 from kinrate.operators.joins import flag_presence, lookup
 from kinrate.operators.ranking import number_rows, rank_in_groups
 from kinrate.runtime.scratch import materialize, materialize_alone, materialize_observed
@@ -67,6 +68,16 @@ class Manifest:
     partitions: DataFrame
     layout: TreeLayout
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Manifest:
+        """The manifest that ``save`` wrote. Compare its ``root`` with one that you trust before relying on it."""
+        layout, tables = load_tables(spark, path, "leaves", "partitions")
+        return cls(*tables, TreeLayout(**layout | {"fields": tuple(layout["fields"])}))
+
+    def save(self, path: str) -> None:
+        """Keep the manifest in a new folder. Of the rows it holds only the order and group columns, and digests."""
+        save_tables(self.leaves.sparkSession, path, asdict(self.layout), leaves=self.leaves, partitions=self.partitions)
+
     def root(self) -> str | None:
         """The digest of the whole table; None if it was empty."""
         return next((row.root for row in self.partitions.take(1)), None)
@@ -98,6 +109,24 @@ class Manifest:
         marked = rows.select(F.struct("*").alias("row"), leaf_digest(self.layout.fields).alias("leaf"))
         return lookup(marked, self.leaves.select("leaf").distinct(), "leaf", "left_anti").select("row.*")
 
+    def changes_since(self, older: Manifest) -> DataFrame:
+        """The values of the order column whose rows differ between two manifests, found without either table.
+
+        Each has its ``n_added`` and ``n_removed`` leaves and a ``change``: ``added``, ``removed``, or ``changed`` if
+        both. Repeated rows count one by one, and null is a value like any other. The leaves of a group that has
+        kept its subroot are not compared.
+        """
+        if replace(older.layout, partition_leaves=self.layout.partition_leaves) != self.layout:
+            raise ValueError("only manifests of one layout can be compared")
+        new, old = (manifest.partitions.select("key", "subroot") for manifest in (self, older))
+        signed = self.leaves.withColumn("gain", F.lit(1)).unionByName(older.leaves.withColumn("gain", F.lit(-1)))
+        compared = lookup(signed, materialize(new.distinct().intersect(old.distinct())), "key", "left_anti")
+        gains = compared.groupBy("id", "leaf").agg(F.sum("gain").alias("gain")).where("gain != 0")
+        n_added, n_removed = (F.sum(F.greatest(sign * F.col("gain"), F.lit(0))) for sign in (1, -1))
+        change = F.when(n_removed == 0, "added").when(n_added == 0, "removed").otherwise("changed")
+        changes = gains.groupBy("id").agg(n_added, n_removed, change)
+        return changes.toDF(self.layout.order, "n_added", "n_removed", "change")
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         layout = self.layout
 

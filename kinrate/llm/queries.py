@@ -188,3 +188,8 @@ def document_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shared_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every node of the conversations' prefix trie, with its members and the words that sharing it would save."""
     return build_trie(number_turns(read_table(spark, sf_dir, "conversations"))).nodes
+
+
+def conversation_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every conversation's place in the prefix trie: the opening of a longer one, a copy, or one to keep."""
+    return build_trie(number_turns(read_table(spark, sf_dir, "conversations"))).coverage()

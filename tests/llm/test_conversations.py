@@ -66,3 +66,17 @@ def test_no_conversations_have_no_root_and_one_without_turns_has_only_that(spark
     assert build_trie(turns).with_end_digests().isEmpty()
     only_root = build_trie(turns, frame_of(spark, [(4,)], "conv_id int")).with_end_digests()
     assert_same_rows(only_root, [(4, 0, None, 1, 0, 1, 0, sha256("4"))])
+
+
+def test_one_conversation_is_kept_for_each_leaf(cramped, turns):
+    trie = build_trie(turns, frame_of(cramped, [(9_999,)], "conv_id long"), TrieSettings(5, 2))
+    conversations = plain_conversations(made_up_turns() + ODD_TURNS) | {9_999: []}
+
+    def status(conv_id, own):
+        if any(len(other) > len(own) and other[: len(own)] == own for other in conversations.values()):
+            return "opening"
+        return "copy" if any(n < conv_id and other == own for n, other in conversations.items()) else "kept"
+
+    expected = [(conv_id, len(own), status(conv_id, own)) for conv_id, own in conversations.items()]
+    assert {row[2] for row in expected} == {"opening", "copy", "kept"}
+    assert_same_rows(trie.coverage(), expected)

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrate.llm import seating
-from kinrate.llm.language_model import ModelSettings, fit_language_model
+from kinrate.llm.__main__ import main
+from kinrate.llm.language_model import LanguageModel, ModelSettings, fit_language_model
 from kinrate.llm.queries import language_model_scores
 from kinrate.llm.seating import Restaurants
 from tests.llm.corpus import as_documents, docs_of, odd_texts, prose, write_corpus
@@ -139,3 +140,13 @@ def test_a_model_of_no_text_knows_only_the_unknown_word(spark, model):
     blank = fit_language_model(docs_of(spark, []), replace(FEW_SWEEPS, burn_in=0, n_samples=1))
     assert_same_rows(blank.score(docs_of(spark, [(1, "two words")])), [(1, 3, 0, 0.0, 0.0, 1.0)])
     assert model.score(docs_of(spark, [])).isEmpty()
+
+
+def test_a_saved_model_scores_other_texts_as_the_fitted_one(spark, model, tmp_path):
+    docs = docs_of(spark, [*enumerate(chained_texts(3, 10)), (10, None), (None, "unheard of")])
+    docs.write.parquet(f"{tmp_path}/documents")
+    model.save(f"{tmp_path}/model")
+    loaded = LanguageModel.load(spark, f"{tmp_path}/model")
+    assert (loaded.settings, loaded.samples) == (model.settings, model.samples)
+    main(["score_documents", *(f"{tmp_path}/{name}" for name in ("model", "documents", "scores"))])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/scores"), model.score(docs).collect())
