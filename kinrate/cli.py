@@ -23,10 +23,9 @@ from kinrate.operators.set_join import THRESHOLD
 from kinrate.plans.catalog import all_queries
 from kinrate.runtime.session import build_session
 from kinrate.sources.json_lines import BUSINESSES, USERS, read_profiles
-from kinrate.sources.lines import stream_files
 from kinrate.sources.stored import superseded_paths
 from kinrate.sources.tables import read_tables
-from kinrate.streaming.files import RatingFileLoader
+from kinrate.streaming.files import SWEEP_SECONDS, RatingFileLoader
 
 PROFILE_KINDS = {"users": USERS, "businesses": BUSINESSES}
 
@@ -71,8 +70,9 @@ def load_ratings(spark: SparkSession, args: Namespace) -> None:
 
 
 def watch_ratings(spark: SparkSession, args: Namespace) -> None:
-    """Add rating files to a typed table as they arrive in a folder."""
-    RatingFileLoader(spark, args.store).start(stream_files(spark, args.folder), args.every).awaitTermination()
+    """Add rating files to a typed table as they arrive in a folder, and again when they change."""
+    loader = RatingFileLoader(spark, args.store, _read_options(args, LoadPolicy))
+    loader.watch(args.folder, args.every, args.sweep_seconds)
 
 
 def load_requests(spark: SparkSession, args: Namespace) -> None:
@@ -152,10 +152,11 @@ def build_parser() -> ArgumentParser:
         _add_options(subparser, TreeSettings)
         _add_options(subparser, FolderLayout)
 
-    for subparser in (retraining, command(load_ratings, "files", "store")):
+    loading, watch = command(load_ratings, "files", "store"), command(watch_ratings, "folder", "store")
+    for subparser in (retraining, loading, watch):
         _add_options(subparser, LoadPolicy)
-    watch = command(watch_ratings, "folder", "store")
     watch.add_argument("--every", help="such as '1 minute'; without it, stop when caught up")
+    watch.add_argument("--sweep-seconds", type=float, default=SWEEP_SECONDS, help="between looks for changed files")
     command(load_requests, "files", "store")
     command(merge_profiles, "dump", "store").add_argument("--kind", choices=PROFILE_KINDS, required=True)
     command(list_superseded, "table")

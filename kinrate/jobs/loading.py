@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,34 @@ from pyspark.sql import functions as F
 from kinrate.functions.validity import PAIR
 from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import number_rows
-from kinrate.runtime.scratch import materialize, materialize_alone, materialize_observed
+from kinrate.runtime.scratch import materialize, materialize_alone, materialize_observed, scratch_scope
 from kinrate.sources.csv_lines import read_pairs, read_ratings
-from kinrate.sources.lines import HEADER, OK, ORIGIN, ORIGIN_SCHEMA, Files, accepted, rejected, stat_files
-from kinrate.sources.manifest import COPIED, GROWN, REPLACED, REPLAYED, UNTOUCHED, ChangedFileError, FileManifest
+from kinrate.sources.lines import (
+    HEADER,
+    OK,
+    ORIGIN,
+    ORIGIN_SCHEMA,
+    Files,
+    accepted,
+    names_in_batches,
+    rejected,
+    stat_files,
+)
+from kinrate.sources.manifest import COPIED, EDITION, GROWN, REPLACED, UNTOUCHED, ChangedFileError, FileManifest
 from kinrate.sources.stored import StoredTable
+from kinrate.sources.tables import FILES_PER_BATCH
 
 QUARANTINE_SCHEMA = f"{ORIGIN_SCHEMA}, reason string, line string"
 PAIR_SCHEMA = "user_id string, business_id string"
 
-EDITION = ("source", "edition")
 LOAD_REPORT = (*EDITION, "n_lines", "outcome")
 
 
 @dataclass(frozen=True)
 class LoadPolicy:
-    """What to make of rating files that have been seen before.
+    """How rating files are loaded, and what to make of those that have been seen before.
 
+    Files are committed ``files_per_batch`` at a time, in path order, so a stopped load resumes at that batch.
     With ``refuse_changed``, a file that has grown or been replaced fails the load before anything is written.
     With ``open_all``, files are compared by content even if their size and modification time are as they were.
     With ``skip_copies``, a file at a new path adds nothing if its content has been loaded from another, as when
@@ -36,6 +48,11 @@ class LoadPolicy:
     refuse_changed: bool = False
     open_all: bool = False
     skip_copies: bool = False
+    files_per_batch: int = FILES_PER_BATCH
+
+    def __post_init__(self) -> None:
+        if self.files_per_batch < 1:
+            raise ValueError("a batch holds at least one file")
 
 
 class RatingArchive:
@@ -66,21 +83,25 @@ class RatingArchive:
         A ``copied`` one adds nothing.
         """
 
+        def load_batch(names: list[str], listing: DataFrame) -> DataFrame:
+            return self._add(read_ratings(self.spark, names), listing, policy).select(*LOAD_REPORT)
+
         def load_and_report() -> DataFrame:
-            listing = materialize(self.manifest.recognize(stat_files(self.spark, files)))
             must_open = F.isnull("edition") | F.lit(policy.open_all)
+            recognized = self.manifest.recognize(stat_files(self.spark, files))
+            listing, found = materialize_observed(recognized, n_to_open=F.count_if(must_open))
+            if policy.refuse_changed and (found["n_to_open"] or 0) > policy.files_per_batch:
+                self._refuse_changes(listing.where(must_open), policy)
             report = listing.where(~must_open).withColumn("outcome", F.lit(UNTOUCHED)).select(*LOAD_REPORT)
-            if names := sorted(row.source for row in listing.where(must_open).select("source").collect()):
-                contents = self._add(read_ratings(self.spark, names), policy)
-                self.manifest.stamp(_without_copies(contents), listing)
-                report = report.union(contents.select(*LOAD_REPORT))
+            for names in names_in_batches(listing.where(must_open), policy.files_per_batch):
+                report = report.union(materialize_alone(self.spark, partial(load_batch, names, listing)))
             return report
 
         return materialize_alone(self.spark, load_and_report)
 
-    def add_batch(self, parsed: DataFrame, version: int) -> None:
-        """Add the parsed lines of whole files as the given version, unless that version is in already."""
-        self._add(parsed, LoadPolicy(), version)
+    def add_batch(self, parsed: DataFrame, policy: LoadPolicy = LoadPolicy()) -> None:
+        """Add the parsed lines of whole files that carry their stamps. A repeated batch adds only what is lacking."""
+        self._add(parsed, parsed.where(F.col("line_no") == 1), policy)
 
     def outcomes(self) -> DataFrame:
         """Every loaded line with its ``status``, and its values if that is ``ok``."""
@@ -95,35 +116,47 @@ class RatingArchive:
         last = self.manifest.last_editions().withColumnRenamed("edition", "last_edition")
         return lookup(rows, last, "source").where("edition <=> last_edition").drop("last_edition")
 
-    def _add(self, parsed: DataFrame, policy: LoadPolicy, version: int | None = None) -> DataFrame:
-        """Record the files' contents, give every table the lines that it lacks, and return those contents."""
+    def _refuse_changes(self, listing: DataFrame, policy: LoadPolicy) -> None:
+        """Compare the files at known paths ahead of a load, since a later batch would fail it too late."""
+        known = materialize(self.manifest.table.matching(listing, ["source"]).select("source").distinct())
+        for names in names_in_batches(known, policy.files_per_batch):
+            with scratch_scope(self.spark):
+                self._identify(read_ratings(self.spark, names), policy)
+
+    def _identify(self, parsed: DataFrame, policy: LoadPolicy) -> tuple[DataFrame, bool]:
+        """The files' contents, unless the policy refuses them, and whether a stopped load had begun on any."""
         is_changed = F.col("outcome").isin(GROWN, REPLACED)
         identified = self.manifest.identify(parsed)
         contents, found = materialize_observed(
             self.manifest.mark_copies(materialize(identified)) if policy.skip_copies else identified,
-            n_begun=F.count_if(F.col("outcome").isin(GROWN, REPLAYED)),
+            n_stopped=F.count_if(F.col("n_begun") > F.col("n_loaded")),
             n_changed=F.count_if(is_changed),
             example=F.min(F.when(is_changed, F.col("source"))),
         )
         if policy.refuse_changed and found["n_changed"]:
             raise ChangedFileError(f"{found['n_changed']} of the files have changed, such as {found['example']}")
-        originals = _without_copies(contents)
-        self.manifest.record(originals, version)
+        return contents, bool(found["n_stopped"])
+
+    def _add(self, parsed: DataFrame, stamps: DataFrame, policy: LoadPolicy) -> DataFrame:
+        """Record the files' contents, give every table the lines that it lacks, and return those contents.
+
+        The manifest says where a finished load ended, so the tables themselves are searched only after a stop.
+        """
+        contents, resumes = self._identify(parsed, policy)
+        originals = contents.where(F.col("outcome") != COPIED)
+        self.manifest.record(originals)
+        unloaded = lookup(parsed, originals.select(*EDITION, "n_loaded"), "source", "inner").where("line_no > n_loaded")
         last_seq = self.ratings.greatest("seq") or 0
         for table, rows in (
-            (self.quarantine, rejected(parsed)),
-            (self.ratings, accepted(parsed).withColumn("seq", F.col("seq") + last_seq)),
-            (self.headers, parsed.where(F.col("status") == HEADER)),
+            (self.quarantine, rejected(unloaded, "edition")),
+            (self.ratings, accepted(unloaded).withColumn("seq", F.col("seq") + last_seq)),
+            (self.headers, unloaded.where(F.col("status") == HEADER)),
         ):
-            rows = lookup(rows, originals.select(*EDITION), "source", "inner")
-            table.append(_lacking_in(table, rows, originals) if found["n_begun"] else rows, version)
+            table.append(_lacking_in(table, rows, originals) if resumes else rows)
+        self.manifest.stamp(originals, stamps)
         return contents
 
 
-def _without_copies(contents: DataFrame) -> DataFrame:
-    return contents.where(F.col("outcome") != COPIED)
-
-
 def _lacking_in(table: StoredTable, rows: DataFrame, editions: DataFrame) -> DataFrame:
     """The rows that come after the table's last line of their edition."""
     stored = table.matching(editions, EDITION).groupBy(*EDITION).agg(F.max("line_no").alias("last_stored"))

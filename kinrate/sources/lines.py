@@ -8,10 +8,10 @@ as usual. Lines are parsed in the scan, and only the rejected ones keep their te
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
@@ -33,15 +33,21 @@ MAX_BROADCAST_SPLITS = 1_000_000
 Files = str | Sequence[str]
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, path: str | list[str]) -> DataFrame:
+def _scan(reader: DataFrameReader | DataStreamReader, path: str | list[str], *more: Column) -> DataFrame:
     text = reader.schema("line string").options(lineSep="\n", recursiveFileLookup=True).text(path)
     return text.select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("split"),
         F.expr("if(endswith(line, chr(13)), left(line, length(line) - 1), line)").alias("line"),
+        *more,
     ).withColumn("digest", F.xxhash64("line"))
 
 
+def _stamp() -> list[Column]:
+    fields = ("file_size", "file_modification_time")
+    return [F.col(f"_metadata.{field}").alias(name) for field, name in zip(fields, STAMP)]
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """The files that a scan of ``path`` would read, named as in its ``source`` column."""
     return sorted(name.replace(":///", ":/", 1) for name in _scan(spark.read, path).inputFiles())
@@ -71,13 +77,26 @@ def scan_files(spark: SparkSession, files: Files) -> DataFrame:
 def stat_files(spark: SparkSession, files: Files) -> DataFrame:
     """The ``source`` and ``STAMP`` of each file that is not empty, without opening any."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(_as_globs(files))
-    fields = (f"_metadata.{name}" for name in ("file_path", "file_size", "file_modification_time"))
-    return listing.select(*fields).toDF("source", *STAMP).where(F.lit(bool(files)) & (F.col("n_bytes") > 0))
+    stamps = listing.select(F.col("_metadata.file_path").alias("source"), *_stamp())
+    return stamps.where(F.lit(bool(files)) & (F.col("n_bytes") > 0))
+
+
+def names_in_batches(listing: DataFrame, files_per_batch: int) -> Iterator[list[str]]:
+    """Every ``source`` of a stored listing, in order, without ever collecting more than one batch."""
+    remaining = sources = listing.select("source")
+    while names := [row.source for row in remaining.orderBy("source").take(files_per_batch)]:
+        yield names
+        if len(names) < files_per_batch:
+            return
+        remaining = sources.where(F.col("source") > names[-1])
 
 
 def stream_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A stream of the files that appear in a folder, each whole in one batch, for ``number_lines``."""
-    return _scan(file_stream(spark, files_per_batch), folder)
+    """A stream of the files that appear in a folder, each whole in one batch, for ``number_lines``.
+
+    Every line carries the ``STAMP`` that its file had before it was read.
+    """
+    return _scan(file_stream(spark, files_per_batch), folder, *_stamp())
 
 
 def number_lines(scan: DataFrame, spark: SparkSession) -> DataFrame:
@@ -119,6 +138,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == OK).drop("status", "line", "digest")
 
 
-def rejected(parsed: DataFrame) -> DataFrame:
-    """The parsed lines that cannot be used: where they stand, the ``reason`` and the whole ``line``."""
-    return parsed.where(~F.col("status").isin(OK, HEADER)).select(*ORIGIN, F.col("status").alias("reason"), "line")
+def rejected(parsed: DataFrame, *kept: str) -> DataFrame:
+    """The parsed lines that cannot be used: where they stand, the ``reason``, the whole ``line`` and any ``kept``."""
+    unusable = parsed.where(~F.col("status").isin(OK, HEADER))
+    return unusable.select(*ORIGIN, F.col("status").alias("reason"), "line", *kept)

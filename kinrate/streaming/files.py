@@ -1,30 +1,58 @@
-"""A stream that loads rating files as they arrive in a folder."""
+"""A stream that loads rating files as they arrive in a folder, and again when they change."""
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 
-from kinrate.jobs.loading import RatingArchive
+from kinrate.jobs.loading import LoadPolicy, RatingArchive
+from kinrate.runtime.scratch import scratch_scope
 from kinrate.sources.csv_lines import parse_ratings
+from kinrate.sources.lines import stream_files
 from kinrate.streaming.job import StreamJob
 
+SWEEP_SECONDS = 600.0
+
 
 class RatingFileLoader(StreamJob):
-    """Adds each file of a ``lines.stream_files`` stream to a ``RatingArchive`` exactly once.
+    """Adds each line of the files in a ``lines.stream_files`` stream to a ``RatingArchive`` exactly once.
 
-    Files must appear whole and under new names, by being moved into the folder once they are written: Spark
-    never looks at a known path again. Where names recur, call ``RatingArchive.load`` instead.
+    The archive knows files by content and not by the number of their batch, so it may also be loaded by hand
+    while the stream is stopped. Files must appear whole, by being moved into the folder once they are written.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, policy: LoadPolicy = LoadPolicy()) -> None:
         super().__init__(spark, path)
         self.archive = RatingArchive(spark, path)
+        self.policy = policy
+        self._writing = threading.Lock()
+
+    def watch(self, folder: str, interval: str | None = None, sweep_seconds: float = SWEEP_SECONDS) -> None:
+        """Stream a folder as ``start`` does, with a ``sweep`` at the end and, given an interval, also in between."""
+        query = self.start(stream_files(self.spark, folder, self.policy.files_per_batch), interval)
+        try:
+            while interval and not query.awaitTermination(sweep_seconds):
+                self.sweep(folder)
+            query.awaitTermination()
+        finally:
+            query.stop()
+        self.sweep(folder)
+
+    def sweep(self, folder: str) -> None:
+        """Load or refuse the files that have changed, since Spark's stream never returns to a path.
+
+        A file that has kept its size and modification time is not opened.
+        """
+        with self._writing, scratch_scope(self.spark):
+            self.archive.load(folder, self.policy)
 
     def land(self, batch: DataFrame) -> DataFrame:
         return parse_ratings(batch, self.spark)
 
     def commit(self, batch: DataFrame, version: int) -> None:
-        self.archive.add_batch(batch, version)
+        with self._writing:
+            self.archive.add_batch(batch, self.policy)
 
     def result(self) -> DataFrame:
         return self.archive.outcomes()
