@@ -19,6 +19,18 @@ def write_manifest(spark: SparkSession, documents: str, manifest: str) -> str |
     return built.root()
 
 
+def update_manifest(spark: SparkSession, manifest: str, documents: str, removed: str, updated: str) -> str | None:
+    """Save a manifest anew with some documents added or changed and some ids removed, and give its root."""
+    built = Manifest.load(spark, manifest).updated(spark.read.parquet(documents), spark.read.parquet(removed))
+    built.save(updated)
+    return built.root()
+
+
+def prove_documents(spark: SparkSession, manifest: str, doc_ids: str, output: str) -> None:
+    """Write the inclusion proofs of some ids from a saved manifest, without reading any document."""
+    Manifest.load(spark, manifest).proofs_of(spark.read.parquet(doc_ids)).write.parquet(output)
+
+
 def audit_copy(spark: SparkSession, manifest: str, documents: str, report: str) -> str | None:
     """Report the documents that differ from a saved manifest and fail, or else give the root that both have."""
     listed = Manifest.load(spark, manifest)

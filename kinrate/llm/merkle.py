@@ -86,6 +86,30 @@ class Manifest:
         """Every row's order and group columns, ``position``, ``leaf``, ``subroot``, ``root`` and ``proof``."""
         return self._with_proofs(self.leaves)
 
+    def proofs_of(self, wanted: DataFrame) -> DataFrame:
+        """The ``proofs`` of the rows with these values of the order column. Only their partitions are hashed.
+
+        Null is a value like any other, a repeated value is proved once, and one that is not listed has no proof.
+        """
+        ids = materialize(wanted.select(F.col(self.layout.order).alias("id")).distinct())
+        partitions = materialize(_having(self.leaves, "id", ids, "left_semi").select(*PARTITION).distinct())
+        proofs = self._with_proofs(lookup(self.leaves, partitions, PARTITION, "left_semi"))
+        return _having(proofs, self.layout.order, ids, "left_semi")
+
+    def updated(self, rows: DataFrame, removed: DataFrame | None = None) -> Manifest:
+        """The manifest that ``build_manifest`` gives for the table after a change, without reading its other rows.
+
+        All listed rows go whose value of the order column, null included, is in ``rows`` or ``removed``. Then
+        ``rows`` are added, each as often as it occurs. A row may change its group, and unlisted values remove nothing.
+        """
+
+        def leaves() -> DataFrame:
+            fresh = materialize(_leaves(rows, self.layout))
+            ids = fresh.select("id") if removed is None else fresh.select("id").union(removed.select(self.layout.order))
+            return _having(self.leaves.select(*fresh.columns), "id", ids.distinct(), "left_anti").union(fresh)
+
+        return _manifest_of(rows.sparkSession, leaves, self.layout)
+
     def verify(self, rows: DataFrame) -> DataFrame:
         """The ``proofs``, checked against a copy of the table: ``found_leaf``, ``folded_root`` and ``verified``.
 
@@ -164,14 +188,23 @@ def build_manifest(rows: DataFrame, layout: TreeLayout = TreeLayout()) -> Manife
     leaf, so repeated rows are neighbouring leaves with a proof each. An empty text differs from a null one, a
     text of any length is hashed whole, and other columns are ignored. An empty table has no root and no proofs.
     """
+    return _manifest_of(rows.sparkSession, lambda: _leaves(rows, layout), layout)
+
 
+def _manifest_of(spark: SparkSession, unordered: Callable[[], DataFrame], layout: TreeLayout) -> Manifest:
     def numbered() -> DataFrame:
-        ranked = rank_in_groups(materialize(_leaves(rows, layout)), "key", ["id", "leaf"])
+        ranked = rank_in_groups(materialize(unordered()), "key", ["id", "leaf"])
         partition = f"(rank - 1) div {layout.fanout**layout.partition_levels} AS partition"
         return ranked.selectExpr("key", partition, "group_size", "rank - 1 AS position", "id", "leaf")
 
-    leaves = materialize_alone(rows.sparkSession, numbered)
-    return Manifest(leaves, materialize_alone(rows.sparkSession, lambda: _upper_proofs(leaves, layout)), layout)
+    leaves = materialize_alone(spark, numbered)
+    return Manifest(leaves, materialize_alone(spark, lambda: _upper_proofs(leaves, layout)), layout)
+
+
+def _having(rows: DataFrame, column: str, ids: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join of a column with some distinct ``id`` values, in which null matches null."""
+    marked = rows.withColumn("sought", F.struct(F.col(column).alias("id")))
+    return lookup(marked, ids.select(F.struct("id").alias("sought")), "sought", how).drop("sought")
 
 
 def _leaves(rows: DataFrame, layout: TreeLayout) -> DataFrame:
