@@ -74,6 +74,21 @@ class PrefixTrie:
         status = F.when(F.col("n_children") > 0, "opening").when(F.col("member") > F.col("conv_id"), "copy")
         return members.select("member", "depth", status.otherwise("kept")).toDF("conv_id", "n_turns", "status")
 
+    def shared_turns(self) -> DataFrame:
+        """Every ``conv_id`` with its ``n_turns``, and the ``n_shared`` first ones that a smaller id opens with too.
+
+        ``shared_with`` is the smallest such id, or null if no turn is shared. Training only on the turns after
+        the shared ones counts every node of the trie exactly once.
+        """
+        members = self.ends.select(F.explode("conv_ids").alias("member"), F.struct(*NODE).alias("last"))
+        # A conversation is the smallest member of all its nodes below the one where it leaves the smaller ids.
+        left_at = F.struct(F.col("parent_conv_id").alias("conv_id"), (F.col("depth") - 1).alias("depth"))
+        departures = self.nodes.where("NOT conv_id <=> parent_conv_id").select("conv_id", left_at)
+        joined = members.join(departures.toDF("member", "left_at"), "member", "left")
+        shared = F.coalesce("left_at", "last")
+        figures = F.greatest(shared["depth"], F.lit(0)), F.when(shared["depth"] > 0, shared["conv_id"])
+        return joined.select("member", "last.depth", *figures).toDF("conv_id", "n_turns", "n_shared", "shared_with")
+
     def with_end_digests(self) -> DataFrame:
         """The nodes with ``ends_sha256``, the hash of all those ids, ascending and joined by commas.
 

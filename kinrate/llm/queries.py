@@ -193,3 +193,8 @@ def shared_openings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conversation_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation's place in the prefix trie: the opening of a longer one, a copy, or one to keep."""
     return build_trie(number_turns(read_table(spark, sf_dir, "conversations"))).coverage()
+
+
+def shared_turns(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many opening turns of every conversation repeat those of a smaller id, and so need no training loss."""
+    return build_trie(number_turns(read_table(spark, sf_dir, "conversations"))).shared_turns()

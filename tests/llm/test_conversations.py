@@ -80,3 +80,18 @@ def test_one_conversation_is_kept_for_each_leaf(cramped, turns):
     expected = [(conv_id, len(own), status(conv_id, own)) for conv_id, own in conversations.items()]
     assert {row[2] for row in expected} == {"opening", "copy", "kept"}
     assert_same_rows(trie.coverage(), expected)
+
+
+def test_the_turns_after_the_shared_openings_are_each_node_once(cramped, turns):
+    trie = build_trie(turns, frame_of(cramped, [(9_999,)], "conv_id long"), TrieSettings(5, 2))
+    conversations = plain_conversations(made_up_turns() + ODD_TURNS) | {9_999: []}
+
+    def shared(conv_id, own):
+        for depth in range(len(own), 0, -1):
+            if earlier := [n for n, other in conversations.items() if n < conv_id and other[:depth] == own[:depth]]:
+                return depth, min(earlier)
+        return 0, None
+
+    openings = trie.shared_turns().collect()
+    assert_same_rows(openings, [(conv_id, len(own), *shared(conv_id, own)) for conv_id, own in conversations.items()])
+    assert sum(row.n_turns - row.n_shared for row in openings) == len(plain_trie(conversations)) - 1
