@@ -55,6 +55,7 @@ class SubstringSettings:
     longest_seed: int = 12
     chunk_bytes: int = 4 << 20
     windows_per_range: int = 1 << 20
+    ranges_per_task: int = 16
 
     def lengths(self) -> list[int]:
         """The window length of each level: halves of the wanted one, rounded up, from the shortest."""
@@ -65,6 +66,11 @@ class SubstringSettings:
             lengths.insert(0, (lengths[0] + 1) // 2)
         return lengths
 
+    def spread(self, n_bytes: int, least_tasks: int) -> tuple[int, int]:
+        """The numbers of ranges and of tasks for this much text. Both grow with it, so a task's share does not."""
+        n_ranges = max(least_tasks, n_bytes // TYPICAL_WORD_BYTES // self.windows_per_range)
+        return n_ranges, max(least_tasks, n_ranges // self.ranges_per_task)
+
 
 def remove_repeated_passages(docs: DataFrame, settings: SubstringSettings = SubstringSettings()) -> DataFrame:
     """Remove each word in a window whose words also stand anywhere else, in the same text or another.
@@ -95,8 +101,7 @@ def _repeated_spans(texts: DataFrame, settings: SubstringSettings) -> DataFrame:
     """The ``key`` and repeated ``spans`` of every text that has any."""
     lengths = settings.lengths()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    width = full_width(texts.sparkSession)
-    n_ranges = max(width, n_bytes // TYPICAL_WORD_BYTES // settings.windows_per_range)
+    n_ranges, width = settings.spread(n_bytes, full_width(texts.sparkSession))
 
     def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_chunk = TaskContext.get().partitionId() << 32

@@ -69,3 +69,9 @@ def test_doubling_stops_when_no_candidate_survives(spark):
     with patch.object(substrings, "materialize_observed", wraps=substrings.materialize_observed) as level:
         assert remove_repeated_passages(docs).where("n_removed > 0").isEmpty()
     assert level.call_count == 1 < len(SubstringSettings().lengths())
+
+
+@pytest.mark.parametrize("n_bytes", [0, 10**6, 3 * 10**10, 10**14])
+def test_the_text_behind_one_task_does_not_grow_with_the_corpus(n_bytes):
+    n_ranges, n_tasks = SubstringSettings().spread(n_bytes, least_tasks=24)
+    assert n_ranges >= n_tasks >= 24 and n_bytes / n_tasks < 128 << 20
