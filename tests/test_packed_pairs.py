@@ -5,9 +5,10 @@ from itertools import combinations
 
 import pytest
 
+from kinrate.models.recommend import recommend
 from kinrate.operators import correlation
 from kinrate.operators.matrix import rating_matrix
-from kinrate.runtime.settings import HOT_KEY_ROWS
+from kinrate.runtime.settings import GROUP_LIMIT, HOT_KEY_ROWS
 from kinrate.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, frame_of, plan_of, session_with, sets_of
 
@@ -33,3 +34,11 @@ def test_pairs_of_users_are_shuffled_only_if_a_user_is_hot(spark, hot_key_rows):
     sums = correlation.close_pair_sums(matrix, 3, matrix.cells)
     assert is_shuffled_by(sums, "owner_1", "owner_2") == matrix.owners.has_hot
     assert_same_rows(sums.select("owner_1", "owner_2", "n_common"), overlaps(matrix, 3))
+
+
+def test_only_the_votes_of_long_histories_are_shuffled(spark):
+    short, mixed = (recommend(ratings_in(session_with(spark, {GROUP_LIMIT: limit}))) for limit in ("7", "4"))
+    assert not is_shuffled_by(short, "member", "neighbor") and is_shuffled_by(mixed, "member", "neighbor")
+    expected = mixed.collect()
+    assert expected
+    assert_same_rows(short, expected)
