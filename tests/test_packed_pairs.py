@@ -4,6 +4,7 @@ import re
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinrate.models.recommend import recommend
 from kinrate.operators import correlation
@@ -42,3 +43,10 @@ def test_only_the_votes_of_long_histories_are_shuffled(spark):
     expected = mixed.collect()
     assert expected
     assert_same_rows(short, expected)
+
+
+def test_the_sums_for_serving_need_no_shuffle_of_pairs(spark):
+    matrix = rating_matrix(ratings_in(session_with(spark, {HOT_KEY_ROWS: "2"})))
+    sums = correlation.light_pair_sums(matrix, F.expr("owner_1 < owner_2"))
+    assert not is_shuffled_by(sums, "owner_1", "owner_2")
+    assert_same_rows(correlation.add_up(sums).select("owner_1", "owner_2", "n_common"), overlaps(matrix, 1))
