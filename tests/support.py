@@ -16,7 +16,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from kinrate.sources.stored import StoredTable
@@ -109,6 +109,32 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recording_writes() -> Iterator[list[DataFrame]]:
+    """Gather the DataFrames that the block writes, intermediate tables included, planned while their inputs exist."""
+    written, start = [], DataFrameWriter.__init__
+
+    def recorded(writer: DataFrameWriter, rows: DataFrame) -> None:
+        rows._jdf.queryExecution().executedPlan()
+        written.append(rows)
+        start(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", recorded):
+        yield written
+
+
+def shuffles_of(*frames: DataFrame) -> list[dict[str, str]]:
+    """The columns, with their types, of every shuffle that is planned for these DataFrames."""
+    nodes, found = [rows._jdf.queryExecution().executedPlan() for rows in frames], []
+    while nodes:
+        node = nodes.pop()
+        node = node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node
+        if node.nodeName() == "Exchange":
+            found.append({field.name(): field.dataType().simpleString() for field in node.schema().fields()})
+        nodes += map(node.children().apply, range(node.children().size()))
+    return found
+
+
 def _sort_key(value: object) -> tuple:
     if isinstance(value, tuple | list):
         return (2, [_sort_key(item) for item in value])
