@@ -77,10 +77,11 @@ class HistoryStore:
         users, known = (rows.select("user_id").dropna().distinct() for rows in (ratings, profiles))
         closed, n_closed = materialize_counted(users.join(known, "user_id", "left_anti"))
         marked = flag_presence(ratings, closed, "user_id", "is_erased")
+        marked = materialize(marked) if n_closed else marked
         counts = F.count_if("is_erased").alias("n_erased"), F.count_if(~F.col("is_erased")).alias("n_kept")
         report = materialize(marked.where(has_ids()).groupBy("business_id").agg(*counts))
         if n_closed:
-            kept = materialize(marked.where("NOT is_erased").drop("is_erased"))
+            kept = marked.where("NOT is_erased").drop("is_erased")
             affected = report.where("n_erased > 0").select("business_id")
             concurrently(
                 self.spark,
@@ -99,10 +100,11 @@ class HistoryStore:
         self.business_means.upsert(means, delete=affected.join(means, "business_id", "left_anti"))
 
     def _correct_pairs(self, links: DataFrame, affected: DataFrame) -> None:
-        """A pair changes only if one side lost a rater, and can qualify only if the two still share one."""
-        raters = materialize(lookup(links, affected, "owner", "left_semi").select("member").distinct())
-        within_reach = materialize(lookup(links, raters, "member", "left_semi").select("owner").distinct())
-        fresh = materialize(involving(self._search(lookup(links, within_reach, "owner", "left_semi")), affected))
+        """A pair changes only if one side lost a rater, so only such pairs are written.
+
+        All sets are searched: finding those that share a rater with the affected ones would shuffle more.
+        """
+        fresh = materialize(involving(self._search(links), affected))
         gone = involving(self.pairs.read().toDF(*OWNERS, "similarity"), affected).join(fresh, list(OWNERS), "left_anti")
         self.pairs.upsert(as_business_pairs(fresh, "similarity"), delete=as_business_pairs(gone))
 

@@ -3,19 +3,23 @@
 Prefix filtering (Xiao, Wang, Lin and Yu, 2008): with every set sorted rarest member first, two
 similar sets must share one of their first few members. Only those members propose pairs. A member
 that nearly every set holds sorts last, so it proposes nothing unless sets are alike through it.
+
+Pairs are proposed on numbers alone: sets have codes, and members are known by their hashes. Members
+with one hash sort side by side and all meet each other, which can add a candidate but never lose one.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrate.operators.joins import lookup, suffixed, tiled_join
 from kinrate.operators.ranking import rank_in_groups
-from kinrate.operators.sets import CANDIDATE, LAYOUT, SetFamily, in_owner_order
-from kinrate.runtime.scratch import materialize
+from kinrate.operators.sets import LAYOUT, SetFamily, in_owner_order
+from kinrate.runtime.scratch import discard, materialize, materialize_observed
+from kinrate.runtime.settings import hot_key_rows
 
 THRESHOLD = 0.5
 MEMBERS_PER_MEETING = 8
@@ -50,34 +54,54 @@ class Likeness:
         return (F.col("similarity") >= self.threshold) & (F.col("n_common") >= self.min_common)
 
 
+def _ranked_links(shards: DataFrame, sets: DataFrame, has_hot: bool) -> DataFrame:
+    """Each ``member`` that a set shares with another, with the columns of the ``sets`` and ``remaining``.
+
+    That is the member's rank from the common end: the most that a pair can share from this member on.
+    """
+    links = shards.select("owner", "size", F.explode("tokens").alias("member"))
+    shared_members = materialize(links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1))
+    links = lookup(links, shared_members, "member", "inner")
+    commonest_first = [F.desc("reach"), "member"]
+    is_hot = F.col("size") > hot_key_rows(sets.sparkSession)
+    rank = F.row_number().over(Window.partitionBy("owner").orderBy(*commonest_first))
+    ranked = links.where(~is_hot).select("owner", "member", rank.alias("remaining")).join(sets, "owner")
+    if not has_hot:
+        return ranked
+    of_hot = rank_in_groups(links.where(is_hot).drop("size"), "owner", commonest_first)
+    of_hot = of_hot.select("owner", "member", F.col("rank").alias("remaining"))
+    return ranked.unionByName(lookup(of_hot, sets.where(is_hot), "owner", "inner"))
+
+
 def prefix_candidates(family: SetFamily, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Candidates, ``owner_1 < owner_2``, among the given ``sets`` of the family that include every qualifying pair."""
-    links = family.links_of(sets.select(*LAYOUT, "parity").where(F.col("size") >= likeness.min_common))
-    shared_members = links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1)
-    commonest_first = [F.desc("reach"), "member"]
-    # The rank from the common end is the most that a pair can share from this member on.
-    ranked = rank_in_groups(lookup(links, shared_members, "member", "inner"), "owner", commonest_first).select(
-        "member", *LAYOUT, "parity", F.col("rank").alias("remaining")
-    )
+    sets = sets.select(*LAYOUT, "parity").where(F.col("size") >= likeness.min_common)
+    sets, figures = materialize_observed(sets.withColumn("code", F.monotonically_increasing_id()), most=F.max("size"))
+    shards = materialize(family.tokens_of(sets).selectExpr("code AS owner", "size", "tokens"))
+    has_hot = (figures["most"] or 0) > hot_key_rows(sets.sparkSession)
+    ranked = _ranked_links(shards, sets.selectExpr("code AS owner", "size", "parity"), has_hot)
 
     def in_prefix(share: float) -> Column:
         return F.col("remaining") >= _last_meeting(likeness.share_of(F.col("size"), share))
 
     as_larger = materialize(ranked.where(in_prefix(likeness.threshold)))
+    discard(shards)
     as_smaller = as_larger.where(in_prefix(2 * likeness.threshold / (1 + likeness.threshold)))
     first_is_smaller = (F.col("size_1") < F.col("size_2")) | (
         (F.col("size_1") == F.col("size_2")) & (F.col("owner_1") < F.col("owner_2"))
     )
     needed = likeness.needed_in_common()
     enough_remains = F.least("remaining_1", "remaining_2") >= _last_meeting(needed)
-    return (
+    pairs = (
         tiled_join(suffixed(as_smaller, "_1", "member"), suffixed(as_larger, "_2", "member"), "member")
         .where(first_is_smaller & enough_remains & likeness.is_possible())
-        .groupBy(*in_owner_order(*LAYOUT), needed.alias("needed"))
+        .groupBy(F.col("owner_1").alias("code_1"), F.col("owner_2").alias("code_2"), needed.alias("needed"))
         .count()
         .where(F.col("count") >= _n_meetings(F.col("needed")))
-        .select(*CANDIDATE)
     )
+    for side in ("_1", "_2"):
+        pairs = lookup(pairs, suffixed(sets.select("code", *LAYOUT), side), f"code{side}", "inner")
+    return pairs.select(*in_owner_order(*LAYOUT))
 
 
 def _n_meetings(needed: Column) -> Column:

@@ -94,6 +94,11 @@ def signatures(links: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     return _sign(shard_sets(links), ["owner"], minhash, F.count("*").alias("size"))
 
 
+def token(name: Column | str) -> Column:
+    """A short stand-in for an id, for steps in which two ids that share one can only add candidates."""
+    return F.xxhash64(name)
+
+
 def parity() -> Column:
     """Aggregate over distinct ``member`` rows: 64 bits, of which each member flips one."""
     return F.expr("bit_xor(shiftleft(1L, cast(xxhash64(member) & 63 as int)))").alias("parity")
@@ -176,6 +181,11 @@ class SetFamily:
         """The rows of ``owners``, repeated for each distinct ``member`` of their set."""
         return self._shards_of(owners).select(*owners.columns, F.explode("members").alias("member"))
 
+    def tokens_of(self, owners: DataFrame) -> DataFrame:
+        """The rows of ``owners``, repeated for each shard of their set with the ``tokens`` of its members."""
+        hashed = self.shards.select("owner", F.transform("members", token).alias("tokens"))
+        return lookup(hashed, owners, "owner", "inner")
+
     def sign(self, owners: DataFrame, minhash: MinHash) -> DataFrame:
         """The rows of ``owners`` with the ``signature`` of their set."""
         return _sign(self._shards_of(owners), owners.columns, minhash)

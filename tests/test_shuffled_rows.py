@@ -2,11 +2,15 @@
 
 import random
 from collections import Counter
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from kinrate.models.recommend import recommend
+from kinrate.operators import sets
 from kinrate.operators.matrix import rating_matrix
+from kinrate.operators.set_join import Likeness, exact_pairs
 from kinrate.runtime.settings import HOT_KEY_ROWS, SHARD_SIZE, TASK_ROWS
 from kinrate.sources.tables import SCHEMAS
 from tests.plain import PlainItemModel
@@ -62,3 +66,19 @@ def test_recommendations_shuffle_no_row_for_a_pair_of_ordinary_businesses(rating
     with recording_writes() as written:
         recommend(ratings.where("business_id LIKE 'b%'"))
     assert not any("total_size" in columns for columns in shuffles_of(*written))
+
+
+def few_tokens(name):
+    return F.pmod(F.xxhash64(name), F.lit(23))
+
+
+def similar_at(threshold):
+    return [(*pair, similarity) for pair, similarity in SIMILARITIES.items() if similarity >= threshold]
+
+
+def test_the_exact_search_pairs_tokens_and_misses_nothing_where_they_collide(ratings):
+    with patch.object(sets, "token", few_tokens), recording_writes() as written:
+        pairs = exact_pairs(sets.audiences(ratings), Likeness(0.2))
+    ranked = [columns for columns in shuffles_of(pairs, *written) if columns.keys() & {"reach", "remaining"}]
+    assert ranked and not any("string" in columns.values() for columns in ranked)
+    assert_same_rows(pairs.drop("n_common", "n_union"), similar_at(0.2))
