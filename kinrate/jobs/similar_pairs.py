@@ -7,7 +7,16 @@ from pyspark.sql import functions as F
 
 from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join
 from kinrate.operators.set_join import THRESHOLD, Likeness, search_family
-from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, SetFamily, as_business_pairs, audiences, both_ways, parity
+from kinrate.operators.sets import (
+    BUSINESS_PAIR,
+    OWNERS,
+    SetFamily,
+    as_business_pairs,
+    audiences,
+    both_ways,
+    parity,
+    token,
+)
 from kinrate.runtime.scratch import materialize, materialize_counted
 from kinrate.runtime.settings import group_limit
 from kinrate.runtime.threads import concurrently
@@ -45,7 +54,8 @@ class SimilarPairStore:
         """Start over from a history."""
         family = SetFamily.build(audiences(ratings))
         self.neighbors.replace(both_ways(search_family(family, self.likeness)), version)
-        self.links.replace(family.shards.select("owner", F.explode("members").alias("member")), version)
+        n_links = family.copies.table.agg(F.sum("size")).first()[0] or 0
+        self.links.replace(family.shards.select("owner", F.explode("members").alias("member")), version, n_links)
         self._follow_links()
 
     def add(self, ratings: DataFrame, version: int | None = None) -> None:
@@ -103,14 +113,24 @@ class SimilarPairStore:
         """The owners of the pairs that the new links may have made similar, given their members' ``histories``.
 
         A member with more new links than the group limit is not paired out: all of its owners contend.
+        Ids are joined by their tokens, and owners told apart by a code, so no step shuffles a link as text.
         """
-        sizes = materialize(_combined(self.sizes.matching(histories), _sizes_of(new_links)))
-        busy = new_links.groupBy("member").count().where(F.col("count") > group_limit(self.spark))
-        sides = lookup(new_links, busy, "member", "left_anti"), histories
-        new, old = (lookup(side, sizes, "owner", "inner") for side in sides)
+        sizes = _combined(self.sizes.matching(histories), _sizes_of(new_links))
+        sizes = materialize(sizes.withColumn("code", F.monotonically_increasing_id()))
+
+        def sized(links: DataFrame) -> DataFrame:
+            hashed = links.select(*(token(name).alias(name) for name in LINK))
+            joined = lookup(hashed, sizes.withColumn("owner", token("owner")), "owner", "inner")
+            return materialize(joined.drop("owner"))
+
+        new, old = concurrently(self.spark, lambda: sized(new_links), lambda: sized(histories))
+        busy = materialize(new.groupBy("member").count().where(F.col("count") > group_limit(self.spark)))
+        new = lookup(new, busy, "member", "left_anti")
         gained = tiled_join(suffixed(new, "_1", "member"), suffixed(old, "_2", "member"), "member")
-        possible = gained.where((F.col("owner_1") != F.col("owner_2")) & self.likeness.is_possible())
-        return _owners_of(possible).union(lookup(histories, busy, "member", "left_semi").select("owner"))
+        possible = gained.where((F.col("code_1") != F.col("code_2")) & self.likeness.is_possible())
+        codes = possible.select(F.explode(F.array("code_1", "code_2")).alias("code"))
+        codes = codes.union(lookup(old, busy, "member", "left_semi").select("code"))
+        return sizes.join(codes.distinct(), "code").select("owner")
 
     def _follow_links(self) -> None:
         concurrently(self.spark, self._catch_up_raters, self._catch_up_sizes)
@@ -118,7 +138,8 @@ class SimilarPairStore:
     def _catch_up_raters(self) -> None:
         version, added = self.links.version(), self.links.appended_since(self.raters.version())
         if added is None:
-            self.raters.replace(self.links.read(), version)
+            links = self.links.read()
+            self.raters.replace(links, version, links.count())
         else:
             self.raters.append(added, version)
 

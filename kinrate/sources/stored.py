@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import latest
 from kinrate.runtime import files
-from kinrate.runtime.scratch import discard, materialize_counted, materialize_observed, shuffles_released
+from kinrate.runtime.scratch import COMPRESSION, discard, materialize_counted, materialize_observed, shuffles_released
 from kinrate.runtime.settings import shard_size
 
 MAX_SEGMENTS = 16
@@ -125,9 +125,13 @@ class StoredTable:
         greatest = (self._scan([segment]).agg(F.max(column)).first()[0] for segment in reversed(self._chain()))
         return next((value for value in greatest if value is not None), None)
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self._commit(self._conform(rows), version, replaces=True)
+    def replace(self, rows: DataFrame, version: int | None = None, n_rows: int | None = None) -> None:
+        """Make ``rows`` the whole content of the table. Given ``n_rows``, a spread one need not write them twice."""
+        rows, n_parts = self._conform(rows), None
+        if self.spread_by is not None and n_rows is not None:
+            n_parts = part_count(self.spark, n_rows)
+            rows = self._by_part(rows, n_parts)
+        self._commit(rows, version, replaces=True, n_parts=n_parts)
 
     def clear(self, version: int | None = None) -> None:
         """Commit a version without rows."""
@@ -163,6 +167,12 @@ class StoredTable:
         value = F.col(self.spread_by).cast(self.schema[self.spread_by].dataType)
         return F.pmod(F.xxhash64(value), F.lit(n_parts)).cast("int")
 
+    def _by_part(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        """Rebalancing lets several tasks write the part of a hot key."""
+        if n_parts == 1:
+            return rows
+        return rows.withColumn("part", self._part(n_parts)).hint("rebalance", "part").drop("part")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         columns = (F.col(field.name).cast(field.dataType) for field in self.schema)
         return rows.select(*columns, F.lit(False).alias("_deleted"))
@@ -211,12 +221,11 @@ class StoredTable:
         folder = files.OwnPath.fresh(self.spark, self.path, "data" if n_parts == 1 else f"data-{n_parts}")
         with shuffles_released(rows.sparkSession):
             if n_parts == 1:
-                rows.write.parquet(folder.path)
+                rows.write.parquet(folder.path, compression=COMPRESSION)
             else:
-                by_part = rows.withColumn("part", self._part(n_parts))
-                # Rebalancing lets several tasks write the part of a hot key.
-                by_part = by_part.hint("rebalance", "part") if is_staged else by_part
-                by_part.sortWithinPartitions("part", self.spread_by).write.partitionBy("part").parquet(folder.path)
+                by_part = (self._by_part(rows, n_parts) if is_staged else rows).withColumn("part", self._part(n_parts))
+                writer = by_part.sortWithinPartitions("part", self.spread_by).write.partitionBy("part")
+                writer.parquet(folder.path, compression=COMPRESSION)
         if is_staged:
             discard(rows)
         segment = _Segment(first, last, folder.name)

@@ -7,6 +7,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
+from kinrate.jobs import similar_pairs
 from kinrate.models.recommend import recommend
 from kinrate.operators import sets
 from kinrate.operators.matrix import rating_matrix
@@ -82,3 +83,14 @@ def test_the_exact_search_pairs_tokens_and_misses_nothing_where_they_collide(rat
     ranked = [columns for columns in shuffles_of(pairs, *written) if columns.keys() & {"reach", "remaining"}]
     assert ranked and not any("string" in columns.values() for columns in ranked)
     assert_same_rows(pairs.drop("n_common", "n_union"), similar_at(0.2))
+
+
+def test_the_pair_store_writes_each_copy_of_the_links_once_and_pairs_them_as_tokens(ratings, tmp_path):
+    store = similar_pairs.SimilarPairStore(ratings.sparkSession, str(tmp_path), 0.25)
+    with recording_writes() as written:
+        store.rebuild(ratings.where("seq % 8 > 0"))
+    assert sum({"owner", "member", "_version"} <= set(rows.columns) for rows in written) == 2
+    with patch.object(similar_pairs, "token", few_tokens), recording_writes() as written:
+        store.add(ratings.where("seq % 8 = 0"))
+    assert {columns["member"] for columns in with_columns(shuffles_of(*written), "member", "parity_1")} == {"bigint"}
+    assert_same_rows(store.pairs(), similar_at(0.25))
