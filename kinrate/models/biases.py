@@ -3,20 +3,21 @@
 The biases minimize the squared error of ``mean + user bias + business bias`` plus a penalty on
 their squares. Given the biases of one side, those of the other follow in closed form. Substituting
 that leaves a linear system over one side, solved by preconditioned conjugate gradients. The
-vectors are tables; only a few dot products per step leave the cluster.
+vectors are tables; only a few dot products per step leave the cluster, and no step shuffles a cell.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.validity import clip_to_scale
+from kinrate.models.member_fits import MemberFits
 from kinrate.operators.joins import lookup
-from kinrate.operators.matrix import Matrix
-from kinrate.runtime.scratch import discard, materialize, materialize_observed
+from kinrate.operators.matrix import CELL, Matrix
+from kinrate.runtime.scratch import discard, materialize, materialize_bucketed, materialize_observed
 
 PENALTY = 5.0
 TOLERANCE = 1e-8
@@ -38,17 +39,22 @@ class BiasModel:
         if penalty <= 0:
             raise ValueError("the penalty must be positive for the biases to be unique")
         mean = matrix.cells.agg(F.avg("stars")).first()[0]
-        excess = F.col("stars") - F.lit(mean).cast("double")
-        cells = matrix.cells.select("owner", "member", "reach", excess.alias("excess"))
-        owners = _solve_owner_biases(cells, penalty, tolerance)
-        members = _member_fit(lookup(cells, owners, "owner", "inner"), F.col("excess") - F.col("owner_bias"), penalty)
-        return cls(matrix, mean, owners, materialize(members.toDF("member", "member_bias")))
-
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add the unclipped ``baseline`` to rows with the matrix's codes. An unknown id has no bias."""
-        joined = lookup(lookup(rows, self.owner_biases, "owner"), self.member_biases, "member")
-        biases = (F.coalesce(name, F.lit(0.0)) for name in ("owner_bias", "member_bias"))
-        return joined.select(*rows.columns, sum(biases, F.lit(self.mean).cast("double")).alias("baseline"))
+        fits = MemberFits.store(matrix, mean, penalty)
+        owners = _solve_owner_biases(fits, tolerance)
+        members = materialize(fits.biases(owners, "owner_bias"))
+        discard(fits.tiles)
+        return cls(matrix, mean, owners.select("owner", "owner_bias"), members)
+
+    def attach(self, rows: DataFrame, **more: DataFrame) -> DataFrame:
+        """Add the unclipped ``baseline`` to rows with the matrix's codes. An unknown id has no bias.
+
+        Tables with a row per ``owner`` or per ``member``, under those keywords, add their columns in the same joins.
+        """
+        for side, table in zip(CELL, (self.owner_biases, self.member_biases)):
+            rows = lookup(rows, table.join(more[side], side, "left") if side in more else table, side)
+        names = ("owner_bias", "member_bias")
+        biases = (F.coalesce(name, F.lit(0.0)) for name in names)
+        return rows.withColumn("baseline", sum(biases, F.lit(self.mean).cast("double"))).drop(*names)
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add a ``prediction`` on the scale; null only if the matrix is empty."""
@@ -56,40 +62,32 @@ class BiasModel:
         return scored.select(*requests.columns, clip_to_scale(F.col("baseline")).alias("prediction"))
 
 
-def _member_fit(cells: DataFrame, target: Column, penalty: float) -> DataFrame:
-    """The penalized mean of ``target`` over each member's cells, as ``fit``."""
-    return cells.groupBy("member").agg(F.sum(target / (F.col("reach") + penalty)).alias("fit"))
+def _initial_state(fits: MemberFits) -> DataFrame:
+    """The solver's vectors at zero biases, one row per owner. ``diagonal`` is the preconditioner."""
+    state = fits.residuals().withColumn("diagonal", F.col("size") + float(fits.penalty)).drop("size")
+    return state.withColumns({"bias": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
 
 
-def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
-    """The solver's vectors at zero biases, one row per owner. ``diagonal`` is the preconditioner."""
-    return (
-        lookup(cells, _member_fit(cells, F.col("excess"), penalty), "member", "inner")
-        .groupBy("owner")
-        .agg((F.count("*") + penalty).alias("diagonal"), F.sum(F.col("excess") - F.col("fit")).alias("residual"))
-        .withColumns({"bias": F.lit(0.0), "direction": F.col("residual") / F.col("diagonal")})
-    )
-
-
-def _with_image(state: DataFrame, cells: DataFrame, penalty: float) -> DataFrame:
-    """Add ``image``, the system's matrix times ``direction``: its own effect less what the members absorb."""
-    spread = lookup(cells, state.select("owner", "direction"), "owner", "inner")
-    absorbed = lookup(cells, _member_fit(spread, F.col("direction"), penalty), "member", "inner")
-    return (
-        state.unionByName(absorbed.select("owner", "fit"), allowMissingColumns=True)
-        .groupBy("owner")
-        .agg(*(F.sum(name).alias(name) for name in ("diagonal", "residual", "bias", "direction", "fit")))
-        .withColumn("image", F.col("diagonal") * F.col("direction") - F.col("fit"))
-    )
-
-
-def _solve_owner_biases(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _with_image(state: DataFrame, fits: MemberFits) -> DataFrame:
+    """Add ``image``, the system's matrix times ``direction``: its own effect less what the members absorb.
+
+    The direction is first rounded to single precision, which halves its bytes. That costs no accuracy, since
+    the image, the step and the next residual are all those of the rounded direction.
+    """
+    state = fits.with_absorbed(state.withColumn("direction", F.col("direction").cast("float")), "direction")
+    return state.withColumn("image", F.col("diagonal") * F.col("direction") - F.col("absorbed")).drop("absorbed")
+
+
+def _solve_owner_biases(fits: MemberFits, tolerance: float) -> DataFrame:
     """Conjugate gradients with one written table per step; its dot products are observed on the way."""
     bias, residual, direction, image, diagonal = map(F.col, ("bias", "residual", "direction", "image", "diagonal"))
-    state = previous = materialize(_initial_state(cells, penalty))
+    layout = ("owner", "strip", "blocks")
+    state = previous = materialize_bucketed(_initial_state(fits), "strip", n_buckets=fits.n_blocks)
     for _ in range(MAX_STEPS):
         stored, dots = materialize_observed(
-            _with_image(state, cells, penalty),
+            _with_image(state, fits),
+            "strip",
+            n_buckets=fits.n_blocks,
             largest_move=F.max(F.abs(residual / diagonal)),
             slope=F.sum(direction * residual),
             curvature=F.sum(direction * image),
@@ -101,12 +99,12 @@ def _solve_owner_biases(cells: DataFrame, penalty: float, tolerance: float) -> D
         previous = stored
         step = dots["slope"] / dots["curvature"] if dots["curvature"] else 0.0
         if not step or dots["largest_move"] < tolerance:
-            return stored.select("owner", (bias + step * direction).alias("owner_bias"))
+            return stored.select(*layout, (bias + step * direction).alias("owner_bias"))
         # The next residual's norm over this one's, expanded so that it needs no pass of its own.
         carry = 1 + step * (step * dots["image_norm"] - 2 * dots["mixed"]) / dots["residual_norm"]
         next_residual = residual - step * image
         state = stored.select(
-            "owner",
+            *layout,
             "diagonal",
             next_residual.alias("residual"),
             (bias + step * direction).alias("bias"),

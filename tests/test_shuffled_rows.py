@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kinrate.jobs import similar_pairs
+from kinrate.models.biases import BiasModel
 from kinrate.models.recommend import recommend
 from kinrate.operators import sets
 from kinrate.operators.matrix import rating_matrix
@@ -94,3 +95,14 @@ def test_the_pair_store_writes_each_copy_of_the_links_once_and_pairs_them_as_tok
         store.add(ratings.where("seq % 8 = 0"))
     assert {columns["member"] for columns in with_columns(shuffles_of(*written), "member", "parity_1")} == {"bigint"}
     assert_same_rows(store.pairs(), similar_at(0.25))
+
+
+def test_the_steps_of_the_bias_solver_shuffle_only_bare_vectors(ratings):
+    matrix = rating_matrix(ratings)
+    with recording_writes() as written:
+        model = BiasModel.fit(matrix)
+    steps = shuffles_of(*(rows for rows in written if "image" in rows.columns))
+    assert steps and all(columns.keys() == {"block", "strip", "values"} for columns in steps)
+    errors = model.attach(matrix.cells).selectExpr("owner", "member", "stars - baseline AS error").toPandas()
+    for side, biases in (("owner", model.owner_biases), ("member", model.member_biases)):
+        assert dict(biases.collect()) == pytest.approx((errors.groupby(side).error.sum() / 5).to_dict(), abs=1e-7)
