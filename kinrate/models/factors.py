@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kinrate.functions.validity import clip_to_scale
 from kinrate.models.biases import BiasModel
-from kinrate.operators.joins import lookup
 from kinrate.operators.matrix import Axis, rating_matrix
 from kinrate.operators.ranking import number_rows
 from kinrate.runtime.scratch import materialize, materialize_counted
@@ -54,7 +53,7 @@ class FactorModel:
             partial(_number, matrix.owners, "owner"),
             partial(_number, matrix.members, "member"),
         )
-        cells = lookup(lookup(biases.attach(matrix.cells), owners, "owner"), members, "member")
+        cells = biases.attach(matrix.cells, owner=owners, member=members)
         residuals, n_cells = materialize_counted(
             cells.select("owner_number", "member_number", (F.col("stars") - F.col("baseline")).alias("residual"))
         )
@@ -76,9 +75,7 @@ class FactorModel:
 
     def predict(self, requests: DataFrame) -> DataFrame:
         """Add ``warm`` and ``prediction``. A cold request gets the business's mean, else the user's."""
-        rows = self.biases.attach(self.biases.matrix.locate(requests))
-        for side, factors in self.factors.items():
-            rows = lookup(rows, factors, side)
+        rows = self.biases.attach(self.biases.matrix.locate(requests), **self.factors)
         taste = F.lit(0.0)
         if self.factors:
             products = F.zip_with("owner_factors", "member_factors", lambda left, right: left * right)
@@ -89,7 +86,7 @@ class FactorModel:
 
 
 def _number(axis: Axis, side: str) -> DataFrame:
-    numbered, _ = number_rows(axis.table.select(F.col("code").alias(side)), [side], "number", start=LOWEST_ID)
+    numbered, _ = number_rows(axis.table.select("id", F.col("code").alias(side)), ["id"], "number", start=LOWEST_ID)
     return numbered.select(side, F.col("number").cast("int").alias(f"{side}_number"))
 
 

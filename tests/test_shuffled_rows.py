@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kinrate.jobs import similar_pairs
 from kinrate.models.biases import BiasModel
+from kinrate.models.factors import FactorModel
 from kinrate.models.recommend import recommend
 from kinrate.operators import sets
 from kinrate.operators.matrix import rating_matrix
@@ -106,3 +107,10 @@ def test_the_steps_of_the_bias_solver_shuffle_only_bare_vectors(ratings):
     errors = model.attach(matrix.cells).selectExpr("owner", "member", "stars - baseline AS error").toPandas()
     for side, biases in (("owner", model.owner_biases), ("member", model.member_biases)):
         assert dict(biases.collect()) == pytest.approx((errors.groupby(side).error.sum() / 5).to_dict(), abs=1e-7)
+
+
+def test_a_cell_gets_the_bias_and_number_of_a_side_in_one_shuffle(ratings):
+    with recording_writes() as written:
+        FactorModel.fit(ratings.where("business_id = 'hot'"))
+    (residuals,) = (rows for rows in written if {"owner_number", "residual"} <= set(rows.columns))
+    assert len(with_columns(shuffles_of(residuals), "stars")) == 2
