@@ -76,6 +76,8 @@ class ItemNeighborhood:
 
     def for_serving(self) -> ItemNeighborhood:
         """Store the sums behind the weights once, so that each of many small batches only looks them up."""
+        if self.weighting.is_symmetric:
+            return replace(self, light_sums=correlation.store_hosted_sums(self.matrix))
         sums = correlation.light_pair_sums(self.matrix, _counted(self.weighting))
         return replace(self, light_sums=materialize(sums))
 

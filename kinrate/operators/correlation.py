@@ -12,22 +12,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinrate.functions.weights import correlation
 from kinrate.operators.joins import flag_presence, lookup, suffixed, tiled_join, triangle_join
 from kinrate.operators.matrix import CELL, HistoryMatrix, Matrix, pair_up
-from kinrate.operators.pairing import with_larger
+from kinrate.operators.pairing import meeting_blocks, reduce_meetings, with_larger
 from kinrate.operators.partner_filter import may_be_partner, partner_filters
 from kinrate.operators.ranking import top_per_group
 from kinrate.operators.sets import OWNERS, in_owner_order
-from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.scratch import materialize, materialize_bucketed, materialize_observed
 from kinrate.runtime.settings import hot_key_rows, width_for
 
 SUMS = ("n_common", "sum_xy", "sum_xx", "sum_yy")
 SIZES = ("size_1", "size_2")
 
+FIRST_IS_SMALLER = "size_1 < size_2 OR size_1 = size_2 AND owner_1 < owner_2"
+HOSTED_SCHEMA = "host long, owner_1 long, owner_2 long, n_common long, sum_xy double, sum_xx double, sum_yy double"
+
 
 def weight() -> Column:
     """The weight of a pair from its ``SUMS``; null if they are."""
@@ -48,7 +53,7 @@ def add_up(terms: DataFrame) -> DataFrame:
 
 def _oriented(pairs: DataFrame) -> DataFrame:
     """Pairs of owners with ``walk_first``: whether the first is the smaller, by size and then by code."""
-    return pairs.selectExpr(*OWNERS, "size_1 < size_2 OR size_1 = size_2 AND owner_1 < owner_2 AS walk_first")
+    return pairs.selectExpr(*OWNERS, f"{FIRST_IS_SMALLER} AS walk_first")
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -75,7 +80,7 @@ def all_pair_sums(matrix: Matrix, counts: Column, light_sums: DataFrame | None =
     """
     cells = matrix.cells if light_sums is None else matrix.heavy_cells
     terms = terms_of(pair_up(cells, matrix.members.max_degree).where(counts), *OWNERS)
-    return add_up(terms if light_sums is None else terms.unionByName(light_sums))
+    return add_up(terms if light_sums is None else terms.unionByName(light_sums.select(*OWNERS, *SUMS)))
 
 
 def light_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
@@ -86,6 +91,33 @@ def light_pair_sums(matrix: Matrix, counts: Column) -> DataFrame:
     return _light_sums(matrix, matrix.cells.drop("mean"), counts)
 
 
+def _sum_meetings(meetings: pa.Table) -> pa.Table:
+    host, guest, own, other = (meetings[name].to_numpy() for name in (*OWNERS, "deviation_1", "deviation_2"))
+    x, y = np.where(host < guest, own, other), np.where(host < guest, other, own)
+    keys = {"host": host, "owner_1": np.minimum(host, guest), "owner_2": np.maximum(host, guest)}
+    terms = pa.table(keys | dict(zip(SUMS, (np.ones_like(host), x * y, x * x, y * y))))
+    sums = terms.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in SUMS])
+    return sums.rename_columns({f"{name}_sum": name for name in SUMS})
+
+
+def hosted_pair_sums(matrix: Matrix) -> DataFrame:
+    """The ``SUMS`` over the light members in one row for each pair ``owner_1 < owner_2``.
+
+    A pair is totalled in the block of its smaller owner, its ``host``, and shuffled only if that one is hot.
+    """
+    sums = reduce_meetings(matrix, "deviation", _sum_meetings, HOSTED_SCHEMA)
+    if not matrix.owners.has_hot:
+        return sums
+    of_hot = pair_up(matrix.among_hot_owners.cells, matrix.members.light_degree).where("owner_1 < owner_2")
+    of_hot = of_hot.withColumn("host", F.expr(f"if({FIRST_IS_SMALLER}, owner_1, owner_2)"))
+    return sums.unionByName(sums_of(of_hot, "host", *OWNERS))
+
+
+def store_hosted_sums(matrix: Matrix) -> DataFrame:
+    """Store the ``hosted_pair_sums`` in buckets of the host, where ``wanted_pair_sums`` finds them unshuffled."""
+    return materialize_bucketed(hosted_pair_sums(matrix), "host", n_buckets=meeting_blocks(matrix))
+
+
 def _unpacked(lists: DataFrame) -> DataFrame:
     return lists.selectExpr("*", "posexplode(owner_list) AS (place, partner)")
 
@@ -114,6 +146,19 @@ def _light_sums(matrix: Matrix, cells: DataFrame, counts: Column, *keys: str) ->
     return sums_of(_both_orders(_unpacked(placed), fields, "home").where(counts), "home", *OWNERS, *keys).drop("home")
 
 
+def _wanted_partners(wanted: DataFrame) -> DataFrame:
+    """The smaller ``owner`` of any of these ``_oriented`` pairs, with the ``filter`` of its larger ones."""
+    smaller_first = wanted.selectExpr("if(walk_first, owner_1, owner_2)", "if(walk_first, owner_2, owner_1)")
+    return partner_filters(smaller_first.toDF("owner", "partner"))
+
+
+def _likely_sums(hosted_sums: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored sums of all ``wanted`` pairs, and of few others. Only the filters move, and nothing is sorted."""
+    filters = _wanted_partners(wanted).withColumnRenamed("owner", "host").hint("shuffle_hash")
+    guests = hosted_sums.withColumn("partner", F.expr("if(host = owner_1, owner_2, owner_1)"))
+    return guests.join(filters, "host").where(may_be_partner("partner")).select(*OWNERS, *SUMS)
+
+
 def _likely_terms(matrix: HistoryMatrix, wanted: DataFrame, counts: Column) -> DataFrame:
     """What the light members add to all ``wanted`` pairs, and to few others.
 
@@ -122,9 +167,7 @@ def _likely_terms(matrix: HistoryMatrix, wanted: DataFrame, counts: Column) -> D
     with the member's larger owners, as packed lists, and only the pairs that pass ever become rows. The
     largest owners have the shortest lists, and owners in no wanted pair are not paired at all.
     """
-    smaller_first = wanted.selectExpr("if(walk_first, owner_1, owner_2)", "if(walk_first, owner_2, owner_1)")
-    filters = partner_filters(smaller_first.toDF("owner", "partner"))
-
+    filters = _wanted_partners(wanted)
     fields = ("size", "owner", "stars", "deviation")
     light = matrix.histories.where(F.col("reach").between(2, matrix.members.light_degree))
     filtered = lookup(with_larger(light, "user_id", fields), filters, "owner", "inner", matrix.owners.has_hot)
@@ -141,15 +184,19 @@ def wanted_pair_sums(
     whose sums lack the heavy members: use it only to look up wanted ones.
     """
     wanted = wanted.where(F.col("owner_1") != F.col("owner_2"))
-    wanted = _distinct_pairs(wanted) if light_sums is not None or matrix.members.has_heavy else _oriented(wanted)
+    is_hosted = light_sums is not None and "host" in light_sums.columns
+    filters_suffice = (light_sums is None or is_hosted) and not matrix.members.has_heavy
+    wanted = _oriented(wanted) if filters_suffice else _distinct_pairs(wanted)
     if light_sums is None:
         terms = _likely_terms(matrix, wanted, counts)
+    elif is_hosted:
+        terms = _likely_sums(light_sums, wanted)
     else:
         # Writing the few that are wanted frees the shuffle of all stored sums before the scoring starts its own.
         terms = materialize(light_sums.join(wanted, list(OWNERS), "left_semi"))
     if matrix.members.has_heavy:
         terms = terms.unionByName(terms_of(_look_up_co_ratings(wanted, matrix.heavy_cells).where(counts), *OWNERS))
-    return add_up(terms)
+    return terms if is_hosted and filters_suffice else add_up(terms)
 
 
 def close_pair_sums(matrix: Matrix, min_common: int, asked: DataFrame) -> DataFrame:

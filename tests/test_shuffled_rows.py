@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kinrate.jobs import similar_pairs
 from kinrate.models.biases import BiasModel
 from kinrate.models.factors import FactorModel
+from kinrate.models.neighborhood import ItemNeighborhood
 from kinrate.models.recommend import recommend
 from kinrate.operators import sets
 from kinrate.operators.matrix import rating_matrix
@@ -114,3 +115,12 @@ def test_a_cell_gets_the_bias_and_number_of_a_side_in_one_shuffle(ratings):
         FactorModel.fit(ratings.where("business_id = 'hot'"))
     (residuals,) = (rows for rows in written if {"owner_number", "residual"} <= set(rows.columns))
     assert len(with_columns(shuffles_of(residuals), "stars")) == 2
+
+
+def test_serving_leaves_the_stored_sums_where_they_lie(ratings):
+    asked = [(f"u{user}", business) for user in range(0, 90, 3) for business in ("hot", f"b{user % 40}")]
+    model = ItemNeighborhood.fit(ratings).for_serving()
+    with recording_writes() as written:
+        answers = model.predict(frame_of(ratings.sparkSession, asked, "user_id string, business_id string"))
+    assert not with_columns(shuffles_of(answers, *written), "sum_xy")
+    assert_same_rows(answers.drop("basis"), [(*pair, *PLAIN.answer(*pair)) for pair in asked])
