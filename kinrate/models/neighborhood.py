@@ -21,6 +21,7 @@ from kinrate.models.weighting import Weighting
 from kinrate.operators import correlation
 from kinrate.operators.joins import has_hot_key, lookup, suffixed, tiled_join, triangle_join
 from kinrate.operators.matrix import CELL, HistoryMatrix, Matrix, rating_matrix
+from kinrate.operators.pairing import decode_pairs
 from kinrate.operators.ranking import rank_in_groups, top_per_group
 from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, both_ways, in_owner_order
 from kinrate.runtime.scratch import materialize
@@ -127,13 +128,19 @@ class ItemNeighborhood:
 
         Symmetric weights come once, with ``business_id_1 < business_id_2``. Under the one-star rule
         the first business is the requested one and the second its neighbor. The table grows with
-        the square of the users' histories, which is why predicting does not need it. A large one is
-        computed slice by slice, so that only one slice's shuffles are on disk at a time.
+        the square of the users' histories, which is why predicting does not need it. Symmetric weights over light
+        users are totalled and named in blocks. Any other large table is computed slice by slice, so that only
+        one slice's shuffles are on disk at a time.
         """
         if self.weighting is Weighting.JACCARD:
             raise ValueError("only correlation weights are exported; see overlap.nearest_neighbors for overlaps")
+        owners, members = self.matrix.owners, self.matrix.members
+        if self.weighting.is_symmetric and self.light_sums is None and not members.has_heavy:
+            sums = correlation.hosted_pair_sums(self.matrix)
+            weights = sums.select(*OWNERS, "n_common", correlation.weight().alias("weight"))
+            sides = {name: (owners, code) for name, code in zip(BUSINESS_PAIR, OWNERS)}
+            return decode_pairs(weights, members.n_light_pairs, **sides).select(*BUSINESS_PAIR, "n_common", "weight")
         sums = correlation.all_pair_sums(self.matrix, _counted(self.weighting), self.light_sums)
-        members = self.matrix.members
         n_rows = members.count_pairs(members.max_degree) + (0 if self.light_sums is None else self.light_sums.count())
         n_slices = slice_count(sums.sparkSession, n_rows)
         if n_slices == 1:

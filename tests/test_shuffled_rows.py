@@ -124,3 +124,11 @@ def test_serving_leaves_the_stored_sums_where_they_lie(ratings):
         answers = model.predict(frame_of(ratings.sparkSession, asked, "user_id string, business_id string"))
     assert not with_columns(shuffles_of(answers, *written), "sum_xy")
     assert_same_rows(answers.drop("basis"), [(*pair, *PLAIN.answer(*pair)) for pair in asked])
+
+
+def test_weights_are_totalled_and_named_in_blocks(ratings):
+    weights = ItemNeighborhood.fit(ratings).weights()
+    assert not with_columns(shuffles_of(weights), "weight")
+    assert_same_rows(weights, PLAIN.weights())
+    without_hot = ItemNeighborhood.fit(ratings.where("business_id LIKE 'b%'")).weights()
+    assert all("parcel" in columns for columns in shuffles_of(without_hot))
