@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinrate.functions.weights import in_billionths
@@ -25,7 +25,7 @@ from kinrate.operators.pairing import decode_pairs
 from kinrate.operators.ranking import rank_in_groups, top_per_group
 from kinrate.operators.sets import BUSINESS_PAIR, OWNERS, both_ways, in_owner_order
 from kinrate.runtime.scratch import materialize
-from kinrate.runtime.settings import slice_count
+from kinrate.runtime.settings import hot_key_rows, slice_count
 from kinrate.sources.stored import publish
 
 
@@ -113,8 +113,14 @@ class ItemNeighborhood:
     def explain(self, requests: DataFrame) -> DataFrame:
         """Each request once per neighbor: ``neighbor_id``, ``neighbor_rank``, ``weight``, ``neighbor_stars``."""
         batch = _Batch(self, requests)
-        ranked = rank_in_groups(batch.neighbors(batch.asked), CELL, _strongest_first())
-        explained = tiled_join(batch.located.select(*requests.columns, *CELL), suffixed(ranked, "_2", CELL), CELL)
+        neighbors, located = batch.neighbors(batch.asked), batch.located.select(*requests.columns, *CELL)
+        if batch.has_hot_cell():
+            ranked = rank_in_groups(neighbors, CELL, _strongest_first())
+            explained = tiled_join(located, suffixed(ranked, "_2", CELL), CELL)
+        else:
+            # A cell's neighbors are ranked, and meet its requests, after one shuffle.
+            rank = F.row_number().over(Window.partitionBy(*CELL).orderBy(*_strongest_first()))
+            explained = located.join(suffixed(neighbors.withColumn("rank", rank), "_2", CELL), list(CELL))
         return self.matrix.owners.decode(explained, neighbor_id="neighbor_2").select(
             *requests.columns,
             "neighbor_id",
@@ -180,6 +186,11 @@ class _Batch:
         rows = self.located.withColumn("member", F.coalesce("member", -1 - F.abs(F.hash("user_id").cast("long"))))
         return lookup(rows, scores, CELL, may_be_hot=self.has_hot_asker)
 
+    def has_hot_cell(self) -> bool:
+        """Whether some cell's requests times its user's history are more rows than one task should take."""
+        cells = self.located.dropna(subset=list(CELL)).groupBy("user_id", "owner").agg(F.sum("reach").alias("n_rows"))
+        return not cells.where(F.col("n_rows") > hot_key_rows(cells.sparkSession)).isEmpty()
+
     def scores(self) -> DataFrame:
         """``n_neighbors`` and ``score`` of every asked cell that has a neighbor."""
         others, prolific = self._split()

@@ -132,3 +132,15 @@ def test_weights_are_totalled_and_named_in_blocks(ratings):
     assert_same_rows(weights, PLAIN.weights())
     without_hot = ItemNeighborhood.fit(ratings.where("business_id LIKE 'b%'")).weights()
     assert all("parcel" in columns for columns in shuffles_of(without_hot))
+
+
+def test_neighbors_are_ranked_in_sorted_ranges_only_for_a_hot_request(ratings):
+    model, asked = ItemNeighborhood.fit(ratings), [(f"u{user}", f"b{user}") for user in range(12)]
+    results = []
+    for repeats, is_sorted in ((0, False), (70, True)):
+        requests = frame_of(ratings.sparkSession, asked + asked[:1] * repeats, "user_id string, business_id string")
+        with recording_writes() as written:
+            results.append(model.explain(requests).distinct().collect())
+        assert any("_range" in rows.columns for rows in written) == is_sorted
+    assert_same_rows(*results)
+    assert len(results[0]) == sum(PLAIN.answer(*pair)[0] for pair in asked)
