@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from kinrate.jobs import similar_pairs
 from kinrate.models.biases import BiasModel
 from kinrate.models.factors import FactorModel
+from kinrate.models.features import Profiles
 from kinrate.models.neighborhood import ItemNeighborhood
 from kinrate.models.recommend import recommend
 from kinrate.operators import sets
@@ -144,3 +145,11 @@ def test_neighbors_are_ranked_in_sorted_ranges_only_for_a_hot_request(ratings):
         assert any("_range" in rows.columns for rows in written) == is_sorted
     assert_same_rows(*results)
     assert len(results[0]) == sum(PLAIN.answer(*pair)[0] for pair in asked)
+
+
+def test_training_rows_carry_no_user_features_through_their_joins(ratings):
+    users = frame_of(ratings.sparkSession, [(0, "u1", 1, 2, 3, 4, 4.5)], SCHEMAS["user_profiles"])
+    businesses = frame_of(ratings.sparkSession, [(0, "hot", 6, 3.5)], SCHEMAS["business_profiles"])
+    rows = Profiles.build(users, businesses).training_rows(ratings)
+    assert not with_columns(shuffles_of(rows), "stars", "fans")
+    assert_same_rows(rows, [(1, 2, 3, 4, 4.5, 6, 3.5, row[2]) for row in RATINGS if row[:2] == ("u1", "hot")])
