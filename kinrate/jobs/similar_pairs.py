@@ -28,6 +28,10 @@ LINKS_SCHEMA = "owner string, member string"
 SIZES_SCHEMA = "owner string, size bigint, parity bigint"
 NEIGHBORS_SCHEMA = "owner string, neighbor string, similarity double"
 
+# Looking up what a batch touches pays only while it is short, or small beside the stored links.
+SHORT_BATCH = 1000
+LINKS_PER_LOOKUP = 32
+
 
 class SimilarPairStore:
     """Every pair of businesses at or above a threshold, both ways, in ``neighbors``, and who rated what in ``links``.
@@ -55,7 +59,11 @@ class SimilarPairStore:
         family = SetFamily.build(audiences(ratings))
         self.neighbors.replace(both_ways(search_family(family, self.likeness)), version)
         n_links = family.copies.table.agg(F.sum("size")).first()[0] or 0
+        stored_version = self.links.version()
         self.links.replace(family.shards.select("owner", F.explode("members").alias("member")), version, n_links)
+        # A version that the links had reached is skipped, and this family then says nothing about them.
+        if self.links.version() > stored_version:
+            self.sizes.replace(family.copies.table, self.links.version())
         self._follow_links()
 
     def add(self, ratings: DataFrame, version: int | None = None) -> None:
@@ -83,14 +91,36 @@ class SimilarPairStore:
         return as_business_pairs(report, "old_similarity", "new_similarity", "outcome")
 
     def _add(self, ratings: DataFrame, version: int | None = None) -> tuple[DataFrame, SetFamily] | None:
-        """Commit the change. Returns the links that were fetched and the sets that were searched, if any link is new.
+        """Commit the change. Returns the links that were read and the sets that were searched, if any link is new.
+
+        A large batch reaches most sets, and fetching those would move the stored links several times over.
+        """
+        delivered = audiences(ratings)
+        n_delivered = delivered.count()
+        if n_delivered > SHORT_BATCH and n_delivered * LINKS_PER_LOOKUP > self.links.read().count():
+            return self._merge(delivered, version)
+        return self._look_up(delivered, version)
+
+    def _merge(self, delivered: DataFrame, version: int | None) -> tuple[DataFrame, SetFamily] | None:
+        """Gather all sets in one shuffle and search them. Only the new links and the changed pairs are written."""
+        self._follow_links()
+        stored = self.raters.read()
+        family, new_links = SetFamily.merge(stored, delivered)
+        if new_links.isEmpty():
+            return None
+        fresh = materialize(search_family(family, self.likeness))
+        self._commit(fresh, self.pairs().toDF(*OWNERS, "stored"), new_links, version)
+        return stored, family
+
+    def _look_up(self, delivered: DataFrame, version: int | None) -> tuple[DataFrame, SetFamily] | None:
+        """Fetch and search only the sets that the delivered links can have made similar or dissimilar.
 
         A pair can newly qualify only by gaining a common rater, and can change only if one of its
         businesses gained a rater. So only the sets of the stored pairs of those businesses are fetched,
         and of the pairs that gained a common rater and that sizes and parities do not rule out. Of
         each stored table only the parts that hold these raters or businesses are read.
         """
-        delivered = materialize(audiences(ratings).distinct())
+        delivered = materialize(delivered.distinct())
         known = materialize(self.links.matching(delivered, ["member"]))
         new_links, n_new = materialize_counted(delivered.join(known, list(LINK), "left_anti"))
         if not n_new:
@@ -103,11 +133,15 @@ class SimilarPairStore:
         fetched = materialize(self.raters.matching(owners, ["owner"]))
         family = SetFamily.build(fetched.unionByName(lookup(new_links, owners, "owner", "left_semi")))
         fresh = materialize(involving(search_family(family, self.likeness), new_links))
+        self._commit(fresh, stale, new_links, version)
+        return fetched, family
+
+    def _commit(self, fresh: DataFrame, stale: DataFrame, new_links: DataFrame, version: int | None) -> None:
+        """Let the ``fresh`` pairs take the place of the ``stale`` ones, then add the links."""
         changed = fresh.join(stale, list(OWNERS), "left").where(~F.col("similarity").eqNullSafe(F.col("stored")))
         gone = stale.join(fresh, list(OWNERS), "left_anti")
         self.neighbors.upsert(both_ways(changed), version, delete=both_ways(gone))
         self.links.append(new_links, version)
-        return fetched, family
 
     def _contenders(self, histories: DataFrame, new_links: DataFrame) -> DataFrame:
         """The owners of the pairs that the new links may have made similar, given their members' ``histories``.

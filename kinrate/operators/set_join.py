@@ -15,14 +15,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinrate.operators.joins import lookup, suffixed, tiled_join
+from kinrate.operators.blocks import block_count
+from kinrate.operators.joins import key_load, lookup, suffixed, tiled_join
 from kinrate.operators.ranking import rank_in_groups
+from kinrate.operators.set_blocks import meet_by_member, ranked_in_sets, shared_links
 from kinrate.operators.sets import LAYOUT, SetFamily, in_owner_order
 from kinrate.runtime.scratch import discard, materialize, materialize_observed
-from kinrate.runtime.settings import hot_key_rows
+from kinrate.runtime.settings import group_limit, hot_key_rows, task_rows
 
 THRESHOLD = 0.5
 MEMBERS_PER_MEETING = 8
+VALUES_PER_LINK = 8
 
 
 @dataclass(frozen=True)
@@ -54,47 +57,68 @@ class Likeness:
         return (F.col("similarity") >= self.threshold) & (F.col("n_common") >= self.min_common)
 
 
-def _ranked_links(shards: DataFrame, sets: DataFrame, has_hot: bool) -> DataFrame:
-    """Each ``member`` that a set shares with another, with the columns of the ``sets`` and ``remaining``.
+def _ranked_links(
+    links: DataFrame, sets: DataFrame, has_hot: bool, n_blocks: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """Each ``member`` that a set shares with another, with ``reach``, the columns of the ``sets`` and ``remaining``.
 
     That is the member's rank from the common end: the most that a pair can share from this member on.
+    Also returns the intermediate table that these rows are read from.
     """
-    links = shards.select("owner", "size", F.explode("tokens").alias("member"))
-    shared_members = materialize(links.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1))
-    links = lookup(links, shared_members, "member", "inner")
     commonest_first = [F.desc("reach"), "member"]
-    is_hot = F.col("size") > hot_key_rows(sets.sparkSession)
-    rank = F.row_number().over(Window.partitionBy("owner").orderBy(*commonest_first))
-    ranked = links.where(~is_hot).select("owner", "member", rank.alias("remaining")).join(sets, "owner")
+    if n_blocks:
+        links = stored = materialize(shared_links(links, n_blocks))
+        ranked = ranked_in_sets(links.where("NOT is_hot").drop("is_hot"), sets, n_blocks)
+    else:
+        stored = materialize(links)
+        shared = materialize(stored.groupBy("member").agg(F.count("*").alias("reach")).where(F.col("reach") > 1))
+        links = lookup(stored, shared, "member", "inner")
+        rank = F.row_number().over(Window.partitionBy("owner").orderBy(*commonest_first))
+        ranked = links.where("NOT is_hot").drop("is_hot").withColumn("remaining", rank).join(sets, "owner")
     if not has_hot:
-        return ranked
-    of_hot = rank_in_groups(links.where(is_hot).drop("size"), "owner", commonest_first)
-    of_hot = of_hot.select("owner", "member", F.col("rank").alias("remaining"))
-    return ranked.unionByName(lookup(of_hot, sets.where(is_hot), "owner", "inner"))
+        return ranked, stored
+    of_hot = rank_in_groups(links.where("is_hot").drop("is_hot"), "owner", commonest_first)
+    of_hot = of_hot.select("owner", "member", "reach", F.col("rank").alias("remaining"))
+    hot_sets = sets.where(F.col("size") > hot_key_rows(sets.sparkSession))
+    return ranked.unionByName(lookup(of_hot, hot_sets, "owner", "inner")), stored
+
+
+def _meetings(entries: DataFrame, n_blocks: int | None, is_first: Column) -> DataFrame:
+    """Every two entries of one member, suffixed ``_1`` and ``_2``, of which the former ``is_first``."""
+    is_listed = F.col("reach") <= group_limit(entries.sparkSession) if n_blocks else F.lit(False)
+    tiled = entries.where(~is_listed).drop("reach")
+    pairs = tiled_join(suffixed(tiled.where(is_first), "_1", "member"), suffixed(tiled, "_2", "member"), "member")
+    if not n_blocks:
+        return pairs
+    return pairs.drop("member").unionByName(meet_by_member(entries.where(is_listed), is_first, n_blocks))
 
 
 def prefix_candidates(family: SetFamily, sets: DataFrame, likeness: Likeness) -> DataFrame:
     """Candidates, ``owner_1 < owner_2``, among the given ``sets`` of the family that include every qualifying pair."""
+    spark = sets.sparkSession
     sets = sets.select(*LAYOUT, "parity").where(F.col("size") >= likeness.min_common)
-    sets, figures = materialize_observed(sets.withColumn("code", F.monotonically_increasing_id()), most=F.max("size"))
-    shards = materialize(family.tokens_of(sets).selectExpr("code AS owner", "size", "tokens"))
-    has_hot = (figures["most"] or 0) > hot_key_rows(sets.sparkSession)
-    ranked = _ranked_links(shards, sets.selectExpr("code AS owner", "size", "parity"), has_hot)
+    coded = sets.withColumn("code", F.monotonically_increasing_id())
+    sets, figures = materialize_observed(coded, most=F.max("size"), n_links=F.sum("size"))
+    is_hot = (F.col("size") > hot_key_rows(spark)).alias("is_hot")
+    links = family.tokens_of(sets).select(F.col("code").alias("owner"), is_hot, F.explode("tokens").alias("member"))
+    has_hot, n_links = (figures["most"] or 0) > hot_key_rows(spark), figures["n_links"] or 0
+    suits_blocks = n_links > task_rows(spark) and key_load(links, "member").is_even
+    n_blocks = block_count(spark, VALUES_PER_LINK * n_links) if suits_blocks else None
+    ranked, stored = _ranked_links(links, sets.selectExpr("code AS owner", "size", "parity"), has_hot, n_blocks)
 
     def in_prefix(share: float) -> Column:
         return F.col("remaining") >= _last_meeting(likeness.share_of(F.col("size"), share))
 
     as_larger = materialize(ranked.where(in_prefix(likeness.threshold)))
-    discard(shards)
-    as_smaller = as_larger.where(in_prefix(2 * likeness.threshold / (1 + likeness.threshold)))
+    discard(stored)
+    meetings = _meetings(as_larger, n_blocks, in_prefix(2 * likeness.threshold / (1 + likeness.threshold)))
     first_is_smaller = (F.col("size_1") < F.col("size_2")) | (
         (F.col("size_1") == F.col("size_2")) & (F.col("owner_1") < F.col("owner_2"))
     )
     needed = likeness.needed_in_common()
     enough_remains = F.least("remaining_1", "remaining_2") >= _last_meeting(needed)
     pairs = (
-        tiled_join(suffixed(as_smaller, "_1", "member"), suffixed(as_larger, "_2", "member"), "member")
-        .where(first_is_smaller & enough_remains & likeness.is_possible())
+        meetings.where(first_is_smaller & enough_remains & likeness.is_possible())
         .groupBy(F.col("owner_1").alias("code_1"), F.col("owner_2").alias("code_2"), needed.alias("needed"))
         .count()
         .where(F.col("count") >= _n_meetings(F.col("needed")))
@@ -132,7 +156,8 @@ def verify_with_copies(family: SetFamily, candidates: DataFrame, likeness: Liken
 
 def search_family(family: SetFamily, likeness: Likeness) -> DataFrame:
     """Every pair of the family's owners whose sets are alike; see ``exact_pairs``."""
-    return verify_with_copies(family, prefix_candidates(family, family.copies.originals, likeness), likeness)
+    candidates = materialize(prefix_candidates(family, family.copies.originals, likeness))
+    return verify_with_copies(family.narrowed_to(candidates), candidates, likeness)
 
 
 def exact_pairs(links: DataFrame, likeness: Likeness = Likeness()) -> DataFrame:

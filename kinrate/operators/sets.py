@@ -10,17 +10,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from kinrate.functions.minhash import MinHash
 from kinrate.functions.validity import has_ids
 from kinrate.operators.joins import lookup, suffixed, tiled_join
-from kinrate.runtime.scratch import materialize, materialize_observed
+from kinrate.runtime.scratch import materialize, materialize_bucketed, materialize_observed
 from kinrate.runtime.settings import group_limit, shard_size
 
 OWNERS = ("owner_1", "owner_2")
 LAYOUT = ("owner", "size", "n_shards")
+SHARD = ("owner", "n_shards", "shard")
 CANDIDATE = tuple(name + side for side in ("_1", "_2") for name in LAYOUT)
 BUSINESS_PAIR = ("business_id_1", "business_id_2")
 
@@ -62,6 +63,10 @@ def shard_sets(links: DataFrame) -> DataFrame:
     Most sets are one shard. A large one is cut by the hash of the member into a power of two of
     shards, so that each of its shards lines up with exactly one shard of any smaller set.
     """
+    return _by_shard(links).agg(F.collect_set("member").alias("members"))
+
+
+def _by_shard(links: DataFrame) -> GroupedData:
     size = shard_size(links.sparkSession)
     large = materialize(
         links.groupBy("owner")
@@ -70,11 +75,12 @@ def shard_sets(links: DataFrame) -> DataFrame:
         .select("owner", F.pow(2, F.ceil(F.log2(F.col("count") / size))).cast("int").alias("n_shards"))
     )
     n_shards = F.coalesce("n_shards", F.lit(1))
-    return (
-        lookup(links, large, "owner")
-        .groupBy("owner", n_shards.alias("n_shards"), F.pmod(F.hash("member"), n_shards).alias("shard"))
-        .agg(F.collect_set("member").alias("members"))
-    )
+    shard = F.pmod(F.hash("member"), n_shards)
+    return lookup(links, large, "owner").groupBy("owner", n_shards.alias("n_shards"), shard.alias("shard"))
+
+
+def _each_shard(sets: DataFrame) -> DataFrame:
+    return sets.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)))
 
 
 def _digests(shards: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -165,6 +171,7 @@ class SetFamily:
 
     That row has the set's ``size``, ``n_shards`` and ``parity``. Each member flips one bit of the
     parity, so two sets differ in at least as many members as their parities differ in bits.
+    The shards lie in the buckets where they were gathered, so picking some of them moves none.
     """
 
     shards: DataFrame
@@ -173,7 +180,20 @@ class SetFamily:
     @classmethod
     def build(cls, links: DataFrame) -> SetFamily:
         """Shuffle the links, once, and summarize the sets."""
-        shards = materialize(shard_sets(links))
+        return cls._summarized(materialize_bucketed(shard_sets(links), *SHARD))
+
+    @classmethod
+    def merge(cls, links: DataFrame, more: DataFrame) -> tuple[SetFamily, DataFrame]:
+        """The family of two link tables, and from the same shuffle the distinct links that only ``more`` has."""
+        both = links.withColumn("is_more", F.lit(False)).unionByName(more.withColumn("is_more", F.lit(True)))
+        old, new = (F.collect_set(F.when(F.col("is_more") == side, F.col("member"))) for side in (False, True))
+        gathered = _by_shard(both).agg(old.alias("old"), F.array_except(new, old).alias("added"))
+        stored = materialize_bucketed(gathered, *SHARD)
+        family = cls._summarized(stored.select(*SHARD, F.concat("old", "added").alias("members")))
+        return family, stored.select("owner", F.explode("added").alias("member"))
+
+    @classmethod
+    def _summarized(cls, shards: DataFrame) -> SetFamily:
         sets = _digests(shards, ["owner", "n_shards"]).groupBy("owner", "n_shards")
         return cls(shards, Copies.find(sets.agg(F.count("*").alias("size"), parity(), fingerprint())))
 
@@ -182,9 +202,9 @@ class SetFamily:
         return self._shards_of(owners).select(*owners.columns, F.explode("members").alias("member"))
 
     def tokens_of(self, owners: DataFrame) -> DataFrame:
-        """The rows of ``owners``, repeated for each shard of their set with the ``tokens`` of its members."""
-        hashed = self.shards.select("owner", F.transform("members", token).alias("tokens"))
-        return lookup(hashed, owners, "owner", "inner")
+        """Rows with a ``LAYOUT``, repeated for each shard of their set with the ``tokens`` of its members."""
+        placed = lookup(self.shards, _each_shard(owners).hint("shuffle_hash"), SHARD, "inner", may_be_hot=False)
+        return placed.select(*owners.columns, F.transform("members", token).alias("tokens"))
 
     def sign(self, owners: DataFrame, minhash: MinHash) -> DataFrame:
         """The rows of ``owners`` with the ``signature`` of their set."""
@@ -199,6 +219,12 @@ class SetFamily:
             pairs = lookup(pairs, suffixed(self.copies.table.select(*LAYOUT), side), f"owner{side}", "inner")
         return pairs
 
+    def narrowed_to(self, candidates: DataFrame) -> SetFamily:
+        """The family with only the shards that it takes to ``measure`` these candidates."""
+        sides = (F.struct(*(F.col(name + side).alias(name) for name in SHARD[:2])) for side in ("_1", "_2"))
+        wanted = _each_shard(candidates.select(F.inline(F.array(*sides))).distinct()).hint("shuffle_hash")
+        return SetFamily(lookup(self.shards, wanted, SHARD, "left_semi", may_be_hot=False), self.copies)
+
     def measure(self, candidates: DataFrame) -> DataFrame:
         """The exact ``n_common``, ``n_union`` and ``similarity`` of distinct ``CANDIDATE`` rows.
 

@@ -18,15 +18,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kinrate.operators.blocks import VALUES_PER_ID, block_count, rebalanced
 from kinrate.operators.joins import lookup
 from kinrate.operators.ranking import latest
 from kinrate.runtime import files
 from kinrate.runtime.scratch import COMPRESSION, discard, materialize_counted, materialize_observed, shuffles_released
-from kinrate.runtime.settings import shard_size
+from kinrate.runtime.settings import shard_size, task_rows
 
 MAX_SEGMENTS = 16
 BASE_TO_CHANGES = 4
 MAX_PARTS = 1 << 14
+PLAIN_TYPES = {"string", "bigint", "int", "double", "boolean"}
 
 
 class _Segment(NamedTuple):
@@ -130,7 +132,7 @@ class StoredTable:
         rows, n_parts = self._conform(rows), None
         if self.spread_by is not None and n_rows is not None:
             n_parts = part_count(self.spark, n_rows)
-            rows = self._by_part(rows, n_parts)
+            rows = self._by_part(rows, n_parts, n_rows)
         self._commit(rows, version, replaces=True, n_parts=n_parts)
 
     def clear(self, version: int | None = None) -> None:
@@ -167,10 +169,13 @@ class StoredTable:
         value = F.col(self.spread_by).cast(self.schema[self.spread_by].dataType)
         return F.pmod(F.xxhash64(value), F.lit(n_parts)).cast("int")
 
-    def _by_part(self, rows: DataFrame, n_parts: int) -> DataFrame:
-        """Rebalancing lets several tasks write the part of a hot key."""
+    def _by_part(self, rows: DataFrame, n_parts: int, n_rows: int = 0) -> DataFrame:
+        """Rebalancing lets several tasks write the part of a hot key. Rows known to be many travel compressed."""
         if n_parts == 1:
             return rows
+        if n_rows > task_rows(self.spark) and {kind for _, kind in rows.dtypes} <= PLAIN_TYPES:
+            n_blocks = block_count(self.spark, n_rows * len(rows.columns) * VALUES_PER_ID)
+            return rebalanced(rows, self._part(n_parts) % n_blocks)
         return rows.withColumn("part", self._part(n_parts)).hint("rebalance", "part").drop("part")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
