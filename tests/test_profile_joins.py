@@ -35,3 +35,9 @@ def test_many_training_rows_meet_their_profiles_as_parcels(table, profiles):
         if user in USERS and business in BUSINESSES and stars in (1, 2, 3, 4, 5)
     ]
     assert_same_rows(rows, expected)
+
+
+def test_requests_carry_no_user_features_through_their_joins(table, profiles):
+    rows = profiles.attach(table("rating_requests", [("u1", "b2", 4.0), ("u1", "new", 4.0)]))
+    assert not any({"seq", "fans"} <= columns.keys() for columns in shuffles_of(rows))
+    assert_same_rows(rows.select("seq", "fans", "business_review_count"), [(0, 3, 2), (1, None, None)])
